@@ -32,8 +32,12 @@ EDGE_SCHEMA = """
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# A number with a fraction or an exponent that follows a key. Spark would respell 1.50 as 1.5.
-_DECIMAL_VALUE = r'(?<=[A-Za-z])("\s*:\s*)(-?(?:0|[1-9][0-9]*)(?=[.eE])(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
+# A key's value that is a number with a fraction or an exponent. It is put in quotes before parsing,
+# as Spark would respell 1.50 as 1.5. The costly look back at the key comes after the cheap look ahead.
+_DECIMAL_VALUE = (
+    r':(?=\s*+-?[0-9]++[.eE])(?<=[A-Za-z]"\s{0,16}:)'
+    r"\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])"
+)
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
@@ -49,7 +53,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     body = F.col("body")
     # from_json stops at the end of the first value, and would accept anything after it.
     is_one_value = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
-    response = F.from_json(F.regexp_replace(body, _DECIMAL_VALUE, '$1"$2"'), RESPONSE_SCHEMA, _STRICT_JSON)
+    response = F.from_json(F.regexp_replace(body, _DECIMAL_VALUE, ':"$1"'), RESPONSE_SCHEMA, _STRICT_JSON)
     edges = F.when(is_one_value, response["data"]["FindAllActiveHeadlines"]["edges"])
     stories = F.transform(F.transform(edges, _parse_edge), _story_unless_empty)
     return pages.select(*PAGE_KEY, "scraped_at", stories.alias("stories"))

@@ -10,6 +10,9 @@ WHITESPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# A run of other characters. The named class is several times faster than a list of the same ones.
+_WORD = r"[^\p{IsWhite_Space}\x1c-\x1f]+"
+
 
 def null_if_empty(text: Column) -> Column:
     """Null in place of empty text."""
@@ -29,7 +32,7 @@ def join_paragraphs(*paragraphs: Column) -> Column:
 
 def word_count(text: Column) -> Column:
     """The number of pieces between white space; 0 for null or blank text."""
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(f"[^{WHITESPACE}]+"))
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(_WORD))
 
 
 def content_length(text: Column) -> Column:

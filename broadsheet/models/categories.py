@@ -1,12 +1,22 @@
-"""Suggesting an article's category from its words."""
+"""Suggesting an article's category from its words, with multinomial naive Bayes.
+
+Each category's word counts are smoothed towards those of all articles. Adding a constant to every
+word instead, as MLlib's model does, drowns the small channels.
+"""
+
+import math
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.labels import CATEGORIES
+from broadsheet.sources.scratch import materialize_measured
+
+# Words are hashed into this many buckets, which bounds the model whatever the vocabulary.
+WORD_BUCKETS = 1 << 18
+
+# Scores are summed as whole numbers, so that the order of the additions cannot decide a tie.
+SCORE_UNIT = 1_000_000
 
 
 def has_valid_category() -> Column:
@@ -15,23 +25,45 @@ def has_valid_category() -> Column:
 
 
 def suggest_categories(training: DataFrame, articles: DataFrame) -> DataFrame:
-    """Fit naive Bayes to the whole text of the training articles, and add `predicted_category` to the others.
+    """Learn from the whole text of the training articles, and give the others a `predicted_category`.
 
-    The complement variant is used because a few channels hold most articles. Words are hashed, so the
-    model has a fixed size and needs no vocabulary. The prediction is null if there is nothing to learn from.
+    The result has `id` and `category` beside it. The prediction is null if there is nothing to learn from.
     """
-    if training.isEmpty():
-        return articles.withColumn("predicted_category", F.lit(None).cast("string"))
-    labels = StringIndexer(inputCol="category", outputCol="label").fit(training)
-    stages = [
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{M}\p{N}]+"),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 18, binary=True),
-        NaiveBayes(modelType="complement"),
-        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels),
+    per_category = [F.count_if(F.col("category") == category).alias(category) for category in CATEGORIES]
+    examples = {category: count for category, count in training.agg(*per_category).first().asDict().items() if count}
+    if not examples:
+        return articles.select("id", "category", F.lit(None).cast("string").alias("predicted_category"))
+
+    weights = _word_weights(_words(training).where(F.col("word").isNotNull()).groupBy("word").agg(*per_category))
+    scores = [
+        F.struct(
+            (F.coalesce(F.sum(category), F.lit(0)) + round(math.log(count) * SCORE_UNIT)).alias("score"),
+            F.lit(category).alias("name"),
+        )
+        for category, count in examples.items()
     ]
-    model = Pipeline(stages=stages).fit(labels.transform(_with_text(training)))
-    return model.transform(_with_text(articles)).select(*articles.columns, "predicted_category")
+    evidence = _words(articles).join(F.broadcast(weights), "word", "left")
+    return evidence.groupBy("id", "category").agg(F.array_max(F.array(*scores))["name"].alias("predicted_category"))
+
+
+def _words(articles: DataFrame) -> DataFrame:
+    """A row for every word of title and content, as its bucket; one null for an article without words."""
+    words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "title", "content")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    word = F.col("word")
+    exploded = articles.select("id", "category", F.explode_outer(words).alias("word"))
+    return exploded.withColumn("word", F.when(word.isNotNull(), F.pmod(F.hash(word), F.lit(WORD_BUCKETS))))
 
 
-def _with_text(articles: DataFrame) -> DataFrame:
-    return articles.withColumn("text", F.concat_ws(" ", "title", "content"))
+def _word_weights(counts: DataFrame) -> DataFrame:
+    """Turn each word's count per category into its log probability there."""
+    counts, totals = materialize_measured(counts, **{category: F.sum(category) for category in CATEGORIES})
+    overall = sum(F.col(category) for category in CATEGORIES)
+    words = sum(total or 0 for total in totals.values())
+    # Every category gets an even share of all the words on top of its own.
+    share = 1 / len(CATEGORIES)
+    return counts.withColumns(
+        {
+            category: (F.log((F.col(category) + overall * share) / ((total or 0) + words * share)) * SCORE_UNIT).cast("bigint")
+            for category, total in totals.items()
+        }
+    )

@@ -1,7 +1,6 @@
 """How likely a read is to be completed, from what is known when it starts."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.labels import device_class
 from broadsheet.functions.text import word_count
-from broadsheet.sources.scratch import materialize_measured
+from broadsheet.sources.scratch import materialize_measured, scratch_folder
 
 FEATURES = ["device_class", "platform", "membership_type", "category", "length_band", "log_length"]
 
@@ -37,9 +36,10 @@ def completion_probability(training: DataFrame, to_score: DataFrame) -> DataFram
     cells, measured = materialize_measured(cells, count=F.count("*"))
     if not measured["count"]:
         return to_score.withColumn("probability", F.lit(0.5))
-    stages = [
-        FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=1 << 14),
-        LogisticRegression(family="binomial", weightCol="count", regParam=1e-3, maxIter=30, tol=1e-4),
-    ]
-    scored = Pipeline(stages=stages).fit(cells).transform(to_score)
+    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=1 << 14)
+    regression = LogisticRegression(family="binomial", weightCol="count", regParam=1e-3, maxIter=30, tol=1e-4)
+    # Scoring uses the stored model. A fresh one holds on to the session, which cannot be sent to tasks.
+    model_dir = scratch_folder(training.sparkSession, "completion_model")
+    regression.fit(hasher.transform(cells)).save(model_dir)
+    scored = LogisticRegressionModel.load(model_dir).transform(hasher.transform(to_score))
     return scored.select(*to_score.columns, vector_to_array("probability")[1].alias("probability"))

@@ -30,11 +30,10 @@ def predict_read_completion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the categories from the older articles, and suggest one for every other article."""
-    articles = FileSource(spark, data_dir).read("articles").withColumn("needs_category", ~categories.has_valid_category())
-    is_older = (F.col("created_at") < instant(CATEGORY_TRAINING_END)).eqNullSafe(True)
-    is_example = is_older & ~F.col("needs_category")
+    articles, is_valid = FileSource(spark, data_dir).read("articles"), categories.has_valid_category()
+    is_example = is_valid & (F.col("created_at") < instant(CATEGORY_TRAINING_END)).eqNullSafe(True)
     suggested = categories.suggest_categories(articles.where(is_example), articles.where(~is_example))
-    return suggested.select("id", "category", "needs_category", "predicted_category")
+    return suggested.select("id", "category", (~is_valid).alias("needs_category"), "predicted_category")
 
 
 def segment_readers(spark: SparkSession, data_dir: str) -> DataFrame:

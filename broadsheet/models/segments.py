@@ -19,8 +19,8 @@ def reader_profiles(reads: DataFrame, articles: DataFrame) -> DataFrame:
 
 def assign_segments(profiles: DataFrame, count: int = 8, seed: int = 0) -> DataFrame:
     """Add a `segment` from 0 to `count` - 1, found by k-means. Equal profiles get the same one."""
-    profiles, measured = materialize_measured(profiles, readers=F.count("*"))
-    if not measured["readers"]:
+    profiles, measured = materialize_measured(profiles, differ=F.min("profile") != F.max("profile"))
+    if not measured["differ"]:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
     model = KMeans(k=count, seed=seed, predictionCol="segment").fit(points)

@@ -74,7 +74,7 @@ def follow_chain(links: DataFrame, is_start: Column) -> DataFrame:
             return nodes.where("on_chain").select("node")
         onward = nodes.selectExpr("node AS next", "next AS after_next")
         doubled = nodes.join(onward, "next", "left").selectExpr("node", "after_next AS next", "on_chain")
-        reached = nodes.where("on_chain").selectExpr("next AS node", "NULL AS next", "on_chain")
+        reached = nodes.where("on_chain AND next IS NOT NULL").selectExpr("next AS node", "NULL AS next", "on_chain")
         nodes = doubled.unionByName(reached).groupBy("node").agg(*[F.max(name).alias(name) for name in ("next", "on_chain")])
 
 

@@ -19,6 +19,9 @@ SETTINGS = {
     SPLIT_SKEWED_JOINS: "true",
     # The default encoding has no minimum and maximum, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A load builds many small plans. These two spare each some planning time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -1,29 +1,38 @@
 """The publisher's operational tables, read from a folder of Parquet exports."""
 
-from typing import Protocol
+from abc import ABC, abstractmethod
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from broadsheet.functions.times import in_period
 from broadsheet.session import apply_defaults
 from broadsheet.sources import schemas
 from broadsheet.sources.tables import Table
 
 
-class Source(Protocol):
+class Source(ABC):
     """Anything the loads can read source tables from."""
 
-    spark: SparkSession
+    def __init__(self, spark: SparkSession):
+        apply_defaults(spark)
+        self.spark = spark
 
+    @abstractmethod
     def read(self, table: str) -> DataFrame:
         """A whole table with its declared schema. Spark pushes later filters and column choices down."""
 
+    def changed(self, table: str, since: datetime | None, until: datetime | None) -> DataFrame:
+        """The rows that last changed in [since, until). A bound of None is open."""
+        return self.read(table).where(in_period(F.col(schemas.CHANGE_TIME[table]), since, until))
+
 
-class FileSource:
+class FileSource(Source):
     """A folder with one Parquet file or subfolder per table, named `<prefix><table>.parquet`."""
 
     def __init__(self, spark: SparkSession, folder: str, prefix: str = ""):
-        apply_defaults(spark)
-        self.spark = spark
+        super().__init__(spark)
         self._stem = f"{folder}/{prefix}"
 
     def path(self, table: str) -> str:
@@ -31,18 +40,17 @@ class FileSource:
         return f"{self._stem}{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
-        """A whole table with its declared schema."""
         return self.spark.read.schema(schemas.BY_TABLE[table]).parquet(self.path(table))
 
 
-class EditableSource:
+class EditableSource(Source):
     """A source that jobs can change. The changed tables go to `output_dir`; `base` is only read.
 
     Once a table has been written, the written table is the one of record and is read from then on.
     """
 
     def __init__(self, base: Source, output_dir: str):
-        self.spark = base.spark
+        super().__init__(base.spark)
         self._base = base
         self._edited = {
             name: Table(base.spark, f"{output_dir}/{name}", schema) for name, schema in schemas.BY_TABLE.items()

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.times import in_period, instant
+from broadsheet.functions.times import instant
 from broadsheet.operators.keys import row_ids
 from broadsheet.sources.files import Source
 from broadsheet.sources.tables import Table
@@ -18,13 +18,12 @@ from broadsheet.timeline import run_label
 
 def changed_articles(source: Source, since: datetime | None, until: datetime | None) -> DataFrame:
     """The articles inserted, edited or soft-deleted in [since, until). Their slug is not extracted."""
-    changed = source.read("articles").where(in_period(F.col("updated_at"), since, until))
-    return changed.withColumn("slug", F.lit(None).cast("string"))
+    return source.changed("articles", since, until).withColumn("slug", F.lit(None).cast("string"))
 
 
 def reads_between(source: Source, since: datetime | None, until: datetime | None) -> DataFrame:
     """The reads in [since, until). Consecutive periods neither overlap nor leave a gap."""
-    return source.read("article_impressions").where(in_period(F.col("read_at"), since, until))
+    return source.changed("article_impressions", since, until)
 
 
 def reads_after(source: Source, watermark: datetime) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.operators.joins import matching
 from broadsheet.sources.files import Source
 from broadsheet.sources.tables import Partition
 from broadsheet.warehouse import enrich
@@ -98,9 +99,9 @@ class SourceStar(Star):
 
     @cached_property
     def articles(self) -> DataFrame:
-        articles = enrich.with_star_columns(enrich.enrich_articles(self._source.read("articles")))
-        keyed = articles.withColumn("article_key", F.col("article_id"))
-        return keyed.join(self.authors.select("author_id", "author_key"), "author_id").drop("author_id")
+        known = matching(self._source.read("articles"), self._source.read("authors"), ["author_id"])
+        articles = enrich.with_star_columns(enrich.enrich_articles(known))
+        return articles.withColumnsRenamed({"id": "article_key", "author_id": "author_key"})
 
     @cached_property
     def activity(self) -> DataFrame:
