@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.times import local_date
 from broadsheet.operators.joins import union_all, without
-from broadsheet.sources.files import Source
+from broadsheet.sources.base import Source
 from broadsheet.warehouse.calendar import in_calendar
 from broadsheet.warehouse.layout import Warehouse
 

@@ -11,7 +11,7 @@ from broadsheet.functions.times import elapsed_seconds, in_period, instant
 from broadsheet.operators.joins import union_all
 from broadsheet.operators.merge import first_per_key
 from broadsheet.operators.windows import SplitWindow, previous
-from broadsheet.sources.files import Source
+from broadsheet.sources.base import Source
 from broadsheet.sources.schemas import CHANGE_TIME
 from broadsheet.sources.scratch import materialize
 
@@ -40,10 +40,11 @@ def summarize_batches(log: DataFrame, key: str) -> DataFrame:
 
 def late_deliveries(log: DataFrame) -> DataFrame:
     """Per delivery time, the new reads that a watermark at the delivery before would miss or fetch again."""
-    firsts = first_per_key(log.select("impression_id", "row_id", "read_at", "extracted_at"), ["impression_id"], ["row_id"])
     read_at, delivered = F.col("read_at"), F.col("extracted_at")
+    firsts = first_per_key(log.select("impression_id", "row_id", read_at, delivered), ["impression_id"], ["row_id"])
     times = materialize(log.select(delivered).where(delivered.isNotNull()).distinct())
-    marks = materialize(SplitWindow.over(times, [], ["extracted_at"]).with_columns(watermark=previous(delivered)).rows())
+    in_order = SplitWindow.over(times, [], ["extracted_at"])
+    marks = materialize(in_order.with_columns(watermark=previous(delivered)).rows())
     return (
         union_all([marks, firsts.join(marks, "extracted_at")])
         .groupBy("extracted_at", "watermark")

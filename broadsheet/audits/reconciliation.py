@@ -42,11 +42,11 @@ def reads_against_facts(reads: DataFrame, star: Star) -> DataFrame:
 
 def category_drift(star: Star, articles: DataFrame) -> DataFrame:
     """The days and categories whose reads would change if restated with the categories in `articles`."""
-    reads = star.reads("article").where(in_calendar(F.col("read_date"))).selectExpr(
-        "read_date", "article_id", "category AS stored", "category AS restated"
-    )
-    restated = update_from(reads, articles.selectExpr("id AS article_id", "category AS restated"), ["article_id"])
-    both = restated.groupBy("read_date", "stored", "restated").count().selectExpr(
+    dated = star.reads("article").where(in_calendar(F.col("read_date")))
+    counts = dated.groupBy("read_date", "article_id", F.col("category").alias("stored")).count()
+    categories = articles.selectExpr("id AS article_id", "category AS restated")
+    restated = update_from(counts.withColumn("restated", F.col("stored")), categories, ["article_id"])
+    both = restated.selectExpr(
         "read_date", "stack(2, stored, count, 0L, restated, 0L, count) AS (category, stored_reads, restated_reads)"
     )
     totals = sum_side_by_side([both], ["read_date", "category"])
@@ -55,7 +55,8 @@ def category_drift(star: Star, articles: DataFrame) -> DataFrame:
 
 def delete_log_against_copies(log: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """For each article that is logged as deleted or has vanished, whether the two findings agree."""
-    evidence = union_all([log, before.selectExpr("id", "true AS was_there"), after.selectExpr("id", "true AS is_there")])
+    copies = [before.selectExpr("id", "true AS was_there"), after.selectExpr("id", "true AS is_there")]
+    evidence = union_all([log, *copies])
     logged, was_there, is_there = (F.count(name) > 0 for name in ("deleted_at", "was_there", "is_there"))
     status = first_label(
         {

@@ -117,12 +117,13 @@ FROM article_impressions i LEFT JOIN {facts()} f ON f.impression_id = i.impressi
 
 MART_DRIFT_AUDIT = f"""
 WITH earlier AS (FROM {facts(EARLIER_READS, "prior_")} WHERE {fn.in_calendar("read_date")})
-SELECT read_date, category, count(*) FILTER (NOT restated) AS stored_reads, count(*) FILTER (restated) AS restated_reads,
-    restated_reads - stored_reads AS drift
+SELECT read_date, category, count(*) FILTER (NOT restated) AS stored_reads,
+    count(*) FILTER (restated) AS restated_reads, restated_reads - stored_reads AS drift
 FROM (
     SELECT read_date, category, false AS restated FROM earlier
     UNION ALL
-    SELECT read_date, if(a.id IS NULL, e.category, a.category), true FROM earlier e LEFT JOIN articles a ON a.id = article_id
+    SELECT read_date, if(a.id IS NULL, e.category, a.category), true
+    FROM earlier e LEFT JOIN articles a ON a.id = article_id
 )
 GROUP BY read_date, category HAVING drift != 0
 """

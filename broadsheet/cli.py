@@ -18,8 +18,9 @@ from broadsheet.plans.maintenance import run_compaction, run_retry
 from broadsheet.plans.snapshot import run_snapshot_load
 from broadsheet.session import build_session
 from broadsheet.sources import schemas
+from broadsheet.sources.base import Source, WritableSource
 from broadsheet.sources.database import DatabaseSource, export_tables
-from broadsheet.sources.files import EditableSource, FileSource, Source
+from broadsheet.sources.files import EditableSource, FileSource
 from broadsheet.streaming import loads, monitors
 from broadsheet.streaming.runner import Inbox
 from broadsheet.timeline import HISTORY_START, as_utc
@@ -50,7 +51,7 @@ OPTIONS = {
     "--until": {"type": _instant, "help": "only rows changed before this time"},
     "--lookback-hours": {"type": float, "default": 0, "help": "also extract this far behind the watermarks"},
     "--pages": {"required": True, "help": "Parquet files of saved feed responses"},
-    "--edits": {"required": True, "help": "the folder for the source tables that the feed updates"},
+    "--edits": {"help": "with a Parquet source, the folder that holds the tables which the feed has updated"},
     "--inbox": {"required": True, "help": "the folder in which files arrive"},
     "--interval": {"help": "keep running and look for files this often, such as '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "the most files in one micro-batch"},
@@ -81,13 +82,13 @@ def sync_deletes(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def ingest_feed(spark: SparkSession, args: argparse.Namespace) -> int:
     """Check saved feed pages and load their stories. Exits with 1 if the quality gate aborted a run."""
-    outcome = run_feed_ingest(_pages(spark, args), EditableSource(_source(spark, args), args.edits), args.warehouse)
+    outcome = run_feed_ingest(_pages(spark, args), _writable_source(spark, args), args.warehouse)
     return int(outcome.in_aborted_runs > 0)
 
 
 def cycle(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run ingest-feed, increment and sync-deletes in order."""
-    run_cycle(_pages(spark, args), EditableSource(_source(spark, args), args.edits), args.warehouse, args.as_of)
+    run_cycle(_pages(spark, args), _writable_source(spark, args), args.warehouse, args.as_of)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -145,19 +146,19 @@ def build_parser() -> argparse.ArgumentParser:
 
     def add(run: Callable[..., int | None], *options: str, names: Sequence[str] = ()) -> None:
         command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, edits=None)
         if names:
             command.add_argument("name", choices=names, metavar="name", help=", ".join(names))
         for option in options:
             command.add_argument(option, **OPTIONS[option])
 
-    add(backfill, "--source", "--warehouse", "--start", "--end", "--stop-at")
+    add(backfill, "--source", "--edits", "--warehouse", "--start", "--end", "--stop-at")
     add(snapshot, "--source", "--warehouse", "--as-of")
-    add(increment, "--source", "--warehouse", "--as-of", "--lookback-hours")
-    add(sync_deletes, "--source", "--warehouse", "--as-of")
+    add(increment, "--source", "--edits", "--warehouse", "--as-of", "--lookback-hours")
+    add(sync_deletes, "--source", "--edits", "--warehouse", "--as-of")
     add(ingest_feed, "--pages", "--source", "--edits", "--warehouse")
     add(cycle, "--pages", "--source", "--edits", "--warehouse", "--as-of")
-    add(stream, "--inbox", "--source", "--warehouse", "--interval", "--files-per-batch", names=list(STREAMS))
+    add(stream, "--inbox", "--source", "--edits", "--warehouse", "--interval", "--files-per-batch", names=list(STREAMS))
     add(retry, "--warehouse", "--as-of")
     add(restate_mart, "--warehouse", "--as-of")
     add(compact, "--warehouse")
@@ -179,12 +180,20 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
     if not args.source.startswith("jdbc:"):
-        return FileSource(spark, args.source)
+        files = FileSource(spark, args.source)
+        return EditableSource(files, args.edits) if args.edits else files
     # Credentials come from Spark's settings, which hide them, and not from the command line.
     settings = {name: spark.conf.get(f"spark.broadsheet.jdbc.{name}", None) for name in ("user", "password")}
     return DatabaseSource(spark, args.source, {name: value for name, value in settings.items() if value})
 
 
+def _writable_source(spark: SparkSession, args: argparse.Namespace) -> WritableSource:
+    source = _source(spark, args)
+    if not isinstance(source, WritableSource):
+        raise SystemExit("A Parquet source is only read. Name a folder for the updated tables with --edits.")
+    return source
+
+
 def _pages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.schema(schemas.FEED_PAGES).parquet(args.pages)
 

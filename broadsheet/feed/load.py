@@ -4,30 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.feed.stories import FEED_ORDER
-from broadsheet.operators.merge import collapse_versions, last_per_key, upsert, with_defaults
+from broadsheet.operators.merge import collapse_versions, last_per_key, merged_rows, with_defaults
 
 # What a story may change in an author or article that exists already.
 AUTHOR_UPDATES = ("author_name", "is_verified")
 ARTICLE_UPDATES = ("title", "content", "category", "published_at", "deleted_at")
 
 
-def merge_feed_authors(authors: DataFrame, judged: DataFrame) -> DataFrame:
-    """The authors after taking name and badge from each one's last passing story in a run that passed.
+def feed_author_rows(authors: DataFrame, judged: DataFrame) -> DataFrame:
+    """The rows to store for the authors of passing stories in passing runs, named as in their last story.
 
     The feed tells nothing else, so a new author has no followers and joins when first seen.
     """
     passing = judged.where(F.col("dq_ok") & ~F.col("aborted"))
-    sightings = passing.select("author_id", "author_name", F.col("is_verified_author").alias("is_verified"), *FEED_ORDER)
+    sightings = passing.selectExpr("author_id", "author_name", "is_verified_author AS is_verified", *FEED_ORDER)
     latest = last_per_key(sightings, ["author_id"], FEED_ORDER, first_seen=F.min("scraped_at"))
     defaults = {
         "follower_count": F.lit(0),
         **dict.fromkeys(("joined_at", "created_at", "updated_at"), F.col("first_seen")),
     }
-    return upsert(authors, with_defaults(latest, authors, defaults), ["author_id"], AUTHOR_UPDATES)
+    return merged_rows(authors, with_defaults(latest, authors, defaults), ["author_id"], AUTHOR_UPDATES)
 
 
-def merge_feed_articles(articles: DataFrame, judged: DataFrame) -> DataFrame:
-    """The articles after applying the loadable stories in feed order.
+def feed_article_rows(articles: DataFrame, judged: DataFrame) -> DataFrame:
+    """The rows to store for the loadable stories, as if these were applied one by one in feed order.
 
     Every sighting of a known id sets `updated_at` to the scrape time, changed or not, so that the
     hourly load picks it up. Only an article inserted by its single sighting keeps the feed's value.
@@ -38,7 +38,7 @@ def merge_feed_articles(articles: DataFrame, judged: DataFrame) -> DataFrame:
     )
     last_seen = F.col("last_seen")
     batch = stories.withColumn("updated_at", F.when(F.col("sightings") > 1, last_seen).otherwise(F.col("updated_at")))
-    return upsert(articles, batch, ["id"], ARTICLE_UPDATES, on_update={"updated_at": last_seen})
+    return merged_rows(articles, batch, ["id"], ARTICLE_UPDATES, on_update={"updated_at": last_seen})
 
 
 def latest_engagement(stories: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.feed import quality
-from broadsheet.feed.load import latest_engagement, merge_feed_authors
+from broadsheet.feed.load import feed_author_rows, latest_engagement
 from broadsheet.feed.pages import STORY_KEY, reached_stories, saved_stories
 from broadsheet.feed.replay import replay_runs
 from broadsheet.feed.stories import RUN_ORDER, flatten, new_stories
@@ -106,7 +106,7 @@ def feed_load_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the authors of passing stories into the source, and return its authors afterwards."""
     source = EditableSource(FileSource(spark, data_dir), scratch_folder(spark, "source"))
     judged = materialize(_judged(spark, data_dir).drop("title", "content", "slug"))
-    source.write("authors", merge_feed_authors(source.read("authors"), judged))
+    source.put("authors", feed_author_rows(source.read("authors"), judged))
     return source.read("authors")
 
 

@@ -64,7 +64,9 @@ def _spans(pages: DataFrame) -> DataFrame:
     """What a run keeps if its watermark is in (`above`, `up_to`]. Beyond its last span it keeps nothing."""
     kept_up_to = F.coalesce(F.unix_micros(oldest_so_far()), F.lit(_LATEST))
     stories = with_flags(new_stories(pages, since=None)).withColumn("up_to", kept_up_to)
-    steps = stories.groupBy("run_id", "up_to").agg(F.count("*").alias("total"), F.count_if(~F.col("dq_ok")).alias("failed"))
+    steps = stories.groupBy("run_id", "up_to").agg(
+        F.count("*").alias("total"), F.count_if(~F.col("dq_ok")).alias("failed")
+    )
     reaching_back = Window.partitionBy("run_id").orderBy(F.desc("up_to"))
     return steps.withColumns(
         {

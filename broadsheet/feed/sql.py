@@ -25,8 +25,8 @@ def feed_stages(since: str = FEED_SINCE) -> str:
     """Common table expressions from the saved `pages` to the `judged` new stories."""
     return f"""
     pages AS (
-        SELECT run_id, page_no, scraped_at,
-            coalesce(json_extract(if(json_valid(body), body, NULL), '$.data.FindAllActiveHeadlines.edges[*]'), []) AS edges
+        SELECT run_id, page_no, scraped_at, if(json_valid(body), body, NULL) AS response,
+            coalesce(json_extract(response, '$.data.FindAllActiveHeadlines.edges[*]'), []) AS edges
         FROM (SELECT DISTINCT * FROM feed_pages)
     ),
     nested AS (
@@ -189,7 +189,8 @@ FROM ({DQ_REPORT_UPSERT}) GROUP BY 1 ORDER BY 1 DESC
 
 MART_DQ_DAILY = f"""
 SELECT scraped_at::DATE AS scrape_date, count(*)::INT AS total_scraped, sum(dq_ok::INT)::INT AS total_passed,
-    total_scraped - total_passed AS total_failed, {fn.rounded_ratio("total_failed", "total_scraped", 5, 4)} AS failure_rate,
+    total_scraped - total_passed AS total_failed,
+    {fn.rounded_ratio("total_failed", "total_scraped", 5, 4)} AS failure_rate,
     sum(dq_missing_title::INT)::INT AS missing_title, sum(dq_missing_content::INT)::INT AS missing_content,
     sum(dq_missing_author_id::INT)::INT AS missing_author, sum(dq_future_published_at::INT)::INT AS future_published,
     sum(dq_is_deleted::INT)::INT AS already_deleted

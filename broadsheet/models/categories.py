@@ -57,13 +57,8 @@ def _words(articles: DataFrame) -> DataFrame:
 def _word_weights(counts: DataFrame) -> DataFrame:
     """Turn each word's count per category into its log probability there."""
     counts, totals = materialize_measured(counts, **{category: F.sum(category) for category in CATEGORIES})
-    overall = sum(F.col(category) for category in CATEGORIES)
-    words = sum(total or 0 for total in totals.values())
+    totals = {category: total or 0 for category, total in totals.items()}
     # Every category gets an even share of all the words on top of its own.
-    share = 1 / len(CATEGORIES)
-    return counts.withColumns(
-        {
-            category: (F.log((F.col(category) + overall * share) / ((total or 0) + words * share)) * SCORE_UNIT).cast("bigint")
-            for category, total in totals.items()
-        }
-    )
+    extra, extra_total = sum(map(F.col, CATEGORIES)) / len(CATEGORIES), sum(totals.values()) / len(CATEGORIES)
+    shares = {category: (F.col(category) + extra) / (total + extra_total) for category, total in totals.items()}
+    return counts.withColumns({name: (F.log(share) * SCORE_UNIT).cast("bigint") for name, share in shares.items()})

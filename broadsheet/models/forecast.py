@@ -11,7 +11,9 @@ def daily_reads(reads: DataFrame, articles: DataFrame, first: date, last: date)
     categories = articles.select(F.col("id").alias("article_id"), "category")
     in_range = reads.where(F.col("read_date").between(first, last))
     counts = in_range.join(categories, "article_id").groupBy("category", "read_date").count()
-    series = counts.groupBy("category").agg(F.map_from_entries(F.collect_list(F.struct("read_date", "count"))).alias("days"))
+    # A category's map has at most one entry for each day of the range.
+    by_day = F.map_from_entries(F.collect_list(F.struct("read_date", "count")))
+    series = counts.groupBy("category").agg(by_day.alias("days"))
     days = series.withColumn("read_date", F.explode(F.sequence(F.lit(first), F.lit(last))))
     actual = F.coalesce(F.try_element_at("days", F.col("read_date")), F.lit(0))
     return days.select("category", "read_date", actual.alias("actual_reads"))

@@ -22,7 +22,7 @@ FORECAST_END = date(2024, 1, 28)
 def predict_read_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the earlier reads how likely a read is to be completed, and score the later ones."""
     source = FileSource(spark, data_dir)
-    reads = completion.with_features(source.read("article_impressions"), source.read("articles"), source.read("readers"))
+    reads = completion.with_features(*map(source.read, ("article_impressions", "articles", "readers")))
     is_earlier = F.col("read_at") < instant(PRIOR_COPY_AT)
     scored = completion.completion_probability(reads.where(is_earlier), reads.where(~is_earlier))
     return scored.select("impression_id", "is_completed", "probability")
@@ -55,4 +55,5 @@ def forecast_daily_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast two weeks of daily reads for every category, beside what really happened."""
     source = FileSource(spark, data_dir)
     reads, articles = source.read("article_impressions"), source.read("articles")
-    return forecast.forecast(forecast.daily_reads(reads, articles, FORECAST_HISTORY_START, FORECAST_END), FORECAST_START)
+    daily = forecast.daily_reads(reads, articles, FORECAST_HISTORY_START, FORECAST_END)
+    return forecast.forecast(daily, FORECAST_START)

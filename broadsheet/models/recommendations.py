@@ -69,5 +69,6 @@ def _ranked_lists(steps: DataFrame, pairs: int) -> DataFrame:
         .selectExpr("false AS is_popular", "before AS after", "article_id", "count + score AS score")
         .unionByName(popular.selectExpr("true AS is_popular", "'' AS after", "article_id", "score"))
     )
-    window = SplitWindow.over(scored.withColumn("loss", -F.col("score")), ["is_popular", "after"], ["loss", "article_id"])
+    best_first = scored.withColumn("loss", -F.col("score"))
+    window = SplitWindow.over(best_first, ["is_popular", "after"], ["loss", "article_id"])
     return window.with_columns(rank=row_number()).rows().drop("loss")

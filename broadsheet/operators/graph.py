@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.operators.joins import look_up
+from broadsheet.operators.joins import look_up, union_all
 from broadsheet.sources.scratch import materialize, materialize_measured
 
 
@@ -18,6 +18,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
 
     A node without outgoing edges passes its score to all nodes alike. Like the random jump, that
     adds the same amount everywhere, so it is kept as one number instead of being joined in.
+    Every iteration reads `edges`, so pass a written table.
     """
     ends = edges.selectExpr("stack(2, src, weight, dst, weight * 0) AS (node, out_weight)")
     nodes = ends.groupBy("node").agg(F.sum("out_weight").alias("out_weight"), F.lit(0.0).alias("received"))
@@ -26,13 +27,10 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     score = F.lit(1 / node_count)
     for _ in range(iterations):
         senders = nodes.select(F.col("node").alias("src"), F.try_divide(score, "out_weight").alias("per_weight"))
-        sent = edges.join(senders, "src").selectExpr("dst AS node", "0 AS out_weight", "weight * per_weight AS received")
-        nodes, measured = materialize_measured(
-            sent.unionByName(nodes.withColumn("received", F.lit(0.0)))
-            .groupBy("node")
-            .agg(F.sum("out_weight").alias("out_weight"), F.sum("received").alias("received")),
-            passed_on=F.sum("received"),
-        )
+        sent = edges.join(senders, "src").selectExpr("dst AS node", "weight * per_weight AS received")
+        totals = union_all([sent, nodes.withColumn("received", F.lit(0.0))]).groupBy("node")
+        nodes = totals.agg(F.sum("out_weight").alias("out_weight"), F.sum("received").alias("received"))
+        nodes, measured = materialize_measured(nodes, passed_on=F.sum("received"))
         score = damping * F.col("received") + (1 - damping * (measured["passed_on"] or 0.0)) / node_count
     return nodes.select("node", score.alias("score"))
 
@@ -75,7 +73,8 @@ def follow_chain(links: DataFrame, is_start: Column) -> DataFrame:
         onward = nodes.selectExpr("node AS next", "next AS after_next")
         doubled = nodes.join(onward, "next", "left").selectExpr("node", "after_next AS next", "on_chain")
         reached = nodes.where("on_chain AND next IS NOT NULL").selectExpr("next AS node", "NULL AS next", "on_chain")
-        nodes = doubled.unionByName(reached).groupBy("node").agg(*[F.max(name).alias(name) for name in ("next", "on_chain")])
+        merged = doubled.unionByName(reached).groupBy("node")
+        nodes = merged.agg(F.max("next").alias("next"), F.max("on_chain").alias("on_chain"))
 
 
 def _rename_nodes(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:

@@ -101,20 +101,17 @@ class SplitWindow:
             .limit(cut_count)
             .groupBy(*keys)
             .agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
+            .where(F.size("_cuts") > 1)
         )
-        sliced = _attach(rows, cuts, keys).withColumn("_slice", F.lit(0))
-        # Binary search for the number of cuts at or before the row.
-        for bit in reversed(range(cut_count.bit_length())):
-            further = F.col("_slice") + (1 << bit)
-            is_passed = F.get("_cuts", further - 1) <= position
-            sliced = sliced.withColumn("_slice", F.when(is_passed, further).otherwise(F.col("_slice")))
+        sliced = _number_slices(_attach(rows, cuts, keys), position, cut_count)
         return cls(sliced.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts"), keys, order)
 
     def with_columns(self, **scans: Scan) -> "SplitWindow":
-        """Add a column per scan. A further call can use these columns, and shuffles nothing again."""
+        """Add a column per scan. A further call can use these columns, and shuffles only cut groups again."""
         slice_keys = [*self.keys, "_slice"]
         position = F.struct(*self.order)
-        in_slice = Window.partitionBy(*slice_keys).orderBy(*self.order)
+        # Naming `_is_cut` lets Spark push the filter of a further call below this window.
+        in_slice = Window.partitionBy(*slice_keys, "_is_cut").orderBy(*self.order)
         in_group = Window.partitionBy(*self.keys).orderBy("_slice")
         carried = {name: f"_carried_{name}" for name in scans}
         carries = (
@@ -129,11 +126,29 @@ class SplitWindow:
         )
         return SplitWindow(whole.drop(*carried.values()), self.keys, self.order)
 
+    def aggregate(self, by: Sequence[str], *aggregates: Column) -> DataFrame:
+        """Aggregate by the keys and the columns `by`. Groups that were not cut need no further shuffle."""
+        whole = self.sliced.where(~F.col("_is_cut")).groupBy(*self.keys, "_slice", "_is_cut", *by).agg(*aggregates)
+        cut = self.sliced.where("_is_cut").groupBy(*self.keys, *by).agg(*aggregates)
+        return whole.drop("_slice", "_is_cut").unionByName(cut).drop("_all")
+
     def rows(self) -> DataFrame:
         """The original rows with the added columns."""
         return self.sliced.drop("_all", "_slice", "_is_cut")
 
 
+def _number_slices(rows: DataFrame, position: Column, cut_count: int) -> DataFrame:
+    """Add `_slice`, the number of the sorted `_cuts` at or before a row's position, by binary search."""
+    rows = rows.withColumn("_slice", F.lit(0))
+    for bit in reversed(range(cut_count.bit_length())):
+        further = F.col("_slice") + (1 << bit)
+        is_passed = F.get("_cuts", further - 1) <= position
+        rows = rows.withColumn("_slice", F.when(is_passed, further).otherwise(F.col("_slice")))
+    # The optimiser does not look through a generator. It would otherwise trace a join key by
+    # pasting each step into the next, which takes exponential time.
+    return rows.withColumn("_slice", F.explode(F.array("_slice")))
+
+
 def _neighbour(value: Column, shift: Callable[..., Column], pick: Callable[..., Column]) -> Scan:
     def shifted(column: Column, window: WindowSpec) -> Column:
         return shift(column).over(window)

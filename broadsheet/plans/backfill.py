@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.times import month_label
 from broadsheet.session import concurrently
-from broadsheet.sources.files import Source
+from broadsheet.sources.base import Source
 from broadsheet.timeline import as_utc, month_start, run_label
 from broadsheet.warehouse.articles import load_articles
 from broadsheet.warehouse.calendar import ensure_calendar

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from broadsheet.plans.delete_sync import run_delete_sync
 from broadsheet.plans.feed_ingest import run_feed_ingest
 from broadsheet.plans.increment import run_increment
-from broadsheet.sources.files import EditableSource
+from broadsheet.sources.base import WritableSource
 
 
-def run_cycle(pages: DataFrame, source: EditableSource, warehouse_dir: str, as_of: datetime) -> None:
+def run_cycle(pages: DataFrame, source: WritableSource, warehouse_dir: str, as_of: datetime) -> None:
     """Ingest the feed, load the increment, then flag hard deletes.
 
     Each job reads what the one before wrote and keeps its own watermarks, so after a failure the

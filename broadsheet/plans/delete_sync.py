@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from broadsheet.functions.times import instant
-from broadsheet.sources.files import Source
+from broadsheet.sources.base import Source
 from broadsheet.warehouse.layout import Warehouse
 from broadsheet.warehouse.tombstones import absent_from_source, flag_hard_deletes
 

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.feed import quality
-from broadsheet.feed.load import merge_feed_articles, merge_feed_authors
+from broadsheet.feed.load import feed_article_rows, feed_author_rows
 from broadsheet.feed.stories import new_stories
 from broadsheet.operators.joins import without
 from broadsheet.session import concurrently
-from broadsheet.sources.files import EditableSource
-from broadsheet.sources.scratch import materialize_measured
+from broadsheet.sources.base import WritableSource
+from broadsheet.sources.scratch import temporary
 from broadsheet.timeline import from_micros
 from broadsheet.warehouse.layout import Warehouse
 from broadsheet.warehouse.watermarks import FEED_JOB, FEED_TABLE, read_watermarks, set_watermarks
@@ -34,7 +34,7 @@ class FeedIngest:
 
 def run_feed_ingest(
     pages: DataFrame,
-    source: EditableSource,
+    source: WritableSource,
     warehouse_dir: str,
     max_failure_rate: Fraction = quality.MAX_FAILURE_RATE,
 ) -> FeedIngest:
@@ -43,39 +43,39 @@ def run_feed_ingest(
     The quality report is written first, so that it explains an aborted run too. Such a run loads
     nothing and does not move the watermark; the other runs are not held up by it.
     """
-    warehouse = Warehouse(source.spark, warehouse_dir)
+    spark = source.spark
+    warehouse = Warehouse(spark, warehouse_dir)
     since = read_watermarks(warehouse.watermarks.read(), FEED_JOB, [FEED_TABLE])[FEED_TABLE]
     pages = without(pages, warehouse.feed_runs.read(), ["run_id"])
-    judged, counts = materialize_measured(
-        quality.judge(new_stories(pages, since), max_failure_rate),
-        dates=F.collect_set("scrape_date_key"),
-        stories=F.count("*"),
-        loaded=F.count_if(F.col("reason").isNull()),
-        failed=F.count_if(~F.col("dq_ok")),
-        without_id=F.count_if(F.col("reason") == "missing_id"),
-        in_aborted_runs=F.count_if("aborted"),
-    )
-    dates = counts.pop("dates")
-    outcome = FeedIngest(**counts)
-
-    concurrently(
-        source.spark,
-        lambda: quality.merge_quality_report(warehouse, judged, dates),
-        lambda: quality.quarantine_stories(warehouse, judged, dates),
-    )
-    if outcome.in_aborted_runs:
-        logger.warning("%d stories are in aborted runs; see %s", outcome.in_aborted_runs, warehouse.feed_runs.path)
-    concurrently(source.spark, lambda: _load(source, judged), lambda: quality.refresh_quality_mart(warehouse, dates))
-    warehouse.feed_runs.append(quality.summarize_runs(judged, pages))
+    measures = {
+        "dates": F.collect_set("scrape_date_key"),
+        "stories": F.count("*"),
+        "loaded": F.count_if(F.col("reason").isNull()),
+        "failed": F.count_if(~F.col("dq_ok")),
+        "without_id": F.count_if(F.col("reason") == "missing_id"),
+        "in_aborted_runs": F.count_if("aborted"),
+    }
+    with temporary(quality.judge(new_stories(pages, since), max_failure_rate), **measures) as (judged, counts):
+        dates = counts.pop("dates")
+        outcome = FeedIngest(**counts)
+        concurrently(
+            spark,
+            lambda: quality.merge_quality_report(warehouse, judged, dates),
+            lambda: quality.quarantine_stories(warehouse, judged, dates),
+        )
+        if outcome.in_aborted_runs:
+            logger.warning("%d stories are in aborted runs; see %s", outcome.in_aborted_runs, warehouse.feed_runs.path)
+        concurrently(spark, lambda: _load(source, judged), lambda: quality.refresh_quality_mart(warehouse, dates))
+        warehouse.feed_runs.append(quality.summarize_runs(judged, pages))
     _move_watermark(warehouse)
     logger.info("%s", outcome)
     return outcome
 
 
-def _load(source: EditableSource, judged: DataFrame) -> None:
+def _load(source: WritableSource, judged: DataFrame) -> None:
     # Authors go first, so that no written article names an author who is missing.
-    source.write("authors", merge_feed_authors(source.read("authors"), judged))
-    source.write("articles", merge_feed_articles(source.read("articles"), judged))
+    source.put("authors", feed_author_rows(source.read("authors"), judged))
+    source.put("articles", feed_article_rows(source.read("articles"), judged))
 
 
 def _move_watermark(warehouse: Warehouse) -> None:

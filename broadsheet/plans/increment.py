@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions.times import instant
 from broadsheet.operators.joins import named_by
 from broadsheet.session import concurrently
-from broadsheet.sources.files import Source
+from broadsheet.sources.base import Source
 from broadsheet.sources.tables import Partition
 from broadsheet.timeline import as_utc
 from broadsheet.warehouse.articles import load_articles

@@ -129,7 +129,8 @@ FROM runs r
 
 HARD_DELETE_SYNC = f"""
 SELECT id AS article_id, vanished OR p.deleted_at IS NOT NULL AS is_deleted,
-    if(vanished, {CURRENT_COPY_AT}, p.deleted_at) AS deleted_at, is_deleted AS activity_is_deleted, vanished AS hard_deleted
+    if(vanished, {CURRENT_COPY_AT}, p.deleted_at) AS deleted_at,
+    is_deleted AS activity_is_deleted, vanished AS hard_deleted
 FROM (
     SELECT *, deleted_at IS NULL AND id NOT IN (SELECT id FROM articles) AS vanished FROM {with_known_author("prior_")}
 ) p

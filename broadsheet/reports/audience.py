@@ -54,9 +54,9 @@ def visits(reads: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
         SplitWindow.over(reads.where(F.col("reader_id").isNotNull()), ["reader_id"], ["read_at", "impression_id"])
         .with_columns(previous_read_at=previous(read_at))
         .with_columns(session_start=running_max(F.when(starts_session, read_at)))
-        .rows()
     )
-    return in_sessions.groupBy("reader_id", "session_start").agg(
+    return in_sessions.aggregate(
+        ["session_start"],
         F.max(read_at).alias("session_end"),
         F.count("*").alias("total_reads"),
         F.count_distinct("article_id").alias("unique_articles"),

@@ -20,7 +20,9 @@ def versions(log: DataFrame) -> DataFrame:
     periods = SplitWindow.over(changes, ["id"], ["updated_at"]).with_columns(
         version_no=row_number(), valid_to=following(updated_at)
     )
-    return periods.rows().select("id", F.col("version_no").cast("int"), *STATE, updated_at.alias("valid_from"), "valid_to")
+    return periods.rows().selectExpr(
+        "id", "int(version_no) AS version_no", *STATE, "updated_at AS valid_from", "valid_to"
+    )
 
 
 def reads_by_category_then(reads: DataFrame, log: DataFrame) -> DataFrame:
@@ -33,7 +35,9 @@ def reads_by_category_then(reads: DataFrame, log: DataFrame) -> DataFrame:
         "id AS article_id", "updated_at AS time", "false AS is_read", "struct(updated_at, category) AS version"
     )
     # The hash only lets the window cut between simultaneous reads; their order does not matter.
-    events = reads.selectExpr("article_id", "read_at AS time", "true AS is_read", "hash(impression_id) AS tie", "read_date")
+    events = reads.selectExpr(
+        "article_id", "read_at AS time", "true AS is_read", "xxhash64(impression_id) AS tie", "read_date"
+    )
     timeline = SplitWindow.over(union_all([changes, events]), ["article_id"], ["time", "is_read", "tie"])
     in_force = timeline.with_columns(current=running_max(F.col("version"))).rows().where("is_read")
     has_version = F.col("current").isNotNull().alias("has_version")

@@ -84,7 +84,8 @@ GROUP BY d.read_date
 
 READER_RETENTION_COHORTS = f"""
 WITH weeks AS (
-    SELECT reader_id, date_trunc('week', read_date)::DATE AS week, min(week) OVER (PARTITION BY reader_id) AS cohort_week
+    SELECT reader_id, date_trunc('week', read_date)::DATE AS week,
+        min(week) OVER (PARTITION BY reader_id) AS cohort_week
     FROM article_impressions WHERE reader_id IS NOT NULL AND {fn.in_calendar("read_date")}
 )
 SELECT cohort_week, ((week - cohort_week) // 7)::INT AS weeks_later, count(DISTINCT reader_id) AS active_readers,
@@ -99,8 +100,8 @@ SELECT reader_id, min(read_at) AS session_start, max(read_at) AS session_end, co
     coalesce(sum(read_duration_sec), 0)::BIGINT AS total_duration_sec
 FROM (
     SELECT *, count(*) FILTER (after_silence) OVER (PARTITION BY reader_id ORDER BY read_at) AS session_no FROM (
-        SELECT *, read_at > lag(read_at) OVER (PARTITION BY reader_id ORDER BY read_at) + INTERVAL 30 MINUTE AS after_silence
-        FROM article_impressions WHERE reader_id IS NOT NULL
+        SELECT *, read_at > lag(read_at) OVER visit + INTERVAL 30 MINUTE AS after_silence
+        FROM article_impressions WHERE reader_id IS NOT NULL WINDOW visit AS (PARTITION BY reader_id ORDER BY read_at)
     )
 ) GROUP BY reader_id, session_no
 """

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.times import instant
 from broadsheet.operators.joins import flag_members, look_up, without
-from broadsheet.operators.merge import insert_if_absent
-from broadsheet.sources.files import Source
+from broadsheet.sources.base import Source, WritableSource
 
 
 def removed_ids(before: Source, after: Source, table: str, key: str) -> DataFrame:
@@ -29,10 +28,9 @@ def set_null(children: DataFrame, removed: DataFrame, key: str, flag: str) -> Da
     return flag_members(children, removed, key, flag).withColumn(key, F.when(~F.col(flag), F.col(key)))
 
 
-def log_removed_articles(log: DataFrame, before: Source, after: Source, as_of: datetime) -> DataFrame:
-    """The delete log with an entry at `as_of` for every article that vanished between the copies."""
-    entries = removed_ids(before, after, "articles", "id").withColumn("deleted_at", instant(as_of))
-    return insert_if_absent(log, entries, ["id", "deleted_at"])
+def log_removed_articles(before: Source, after: WritableSource, as_of: datetime) -> None:
+    """Add an entry at `as_of` to the delete log for every article that vanished between the copies."""
+    after.put("article_deleted", removed_ids(before, after, "articles", "id").withColumn("deleted_at", instant(as_of)))
 
 
 def reads_after_removals(reads: DataFrame, before: Source, after: Source) -> DataFrame:
@@ -43,6 +41,7 @@ def reads_after_removals(reads: DataFrame, before: Source, after: Source) -> Dat
     return set_null(reads, removed_ids(before, after, "authors", "author_id"), "author_id", "author_cleared")
 
 
-def articles_after_removals(articles: DataFrame, before: Source, after: Source) -> DataFrame:
-    """Clear removed authors from their articles."""
-    return set_null(articles, removed_ids(before, after, "authors", "author_id"), "author_id", "author_cleared")
+def orphaned_articles(before: Source, after: Source) -> DataFrame:
+    """The earlier copy's articles whose author has been removed, with that author cleared."""
+    removed = removed_ids(before, after, "authors", "author_id")
+    return set_null(before.read("articles"), removed, "author_id", "cleared").where("cleared").drop("cleared")

@@ -1,33 +1,13 @@
 """The publisher's operational tables, read from a folder of Parquet exports."""
 
-from abc import ABC, abstractmethod
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from broadsheet.functions.times import in_period
-from broadsheet.session import apply_defaults
-from broadsheet.sources import schemas
+from broadsheet.operators.merge import replace_by_key
+from broadsheet.sources.base import Source, WritableSource
+from broadsheet.sources.schemas import BY_TABLE, PRIMARY_KEY
 from broadsheet.sources.tables import Table
 
 
-class Source(ABC):
-    """Anything the loads can read source tables from."""
-
-    def __init__(self, spark: SparkSession):
-        apply_defaults(spark)
-        self.spark = spark
-
-    @abstractmethod
-    def read(self, table: str) -> DataFrame:
-        """A whole table with its declared schema. Spark pushes later filters and column choices down."""
-
-    def changed(self, table: str, since: datetime | None, until: datetime | None) -> DataFrame:
-        """The rows that last changed in [since, until). A bound of None is open."""
-        return self.read(table).where(in_period(F.col(schemas.CHANGE_TIME[table]), since, until))
-
-
 class FileSource(Source):
     """A folder with one Parquet file or subfolder per table, named `<prefix><table>.parquet`."""
 
@@ -40,30 +20,26 @@ class FileSource(Source):
         return f"{self._stem}{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(schemas.BY_TABLE[table]).parquet(self.path(table))
+        return self.spark.read.schema(BY_TABLE[table]).parquet(self.path(table))
 
 
-class EditableSource(Source):
-    """A source that jobs can change. The changed tables go to `output_dir`; `base` is only read.
+class EditableSource(WritableSource):
+    """A read-only source made writable: a table that is changed is written whole to `output_dir`.
 
-    Once a table has been written, the written table is the one of record and is read from then on.
+    From then on the written table is the one of record, and the one in `base` is no longer read.
     """
 
     def __init__(self, base: Source, output_dir: str):
         super().__init__(base.spark)
         self._base = base
-        self._edited = {
-            name: Table(base.spark, f"{output_dir}/{name}", schema) for name, schema in schemas.BY_TABLE.items()
-        }
+        self._edited = {name: Table(base.spark, f"{output_dir}/{name}", schema) for name, schema in BY_TABLE.items()}
 
     def read(self, table: str) -> DataFrame:
-        """The table as last written, or as `base` has it if it was never written."""
         edited = self._edited[table]
         return edited.read() if edited.version else self._base.read(table)
 
-    def write(self, table: str, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        self._edited[table].overwrite(rows)
+    def put(self, table: str, rows: DataFrame) -> None:
+        self._edited[table].overwrite(replace_by_key(self.read(table), rows, rows, PRIMARY_KEY[table]))
 
 
 def prior_copy(spark: SparkSession, folder: str) -> FileSource:

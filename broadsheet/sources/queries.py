@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.sources.deletes import articles_after_removals, log_removed_articles, reads_after_removals
+from broadsheet.sources.deletes import log_removed_articles, orphaned_articles, reads_after_removals
 from broadsheet.sources.files import EditableSource, FileSource, prior_copy
 from broadsheet.sources.schemas import IMPRESSION_LOG
 from broadsheet.sources.scratch import scratch_folder
@@ -15,7 +15,7 @@ def capture_article_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend the delete log by the articles that vanished; `captured` marks the added entries."""
     source = EditableSource(FileSource(spark, data_dir), scratch_folder(spark, "source"))
     log = source.read("article_deleted")
-    source.write("article_deleted", log_removed_articles(log, prior_copy(spark, data_dir), source, CURRENT_COPY_AT))
+    log_removed_articles(prior_copy(spark, data_dir), source, CURRENT_COPY_AT)
     earlier = log.withColumn("captured", F.lit(False))
     return source.read("article_deleted").join(earlier, ["id", "deleted_at"], "left").fillna({"captured": True})
 
@@ -24,8 +24,9 @@ def apply_delete_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the landed reads and the prior articles without their pointers to removed rows; return the reads."""
     before, after = prior_copy(spark, data_dir), FileSource(spark, data_dir)
     output_dir = scratch_folder(spark, "source")
-    EditableSource(before, output_dir).write("articles", articles_after_removals(before.read("articles"), before, after))
+    EditableSource(before, output_dir).put("articles", orphaned_articles(before, after))
     flags = ("reader_cleared", "author_cleared")
-    reads = Table(spark, f"{output_dir}/cleaned_impressions", f"{IMPRESSION_LOG}, {flags[0]} BOOLEAN, {flags[1]} BOOLEAN")
+    schema = ", ".join([IMPRESSION_LOG, *[f"{flag} BOOLEAN" for flag in flags]])
+    reads = Table(spark, f"{output_dir}/cleaned_impressions", schema)
     reads.overwrite(reads_after_removals(after.read("raw_impressions"), before, after))
     return reads.read().select("row_id", "impression_id", "article_id", "reader_id", "author_id", *flags)

@@ -51,3 +51,11 @@ CHANGE_TIME = {
     "article_impressions": "read_at",
     "article_deleted": "deleted_at",
 }
+
+PRIMARY_KEY = {
+    "authors": ["author_id"],
+    "readers": ["reader_id"],
+    "articles": ["id"],
+    "article_impressions": ["impression_id"],
+    "article_deleted": ["id", "deleted_at"],
+}

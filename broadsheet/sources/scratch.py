@@ -2,6 +2,8 @@
 
 import json
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -12,30 +14,54 @@ from broadsheet.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Measured = tuple[DataFrame, dict[str, Any]]
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder under `spark.checkpoint.dir`."""
     return f"{_shared_root(spark).rstrip('/')}/broadsheet/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute rows once, and continue from the written copy, in their own session or in `spark`.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once, and continue from the written copy.
 
     This cuts the lineage, and gives the planner the true size when it chooses how to join.
     """
-    spark = spark or rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return materialize_measured(rows)[0]
 
 
-def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> Measured:
     """Like `materialize`, and also return aggregates of all rows, taken during the same pass."""
-    measured = Observation()
-    # JSON, because an observation hands arrays over as JVM objects.
-    as_json = F.to_json(F.struct(*[value.alias(name) for name, value in aggregates.items()]))
-    written = materialize(rows.observe(measured, as_json.alias("json")))
-    return written, dict.fromkeys(aggregates) | json.loads(measured.get["json"])
+    return _write_and_read(rows, rows.sparkSession, scratch_folder(rows.sparkSession, "step"), aggregates)
+
+
+@contextmanager
+def temporary(rows: DataFrame, spark: SparkSession | None = None, /, **aggregates: Column) -> Iterator[Measured]:
+    """Like `materialize_measured`, for a job that is done with the copy when the block ends.
+
+    The copy is read in `spark`, by default the rows' own session. Its folder, made here, is then removed.
+    """
+    spark = spark or rows.sparkSession
+    folder = scratch_folder(spark, "temporary")
+    copy = _write_and_read(rows, spark, folder, aggregates)
+    try:
+        yield copy
+    finally:
+        made_here = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)
+
+
+def _write_and_read(rows: DataFrame, spark: SparkSession, folder: str, aggregates: dict[str, Column]) -> Measured:
+    measures = dict.fromkeys(aggregates)
+    if aggregates:
+        # JSON, because an observation hands arrays over as JVM objects.
+        as_json = F.to_json(F.struct(*[value.alias(name) for name, value in aggregates.items()]))
+        observed = Observation()
+        rows.observe(observed, as_json.alias("json")).write.parquet(folder)
+        measures |= json.loads(observed.get["json"])
+    else:
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder), measures
 
 
 def _shared_root(spark: SparkSession) -> str:

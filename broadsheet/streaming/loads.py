@@ -11,7 +11,7 @@ from broadsheet.operators.joins import named_by
 from broadsheet.operators.merge import collapse_versions
 from broadsheet.session import concurrently
 from broadsheet.sources import schemas
-from broadsheet.sources.files import Source
+from broadsheet.sources.base import Source
 from broadsheet.streaming.runner import Inbox
 from broadsheet.warehouse import articles, reads
 from broadsheet.warehouse.calendar import ensure_calendar
@@ -22,10 +22,14 @@ from broadsheet.warehouse.rules import HOURLY
 from broadsheet.warehouse.tombstones import absent_from_source, flag_hard_deletes
 
 
-def stream_reads(inbox: Inbox, source: Source, warehouse_dir: str) -> StreamingQuery:
+def stream_reads(inbox: Inbox, source: Source, warehouse_dir: str, repeats_keep_date: bool = False) -> StreamingQuery:
     """Load delivered reads into the intermediate table, the reader dimension, the fact and the mart.
 
     Only a read's first delivery can become a fact. A late one refreshes its own date in the mart.
+
+    Args:
+        repeats_keep_date: Whether the sender guarantees that all deliveries of a read have the same
+            `read_date`. A batch then touches its own dates only, and need not scan all stored ids.
     """
 
     def first_deliveries(batch: DataFrame) -> DataFrame:
@@ -33,16 +37,21 @@ def stream_reads(inbox: Inbox, source: Source, warehouse_dir: str) -> StreamingQ
 
     def load(batch: DataFrame, now: datetime) -> None:
         warehouse = Warehouse(inbox.spark, warehouse_dir)
-
-        def load_star() -> None:
-            ensure_calendar(warehouse)
-            merge_readers(warehouse, named_by(source.read("readers"), batch, "reader_id"), now, HOURLY)
-            facts = reads.append_facts(warehouse, batch, now)
-            # The batch's own dates too: after a restart its facts may be stored, but not in the mart.
-            refresh_mart(warehouse, {*facts.added_dates, *reads.read_dates(batch)}, now)
-
+        own_dates, earlier_dates, *_ = concurrently(
+            inbox.spark,
+            lambda: reads.read_dates(batch),
+            lambda: [] if repeats_keep_date else reads.stored_dates(warehouse, batch),
+            lambda: merge_readers(warehouse, named_by(source.read("readers"), batch, "reader_id"), now, HOURLY),
+            lambda: ensure_calendar(warehouse),
+        )
+        dates = {*own_dates, *earlier_dates}
         corrected = batch.withColumn("device_type", F.col("last_device"))
-        concurrently(inbox.spark, load_star, lambda: reads.merge_intermediate_reads(warehouse, corrected, now, HOURLY))
+        concurrently(
+            inbox.spark,
+            lambda: reads.merge_intermediate_reads(warehouse, corrected, now, HOURLY, dates),
+            lambda: reads.append_facts(warehouse, batch, now, dates),
+        )
+        refresh_mart(warehouse, dates, now)
 
     return inbox.start(inbox.read(schemas.IMPRESSION_LOG), first_deliveries, load)
 

@@ -13,7 +13,7 @@ from broadsheet.feed.stories import story_fields
 from broadsheet.functions.times import hour_start
 from broadsheet.operators.merge import first_per_key, unseen
 from broadsheet.sources import schemas
-from broadsheet.sources.files import Source
+from broadsheet.sources.base import Source
 from broadsheet.sources.tables import Table
 from broadsheet.streaming.runner import Inbox
 

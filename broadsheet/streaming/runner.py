@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from broadsheet.sources.scratch import materialize, scratch_folder
+from broadsheet.sources.scratch import scratch_folder, temporary
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,8 @@ class Inbox:
 
         def handle(batch: DataFrame, _batch_number: int) -> None:
             # Spark gives a micro-batch its own session, in which adaptive execution may be off.
-            load(materialize(reduce(batch), self.spark), datetime.now(UTC))
+            with temporary(reduce(batch), self.spark) as (reduced, _):
+                load(reduced, datetime.now(UTC))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return rows.writeStream.foreachBatch(handle).trigger(**trigger).start(checkpointLocation=self.checkpoint_dir)

@@ -13,7 +13,7 @@ from broadsheet.operators.joins import matching
 from broadsheet.operators.keys import row_ids
 from broadsheet.operators.merge import last_per_key, replace_by_key, update_from
 from broadsheet.session import concurrently
-from broadsheet.sources.files import Source
+from broadsheet.sources.base import Source
 from broadsheet.sources.scratch import materialize
 from broadsheet.warehouse.enrich import enrich_articles, stamp, with_star_columns
 from broadsheet.warehouse.layout import Warehouse

@@ -12,7 +12,7 @@ from broadsheet.warehouse.enrich import stamp
 from broadsheet.warehouse.layout import Warehouse
 from broadsheet.warehouse.star import Star, StoredStar
 
-GRAIN = ("read_date_key", "category", "author_province", "reader_province", "device_class", "platform", "membership_type")
+GRAIN = "read_date_key category author_province reader_province device_class platform membership_type".split()
 
 
 def mart_rows(star: Star) -> DataFrame:

@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.labels import first_label
 from broadsheet.functions.times import instant
-from broadsheet.operators.joins import matching, named_by
+from broadsheet.operators.joins import named_by
 from broadsheet.operators.merge import collapse_versions, first_per_key
 from broadsheet.session import concurrently
-from broadsheet.sources.files import FileSource, Source, prior_copy
+from broadsheet.sources.base import Source
+from broadsheet.sources.files import FileSource, prior_copy
 from broadsheet.sources.scratch import materialize
 from broadsheet.sources.tables import Table
 from broadsheet.timeline import CURRENT_COPY_AT, PRIOR_COPY_AT
 from broadsheet.warehouse import articles, mart, raw, reads, views
-from broadsheet.warehouse.enrich import AUDIT_COLUMNS, enrich_articles, enrich_reads
+from broadsheet.warehouse.enrich import AUDIT_COLUMNS, enrich_reads
 from broadsheet.warehouse.layout import Warehouse
 from broadsheet.warehouse.people import merge_authors, merge_readers
 from broadsheet.warehouse.rules import BACKFILL, HOURLY, LoadRules
@@ -113,8 +114,8 @@ def extract_new_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def int_articles_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the changed articles into the intermediate table. Author and creation time never change."""
-    warehouse = Warehouse.scratch(spark)
-    articles.merge_intermediate_articles(warehouse, prior_copy(spark, data_dir).read("articles"), PRIOR_COPY_AT, BACKFILL)
+    prior, warehouse = prior_copy(spark, data_dir), Warehouse.scratch(spark)
+    articles.merge_intermediate_articles(warehouse, prior.read("articles"), PRIOR_COPY_AT, BACKFILL)
     articles.merge_intermediate_articles(warehouse, _changed(FileSource(spark, data_dir)), CURRENT_COPY_AT, HOURLY)
     return warehouse.int_articles.read().select(*INT_ARTICLE_COLUMNS)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.times import instant
 from broadsheet.operators.keys import row_ids
-from broadsheet.sources.files import Source
+from broadsheet.sources.base import Source
 from broadsheet.sources.tables import Table
 from broadsheet.timeline import run_label
 

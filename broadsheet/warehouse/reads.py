@@ -1,14 +1,15 @@
 """Reads on their way to the intermediate table and to the read fact, or else into quarantine.
 
-Each step looks up which reads of its batch are stored already, so a replay doubles nothing. With
-`dates`, the batch's own date keys, only those partitions are searched: right for the source table,
-where a read has one date for good. Without it all stored ids are searched: needed for delivered
-events, whose repeats may carry another date.
+Each step looks up which reads of its batch are stored already, so a replay doubles nothing. It
+searches only the partitions of the date keys in `dates`, or all if that is None. In the source
+table a read has one date for good, so there `read_dates` is enough. A repeated delivery may carry
+another date than the first, which `stored_dates` finds.
 """
 
 from collections.abc import Collection
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from broadsheet.functions.times import date_key
 from broadsheet.operators.joins import matching
 from broadsheet.operators.merge import insert_if_absent, replace_by_key, unseen
 from broadsheet.session import concurrently
-from broadsheet.sources.scratch import materialize_measured
+from broadsheet.sources.scratch import temporary
 from broadsheet.sources.tables import Partition, partition_values
 from broadsheet.warehouse.enrich import enrich_reads, stamp
 from broadsheet.warehouse.layout import Warehouse
@@ -37,7 +38,6 @@ class FactLoad:
 
     added: int = 0
     rejected: int = 0
-    added_dates: Collection[Partition] = field(default=(), repr=False)
 
 
 def read_dates(reads: DataFrame) -> list[Partition]:
@@ -45,6 +45,11 @@ def read_dates(reads: DataFrame) -> list[Partition]:
     return partition_values(reads.withColumn("read_date_key", date_key(F.col("read_date"))), "read_date_key")
 
 
+def stored_dates(warehouse: Warehouse, reads: DataFrame) -> list[Partition]:
+    """The date keys under which any of these reads is stored already. This scans all stored ids."""
+    return partitions_holding(warehouse.int_impressions, reads, READ_KEY)
+
+
 def load_reads(warehouse: Warehouse, batch: DataFrame, as_of: datetime, rules: LoadRules, dates: Dates) -> FactLoad:
     """Load source reads into the intermediate table and the fact. The dimensions must be loaded first."""
     _, outcome = concurrently(
@@ -74,28 +79,21 @@ def append_facts(warehouse: Warehouse, batch: DataFrame, as_of: datetime, dates:
     fact, quarantine = warehouse.fact_impression, warehouse.rejected_impressions
     held_dates = partitions_holding(quarantine, batch, READ_KEY, dates)
     held = quarantine.read(held_dates)
-    as_first_seen = insert_if_absent(matching(held, batch, READ_KEY).drop("reason", "read_date_key"), batch, READ_KEY)
+    retried = matching(held, batch, READ_KEY).drop("reason", "read_date_key")
+    candidates = unseen(insert_if_absent(retried, batch, READ_KEY), fact.read(dates), READ_KEY)
     is_fact = F.col("reason").isNull()
-    resolved, counts = materialize_measured(
-        resolve_keys(unseen(as_first_seen, fact.read(dates), READ_KEY), StoredStar(warehouse)),
-        added=F.count_if(is_fact),
-        rejected=F.count_if(~is_fact),
-        added_dates=F.collect_set(F.when(is_fact, date_key(F.col("read_date")))),
-    )
-    resolved = stamp(enrich_reads(resolved), as_of)
-
-    def write_facts() -> None:
-        fact.append(resolved.where(is_fact))
-
-    def write_quarantine() -> None:
-        quarantine.replace_partitions(held_dates, replace_by_key(held, batch, resolved.where(~is_fact), READ_KEY))
-
-    if held_dates:
-        # A read may leave the quarantine only after it is safely in the fact.
-        write_facts()
-        write_quarantine()
-    else:
-        concurrently(warehouse.spark, write_facts, write_quarantine)
+    measures = {"added": F.count_if(is_fact), "rejected": F.count_if(~is_fact)}
+    with temporary(resolve_keys(candidates, StoredStar(warehouse)), **measures) as (resolved, counts):
+        reads = stamp(enrich_reads(resolved), as_of)
+        still_held = replace_by_key(held, batch, reads.where(~is_fact), READ_KEY)
+        write_facts = partial(fact.append, reads.where(is_fact))
+        write_quarantine = partial(quarantine.replace_partitions, held_dates, still_held)
+        if held_dates:
+            # A read may leave the quarantine only after it is safely in the fact.
+            write_facts()
+            write_quarantine()
+        else:
+            concurrently(warehouse.spark, write_facts, write_quarantine)
     return FactLoad(**counts)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.operators.joins import matching
-from broadsheet.sources.files import Source
+from broadsheet.sources.base import Source
 from broadsheet.sources.tables import Partition
 from broadsheet.warehouse import enrich
 from broadsheet.warehouse.calendar import calendar_rows

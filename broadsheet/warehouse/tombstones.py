@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions.times import instant
 from broadsheet.operators.joins import without
 from broadsheet.operators.merge import update_from
-from broadsheet.sources.scratch import materialize_measured
+from broadsheet.sources.scratch import temporary
 from broadsheet.warehouse.layout import Warehouse
 
 
@@ -22,12 +22,10 @@ def flag_hard_deletes(warehouse: Warehouse, deletes: DataFrame, as_of: datetime)
 
     Nothing is written if there are none. Reads and the mart stay, since the reads did happen.
     """
-    deletes, measured = materialize_measured(deletes.select("article_key", "deleted_at"), count=F.count("*"))
-    if measured["count"]:
-        changes = deletes.withColumns(
-            {"is_deleted": F.lit(True), "hard_deleted": F.lit(True), "dw_updated_at": instant(as_of)}
-        )
-        # Deletes are found through the dimension, so it goes last and a failed run finds them again.
-        for table in (warehouse.fact_activity, warehouse.dim_article):
-            table.overwrite(update_from(table.read(), changes, ["article_key"]))
+    flags = {"is_deleted": F.lit(True), "hard_deleted": F.lit(True), "dw_updated_at": instant(as_of)}
+    with temporary(deletes.select("article_key", "deleted_at"), count=F.count("*")) as (found, measured):
+        if measured["count"]:
+            # Deletes are found through the dimension, so it goes last and a failed run finds them again.
+            for table in (warehouse.fact_activity, warehouse.dim_article):
+                table.overwrite(update_from(table.read(), found.withColumns(flags), ["article_key"]))
     return measured["count"]

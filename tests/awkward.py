@@ -10,20 +10,27 @@ from random import Random
 from tests.builders import at, page, response, story, write_tables
 
 TICK = timedelta(microseconds=1)
-BOUNDARIES = [at(text) for text in ("2016-01-01", "2023-12-01", "2023-12-31T17:00", "2024-01-15", "2024-01-30", "2024-01-31")]
+BOUNDARIES = [
+    at(text) for text in ("2016-01-01", "2023-12-01", "2023-12-31T17:00", "2024-01-15", "2024-01-30", "2024-01-31")
+]
 TIMES = [*BOUNDARIES, *[time - TICK for time in BOUNDARIES], at("2024-01-20T05:00"), at("2024-01-23T23:30")]
-DATES = [date(1970, 1, 1), date(2023, 12, 31), date(2024, 1, 14), date(2024, 1, 15), date(2024, 1, 21), date(2036, 1, 1)]
+DATES = [
+    date(1970, 1, 1), date(2023, 12, 31), date(2024, 1, 14), date(2024, 1, 15), date(2024, 1, 21), date(2036, 1, 1)
+]
 
 AGES = [None, -1, 17, 18, 24, 25, 34, 35, 44, 45, 54, 55, 999]
 PLACES = [None, "", "Bali", "bali", "Jakarta "]
 DEVICES = [None, "", " ", "Mobile Tablet", "TABLET", "iPhone"]
 TEXTS = [None, "", " \t\n", "one", "a\N{NO-BREAK SPACE}b\x1fc\N{ZERO WIDTH SPACE}d \N{GRINNING FACE}", "word " * 3000]
+UNREADABLE_TIMES = [None, "", "2024", "12:30:00", "2024-02-30", "2024-01-25T25:00:00Z", 20240125]
 CATEGORIES = [None, "", "news", "news", "News", "bisnis", "mom", "other"]
 
 # Ids that differ only in case or padding, and two whose order differs between UTF-16 and code points.
 ODD_IDS = ["", "X", "x", "x ", "\N{FULLWIDTH LATIN SMALL LETTER A}", "\N{GRINNING FACE}"]
 AUTHOR_IDS, READER_IDS, ARTICLE_IDS = (
-    [f"{prefix}{number}" for number in range(1, count)] + ODD_IDS for prefix, count in (("au", 15), ("r", 25), ("a", 60))
+    [
+        f"{prefix}{number}" for number in range(1, count)
+    ] + ODD_IDS for prefix, count in (("au", 15), ("r", 25), ("a", 60))
 )
 
 
@@ -145,13 +152,15 @@ class _Maker(Random):
         if self.random() < 0.04:
             return self.choice([None, {}, {"kind": "ad"}, {"id": None}, "text", [1], 7])
         day = run_day - self.choice([0] * 12 + [1, 9])
-        ending = self.choice(["", "T01:02", "T23:59:59.999999", "T06:00:00+07:00", "T10:00:00.5-0330", "T08:00Z", " 09:00:00"])
+        ending = self.choice(
+            ["", "T01:02", "T23:59:59.999999", "T06:00:00+07:00", "T10:00:00.5-0330", "T08:00Z", " 09:00:00"]
+        )
         odd_fields = [
             {"id": self.choice([None, "", " ", 42, " a1\t"])},
             {"title": self.choice([None, "\N{EM SPACE}", "\N{GRINNING FACE} " * 400, 12])},
             {"leadText": None, "metaDescription": self.choice([None, "About"])},
             {"leadText": "x" * 2100, "metaDescription": " y" * 600},
-            {"publishedAt": self.choice([None, "", "2024", "12:30:00", "2024-02-30", "2024-01-25T25:00:00Z", 20240125])},
+            {"publishedAt": self.choice(UNREADABLE_TIMES)},
             {"author": self.choice([None, "text", [], {"name": "Nobody"}])},
             {"deletedAt": self.choice(["2024-01-25", "junk"]), "isPrivate": self.choice([True, "true", 1])},
         ]
@@ -163,7 +172,9 @@ class _Maker(Random):
             },
             "channel": self.choice([None, {"id": 10}, {"id": "3", "slug": ""}, {"id": "11"}, {"id": 1, "slug": " x"}]),
             "statistic": {
-                name: self.choice([None, 7, "8", -3, "1.2k", "", 2.5, 2**31, True]) for name in ("likeCount", "commentCount")
+                name: self.choice(
+                    [None, 7, "8", -3, "1.2k", "", 2.5, 2**31, True]
+                ) for name in ("likeCount", "commentCount")
             },
             "slug": self.choice([None, "s" * 400]),
             "createdAt": self.choice([None, "2023-12-31T17:00:00Z"]),
@@ -175,7 +186,9 @@ class _Maker(Random):
 
     def feed_pages(self) -> list[dict]:
         whole = response({"story": story("cut")})
-        broken = [None, "", "<html>", whole[:-3], whole + " junk", "[]", '{"data":null}', response(), response(1, None, [])]
+        broken = [
+            None, "", "<html>", whole[:-3], whole + " junk", "[]", '{"data":null}', response(), response(1, None, [])
+        ]
         pages = [page("long", 2 * number, story(f"long{number}")) for number in range(1, 56)]
         for number in range(40):
             day = self.randrange(20, 30)

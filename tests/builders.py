@@ -31,7 +31,9 @@ def at(text: str) -> datetime:
 def arrow_table(ddl: str, rows) -> pa.Table:
     """Rows given as dicts, in which missing columns are null, or as tuples."""
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in map(str.split, ddl.split(","))])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema
+    )
 
 
 def frame(spark, ddl: str, rows) -> DataFrame:
@@ -45,6 +47,11 @@ def rows_of(result: DataFrame, *columns) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; after `collect`, as adaptive execution left it."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def write_tables(folder: Path, **rows) -> str:
     """A folder with every source table; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -68,7 +75,9 @@ def settings(spark, values: dict[str, str]):
 
 def article(article_id: str, updated_at: str = "2024-01-02", **changes) -> dict:
     times = {"created_at": at("2024-01-01"), "published_at": at("2024-01-02"), "updated_at": at(updated_at)}
-    return {"id": article_id, "title": "Title", "content": "one two", "category": "news", "author_id": "au1"} | times | changes
+    return {
+        "id": article_id, "title": "Title", "content": "one two", "category": "news", "author_id": "au1"
+    } | times | changes
 
 
 def read(impression_id: str, read_at: str = "2024-01-03T08:00", **changes) -> dict:

@@ -42,5 +42,7 @@ def test_a_query_shows_its_rows(spark, awkward_dir, capsys):
 
 
 def test_times_are_utc_unless_they_have_a_zone():
-    args = build_parser().parse_args("backfill --source s --warehouse w --start 2024-01-01 --end 2024-02-01T07:00+07:00".split())
+    args = build_parser().parse_args(
+        "backfill --source s --warehouse w --start 2024-01-01 --end 2024-02-01T07:00+07:00".split()
+    )
     assert (args.start, args.end) == (at("2024-01-01"), at("2024-02-01"))

@@ -41,7 +41,8 @@ def test_overlap_has_every_pair_of_categories(spark, data_dir):
 
 def test_quantiles_are_real_durations_near_the_right_position(spark, data_dir):
     exact = f"""
-        SELECT date_trunc('month', read_date)::DATE, {fn.device_class("device_type")}, list_sort(list(read_duration_sec))
+        SELECT date_trunc('month', read_date)::DATE, {fn.device_class("device_type")},
+            list_sort(list(read_duration_sec))
         FROM article_impressions WHERE read_duration_sec IS NOT NULL GROUP BY ALL
     """
     groups = {row[:2]: row[2] for row in connect(data_dir).execute(exact).fetchall()}

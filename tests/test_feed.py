@@ -42,7 +42,9 @@ def test_a_malformed_edge_or_field_spoils_nothing_around_it(spark):
 
 def test_bodies_that_are_not_exactly_one_json_value_have_no_stories(spark):
     whole = response({"story": story("a")})
-    bodies = [whole[:-1], whole + "}", whole + whole, f"{whole},{whole}", whole.replace('"', "'"), f"[{whole}]", f" {whole}\n"]
+    bodies = [
+        whole[:-1], whole + "}", whole + whole, f"{whole},{whole}", whole.replace('"', "'"), f"[{whole}]", f" {whole}\n"
+    ]
     pages = frame(spark, FEED_PAGES, [page("run", number, body=body) for number, body in enumerate(bodies)])
     assert rows_of(saved_stories(pages), "page_no") == [(len(bodies) - 1,)]
 

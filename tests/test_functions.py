@@ -83,7 +83,9 @@ def test_parse_iso_timestamp(check):
         "2024-01-02T03:04:05+07:00": at("2024-01-01T20:04:05"),
         "2024-01-02T03:04-0330": at("2024-01-02T06:34"),
     }
-    invalid = ["2024", "12:30:00", "2024-1-2", "2024-02-30", "2024-01-02T25:00:00Z", " 2024-01-02", "2024-01-02\n", "", None]
+    invalid = [
+        "2024", "12:30:00", "2024-1-2", "2024-02-30", "2024-01-02T25:00:00Z", " 2024-01-02", "2024-01-02\n", "", None
+    ]
     check(times.parse_iso_timestamp, "STRING", valid | dict.fromkeys(invalid))
 
 
@@ -120,7 +122,9 @@ def test_ratios_are_rounded_once_and_away_from_zero(check):
 
 def test_calendar_agrees_with_python_on_every_day(spark):
     days = [date(2016, 1, 1) + timedelta(days=number) for number in range(7_305)]
-    numbers = {"date_key": "%Y%m%d", "day_of_week": "%u", "day_of_month": "%d", "day_of_year": "%j", "week_of_year": "%W"}
+    numbers = {
+        "date_key": "%Y%m%d", "day_of_week": "%u", "day_of_month": "%d", "day_of_year": "%j", "week_of_year": "%W"
+    }
     numbers |= {"month_num": "%m", "year": "%Y"}
     expected = [
         (day, f"{day:%A}", f"{day:%B}", (day.month + 2) // 3, day.weekday() > 4)

@@ -29,7 +29,9 @@ def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
     chain, hub, pair = list(range(200)), list(range(300, 400)), [500, 501]
     edges = [*pairwise(chain), *[(hub[-1], leaf) for leaf in hub[:-1]], tuple(pair), tuple(reversed(pair))]
     expected = [(node, group[0], len(group)) for group in (chain, hub, pair) for node in group]
-    assert rows_of(connected_components(frame(spark, "src INT, dst INT", edges)), "node", "component", "size") == expected
+    assert rows_of(
+        connected_components(frame(spark, "src INT, dst INT", edges)), "node", "component", "size"
+    ) == expected
 
 
 @pytest.mark.parametrize("length", [1, 2, 5, 37])
@@ -45,7 +47,11 @@ def test_least_covering_equals_checking_every_range(spark, size):
     random = Random(size)
     ranges = [(random.randint(0, size), random.randint(0, size), value) for value in range(30)]
     expected = [
-        (point, min((value for start, end, value in ranges if start <= point < end), default=None)) for point in range(size)
+        (
+            point, min((value for start, end, value in ranges if start <= point < end), default=None)
+        ) for point in range(size)
     ]
-    found = least_covering(spark.range(size).toDF("point"), frame(spark, "start BIGINT, end BIGINT, value INT", ranges), size)
+    found = least_covering(
+        spark.range(size).toDF("point"), frame(spark, "start BIGINT, end BIGINT, value INT", ranges), size
+    )
     assert rows_of(found) == expected

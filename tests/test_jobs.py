@@ -26,7 +26,9 @@ AUTHORS = [{"author_id": "au1", "author_province": "Jakarta"}, {"author_id": "au
 READERS = [{"reader_id": name, "reader_province": "Bali", "membership_type": "free"} for name in ("r1", "r2")]
 ARTICLES = [
     article("a1", content="one two\nthree", created_at=at("2023-12-31T17:00"), published_at=at("2024-01-02T16:59")),
-    article("a2", author_id="au2", content=None, created_at=at("2024-01-02T11:00"), published_at=at("2024-01-02T10:00")),
+    article(
+        "a2", author_id="au2", content=None, created_at=at("2024-01-02T11:00"), published_at=at("2024-01-02T10:00")
+    ),
     article("a3", author_id=None),
     article("gone", "2023-11-01"),
 ]
@@ -57,7 +59,9 @@ def later_source(spark, tmp_path_factory):
         "authors": AUTHORS,
         "readers": [READERS[0] | {"membership_type": "premium", "reader_province": "Aceh"}, READERS[1]],
         "articles": [edited, *ARTICLES[1:3], article("new", "2024-01-15T03:00")],
-        "article_impressions": [*READS, *new_reads, read("lost", "2024-01-15", reader_id="?"), read("late", "2024-01-14T23:00")],
+        "article_impressions": [
+            *READS, *new_reads, read("lost", "2024-01-15", reader_id="?"), read("late", "2024-01-14T23:00")
+        ],
     }
     return FileSource(spark, write_tables(tmp_path_factory.mktemp("later"), **tables))
 
@@ -100,7 +104,9 @@ def test_backfill_gives_the_mart_worked_out_by_hand(backfilled):
 
 
 def test_backfill_fills_every_layer_from_the_first_of_the_month(backfilled):
-    measures = ("article_id", "word_count", "content_length", "days_to_publish", "created_date_key", "published_date_key")
+    measures = (
+        "article_id", "word_count", "content_length", "days_to_publish", "created_date_key", "published_date_key"
+    )
     assert rows_of(views.activity_with_ids(backfilled), *measures) == [
         ("a1", 3, 13, 1, 20240101, 20240102),
         ("a2", 0, 0, -1, 20240102, 20240102),
@@ -154,7 +160,9 @@ def test_increment_rewrites_only_the_dates_of_its_batch(backfilled, incremented)
 @pytest.mark.parametrize(
     "table", ["raw/stg_articles", "gold/fact_article_activity", "quarantine/impressions", "control/etl_watermark"]
 )
-def test_an_increment_that_fails_at_a_write_can_be_replayed(spark, later_source, backfilled, incremented, tmp_path, table):
+def test_an_increment_that_fails_at_a_write_can_be_replayed(
+    spark, later_source, backfilled, incremented, tmp_path, table
+):
     folder = copy_of(backfilled, tmp_path)
     with failing_write(table), pytest.raises(LostWrite):
         run_increment(later_source, folder, NEXT_RUN)
@@ -183,7 +191,9 @@ def test_retry_loads_a_read_whose_article_came_later(spark, incremented, tmp_pat
     assert run_retry(spark, folder, at("2024-01-17")).added == 1
     warehouse = Warehouse(spark, folder)
     assert rows_of(warehouse.rejected_impressions.read(), "impression_id") == [("i5",), ("i6",), ("lost",)]
-    assert rows_of(StoredStar(warehouse, [20240110]).reads("article"), "impression_id", "article_id") == [("early", "new")]
+    assert rows_of(
+        StoredStar(warehouse, [20240110]).reads("article"), "impression_id", "article_id"
+    ) == [("early", "new")]
     assert rows_of(warehouse.mart_article.read([20240110]), "total_reads") == [(1,)]
 
 
@@ -209,7 +219,9 @@ def test_compaction_merges_folders_and_the_star_check_sees_doubled_facts(spark,
     folder = copy_of(incremented, tmp_path)
     fact = Warehouse(spark, folder).fact_impression
     fact.append(fact.read([20240115]))
-    assert run_compaction(spark, folder, max_writes=1) == {"intermediate/articles": 1, "gold/fact_article_impression": 1}
+    assert run_compaction(spark, folder, max_writes=1) == {
+        "intermediate/articles": 1, "gold/fact_article_impression": 1
+    }
 
     compacted = Warehouse(spark, folder)
     assert compacted.fact_impression.partitions() == incremented.fact_impression.partitions()

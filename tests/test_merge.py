@@ -31,7 +31,9 @@ def test_upsert_overwrites_only_the_listed_columns_and_nulls_count_as_values(sto
 
 def test_on_update_touches_updated_rows_only(stored, batch):
     merged = merge.upsert(stored, batch, ["id"], [], on_update={"fixed": F.lit("touched")})
-    assert rows_of(merged, "id", "fixed") == [("added", "new"), ("blank", "touched"), ("hit", "touched"), ("kept", "old")]
+    assert rows_of(merged, "id", "fixed") == [
+        ("added", "new"), ("blank", "touched"), ("hit", "touched"), ("kept", "old")
+    ]
 
 
 def test_insert_if_absent_lets_stored_rows_win(stored, batch):

@@ -61,7 +61,9 @@ def test_categories_of_newer_articles_are_recognised(spark, sample_dir):
 
 @pytest.mark.parametrize(("category", "predicted"), [("mom", "mom"), ("Mom", None)])
 def test_categories_with_one_wordless_example_or_none(spark, tmp_path, category, predicted):
-    example = article("old", title="", content=None, category=category, created_at=queries.CATEGORY_TRAINING_END - timedelta(1))
+    example = article(
+        "old", title="", content=None, category=category, created_at=queries.CATEGORY_TRAINING_END - timedelta(1)
+    )
     data_dir = write_tables(tmp_path, articles=[example, article("undated", category=None, created_at=None)])
     assert rows_of(queries.classify_missing_category(spark, data_dir))[-1] == ("undated", None, True, predicted)
 
@@ -78,8 +80,12 @@ def test_segments_are_tight_and_readers_are_in_the_nearest(spark, sample_dir):
 
 
 def test_fewer_profiles_than_segments(spark, tmp_path):
-    reads = [read("1"), read("2", reader_id="r2"), read("3", reader_id="r2"), read("4", reader_id="r3", article_id="a2")]
-    data_dir = write_tables(tmp_path, articles=[article("a1"), article("a2", category="other")], article_impressions=reads)
+    reads = [
+        read("1"), read("2", reader_id="r2"), read("3", reader_id="r2"), read("4", reader_id="r3", article_id="a2")
+    ]
+    data_dir = write_tables(
+        tmp_path, articles=[article("a1"), article("a2", category="other")], article_impressions=reads
+    )
     assert rows_of(queries.segment_readers(spark, data_dir)) == [("r1", 1, 0), ("r2", 2, 0)]
 
 
@@ -90,7 +96,9 @@ def test_recommendations_equal_scoring_every_unread_article(spark, awkward_dir):
     expected = []
     for reader in sorted(held_out):
         history = histories[reader]
-        scores = {name: follows[name, history[0]] + count * PRIOR_WEIGHT / readers.total() for name, count in readers.items()}
+        scores = {
+            name: follows[name, history[0]] + count * PRIOR_WEIGHT / readers.total() for name, count in readers.items()
+        }
         best = sorted(set(scores) - set(history), key=lambda name: (-scores[name], name))[:10]
         expected += [(reader, place, name, scores[name]) for place, name in enumerate(best, 1)]
     assert rows_of(queries.recommend_articles(spark, awkward_dir)) == expected
@@ -101,18 +109,24 @@ def test_recommendations_find_about_as_many_held_out_articles_as_a_bestseller_li
     histories, held_out = split_histories(data_dir)
     readers = Counter(name for history in histories.values() for name in history)
     popular = sorted(readers, key=lambda name: (-readers[name], name))
-    baseline = sum(name in [top for top in popular if top not in histories[reader]][:10] for reader, name in held_out.items())
+    baseline = sum(
+        name in [top for top in popular if top not in histories[reader]][:10] for reader, name in held_out.items()
+    )
     offers = rows_of(queries.recommend_articles(spark, data_dir), "reader_id", "article_id")
     assert len(set(offers) & set(held_out.items())) >= 0.9 * baseline
 
 
 def test_forecast_beats_repeating_the_last_week(spark, sample_dir):
-    daily = "SELECT category, read_date, count(*) FROM article_impressions JOIN articles ON id = article_id GROUP BY ALL"
+    daily = """
+        SELECT category, read_date, count(*) FROM article_impressions JOIN articles ON id = article_id GROUP BY ALL
+    """
     counts = Counter({row[:2]: row[2] for row in connect(sample_dir).execute(daily).fetchall()})
     rows = rows_of(queries.forecast_daily_reads(spark, sample_dir))
     assert len(rows) == 14 * len({category for category, _ in counts})
     assert all(actual == counts[category, day] for category, day, actual, _ in rows)
-    naive_error = sum(abs(actual - counts[category, date(2024, 1, 8 + day.weekday())]) for category, day, actual, _ in rows)
+    naive_error = sum(
+        abs(actual - counts[category, date(2024, 1, 8 + day.weekday())]) for category, day, actual, _ in rows
+    )
     assert sum(abs(actual - predicted) for *_, actual, predicted in rows) < naive_error
 
 

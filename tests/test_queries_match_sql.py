@@ -1,5 +1,6 @@
 """Every query with a fixed result returns exactly what the SQL beside it states."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
@@ -7,6 +8,7 @@ import pyarrow.compute as pc
 import pytest
 
 from broadsheet.catalog import ready_made_queries
+from tests.builders import plan_of
 from tests.comparison import assert_matches_sql
 
 QUERIES = ready_made_queries()
@@ -33,7 +35,8 @@ def results(request, spark, folders):
     selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
 
     def compute(name, data):
-        return QUERIES[name](spark, folders[data]).toArrow()
+        result = QUERIES[name](spark, folders[data])
+        return result.toArrow(), plan_of(result)
 
     pool = ThreadPoolExecutor(max_workers=6)
     yield {(case["name"], case["data"]): pool.submit(compute, **case) for case in selected}
@@ -42,7 +45,8 @@ def results(request, spark, folders):
 
 @pytest.mark.parametrize(("name", "data"), CASES)
 def test_query_matches_its_sql(results, folders, name, data):
-    result = results[name, data].result()
+    result, plan = results[name, data].result()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
     assert_matches_sql(result, sql_of(name), folders[data])
     for key in set(GENERATED_KEYS) & set(result.column_names):
         assert pc.count_distinct(result[key]).as_py() == result.num_rows

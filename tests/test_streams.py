@@ -11,8 +11,8 @@ from broadsheet.sources.files import FileSource, prior_copy
 from broadsheet.streaming import loads, monitors, sql
 from broadsheet.streaming.runner import Inbox
 from broadsheet.timeline import PRIOR_COPY_AT
-from broadsheet.warehouse import sql as warehouse_sql
 from broadsheet.warehouse import views
+from broadsheet.warehouse import sql as warehouse_sql
 from broadsheet.warehouse.articles import build_activity, build_article_dimension
 from broadsheet.warehouse.layout import Warehouse
 from tests.builders import rows_of
@@ -63,7 +63,9 @@ def test_reads_reach_the_mart_once(spark, run_with_crash, source, folder, awkwar
     intermediate = warehouse.int_impressions.read()
     assert_matches_sql(warehouse.mart_article.read().toArrow(), sql.STREAM_IMPRESSIONS_TO_MART, awkward_dir)
     assert_matches_sql(intermediate.toArrow(), warehouse_sql.INT_IMPRESSIONS_UPSERT, awkward_dir)
-    placed = [rows_of(table.read(), "impression_id") for table in (warehouse.fact_impression, warehouse.rejected_impressions)]
+    placed = [
+        rows_of(table.read(), "impression_id") for table in (warehouse.fact_impression, warehouse.rejected_impressions)
+    ]
     assert sorted(placed[0] + placed[1]) == rows_of(intermediate, "impression_id")
 
 
@@ -77,7 +79,9 @@ def test_article_versions_reach_the_dimension(spark, run_with_crash, source, fol
 
 def test_logged_deletes_are_flagged_in_both_tables(spark, run_with_crash, source, folder, awkward_dir):
     build_activity(Warehouse(spark, folder), prior_copy(spark, awkward_dir), PRIOR_COPY_AT)
-    run_with_crash("article_deleted", "deleted_at", lambda inbox: loads.stream_deletes(inbox, source, folder), "dim_article")
+    run_with_crash(
+        "article_deleted", "deleted_at", lambda inbox: loads.stream_deletes(inbox, source, folder), "dim_article"
+    )
     states = views.delete_states(Warehouse(spark, folder))
     assert_matches_sql(states.toArrow(), sql.STREAM_DELETE_LOG, awkward_dir)
     assert states.where("is_deleted != activity_is_deleted").isEmpty()
@@ -88,9 +92,13 @@ def test_hourly_counts_take_each_read_once(spark, run_with_crash, source, folder
         return monitors.stream_read_counts(inbox, source, folder)
 
     run_with_crash("raw_impressions", "row_id", start, "hourly_reads")
-    assert_matches_sql(monitors.hourly_reads_table(spark, folder).read().toArrow(), sql.STREAM_HOURLY_READS, awkward_dir)
+    assert_matches_sql(
+        monitors.hourly_reads_table(spark, folder).read().toArrow(), sql.STREAM_HOURLY_READS, awkward_dir
+    )
 
 
 def test_feed_quality_takes_each_page_once_in_any_order(spark, run_with_crash, folder, awkward_dir):
     run_with_crash("feed_pages", None, lambda inbox: monitors.stream_page_counts(inbox, folder), "hourly_feed_quality")
-    assert_matches_sql(monitors.feed_quality_table(spark, folder).read().toArrow(), sql.STREAM_FEED_QUALITY, awkward_dir)
+    assert_matches_sql(
+        monitors.feed_quality_table(spark, folder).read().toArrow(), sql.STREAM_FEED_QUALITY, awkward_dir
+    )

@@ -1,5 +1,6 @@
 """Split windows give what plain windows give, without putting a large group into one task."""
 
+import time
 from random import Random
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.operators import windows
 from broadsheet.operators.windows import SplitWindow
-from tests.builders import frame, rows_of, settings
+from tests.builders import frame, plan_of, rows_of, settings
 
 
 @pytest.mark.parametrize("keys", [["name"], []])
@@ -16,7 +17,10 @@ from tests.builders import frame, rows_of, settings
 def test_scans_equal_plain_window_functions(spark, keys, size):
     random = Random(size)
     names = ["hot"] * 40 + [None] * 20 + [f"cold{number}" for number in range(60)]
-    data = [(random.choice(names), random.randrange(9), number, random.choice([None, -4, 1, number])) for number in range(size)]
+    data = [
+        (random.choice(names), random.randrange(9), number, random.choice([None, -4, 1, number]))
+        for number in range(size)
+    ]
     rows = frame(spark, "name STRING, time INT, tie INT, value INT", data)
     value, amount = F.col("value"), F.coalesce("value", F.lit(0))
     window = Window.partitionBy(*keys).orderBy("time", "tie")
@@ -28,7 +32,9 @@ def test_scans_equal_plain_window_functions(spark, keys, size):
         "lowest": (windows.running_min(value), F.min(value)),
         "place": (windows.row_number(), F.row_number()),
     }
-    split = SplitWindow.over(rows, keys, ["time", "tie"]).with_columns(**{name: pair[0] for name, pair in pairs.items()})
+    split = SplitWindow.over(rows, keys, ["time", "tie"]).with_columns(
+        **{name: pair[0] for name, pair in pairs.items()}
+    )
     plain = rows.withColumns({name: pair[1].over(window) for name, pair in pairs.items()})
     assert rows_of(split.rows()) == rows_of(plain)
 
@@ -40,8 +46,17 @@ def test_a_group_with_a_third_of_all_rows_at_one_instant_is_cut_small(spark):
         assert slices.agg(F.max("count")).first()[0] < 90_000 / 64
 
 
+def test_planning_stays_quick_with_the_partition_count_of_a_large_cluster(spark):
+    rows = spark.range(100).selectExpr("id % 3 AS reader", "id")
+    with settings(spark, {"spark.sql.shuffle.partitions": "50000"}):
+        numbered = SplitWindow.over(rows, ["reader"], ["id"]).with_columns(place=windows.row_number()).rows()
+        started = time.monotonic()
+        plan_of(numbered)
+    assert time.monotonic() - started < 30
+
+
 def test_top_per_group_limits_before_the_shuffle(spark):
     rows = spark.range(100, numPartitions=4).selectExpr("id % 2 AS parity", "id")
     top = windows.top_per_group(rows, ["parity"], [F.desc("id")], 2)
     assert rows_of(top) == [(0, 96, 2), (0, 98, 1), (1, 97, 2), (1, 99, 1)]
-    assert "Partial" in top._jdf.queryExecution().executedPlan().toString()
+    assert "Partial" in plan_of(top)
