@@ -38,6 +38,8 @@ WAREHOUSE_REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "feed_runs": lambda warehouse: warehouse.feed_runs.read().orderBy("last_scraped_at", ascending=False),
     "mart_dq_daily": lambda warehouse: warehouse.mart_dq_daily.read().orderBy("scrape_date", ascending=False),
     "mart_article": lambda warehouse: warehouse.mart_article.read(),
+    "hourly_reads": lambda warehouse: warehouse.hourly_reads.read(),
+    "hourly_feed_quality": lambda warehouse: warehouse.hourly_feed_quality.read(),
     "table_row_counts": _on_star(row_counts),
     "articles_per_year": _on_star(editorial.live_articles_per_year),
     "top_authors": _on_star(editorial.most_prolific_authors),

@@ -31,8 +31,8 @@ STREAMS = {
     "reads": loads.stream_reads,
     "articles": loads.stream_articles,
     "deletes": loads.stream_deletes,
-    "read-counts": lambda inbox, source, folder: monitors.stream_read_counts(inbox, source, f"{folder}/monitors"),
-    "page-counts": lambda inbox, _source, folder: monitors.stream_page_counts(inbox, f"{folder}/monitors"),
+    "read-counts": monitors.stream_read_counts,
+    "page-counts": lambda inbox, _source, warehouse_dir: monitors.stream_page_counts(inbox, warehouse_dir),
 }
 
 
@@ -55,6 +55,7 @@ OPTIONS = {
     "--inbox": {"required": True, "help": "the folder in which files arrive"},
     "--interval": {"help": "keep running and look for files this often, such as '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "the most files in one micro-batch"},
+    "--repeats-keep-time": {"action": "store_true", "help": "all deliveries of a read have one date and time"},
     "--to": {"required": True, "help": "a new folder for the copy"},
     "--output": {"help": "a new folder for the result as Parquet; without it the first rows are shown"},
 }
@@ -94,7 +95,7 @@ def cycle(spark: SparkSession, args: argparse.Namespace) -> None:
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load arriving files, going on from where this stream last stopped."""
     progress_dir = f"{args.warehouse}/control/streams/{args.name}"
-    inbox = Inbox(spark, args.inbox, progress_dir, args.files_per_batch, args.interval)
+    inbox = Inbox(spark, args.inbox, progress_dir, args.files_per_batch, args.interval, args.repeats_keep_time)
     STREAMS[args.name](inbox, _source(spark, args), args.warehouse).awaitTermination()
 
 
@@ -158,7 +159,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(sync_deletes, "--source", "--edits", "--warehouse", "--as-of")
     add(ingest_feed, "--pages", "--source", "--edits", "--warehouse")
     add(cycle, "--pages", "--source", "--edits", "--warehouse", "--as-of")
-    add(stream, "--inbox", "--source", "--edits", "--warehouse", "--interval", "--files-per-batch", names=list(STREAMS))
+    arrivals = ("--inbox", "--interval", "--files-per-batch", "--repeats-keep-time")
+    add(stream, "--source", "--edits", "--warehouse", *arrivals, names=list(STREAMS))
     add(retry, "--warehouse", "--as-of")
     add(restate_mart, "--warehouse", "--as-of")
     add(compact, "--warehouse")

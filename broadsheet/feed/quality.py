@@ -12,7 +12,7 @@ from broadsheet.functions.times import date_key, utc_date
 from broadsheet.operators.merge import last_per_key, unseen
 from broadsheet.sources.tables import Partition
 from broadsheet.warehouse.layout import Warehouse
-from broadsheet.warehouse.merging import merge_partitions
+from broadsheet.warehouse.merging import merge_partitions, replace_where
 
 MAX_FAILURE_RATE = Fraction(1, 5)
 
@@ -101,11 +101,8 @@ def merge_quality_report(warehouse: Warehouse, judged: DataFrame, dates: list[Pa
 
 def refresh_quality_mart(warehouse: Warehouse, dates: list[Partition] | None = None) -> None:
     """Recompute the daily quality mart from the stored report, for some date keys or for all."""
-    mart = warehouse.mart_dq_daily
-    stored = mart.read()
     is_refreshed = F.lit(True) if dates is None else date_key(F.col("scrape_date")).isin(*dates)
-    days = summarize_days(warehouse.dq_report.read(dates)).select(*stored.columns)
-    mart.overwrite(stored.where(~is_refreshed).unionByName(days).hint("rebalance"))
+    replace_where(warehouse.mart_dq_daily, is_refreshed, summarize_days(warehouse.dq_report.read(dates)))
 
 
 def quarantine_stories(warehouse: Warehouse, judged: DataFrame, dates: list[Partition] | None = None) -> None:

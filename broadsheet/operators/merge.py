@@ -11,6 +11,7 @@ from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from broadsheet.operators.joins import matching, without
 
@@ -53,14 +54,11 @@ def merged_rows(
 ) -> DataFrame:
     """The rows that `upsert` inserts or updates, without those it leaves alone."""
     kept = [name for name in stored.columns if name not in keys and name not in overwrite]
-    matches = matching(stored, batch, keys).select(*keys, F.struct(*kept).alias("_stored"))
-    is_update = F.col("_stored").isNotNull()
-    updates = {name: F.col(f"_stored.{name}") for name in kept} | dict(on_update or {})
-    return (
-        batch.join(matches, list(keys), "left")
-        .withColumns({name: F.when(is_update, value).otherwise(F.col(name)) for name, value in updates.items()})
-        .select(*stored.columns)
-    )
+    merged = _take_over(batch, matching(stored, batch, keys), keys, kept)
+    is_update = F.col("_match").isNotNull()
+    for name, value in (on_update or {}).items():
+        merged = merged.withColumn(name, F.when(is_update, value).otherwise(F.col(name)))
+    return conform(merged, stored.schema)
 
 
 def upsert(
@@ -80,25 +78,22 @@ def upsert(
 def update_from(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give stored rows the values of `changes` in the columns that both have. No row is added."""
     shared = [name for name in changes.columns if name in stored.columns and name not in keys]
-    joined = stored.join(changes.select(*keys, F.struct(*shared).alias("_new")), list(keys), "left")
-    is_update = F.col("_new").isNotNull()
-    updated = {name: F.when(is_update, F.col(f"_new.{name}")).otherwise(F.col(name)) for name in shared}
-    return joined.withColumns(updated).select(*stored.columns)
+    return _take_over(stored, changes, keys, shared).drop("_match")
 
 
 def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The batch rows whose key is not stored."""
-    return without(batch, matching(stored.select(*keys), batch, keys), keys)
+    return without(batch, matching(stored, batch, keys), keys)
 
 
 def insert_if_absent(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the batch rows with a new key; a stored row always wins."""
-    return stored.unionByName(unseen(batch, stored, keys).select(*stored.columns))
+    return stored.unionByName(conform(unseen(batch, stored, keys), stored.schema))
 
 
 def replace_by_key(stored: DataFrame, scope: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Remove every stored row whose key is in `scope`, then add `rows`."""
-    return without(stored, scope, keys).unionByName(rows.select(*stored.columns))
+    return without(stored, scope, keys).unionByName(conform(rows, stored.schema))
 
 
 def with_defaults(rows: DataFrame, stored: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
@@ -107,3 +102,20 @@ def with_defaults(rows: DataFrame, stored: DataFrame, defaults: Mapping[str, Col
     return rows.withColumns(
         {column.name: defaults.get(column.name, F.lit(None)).cast(column.dataType) for column in omitted}
     )
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The rows with exactly the schema's columns, in its order and of its types."""
+    if missing := set(schema.names) - set(rows.columns):
+        raise ValueError(f"The rows lack the columns {sorted(missing)}")
+    return rows.to(schema.toNullable())
+
+
+def _take_over(rows: DataFrame, other: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Give rows the `columns` of their match in `other`. The added `_match` is null where there is none."""
+    quoted = {name: f"`{name}`" for name in rows.columns}
+    values = other.selectExpr(
+        *[quoted[key] for key in keys], f"struct({', '.join(map(quoted.get, columns))}) AS _match"
+    )
+    taken = {name: f"if(_match IS NULL, {quoted[name]}, _match.{quoted[name]}) AS {quoted[name]}" for name in columns}
+    return rows.join(values, list(keys), "left").selectExpr(*(quoted | taken).values(), "_match")

@@ -17,6 +17,7 @@ from broadsheet.warehouse.articles import load_articles
 from broadsheet.warehouse.calendar import ensure_calendar
 from broadsheet.warehouse.layout import Warehouse
 from broadsheet.warehouse.mart import refresh_mart
+from broadsheet.warehouse.merging import replace_where
 from broadsheet.warehouse.people import merge_readers
 from broadsheet.warehouse.raw import changed_articles, extract, reads_between
 from broadsheet.warehouse.reads import FactLoad, append_facts, merge_intermediate_reads, read_dates
@@ -61,10 +62,12 @@ def run_increment(
     as_of = as_utc(as_of)
     warehouse = Warehouse(source.spark, warehouse_dir)
     marks = read_watermarks(warehouse.watermarks.read(), HOURLY_JOB, HOURLY_TABLES)
+    # A table whose watermark has reached `as_of` is left alone, so repeating an old run undoes nothing.
+    since = {table: mark - lookback for table, mark in marks.items() if mark < as_of}
     article_count, (read_count, dates), _ = concurrently(
         source.spark,
-        lambda: _load_changed_articles(source, warehouse, marks["articles"] - lookback, as_of),
-        lambda: _stage_new_reads(source, warehouse, marks["article_impressions"] - lookback, as_of),
+        lambda: _load_changed_articles(source, warehouse, since.get("articles"), as_of),
+        lambda: _stage_new_reads(source, warehouse, since.get("article_impressions"), as_of),
         lambda: ensure_calendar(warehouse),
     )
     facts = append_facts(warehouse, warehouse.stg_impressions.read(), as_of, dates) if read_count else FactLoad()
@@ -86,13 +89,16 @@ def run_increment(
         article_watermark=marks["articles"],
         read_watermark=marks["article_impressions"],
     )
-    _record(warehouse, summary)
+    if moved or warehouse.load_runs.read().where(F.col("as_of") == instant(as_of)).isEmpty():
+        _record(warehouse, summary)
     set_watermarks(warehouse.watermarks, HOURLY_JOB, moved, as_of)
     logger.info("%s", summary)
     return summary
 
 
-def _load_changed_articles(source: Source, warehouse: Warehouse, since: datetime, as_of: datetime) -> int:
+def _load_changed_articles(source: Source, warehouse: Warehouse, since: datetime | None, as_of: datetime) -> int:
+    if since is None:
+        return 0
     count = extract(warehouse.raw_articles, warehouse.stg_articles, changed_articles(source, since, as_of), as_of)
     if count:
         batch = warehouse.stg_articles.read()
@@ -101,9 +107,11 @@ def _load_changed_articles(source: Source, warehouse: Warehouse, since: datetime
 
 
 def _stage_new_reads(
-    source: Source, warehouse: Warehouse, since: datetime, as_of: datetime
+    source: Source, warehouse: Warehouse, since: datetime | None, as_of: datetime
 ) -> tuple[int, list[Partition]]:
     """Do all the work on reads that need not wait for the articles; return their number and dates."""
+    if since is None:
+        return 0, []
     count = extract(warehouse.raw_impressions, warehouse.stg_impressions, reads_between(source, since, as_of), as_of)
     if not count:
         return 0, []
@@ -121,5 +129,4 @@ def _record(warehouse: Warehouse, summary: Increment) -> None:
     row = warehouse.spark.range(1, numPartitions=1).select(
         *[F.lit(value).alias(name) for name, value in asdict(summary).items()]
     )
-    other_runs = warehouse.load_runs.read().where(F.col("as_of") != instant(summary.as_of))
-    warehouse.load_runs.overwrite(other_runs.unionByName(row).hint("rebalance"))
+    replace_where(warehouse.load_runs, F.col("as_of") == instant(summary.as_of), row)

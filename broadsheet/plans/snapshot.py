@@ -16,7 +16,7 @@ from broadsheet.warehouse.layout import Warehouse
 from broadsheet.warehouse.mart import rebuild_mart
 from broadsheet.warehouse.people import merge_readers
 from broadsheet.warehouse.raw import append_to_log, changed_articles, reads_between
-from broadsheet.warehouse.reads import load_reads
+from broadsheet.warehouse.reads import append_facts, merge_intermediate_reads
 from broadsheet.warehouse.rules import BACKFILL
 from broadsheet.warehouse.watermarks import HOURLY_JOB, HOURLY_TABLES, set_watermarks
 
@@ -50,8 +50,9 @@ def run_snapshot_load(
         lambda: log(warehouse.raw_impressions, reads, "read_at"),
         lambda: merge_readers(warehouse, source.read("readers"), as_of, BACKFILL),
         lambda: load_articles(warehouse, articles, source.read("authors"), as_of, BACKFILL),
+        lambda: merge_intermediate_reads(warehouse, reads, as_of, BACKFILL),
     )
-    load_reads(warehouse, reads, as_of, BACKFILL, dates=None)
+    append_facts(warehouse, reads, as_of)
     rebuild_mart(warehouse, as_of)
     if watermarks is None:
         set_watermarks(warehouse.watermarks, HOURLY_JOB, dict.fromkeys(HOURLY_TABLES, as_of), as_of)

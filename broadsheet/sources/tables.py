@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from broadsheet.operators.merge import conform
 from broadsheet.sources.folders import Folder
 
 Partition = int | str | None
@@ -76,11 +77,9 @@ class Table:
         paths = [f"{self.path}/{folder}" for folder in self._folders(partitions)]
         if not paths:
             nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in self._columns]
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
-        reader = self.spark.read.schema(self.schema)
-        if self.partition_by is None:
-            return reader.parquet(*paths)
-        return reader.option("basePath", self.path).parquet(*paths).selectExpr(*self._columns.names)
+            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+        options = {"basePath": self.path} if self.partition_by else {}
+        return self.spark.read.load(paths, "parquet", self.schema, **options).to(self._columns)
 
     def overwrite(self, rows: DataFrame) -> int:
         """Make `rows` the whole table, and return their number."""
@@ -117,12 +116,12 @@ class Table:
         return count
 
     def _write_files(self, rows: DataFrame, path: str) -> tuple[int, int | None]:
-        rows = rows.selectExpr(*self._columns.names).to(self._columns)
+        rows = conform(rows, self._columns)
         if self.partition_by and self.rebalance:
             # Unlike repartition, this spreads a very large partition over many tasks.
             rows = rows.hint("rebalance", self.partition_by)
         written = Observation()
-        rows = rows.observe(written, F.count("*").alias("count"), F.max(self.key_column or F.lit(0)).alias("key"))
+        rows = rows.observe(written, F.expr("count(*) AS count"), F.expr(f"max({self.key_column or 0}) AS key"))
         rows.write.parquet(path, partitionBy=self.partition_by)
         measures = written.get
         return measures["count"], measures["key"]

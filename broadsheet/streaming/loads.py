@@ -22,14 +22,10 @@ from broadsheet.warehouse.rules import HOURLY
 from broadsheet.warehouse.tombstones import absent_from_source, flag_hard_deletes
 
 
-def stream_reads(inbox: Inbox, source: Source, warehouse_dir: str, repeats_keep_date: bool = False) -> StreamingQuery:
+def stream_reads(inbox: Inbox, source: Source, warehouse_dir: str) -> StreamingQuery:
     """Load delivered reads into the intermediate table, the reader dimension, the fact and the mart.
 
     Only a read's first delivery can become a fact. A late one refreshes its own date in the mart.
-
-    Args:
-        repeats_keep_date: Whether the sender guarantees that all deliveries of a read have the same
-            `read_date`. A batch then touches its own dates only, and need not scan all stored ids.
     """
 
     def first_deliveries(batch: DataFrame) -> DataFrame:
@@ -40,7 +36,7 @@ def stream_reads(inbox: Inbox, source: Source, warehouse_dir: str, repeats_keep_
         own_dates, earlier_dates, *_ = concurrently(
             inbox.spark,
             lambda: reads.read_dates(batch),
-            lambda: [] if repeats_keep_date else reads.stored_dates(warehouse, batch),
+            lambda: [] if inbox.repeats_keep_time else reads.stored_dates(warehouse, batch),
             lambda: merge_readers(warehouse, named_by(source.read("readers"), batch, "reader_id"), now, HOURLY),
             lambda: ensure_calendar(warehouse),
         )

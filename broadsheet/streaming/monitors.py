@@ -1,110 +1,85 @@
-"""Streams that keep hourly counts for dashboards and alerts."""
+"""Streams that keep hourly counts for dashboards and alerts.
+
+Each read or page is entered once into a ledger that is partitioned by date, and the dates that a
+batch touches are then summed again. Doing that twice changes nothing.
+"""
 
-from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from broadsheet.feed.pages import PAGE_KEY, distinct_pages, parse_pages
 from broadsheet.feed.quality import REQUIRED_FIELDS, too_many_failures
 from broadsheet.feed.stories import story_fields
-from broadsheet.functions.times import hour_start
+from broadsheet.functions.times import date_key, hour_start, utc_date
+from broadsheet.operators.joins import sum_side_by_side
 from broadsheet.operators.merge import first_per_key, unseen
 from broadsheet.sources import schemas
 from broadsheet.sources.base import Source
-from broadsheet.sources.tables import Table
+from broadsheet.sources.tables import partition_values
 from broadsheet.streaming.runner import Inbox
-
-HOURLY_READS = """
-    read_hour TIMESTAMP, category STRING, total_reads BIGINT, completed_reads BIGINT, total_duration_sec BIGINT
-"""
-
-HOURLY_FEED_QUALITY = """
-    scrape_hour TIMESTAMP, total_pages BIGINT, empty_pages BIGINT, total_stories BIGINT, failed_stories BIGINT
-"""
-
-
-def hourly_reads_table(spark: SparkSession, folder: str) -> Table:
-    """The table that `stream_read_counts` keeps."""
-    return Table(spark, f"{folder}/hourly_reads", f"{HOURLY_READS}, entry BIGINT", key_column="entry")
+from broadsheet.warehouse.layout import Warehouse
+from broadsheet.warehouse.merging import replace_where
+from broadsheet.warehouse.reads import READ_KEY
 
 
-def feed_quality_table(spark: SparkSession, folder: str) -> Table:
-    """The table that `stream_page_counts` keeps."""
-    schema = f"{HOURLY_FEED_QUALITY}, alert BOOLEAN, entry BIGINT"
-    return Table(spark, f"{folder}/hourly_feed_quality", schema, key_column="entry")
-
-
-def stream_read_counts(inbox: Inbox, source: Source, folder: str) -> StreamingQuery:
+def stream_read_counts(inbox: Inbox, source: Source, warehouse_dir: str) -> StreamingQuery:
     """Count the first delivery of each read under its hour and its article's category."""
-    key = ["impression_id"]
 
     def load(batch: DataFrame, _now: datetime) -> None:
-        ledger = _ledger(inbox.spark, f"{folder}/counted_reads", f"impression_id STRING, {HOURLY_READS}")
+        warehouse = Warehouse(inbox.spark, warehouse_dir)
+        ledger, dates = warehouse.counted_reads, partition_values(batch, "date_key")
         categories = source.read("articles").select(F.col("id").alias("article_id"), "category")
-        _enter_unseen(ledger, batch.join(categories, "article_id", "left"), key)
-        totals = hourly_reads_table(inbox.spark, folder)
-        _add_up(ledger, totals, key, ["read_hour", "category"], lambda sums: sums.dropna(subset="read_hour"))
+        new_reads = unseen(batch, ledger.read(dates if inbox.repeats_keep_time else None), READ_KEY)
+        ledger.append(new_reads.join(categories, "article_id", "left"))
+        timed = ledger.read(dates).dropna(subset="read_hour").drop(*READ_KEY)
+        hours = sum_side_by_side([timed], ["date_key", "read_hour", "category"])
+        replace_where(warehouse.hourly_reads, F.col("date_key").isin(*dates), hours)
 
     counts = inbox.read(schemas.IMPRESSION_LOG).select(
-        *key,
+        *READ_KEY,
         "row_id",
         "article_id",
+        date_key(utc_date(F.col("read_at"))).alias("date_key"),
         hour_start(F.col("read_at")).alias("read_hour"),
         F.lit(1).alias("total_reads"),
         F.col("is_completed").eqNullSafe(True).cast("int").alias("completed_reads"),
         F.coalesce("read_duration_sec", F.lit(0)).alias("total_duration_sec"),
     )
-    return inbox.start(counts, lambda batch: first_per_key(batch, key, ["row_id"]), load)
+    return inbox.start(counts, lambda batch: first_per_key(batch, READ_KEY, ["row_id"]), load)
 
 
-def stream_page_counts(inbox: Inbox, folder: str) -> StreamingQuery:
+def stream_page_counts(inbox: Inbox, warehouse_dir: str) -> StreamingQuery:
     """Count saved feed pages and their failing stories by hour, with an alert where too many fail."""
 
     def load(batch: DataFrame, _now: datetime) -> None:
-        ledger = _ledger(inbox.spark, f"{folder}/counted_pages", f"run_id STRING, page_no INT, {HOURLY_FEED_QUALITY}")
-        _enter_unseen(ledger, batch, PAGE_KEY)
+        warehouse = Warehouse(inbox.spark, warehouse_dir)
+        ledger, dates = warehouse.counted_pages, partition_values(batch, "date_key")
+        # However late a copy of a page comes, it has the same date as the first.
+        ledger.append(unseen(batch, ledger.read(dates), PAGE_KEY))
+        hours = sum_side_by_side([ledger.read(dates).drop(*PAGE_KEY)], ["date_key", "scrape_hour"])
         alert = too_many_failures(F.col("failed_stories"), F.col("total_stories"))
-        totals = feed_quality_table(inbox.spark, folder)
-        _add_up(ledger, totals, PAGE_KEY, ["scrape_hour"], lambda sums: sums.withColumn("alert", alert))
+        replace_where(warehouse.hourly_feed_quality, F.col("date_key").isin(*dates), hours.withColumn("alert", alert))
 
     return inbox.start(_page_counts(inbox.read(schemas.FEED_PAGES)), distinct_pages, load)
 
 
 def _page_counts(pages: DataFrame) -> DataFrame:
     """Reduce each page to its counts where it is read, so that no body is shuffled."""
-
-    def fails(story):
-        fields = story_fields(story)
-        return F.greatest(*[fields[name].isNull() for name in REQUIRED_FIELDS])
-
     parsed = parse_pages(pages).withColumn("stories", F.coalesce(F.array_compact("stories"), F.array()))
     return parsed.select(
         *PAGE_KEY,
+        date_key(utc_date(F.col("scraped_at"))).alias("date_key"),
         hour_start(F.col("scraped_at")).alias("scrape_hour"),
         F.lit(1).alias("total_pages"),
         (F.size("stories") == 0).cast("int").alias("empty_pages"),
         F.size("stories").alias("total_stories"),
-        F.size(F.filter("stories", fails)).alias("failed_stories"),
+        F.size(F.filter("stories", _fails)).alias("failed_stories"),
     )
 
 
-def _ledger(spark: SparkSession, path: str, schema: str) -> Table:
-    """A table of everything that has been counted. Each batch adds its rows under the next `entry` number."""
-    return Table(spark, path, f"{schema}, entry BIGINT", partition_by="entry", key_column="entry", rebalance=False)
-
-
-def _enter_unseen(ledger: Table, batch: DataFrame, key: Sequence[str]) -> None:
-    ledger.append(unseen(batch, ledger.read(), key).withColumn("entry", F.lit(ledger.last_key + 1)))
-
-
-def _add_up(
-    ledger: Table, totals: Table, key: Sequence[str], groups: Sequence[str], finish: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Add the entries that the totals lack. The totals name their last entry, so none is added twice."""
-    news = ledger.read(range(totals.last_key + 1, ledger.last_key + 1)).drop(*key, "entry")
-    sums = [F.sum(name).alias(name) for name in news.columns if name not in groups]
-    added = totals.read().select(*news.columns).unionByName(news).groupBy(*groups).agg(*sums)
-    totals.overwrite(finish(added).withColumn("entry", F.lit(ledger.last_key)))
+def _fails(story: Column) -> Column:
+    fields = story_fields(story)
+    return F.greatest(*[fields[name].isNull() for name in REQUIRED_FIELDS])

@@ -42,14 +42,14 @@ def stream_delete_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the delivered reads into live counts per hour and category."""
-    source, folder = FileSource(spark, data_dir), scratch_folder(spark, "monitors")
+    source, folder = FileSource(spark, data_dir), scratch_folder(spark, "warehouse")
     log = source.read("raw_impressions")
     replay_log(log, F.col("row_id"), lambda inbox: monitors.stream_read_counts(inbox, source, folder))
-    return monitors.hourly_reads_table(spark, folder).read().drop("entry")
+    return Warehouse(spark, folder).hourly_reads.read().drop("date_key")
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the saved feed pages into hourly quality counts with an alert."""
-    pages, folder = FileSource(spark, data_dir).read("feed_pages"), scratch_folder(spark, "monitors")
+    pages, folder = FileSource(spark, data_dir).read("feed_pages"), scratch_folder(spark, "warehouse")
     replay_log(pages, F.unix_micros("scraped_at"), lambda inbox: monitors.stream_page_counts(inbox, folder))
-    return monitors.feed_quality_table(spark, folder).read().drop("entry")
+    return Warehouse(spark, folder).hourly_feed_quality.read().drop("date_key")

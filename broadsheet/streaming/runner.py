@@ -3,7 +3,6 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +20,8 @@ class Inbox:
         files_per_batch: The most files that one micro-batch takes, oldest first.
         interval: How often to look for files, such as `5 minutes`. Without it the stream loads what
             has arrived and then ends.
+        repeats_keep_time: Whether the sender guarantees that all deliveries of a read have the same date
+            and time. A batch of reads then searches its own dates for repeats, not all stored ids.
     """
 
     spark: SparkSession
@@ -28,6 +29,7 @@ class Inbox:
     checkpoint_dir: str
     files_per_batch: int | None = None
     interval: str | None = None
+    repeats_keep_time: bool = False
 
     def read(self, schema: str) -> DataFrame:
         """The arriving rows as a stream."""
@@ -55,9 +57,9 @@ def replay_log(log: DataFrame, arrival: Column, start: Callable[[Inbox], Streami
     """
     spark = log.sparkSession
     inbox = Inbox(spark, scratch_folder(spark, "inbox"), scratch_folder(spark, "progress"))
-    shares = [number / deliveries for number in range(deliveries)]
-    starts = log.agg(F.percentile_approx(arrival, shares)).first()[0] or []
-    for lower, upper in pairwise([*sorted(set(starts)), None]):
-        delivery = log.where(arrival >= lower)
-        (delivery if upper is None else delivery.where(arrival < upper)).write.parquet(inbox.folder, mode="append")
+    shares = [number / deliveries for number in range(1, deliveries)]
+    cuts = log.select(arrival.alias("arrival")).approxQuantile("arrival", shares, relativeError=0.01)
+    delivery = sum(((arrival > cut).cast("int") for cut in cuts), start=F.lit(0))
+    for number in range(len(cuts) + 1):
+        log.where(delivery == number).write.parquet(inbox.folder, mode="append")
         start(inbox).awaitTermination()

@@ -14,7 +14,7 @@ from broadsheet.operators.keys import row_ids
 from broadsheet.operators.merge import last_per_key, replace_by_key, update_from
 from broadsheet.session import concurrently
 from broadsheet.sources.base import Source
-from broadsheet.sources.scratch import materialize
+from broadsheet.sources.scratch import temporary
 from broadsheet.warehouse.enrich import enrich_articles, stamp, with_star_columns
 from broadsheet.warehouse.layout import Warehouse
 from broadsheet.warehouse.merging import merge_dimension, merge_partitions
@@ -26,9 +26,9 @@ def load_articles(
     warehouse: Warehouse, batch: DataFrame, authors: DataFrame, as_of: datetime, rules: LoadRules
 ) -> None:
     """Load source articles, and the `authors` they need, into all the tables that hold them."""
-    articles = prepare_articles(warehouse, batch, authors, as_of, rules)
-    merge_article_dimension(warehouse, articles, as_of, rules)
-    replace_activity(warehouse, articles, as_of)
+    with temporary(prepare_articles(warehouse, batch, authors, as_of, rules)) as (articles, _):
+        merge_article_dimension(warehouse, articles, as_of, rules)
+        replace_activity(warehouse, articles, as_of)
 
 
 def prepare_articles(
@@ -49,12 +49,12 @@ def merge_intermediate_articles(warehouse: Warehouse, batch: DataFrame, as_of: d
     is_first_load = not table.has_rows()
     enriched = enrich_articles(batch.fillna({"content": ""}) if rules.null_content_as_empty else batch)
     store_intermediate_articles(warehouse, enriched, as_of, rules)
-    # Each branch reads written rows, so that later steps do not count the words again.
     if is_first_load:
+        # The table is the batch, and reading it spares counting the words again.
         return table.read().drop("content")
     if rules.star_from_intermediate:
         return matching(table.read().drop("content"), batch, ["id"])
-    return materialize(enriched.drop("content"))
+    return enriched.drop("content")
 
 
 def store_intermediate_articles(warehouse: Warehouse, enriched: DataFrame, as_of: datetime, rules: LoadRules) -> None:

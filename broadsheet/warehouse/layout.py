@@ -89,6 +89,20 @@ LOAD_RUNS = """
     reads_rejected BIGINT, dates_refreshed BIGINT, article_watermark TIMESTAMP, read_watermark TIMESTAMP
 """
 
+HOURLY_READS = """
+    read_hour TIMESTAMP, category STRING, total_reads BIGINT, completed_reads BIGINT, total_duration_sec BIGINT,
+    date_key INT
+"""
+
+HOURLY_FEED_QUALITY = """
+    scrape_hour TIMESTAMP, total_pages BIGINT, empty_pages BIGINT, total_stories BIGINT, failed_stories BIGINT,
+    date_key INT
+"""
+
+COUNTED_READS = f"impression_id STRING, {HOURLY_READS}"
+
+COUNTED_PAGES = f"run_id STRING, page_no INT, {HOURLY_FEED_QUALITY}"
+
 
 class Warehouse:
     """The tables under one folder. Open it anew to see what other jobs have written since.
@@ -126,6 +140,11 @@ class Warehouse:
         self.rejected_impressions = add("quarantine/impressions", REJECTED_IMPRESSIONS, partition_by="read_date_key")
         self.rejected_stories = add("quarantine/stories", REJECTED_STORIES, partition_by="scrape_date_key")
 
+        self.hourly_reads = add("monitors/hourly_reads", HOURLY_READS)
+        self.hourly_feed_quality = add("monitors/hourly_feed_quality", f"{HOURLY_FEED_QUALITY}, alert BOOLEAN")
+        self.counted_reads = add("monitors/counted_reads", COUNTED_READS, partition_by="date_key")
+        self.counted_pages = add("monitors/counted_pages", COUNTED_PAGES, partition_by="date_key")
+
         self.watermarks = add("control/etl_watermark", schemas.WATERMARKS)
         self.backfill_progress = add("control/backfill_progress", schemas.WATERMARKS)
         self.load_runs = add("control/load_runs", LOAD_RUNS)

@@ -2,26 +2,30 @@
 
 from collections.abc import Collection, Sequence
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.operators.joins import matching
 from broadsheet.operators.keys import fill_surrogate_keys
-from broadsheet.operators.merge import merged_rows, replace_by_key, upsert
+from broadsheet.operators.merge import conform, merged_rows, replace_by_key, upsert
 from broadsheet.sources.tables import Partition, Table, partition_values
 from broadsheet.warehouse.enrich import stamp
 
 
 def merge_dimension(
     dimension: Table, batch: DataFrame, natural_id: str, overwrite: Collection[str], as_of: datetime
-) -> int:
-    """Upsert by natural id; stored rows keep their surrogate keys. Returns the rows in the dimension."""
-    stored, key = dimension.read(), dimension.key_column
-    unkeyed = stamp(batch, as_of).withColumn(key, F.lit(None).cast("bigint"))
-    changed = merged_rows(stored, unkeyed, [natural_id], [*overwrite, "dw_updated_at"])
-    keyed = fill_surrogate_keys(changed, key, natural_id, after=dimension.last_key)
-    return dimension.overwrite(replace_by_key(stored, batch, keyed, [natural_id]))
+) -> None:
+    """Upsert by natural id. Stored rows keep their surrogate keys, and new ones get higher keys."""
+    unkeyed = stamp(batch, as_of).withColumn(dimension.key_column, F.lit(None).cast("bigint"))
+    with_keys = partial(fill_surrogate_keys, key=dimension.key_column, natural_id=natural_id, after=dimension.last_key)
+    if dimension.has_rows():
+        stored = dimension.read()
+        changed = merged_rows(stored, unkeyed, [natural_id], [*overwrite, "dw_updated_at"])
+        dimension.overwrite(replace_by_key(stored, batch, with_keys(changed), [natural_id]))
+    else:
+        dimension.overwrite(with_keys(unkeyed))
 
 
 def partitions_holding(
@@ -43,3 +47,9 @@ def merge_partitions(
     """Upsert into a partitioned table. Only partitions with an updated row are rewritten."""
     touched = partitions_holding(table, batch, keys, among)
     table.replace_partitions(touched, upsert(table.read(touched), batch, keys, overwrite) if touched else batch)
+
+
+def replace_where(table: Table, condition: Column, rows: DataFrame) -> None:
+    """Rewrite a small table with `rows` in place of the stored rows for which the condition is true."""
+    others = table.read().where(~condition.eqNullSafe(True))
+    table.overwrite(others.unionByName(conform(rows, others.schema)).hint("rebalance"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions.times import instant
 from broadsheet.sources.tables import Table
 from broadsheet.timeline import HISTORY_START, from_micros
+from broadsheet.warehouse.merging import replace_where
 
 HOURLY_JOB = "hourly_load"
 HOURLY_TABLES = ("articles", "article_impressions")
@@ -38,5 +39,4 @@ def set_watermarks(state: Table, job: str, marks: Mapping[str, datetime], as_of:
         F.explode(entries).alias("table_name", "last_updated_at"),
         instant(as_of).alias("updated_at"),
     )
-    others = state.read().where((F.col("dag_id") != job) | ~F.col("table_name").isin(*marks))
-    state.overwrite(others.unionByName(moved))
+    replace_where(state, (F.col("dag_id") == job) & F.col("table_name").isin(*marks), moved)

@@ -179,6 +179,12 @@ def test_an_empty_branch_writes_nothing_and_keeps_its_watermark(spark, later_sou
     assert all(after[name] == before[name] for name in before if name.endswith(("articles", "dim_article", "activity")))
 
 
+def test_repeating_a_finished_increment_writes_nothing(spark, later_source, incremented, tmp_path):
+    folder = copy_of(incremented, tmp_path)
+    run_increment(later_source, folder, NEXT_RUN, lookback=timedelta(days=2))
+    assert versions(Warehouse(spark, folder)) == versions(incremented)
+
+
 def test_lookback_catches_a_read_that_reached_the_source_late(spark, later_source, incremented, tmp_path):
     folder = copy_of(incremented, tmp_path)
     assert run_increment(later_source, folder, at("2024-01-17"), lookback=timedelta(days=2)).facts_added == 2

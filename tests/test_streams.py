@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from broadsheet.sources.files import FileSource, prior_copy
+from broadsheet.sources.schemas import IMPRESSION_LOG
 from broadsheet.streaming import loads, monitors, sql
 from broadsheet.streaming.runner import Inbox
 from broadsheet.timeline import PRIOR_COPY_AT
@@ -15,7 +16,7 @@ from broadsheet.warehouse import views
 from broadsheet.warehouse import sql as warehouse_sql
 from broadsheet.warehouse.articles import build_activity, build_article_dimension
 from broadsheet.warehouse.layout import Warehouse
-from tests.builders import rows_of
+from tests.builders import frame, read, rows_of
 from tests.comparison import assert_matches_sql
 from tests.failures import failing_write
 
@@ -93,12 +94,21 @@ def test_hourly_counts_take_each_read_once(spark, run_with_crash, source, folder
 
     run_with_crash("raw_impressions", "row_id", start, "hourly_reads")
     assert_matches_sql(
-        monitors.hourly_reads_table(spark, folder).read().toArrow(), sql.STREAM_HOURLY_READS, awkward_dir
+        Warehouse(spark, folder).hourly_reads.read().toArrow(), sql.STREAM_HOURLY_READS, awkward_dir
     )
 
 
+def test_searching_only_the_dates_of_a_batch_finds_repeats_that_keep_their_time(spark, source, folder, tmp_path):
+    inbox = Inbox(spark, str(tmp_path / "inbox"), str(tmp_path / "progress"), repeats_keep_time=True)
+    first, repeat, other = read("i1", row_id=1), read("i1", row_id=2, read_duration_sec=5), read("i2", row_id=3)
+    for delivery in ([first], [repeat, other]):
+        frame(spark, IMPRESSION_LOG, delivery).write.parquet(inbox.folder, mode="append")
+        monitors.stream_read_counts(inbox, source, folder).awaitTermination()
+    assert rows_of(Warehouse(spark, folder).hourly_reads.read(), "total_reads", "total_duration_sec") == [(2, 120)]
+
+
 def test_feed_quality_takes_each_page_once_in_any_order(spark, run_with_crash, folder, awkward_dir):
     run_with_crash("feed_pages", None, lambda inbox: monitors.stream_page_counts(inbox, folder), "hourly_feed_quality")
     assert_matches_sql(
-        monitors.feed_quality_table(spark, folder).read().toArrow(), sql.STREAM_FEED_QUALITY, awkward_dir
+        Warehouse(spark, folder).hourly_feed_quality.read().toArrow(), sql.STREAM_FEED_QUALITY, awkward_dir
     )

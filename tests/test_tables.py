@@ -1,6 +1,7 @@
 """Stored tables survive failed and competing writes, and scratch space lies in the shared folder."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,6 +50,11 @@ def test_a_failed_write_changes_nothing(spark, open_table):
     assert rows_of(open_table().read()) == [(1, 1)]
 
 
+def test_rows_that_lack_a_column_are_refused(spark, open_table):
+    with pytest.raises(ValueError, match="day"):
+        open_table().append(spark.range(1))
+
+
 def test_appending_nothing_makes_no_version(spark, open_table):
     open_table().append(frame(spark, SCHEMA, [(1, 1)]))
     assert open_table().append(frame(spark, SCHEMA, [])) == 0
@@ -70,6 +76,14 @@ def test_scratch_space_follows_the_session_setting(spark, tmp_path):
             assert all(str(tmp_path) in file for file in scratch.materialize(spark.range(3)).inputFiles())
 
 
+def test_a_temporary_copy_is_measured_and_then_removed(spark):
+    with scratch.temporary(spark.range(3), ids=F.collect_set("id"), nothing=F.max(F.lit(None))) as (copy, measured):
+        files = [Path(urlparse(file).path) for file in copy.inputFiles()]
+        assert (sorted(measured["ids"]), measured["nothing"]) == ([0, 1, 2], None)
+        assert all(file.exists() for file in files)
+    assert not files[0].parent.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.unset.setting")
     monkeypatch.setattr(scratch, "is_local", lambda _spark: False)
