@@ -4,6 +4,7 @@ Every iteration is written to shared storage. That keeps plans short, lets a los
 iteration at most, and gives each join plain inputs, so that adaptive execution can split a hub.
 """
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -53,9 +54,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, measured = materialize_measured(shrunk, count=F.count("*"))
         if measured["count"] == 0:
             break
-    roots = merges.pop()
-    for earlier in reversed(merges):
-        roots = materialize(_rename_nodes(earlier, "merged_into", roots))
+    roots = materialize(reduce(lambda later, earlier: _rename_nodes(earlier, "merged_into", later), reversed(merges)))
     components = roots.groupBy("merged_into").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return look_up(roots, components, ["merged_into"]).drop("merged_into")
 

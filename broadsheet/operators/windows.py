@@ -94,16 +94,8 @@ class SplitWindow:
             rows, keys = rows.withColumn("_all", F.hash(*order).bitwiseAND(0)), ["_all"]
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         cut_count = min(CUTS_PER_PARTITION * partitions - 1, MAX_CUTS)
-        position = F.struct(*order)
-        cuts = (
-            rows.select(*keys, *order, F.xxhash64(*keys, *order).alias("_hash"))
-            .orderBy("_hash", *keys, *order)
-            .limit(cut_count)
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
-            .where(F.size("_cuts") > 1)
-        )
-        sliced = _number_slices(_attach(rows, cuts, keys), position, cut_count)
+        cuts = _sample_cuts(rows, keys, order, cut_count)
+        sliced = _number_slices(_attach(rows, cuts, keys), F.struct(*order), cut_count)
         return cls(sliced.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts"), keys, order)
 
     def with_columns(self, **scans: Scan) -> "SplitWindow":
@@ -137,6 +129,21 @@ class SplitWindow:
         return self.sliced.drop("_all", "_slice", "_is_cut")
 
 
+def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cut_count: int) -> DataFrame:
+    """The sorted `_cuts` of each group in which more than one of the sampled rows fall."""
+    # Without this first sieve, every input partition would send its own `cut_count` rows to one task.
+    share = min(1.0, 2 * cut_count / max(rows.count(), 1))
+    return (
+        rows.select(*keys, *order, F.xxhash64(*keys, *order).alias("_hash"))
+        .where(F.col("_hash") <= (2 * share - 1) * 2.0**63)
+        .orderBy("_hash", *keys, *order)
+        .limit(cut_count)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+        .where(F.size("_cuts") > 1)
+    )
+
+
 def _number_slices(rows: DataFrame, position: Column, cut_count: int) -> DataFrame:
     """Add `_slice`, the number of the sorted `_cuts` at or before a row's position, by binary search."""
     rows = rows.withColumn("_slice", F.lit(0))

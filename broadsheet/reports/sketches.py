@@ -38,8 +38,10 @@ def audience_overlap(reads: DataFrame, articles: DataFrame) -> DataFrame:
 
     Only one theta sketch per category is paired, once for each row of the result, never the readers.
     """
-    audiences = _readers_by_category(reads, articles).where(F.col("category").isNotNull()).groupBy("category")
-    sketches = materialize(audiences.agg(F.theta_sketch_agg("reader", SKETCH_BITS).alias("sketch")))
+    categorised = _readers_by_category(reads, articles).where(F.col("category").isNotNull())
+    # Day by day first, so that no one task merges a partial sketch from every input partition.
+    days = categorised.groupBy("category", "read_date").agg(F.theta_sketch_agg("reader", SKETCH_BITS).alias("sketch"))
+    sketches = materialize(days.groupBy("category").agg(F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch")))
     numbered = SplitWindow.over(sketches, [], ["category"]).with_columns(number=row_number()).rows()
     first = numbered.selectExpr("number", "category AS category_a", "sketch AS a")
     second = numbered.where("number > 1").selectExpr(

@@ -1,5 +1,6 @@
 """Reading a folder of arriving files, and handing each micro-batch to a load."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -10,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from broadsheet.sources.scratch import scratch_folder, temporary
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -41,10 +44,11 @@ class Inbox:
     ) -> StreamingQuery:
         """Call `load` with each micro-batch of `rows`, after `reduce` has left one row per key, and the time."""
 
-        def handle(batch: DataFrame, _batch_number: int) -> None:
+        def handle(batch: DataFrame, batch_number: int) -> None:
             # Spark gives a micro-batch its own session, in which adaptive execution may be off.
             with temporary(reduce(batch), self.spark) as (reduced, _):
                 load(reduced, datetime.now(UTC))
+            logger.info("Loaded batch %d of %s", batch_number, self.folder)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return rows.writeStream.foreachBatch(handle).trigger(**trigger).start(checkpointLocation=self.checkpoint_dir)

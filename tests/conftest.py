@@ -1,10 +1,13 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from broadsheet.catalog import ready_made_queries
 from broadsheet.session import build_session
 from tests.awkward import write_awkward_tables
+from tests.builders import plan_of
 
 # The tests run thousands of tiny jobs, for which the optimising compiler never pays off.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -38,3 +41,39 @@ def samples() -> Path:
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def data_dirs(samples, awkward_dir) -> dict[str, str]:
+    return {"awkward": awkward_dir, "sample": str(samples / "sf0.001")}
+
+
+@pytest.fixture(scope="session", autouse=True)
+def query_results(request):
+    """Futures of the rows and plan of each selected query, by its name and data.
+
+    One small query leaves most cores idle, so they are computed in a session of their own while
+    the other tests run.
+    """
+    cases = [item.callspec.params for item in request.session.items if _compares_a_query(item)]
+    if not cases:
+        yield {}
+        return
+    session, folders = request.getfixturevalue("spark").newSession(), request.getfixturevalue("data_dirs")
+    queries = ready_made_queries()
+
+    def compute(name: str, data: str):
+        result = queries[name](session, folders[data])
+        return result.toArrow(), plan_of(result)
+
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(case["name"], case["data"]): pool.submit(compute, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=_compares_a_query)
+
+
+def _compares_a_query(item) -> bool:
+    return item.name.startswith("test_query_matches_its_sql")

@@ -11,12 +11,12 @@ class LostWrite(OSError):
 
 
 @contextmanager
-def failing_write(table: str):
+def failing_write(warehouse_dir: str, table: str):
     """Fail every write to the table at the worst moment: its files are written, but not yet current."""
     create_text = Folder.create_text
 
     def create_unless_chosen(folder: Folder, name: str, text: str) -> None:
-        if folder.path.endswith(table):
+        if folder.path == f"{warehouse_dir}/{table}":
             raise LostWrite(f"lost the write to {table}")
         create_text(folder, name, text)
 

@@ -91,7 +91,7 @@ def test_ingest_reports_an_aborted_run_loads_the_others_and_takes_no_run_twice(s
     bad = page("bad", 1, story("spoilt", title=" "), story("innocent"), scraped_at="2024-01-24")
     pages = frame(spark, FEED_PAGES, [good, bad, good])
 
-    with failing_write("control/etl_watermark"), pytest.raises(LostWrite):
+    with failing_write(folder, "control/etl_watermark"), pytest.raises(LostWrite):
         run_feed_ingest(pages, source, folder)
     assert run_feed_ingest(pages, source, folder) == FeedIngest(0, 0, 0, 0, 0)
 

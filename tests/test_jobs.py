@@ -125,7 +125,7 @@ def test_a_stopped_and_then_failed_backfill_resumes_to_the_same_warehouse(spark,
     assert rows_of(stopped.fact_impression.read(), "impression_id") == [("i0",)]
     assert (stopped.watermarks.version, stopped.mart_article.version) == (0, 0)
 
-    with failing_write("gold/fact_article_impression"), pytest.raises(LostWrite):
+    with failing_write(folder, "gold/fact_article_impression"), pytest.raises(LostWrite):
         run_backfill(first_source, folder, START, HANDOVER)
     assert Warehouse(spark, folder).watermarks.version == 0
 
@@ -164,7 +164,7 @@ def test_an_increment_that_fails_at_a_write_can_be_replayed(
     spark, later_source, backfilled, incremented, tmp_path, table
 ):
     folder = copy_of(backfilled, tmp_path)
-    with failing_write(table), pytest.raises(LostWrite):
+    with failing_write(folder, table), pytest.raises(LostWrite):
         run_increment(later_source, folder, NEXT_RUN)
     assert Warehouse(spark, folder).watermarks.version == backfilled.watermarks.version
     run_increment(later_source, folder, NEXT_RUN)
@@ -205,7 +205,7 @@ def test_retry_loads_a_read_whose_article_came_later(spark, incremented, tmp_pat
 
 def test_delete_sync_survives_a_failure_and_then_has_nothing_to_write(spark, later_source, incremented, tmp_path):
     folder, as_of = copy_of(incremented, tmp_path), at("2024-01-17")
-    with failing_write("gold/dim_article"), pytest.raises(LostWrite):
+    with failing_write(folder, "gold/dim_article"), pytest.raises(LostWrite):
         run_delete_sync(later_source, folder, as_of)
     assert run_delete_sync(later_source, folder, as_of) == 1
 

@@ -1,14 +1,12 @@
 """Every query with a fixed result returns exactly what the SQL beside it states."""
 
 import re
-from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pyarrow.compute as pc
 import pytest
 
 from broadsheet.catalog import ready_made_queries
-from tests.builders import plan_of
 from tests.comparison import assert_matches_sql
 
 QUERIES = ready_made_queries()
@@ -24,30 +22,11 @@ def sql_of(name: str) -> str | None:
 CASES = [(name, data) for data in ("awkward", "sample") for name in QUERIES if sql_of(name)]
 
 
-@pytest.fixture(scope="module")
-def folders(samples, awkward_dir):
-    return {"awkward": awkward_dir, "sample": str(samples / "sf0.001")}
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, folders):
-    """The selected cases, computed several at a time, since one small query leaves most cores idle."""
-    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
-
-    def compute(name, data):
-        result = QUERIES[name](spark, folders[data])
-        return result.toArrow(), plan_of(result)
-
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {(case["name"], case["data"]): pool.submit(compute, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize(("name", "data"), CASES)
-def test_query_matches_its_sql(results, folders, name, data):
-    result, plan = results[name, data].result()
+def test_query_matches_its_sql(query_results, data_dirs, name, data):
+    result, plan = query_results[name, data].result()
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
-    assert_matches_sql(result, sql_of(name), folders[data])
+    assert_matches_sql(result, sql_of(name), data_dirs[data])
     for key in set(GENERATED_KEYS) & set(result.column_names):
         assert pc.count_distinct(result[key]).as_py() == result.num_rows
         assert pc.min(result[key]).as_py() > 0

@@ -32,7 +32,7 @@ def folder(tmp_path):
 
 
 @pytest.fixture
-def run_with_crash(spark, awkward_dir, tmp_path):
+def run_with_crash(spark, awkward_dir, folder, tmp_path):
     """Stream a table as three files. The second fails at a write, and a restart takes it again, then the third."""
 
     def run(table: str, order: str | None, start, crash_at: str) -> None:
@@ -50,7 +50,7 @@ def run_with_crash(spark, awkward_dir, tmp_path):
         start(inbox).awaitTermination()
         deliver(1)
         deliver(2)
-        with failing_write(crash_at), pytest.raises(StreamingQueryException, match="lost the write"):
+        with failing_write(folder, crash_at), pytest.raises(StreamingQueryException, match="lost the write"):
             start(inbox).awaitTermination()
         start(inbox).awaitTermination()
 
@@ -59,7 +59,9 @@ def run_with_crash(spark, awkward_dir, tmp_path):
 
 def test_reads_reach_the_mart_once(spark, run_with_crash, source, folder, awkward_dir):
     build_article_dimension(Warehouse(spark, folder), source, PRIOR_COPY_AT)
-    run_with_crash("raw_impressions", "row_id", lambda inbox: loads.stream_reads(inbox, source, folder), "mart_article")
+    run_with_crash(
+        "raw_impressions", "row_id", lambda inbox: loads.stream_reads(inbox, source, folder), "mart/mart_article"
+    )
     warehouse = Warehouse(spark, folder)
     intermediate = warehouse.int_impressions.read()
     assert_matches_sql(warehouse.mart_article.read().toArrow(), sql.STREAM_IMPRESSIONS_TO_MART, awkward_dir)
@@ -71,7 +73,9 @@ def test_reads_reach_the_mart_once(spark, run_with_crash, source, folder, awkwar
 
 
 def test_article_versions_reach_the_dimension(spark, run_with_crash, source, folder, awkward_dir):
-    run_with_crash("raw_articles", "row_id", lambda inbox: loads.stream_articles(inbox, source, folder), "dim_article")
+    run_with_crash(
+        "raw_articles", "row_id", lambda inbox: loads.stream_articles(inbox, source, folder), "gold/dim_article"
+    )
     warehouse = Warehouse(spark, folder)
     assert_matches_sql(views.articles_with_ids(warehouse).toArrow(), sql.STREAM_ARTICLE_CHANGES, awkward_dir)
     keys = ("article_key", "author_key", "is_deleted")
@@ -81,7 +85,7 @@ def test_article_versions_reach_the_dimension(spark, run_with_crash, source, fol
 def test_logged_deletes_are_flagged_in_both_tables(spark, run_with_crash, source, folder, awkward_dir):
     build_activity(Warehouse(spark, folder), prior_copy(spark, awkward_dir), PRIOR_COPY_AT)
     run_with_crash(
-        "article_deleted", "deleted_at", lambda inbox: loads.stream_deletes(inbox, source, folder), "dim_article"
+        "article_deleted", "deleted_at", lambda inbox: loads.stream_deletes(inbox, source, folder), "gold/dim_article"
     )
     states = views.delete_states(Warehouse(spark, folder))
     assert_matches_sql(states.toArrow(), sql.STREAM_DELETE_LOG, awkward_dir)
@@ -92,7 +96,7 @@ def test_hourly_counts_take_each_read_once(spark, run_with_crash, source, folder
     def start(inbox):
         return monitors.stream_read_counts(inbox, source, folder)
 
-    run_with_crash("raw_impressions", "row_id", start, "hourly_reads")
+    run_with_crash("raw_impressions", "row_id", start, "monitors/hourly_reads")
     assert_matches_sql(
         Warehouse(spark, folder).hourly_reads.read().toArrow(), sql.STREAM_HOURLY_READS, awkward_dir
     )
@@ -108,7 +112,9 @@ def test_searching_only_the_dates_of_a_batch_finds_repeats_that_keep_their_time(
 
 
 def test_feed_quality_takes_each_page_once_in_any_order(spark, run_with_crash, folder, awkward_dir):
-    run_with_crash("feed_pages", None, lambda inbox: monitors.stream_page_counts(inbox, folder), "hourly_feed_quality")
+    run_with_crash(
+        "feed_pages", None, lambda inbox: monitors.stream_page_counts(inbox, folder), "monitors/hourly_feed_quality"
+    )
     assert_matches_sql(
         Warehouse(spark, folder).hourly_feed_quality.read().toArrow(), sql.STREAM_FEED_QUALITY, awkward_dir
     )

@@ -1,6 +1,7 @@
 """Stored tables survive failed and competing writes, and scratch space lies in the shared folder."""
 
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -84,9 +85,9 @@ def test_a_temporary_copy_is_measured_and_then_removed(spark):
     assert not files[0].parent.exists()
 
 
-def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.unset.setting")
-    monkeypatch.setattr(scratch, "is_local", lambda _spark: False)
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock()
+    cluster.sparkContext.master = "yarn"
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="every executor"):
-        scratch.scratch_folder(spark, "step")
+        scratch.scratch_folder(cluster, "step")
