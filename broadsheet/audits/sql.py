@@ -80,7 +80,7 @@ WATERMARK_BACKLOG = f"{_backlog('articles', 'updated_at')} UNION ALL {_backlog('
 LATE_IMPRESSION_AUDIT = f"""
 SELECT extracted_at, watermark, count(row_id) AS new_reads, count(*) FILTER (read_at <= watermark) AS missed_reads,
     count(*) FILTER (read_at > extracted_at) AS future_reads, count(row_id) FILTER (read_at IS NULL) AS untimed_reads,
-    floor(max(epoch_us(extracted_at) - epoch_us(read_at)) / 1000000)::BIGINT AS max_delay_sec
+    max({fn.elapsed("read_at", "extracted_at", 1_000_000)}) AS max_delay_sec
 FROM (
     SELECT extracted_at, lag(extracted_at) OVER (ORDER BY extracted_at) AS watermark
     FROM raw_impressions WHERE extracted_at IS NOT NULL GROUP BY extracted_at

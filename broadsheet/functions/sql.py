@@ -37,8 +37,13 @@ def local_date_key(time: str) -> str:
     return date_key(local_date(time))
 
 
+def elapsed(start: str, end: str, unit_micros: int) -> str:
+    micros = f"(epoch_us({end}) - epoch_us({start}))"
+    return f"({micros} // {unit_micros} - ({micros} % {unit_micros} < 0)::INT)"
+
+
 def elapsed_days(start: str, end: str) -> str:
-    return f"floor((epoch_us({end}) - epoch_us({start})) / 86400000000)::INT"
+    return f"{elapsed(start, end, 86_400_000_000)}::INT"
 
 
 def word_count(text: str) -> str:
