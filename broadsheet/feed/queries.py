@@ -74,6 +74,13 @@ def dq_run_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.select("run_id", "total", "passed", "failed", "failure_rate", *counts, "aborted")
 
 
+def feed_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record what became of each run's new stories: how many failed, lacked an id, or were loaded."""
+    runs = Warehouse.scratch(spark).feed_runs
+    runs.append(quality.summarize_runs(_judged(spark, data_dir), _pages(spark, data_dir)))
+    return runs.read()
+
+
 def dq_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the flags of each article at each scrape time, and return the stored report."""
     warehouse = Warehouse.scratch(spark)

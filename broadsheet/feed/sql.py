@@ -176,6 +176,13 @@ SELECT run_id, count(dq_ok) AS total, count(*) FILTER (dq_ok) AS passed, total -
 FROM (SELECT DISTINCT run_id FROM feed_pages) LEFT JOIN judged USING (run_id) GROUP BY run_id
 """
 
+FEED_RUN_SUMMARY = f"""{_WITH_FEED}
+SELECT run_id, max(scraped_at) AS last_scraped_at, count(dq_ok) AS total, count(*) FILTER (NOT dq_ok) AS failed,
+    count(*) FILTER (dq_ok AND id IS NULL) AS without_id,
+    if(5 * failed > total, 0, total - failed - without_id) AS loaded, 5 * failed > total AS aborted
+FROM (SELECT DISTINCT run_id FROM feed_pages) LEFT JOIN fresh USING (run_id) GROUP BY run_id
+"""
+
 DQ_REPORT_UPSERT = f"""{_WITH_FEED}
 SELECT id AS article_id, scraped_at, {_FLAGS} FROM judged WHERE id IS NOT NULL
 QUALIFY run_id = max(run_id) OVER (PARTITION BY id, scraped_at)

@@ -10,8 +10,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.functions.times import month_label
-from broadsheet.operators.joins import sum_side_by_side
+from broadsheet.functions.times import instant, month_label
+from broadsheet.operators.joins import sum_side_by_side, without
 from broadsheet.plans.backfill import run_backfill
 from broadsheet.plans.cycle import run_cycle
 from broadsheet.plans.delete_sync import run_delete_sync
@@ -19,18 +19,20 @@ from broadsheet.plans.feed_ingest import run_feed_ingest
 from broadsheet.plans.increment import run_increment
 from broadsheet.plans.snapshot import run_snapshot_load
 from broadsheet.sources.files import EditableSource, FileSource, prior_copy
-from broadsheet.sources.scratch import scratch_folder
+from broadsheet.sources.scratch import materialize, scratch_folder
 from broadsheet.timeline import CURRENT_COPY_AT, HISTORY_START, PRIOR_COPY_AT
 from broadsheet.warehouse import views
 from broadsheet.warehouse.articles import build_activity
 from broadsheet.warehouse.enrich import AUDIT_COLUMNS
 from broadsheet.warehouse.layout import Warehouse
 from broadsheet.warehouse.raw import reads_between
+from broadsheet.warehouse.reads import READ_KEY
 from broadsheet.warehouse.watermarks import HOURLY_JOB, HOURLY_TABLES, read_watermarks
 
 BACKFILL_STOP = datetime(2023, 12, 1, tzinfo=UTC)
 RERUN_START = datetime(2024, 1, 20, tzinfo=UTC)
 FAILED_RUN_AT = CURRENT_COPY_AT - timedelta(days=1)
+LOOKBACK = timedelta(weeks=1)
 CATCH_UP_RUNS = [PRIOR_COPY_AT + timedelta(weeks=week) for week in (1, 2, 3, 4)]
 
 
@@ -114,6 +116,19 @@ def incremental_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return sum_side_by_side(counted, ["read_date"])
 
 
+def incremental_load_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run an increment that looks a week behind its watermarks, and return the mart.
+
+    The stored warehouse lacks the reads that the delivery log shows to have come after the previous
+    load. Those of the last week are now loaded, and the stored reads of that week are not doubled.
+    """
+    source = FileSource(spark, data_dir)
+    arrivals = source.read("raw_impressions").groupBy(*READ_KEY).agg(F.min("extracted_at").alias("arrived_at"))
+    folder = _stored_warehouse(spark, data_dir, lacking=arrivals.where(F.col("arrived_at") > instant(PRIOR_COPY_AT)))
+    run_increment(source, folder, CURRENT_COPY_AT, lookback=LOOKBACK)
+    return Warehouse(spark, folder).mart_article.read().drop(*AUDIT_COLUMNS)
+
+
 def incremental_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off a backlog in weekly increments, and return the warehouse's record of each run."""
     source, folder = FileSource(spark, data_dir), _stored_warehouse(spark, data_dir)
@@ -140,11 +155,13 @@ def feed_to_warehouse_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _stored_warehouse(spark: SparkSession, data_dir: str) -> str:
+def _stored_warehouse(spark: SparkSession, data_dir: str, lacking: DataFrame | None = None) -> str:
     """A warehouse folder as the previous load left it: the prior copy, and the reads before their watermark."""
     source, folder = FileSource(spark, data_dir), scratch_folder(spark, "warehouse")
     watermarks = source.read("etl_watermark")
     reads = reads_between(source, None, read_watermarks(watermarks, HOURLY_JOB, HOURLY_TABLES)["article_impressions"])
+    if lacking is not None:
+        reads = without(reads, materialize(lacking), READ_KEY)
     run_snapshot_load(prior_copy(spark, data_dir), folder, PRIOR_COPY_AT, reads, watermarks)
     return folder
 

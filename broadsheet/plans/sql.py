@@ -56,28 +56,40 @@ FROM (
 ) JOIN merged_authors USING (author_id)
 """
 
-_STORED_FACTS = facts(reads_where(f"read_at < {_READ_MARK}"), "prior_")
-
-_WITH_INCREMENT = f"""
-WITH {hourly_article_merge(_ARTICLE_MARK)},
-read_batch AS {reads_where(fn.between("read_at", _READ_MARK))},
-merged_readers AS (
-    SELECT coalesce(p.reader_id, b.reader_id) AS reader_id,
-        if(p.reader_id IS NULL, b.reader_province, p.reader_province) AS reader_province,
-        if(b.reader_id IS NULL, p.membership_type, b.membership_type) AS membership_type,
-        if(b.reader_id IS NULL, p.reader_age, b.reader_age) AS reader_age
-    FROM prior_readers p FULL JOIN (FROM readers SEMI JOIN read_batch USING (reader_id)) b ON b.reader_id = p.reader_id
-),
-candidates AS (FROM read_batch UNION ALL FROM article_impressions SEMI JOIN {_STORED_FACTS} USING (impression_id)),
-all_facts AS {facts("candidates", "merged_")}
-"""
+_EARLIER_READS = reads_where(f"read_at < {_READ_MARK}")
+_LATE_READS = f"(SELECT impression_id FROM raw_impressions GROUP BY 1 HAVING min(extracted_at) > {PRIOR_COPY_AT})"
+
+
+def _with_increment(stored_reads: str = _EARLIER_READS, lookback_days: int = 0) -> str:
+    return f"""
+    WITH {hourly_article_merge(f"{_ARTICLE_MARK} - INTERVAL {lookback_days} DAY")},
+    read_batch AS {reads_where(fn.between("read_at", f"{_READ_MARK} - INTERVAL {lookback_days} DAY"))},
+    merged_readers AS (
+        SELECT coalesce(p.reader_id, b.reader_id) AS reader_id,
+            if(p.reader_id IS NULL, b.reader_province, p.reader_province) AS reader_province,
+            if(b.reader_id IS NULL, p.membership_type, b.membership_type) AS membership_type,
+            if(b.reader_id IS NULL, p.reader_age, b.reader_age) AS reader_age
+        FROM prior_readers p
+        FULL JOIN (FROM readers SEMI JOIN read_batch USING (reader_id)) b ON b.reader_id = p.reader_id
+    ),
+    stored_facts AS {facts(stored_reads, "prior_")},
+    candidates AS (FROM read_batch UNION FROM article_impressions SEMI JOIN stored_facts USING (impression_id)),
+    all_facts AS {facts("candidates", "merged_")}
+    """
 
-INCREMENTAL_LOAD = f"""{_WITH_INCREMENT}
-SELECT * FROM ({mart(_STORED_FACTS)}) ANTI JOIN read_batch USING (read_date)
+
+_REFRESHED_MART = f"""
+SELECT * FROM ({mart("stored_facts")}) ANTI JOIN read_batch USING (read_date)
 UNION ALL SELECT * FROM ({mart("all_facts")}) SEMI JOIN read_batch USING (read_date)
 """
 
-INCREMENTAL_LOAD_RESTART = f"""{_WITH_INCREMENT}
+INCREMENTAL_LOAD = _with_increment() + _REFRESHED_MART
+
+INCREMENTAL_LOAD_LOOKBACK = (
+    _with_increment(f"(FROM {_EARLIER_READS} ANTI JOIN {_LATE_READS} USING (impression_id))", 7) + _REFRESHED_MART
+)
+
+INCREMENTAL_LOAD_RESTART = f"""{_with_increment()}
 SELECT read_date,
     count(*) + count(*) FILTER {fn.between("read_at", _READ_MARK, f"{CURRENT_COPY_AT} - INTERVAL 1 DAY")} AS raw_rows,
     count(*) AS intermediate_rows,

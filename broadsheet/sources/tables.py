@@ -94,6 +94,10 @@ class Table:
         replaced = set(self._folders(partitions))
         return self._write(rows, keep=[folder for folder in self._current.folders if folder not in replaced])
 
+    def reload(self) -> None:
+        """Catch up with what other jobs have written."""
+        vars(self).pop("_current", None)
+
     def unused_folders(self) -> list[str]:
         """Paths left by replaced or failed writes, which are safe to delete while no job is running."""
         in_use = {folder.split("/")[0] for folder in self._current.folders}

@@ -124,7 +124,8 @@ class Warehouse:
         self.stg_impressions = add("raw/stg_impressions", schemas.IMPRESSIONS)
         self.dq_report = add("raw/dq_report", DQ_REPORT, partition_by="scrape_date_key")
 
-        self.int_articles = add("intermediate/articles", INT_ARTICLES, partition_by="created_year")
+        # There are few years, so a task can write to them all and the article texts need no shuffle.
+        self.int_articles = add("intermediate/articles", INT_ARTICLES, partition_by="created_year", rebalance=False)
         self.int_impressions = add("intermediate/article_impressions", INT_IMPRESSIONS, partition_by="read_date_key")
 
         self.dim_date = add("gold/dim_date", DIM_DATE)

@@ -39,4 +39,6 @@ def set_watermarks(state: Table, job: str, marks: Mapping[str, datetime], as_of:
         F.explode(entries).alias("table_name", "last_updated_at"),
         instant(as_of).alias("updated_at"),
     )
+    # Jobs that run at the same time share this table, but never a row of it.
+    state.reload()
     replace_where(state, (F.col("dag_id") == job) & F.col("table_name").isin(*marks), moved)

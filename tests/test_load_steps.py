@@ -49,11 +49,13 @@ def test_a_refreshed_date_that_has_no_facts_left_disappears_from_the_mart(spark,
     assert rows_of(warehouse.mart_article.read(), "read_date_key") == [(20240104,)]
 
 
-def test_watermarks_have_a_default_and_belong_to_one_job(spark, tmp_path):
+def test_watermarks_have_a_default_and_overlapping_jobs_keep_their_own(spark, tmp_path):
     state = Warehouse(spark, str(tmp_path)).watermarks
     exact = at("2024-01-15T01:02:03.000004")
+    assert read_watermarks(state.read(), "mine", ["articles"]) == {"articles": at("2016-01-01")}
+    set_watermarks(Warehouse(spark, str(tmp_path)).watermarks, "other", {"articles": AS_OF, "reads": AS_OF}, AS_OF)
     set_watermarks(state, "mine", {"articles": exact}, AS_OF)
-    set_watermarks(state, "other", {"articles": AS_OF, "reads": AS_OF}, AS_OF)
+    assert read_watermarks(state.read(), "other", ["articles"]) == {"articles": AS_OF}
     assert read_watermarks(state.read(), "mine", ["articles", "reads"]) == {
         "articles": exact, "reads": at("2016-01-01")
     }
