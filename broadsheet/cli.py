@@ -2,14 +2,14 @@
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.audits.constraints import check_star
 from broadsheet.catalog import WAREHOUSE_REPORTS, ready_made_queries
-from broadsheet.plans.backfill import run_backfill
+from broadsheet.plans.backfill import MONTHS_PER_STEP, run_backfill
 from broadsheet.plans.cycle import run_cycle
 from broadsheet.plans.delete_sync import run_delete_sync
 from broadsheet.plans.feed_ingest import run_feed_ingest
@@ -47,6 +47,8 @@ OPTIONS = {
     "--start": {"type": _instant, "default": HISTORY_START, "help": "the first month to load"},
     "--end": {"type": _instant, "required": True, "help": "the end of the range, exclusive; keep it when resuming"},
     "--stop-at": {"type": _instant, "help": "stop before the reads of this month, to be resumed later"},
+    "--months-per-step": {"type": int, "default": MONTHS_PER_STEP, "help": "how much a failure may cost at most"},
+    "--afresh": {"type": _instant, "help": "extract a finished range again, with this time as that of the run"},
     "--since": {"type": _instant, "help": "only rows changed at or after this time"},
     "--until": {"type": _instant, "help": "only rows changed before this time"},
     "--lookback-hours": {"type": float, "default": 0, "help": "also extract this far behind the watermarks"},
@@ -63,7 +65,8 @@ OPTIONS = {
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the warehouse from the source's history, or go on with a backfill that stopped."""
-    run_backfill(_source(spark, args), args.warehouse, args.start, args.end, stop_at=args.stop_at)
+    options = {"as_of": args.afresh, "months_per_step": args.months_per_step, "stop_at": args.stop_at}
+    run_backfill(_source(spark, args), args.warehouse, args.start, args.end, **options)
 
 
 def snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -145,29 +148,37 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="broadsheet", description="An analytics warehouse for an online publisher.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(run: Callable[..., int | None], *options: str, names: Sequence[str] = ()) -> None:
-        command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
+    def add(run: Callable[..., int | None], *options: str, names: Mapping[str, Callable] | None = None) -> None:
+        command = commands.add_parser(
+            run.__name__.replace("_", "-"),
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog=_describe(names) if names else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(run=run, edits=None)
         if names:
-            command.add_argument("name", choices=names, metavar="name", help=", ".join(names))
+            command.add_argument("name", choices=names, metavar="name", help="one of the names below")
         for option in options:
             command.add_argument(option, **OPTIONS[option])
 
-    add(backfill, "--source", "--edits", "--warehouse", "--start", "--end", "--stop-at")
+    add(
+        backfill, "--source", "--edits", "--warehouse", "--start", "--end", "--stop-at", "--months-per-step", "--afresh"
+    )
     add(snapshot, "--source", "--warehouse", "--as-of")
     add(increment, "--source", "--edits", "--warehouse", "--as-of", "--lookback-hours")
     add(sync_deletes, "--source", "--edits", "--warehouse", "--as-of")
     add(ingest_feed, "--pages", "--source", "--edits", "--warehouse")
     add(cycle, "--pages", "--source", "--edits", "--warehouse", "--as-of")
     arrivals = ("--inbox", "--interval", "--files-per-batch", "--repeats-keep-time")
-    add(stream, "--source", "--edits", "--warehouse", *arrivals, names=list(STREAMS))
+    add(stream, "--source", "--edits", "--warehouse", *arrivals, names=STREAMS)
     add(retry, "--warehouse", "--as-of")
     add(restate_mart, "--warehouse", "--as-of")
     add(compact, "--warehouse")
     add(verify, "--warehouse")
     add(export, "--source", "--to", "--since", "--until")
-    add(report, "--warehouse", "--output", names=list(WAREHOUSE_REPORTS))
-    add(query, "--source", "--output", names=list(ready_made_queries()))
+    add(report, "--warehouse", "--output", names=WAREHOUSE_REPORTS)
+    add(query, "--source", "--output", names=ready_made_queries())
     return parser
 
 
@@ -180,6 +191,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     return args.run(spark, args) or 0
 
 
+def _describe(names: Mapping[str, Callable]) -> str:
+    """A line for each name, with the first line of its function's docstring."""
+    summaries = {name: (function.__doc__ or "").partition("\n")[0] for name, function in names.items()}
+    return "names:\n" + "\n".join(f"  {name:32}{summary}".rstrip() for name, summary in summaries.items())
+
+
 def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
     if not args.source.startswith("jdbc:"):
         files = FileSource(spark, args.source)

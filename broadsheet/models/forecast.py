@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 def daily_reads(reads: DataFrame, articles: DataFrame, first: date, last: date) -> DataFrame:
     """The `actual_reads` of every category on every day from `first` to `last`; 0 on a day without any."""
     categories = articles.select(F.col("id").alias("article_id"), "category")
-    in_range = reads.where(F.col("read_date").between(first, last))
-    counts = in_range.join(categories, "article_id").groupBy("category", "read_date").count()
+    per_article = reads.where(F.col("read_date").between(first, last)).groupBy("article_id", "read_date").count()
+    per_day = per_article.join(categories, "article_id").groupBy("category", "read_date")
+    counts = per_day.agg(F.sum("count").alias("count"))
     # A category's map has at most one entry for each day of the range.
     by_day = F.map_from_entries(F.collect_list(F.struct("read_date", "count")))
     series = counts.groupBy("category").agg(by_day.alias("days"))

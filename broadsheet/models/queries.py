@@ -47,7 +47,7 @@ def recommend_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out each returning reader's latest article, and offer them ten articles learnt from the rest."""
     history = materialize(recommendations.reading_history(FileSource(spark, data_dir).read("article_impressions")))
     held_out = materialize(recommendations.latest_articles(history))
-    offers = recommendations.recommend(without(history, held_out, recommendations.PAIR))
+    offers = recommendations.recommend(materialize(without(history, held_out, recommendations.PAIR)))
     return matching(offers, held_out, ["reader_id"])
 
 

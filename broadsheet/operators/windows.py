@@ -87,7 +87,8 @@ class SplitWindow:
 
         The cuts are the rows with the smallest hashes: a repeatable sample, so a group gets cuts in
         proportion to its size and most groups get none. There are at most `MAX_CUTS`, which bounds
-        everything that is broadcast. The rows are scanned several times but shuffled only once.
+        everything that is broadcast. The rows are shuffled only once but scanned several times, the
+        first time by this call, so pass a table rather than the result of costly work.
         """
         if not keys:
             # Always 0. A literal would be folded away, and turn the joins into nested loops.

@@ -23,6 +23,8 @@ from broadsheet.warehouse.watermarks import HOURLY_JOB, HOURLY_TABLES, read_wate
 
 logger = logging.getLogger(__name__)
 
+MONTHS_PER_STEP = 6
+
 
 def run_backfill(
     source: Source,
@@ -31,7 +33,7 @@ def run_backfill(
     end: datetime,
     *,
     as_of: datetime | None = None,
-    months_per_step: int = 6,
+    months_per_step: int = MONTHS_PER_STEP,
     stop_at: datetime | None = None,
     rules: LoadRules = BACKFILL,
 ) -> bool:

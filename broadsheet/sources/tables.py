@@ -100,19 +100,17 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Paths left by replaced or failed writes, which are safe to delete while no job is running."""
-        in_use = {folder.split("/")[0] for folder in self._current.folders}
-        return [f"{self.path}/{name}" for name in self._root.names("write=*") if name not in in_use]
+        in_use = set(self._current.folders)
+        writes_in_use = {folder.split("/")[0] for folder in in_use}
+        unused = [name for name in self._root.names("write=*") if name not in writes_in_use]
+        unused += [folder for name in writes_in_use for folder in self._folders_of(name) if folder not in in_use]
+        return [f"{self.path}/{folder}" for folder in sorted(unused)]
 
     def _write(self, rows: DataFrame, keep: list[str]) -> int:
         number = self.version + 1
         name = f"write=v{number}-{uuid4().hex[:8]}"
         count, highest_key = self._write_files(rows, f"{self.path}/{name}")
-        if count == 0:
-            added = []
-        elif self.partition_by is None:
-            added = [name]
-        else:
-            added = [f"{name}/{part}" for part in self._root.names(f"{name}/{self.partition_by}=*")]
+        added = self._folders_of(name) if count else []
         version = _Version(number, max(self.last_key, highest_key or 0), keep + added)
         if version.folders != self._current.folders or self.version == 0:
             self._root.create_text(f"_versions/{number:010d}.json", json.dumps(asdict(version)))
@@ -130,6 +128,11 @@ class Table:
         measures = written.get
         return measures["count"], measures["key"]
 
+    def _folders_of(self, write: str) -> list[str]:
+        if self.partition_by is None:
+            return [write]
+        return [f"{write}/{name}" for name in self._root.names(f"{write}/{self.partition_by}=*")]
+
     def _folders(self, partitions: Iterable[Partition] | None) -> list[str]:
         if partitions is None:
             return self._current.folders

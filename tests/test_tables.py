@@ -32,6 +32,8 @@ def test_replacing_partitions_empties_those_without_new_rows_and_keeps_the_files
     assert rows_of(open_table().read()) == [(1, 1), (5, 2)]
     assert open_table().read([1]).inputFiles() == untouched
     assert open_table().last_key == 9
+    unused = [Path(folder).name for folder in open_table().unused_folders()]
+    assert unused == ["day=2", "day=3", "day=__HIVE_DEFAULT_PARTITION__"]
 
 
 def test_a_table_can_be_rewritten_from_itself_and_earlier_reads_stay_valid(spark, open_table):
