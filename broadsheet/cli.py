@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from broadsheet.audits.constraints import check_star
 from broadsheet.catalog import WAREHOUSE_REPORTS, ready_made_queries
@@ -27,12 +28,18 @@ from broadsheet.timeline import HISTORY_START, as_utc
 from broadsheet.warehouse.layout import Warehouse
 from broadsheet.warehouse.mart import rebuild_mart
 
+
+def _stream_page_counts(inbox: Inbox, _source: Source, warehouse_dir: str) -> StreamingQuery:
+    """Count saved feed pages and their failing stories by hour. The source is not read."""
+    return monitors.stream_page_counts(inbox, warehouse_dir)
+
+
 STREAMS = {
     "reads": loads.stream_reads,
     "articles": loads.stream_articles,
     "deletes": loads.stream_deletes,
     "read-counts": monitors.stream_read_counts,
-    "page-counts": lambda inbox, _source, warehouse_dir: monitors.stream_page_counts(inbox, warehouse_dir),
+    "page-counts": _stream_page_counts,
 }
 
 
@@ -42,6 +49,7 @@ def _instant(text: str) -> datetime:
 
 OPTIONS = {
     "--source": {"required": True, "help": "a folder of Parquet tables, or a JDBC URL"},
+    "--data": {"required": True, "help": "a folder of Parquet tables"},
     "--warehouse": {"required": True, "help": "the warehouse folder"},
     "--as-of": {"type": _instant, "default": "now", "help": "the time of the run, ISO-8601, UTC unless zoned"},
     "--start": {"type": _instant, "default": HISTORY_START, "help": "the first month to load"},
@@ -140,7 +148,7 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of source tables."""
-    _deliver(ready_made_queries()[args.name](spark, args.source), args)
+    _deliver(ready_made_queries()[args.name](spark, args.data), args)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -178,7 +186,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(verify, "--warehouse")
     add(export, "--source", "--to", "--since", "--until")
     add(report, "--warehouse", "--output", names=WAREHOUSE_REPORTS)
-    add(query, "--source", "--output", names=ready_made_queries())
+    add(query, "--data", "--output", names=ready_made_queries())
     return parser
 
 

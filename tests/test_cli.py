@@ -37,7 +37,7 @@ def test_a_loaded_warehouse_passes_verification(warehouse_dir):
 
 
 def test_a_query_shows_its_rows(spark, awkward_dir, capsys):
-    assert main(["query", "top_authors", "--source", awkward_dir]) == 0
+    assert main(["query", "top_authors", "--data", awkward_dir]) == 0
     assert "au1" in capsys.readouterr().out
 
 
