@@ -53,6 +53,17 @@ def identified(docs: DataFrame) -> DataFrame:
     return rows.groupBy("doc_id").agg(F.max_by("row", F.struct("text", F.to_json("row"))).alias("row")).select("row.*")
 
 
+def with_labels(work: Workspace, rows: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:
+    """Join in `label` (0 or 1) by `doc_id`. Other values are no label, and of conflicting ones 1 counts."""
+    known = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
+    return rows.join(work.lookup(known), "doc_id", how)
+
+
+def lot(*keys: Column | str) -> Column:
+    """A number from 0 to 1 that depends on the keys alone, for samples that every rerun repeats."""
+    return F.xxhash64(*keys) / 2.0**64 + 0.5
+
+
 def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
     """A column function that applies `compute` to bounded slices of texts, with nulls as empty texts."""
 

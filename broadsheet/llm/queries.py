@@ -1,10 +1,19 @@
 """The corpus operators with their production settings, each over a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from broadsheet.llm.decontamination import find_leaks, split_items
+from broadsheet.llm.html_extraction import extract_main_text
 from broadsheet.llm.jaccard_join import jaccard_join
+from broadsheet.llm.licenses import find_licenses, train_license_model
 from broadsheet.llm.line_dedup import dedup_lines
-from broadsheet.llm.tables import read_table
+from broadsheet.llm.mixing import mix_sources, repeating_weights
+from broadsheet.llm.quality import score_quality
+from broadsheet.llm.randomness import labelled_samples, train_randomness
+from broadsheet.llm.secret_scan import PATTERNS, find_secrets
+from broadsheet.llm.tables import held_out, read_table, training_labels
+from broadsheet.llm.toxicity import score_toxicity, train_toxicity
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -12,6 +21,78 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jaccard_join(read_table(spark, sf_dir, "documents"), shingle_words=3, threshold=0.9)
 
 
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, the words taken by a mix of the corpus's own size, with the sources weighted 1, 2, 3 in turn."""
+    return mix_sources(read_table(spark, sf_dir, "documents"), repeating_weights(1, 2, 3)).usage()
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, the confirmed families of licences, and all notices that the classifier found."""
+    docs = read_table(spark, sf_dir, "documents")
+    found = find_licenses(docs, train_license_model(docs))
+    by_document = found.groupBy("doc_id").agg(
+        F.sort_array(F.collect_set(F.when(F.col("confirmed"), F.col("family")))).alias("families"),
+        F.sort_array(F.collect_list(F.struct(*found.drop("doc_id").columns))).alias("notices"),
+    )
+    return _for_every_document(docs, by_document)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, how toxic it is, and whether its label was held out of training."""
+    docs = read_table(spark, sf_dir, "documents")
+    return _with_prediction(score_toxicity(docs, train_toxicity(docs, training_labels(spark, sf_dir, "toxic"))))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, how likely it is worth keeping, and whether its label was held out of training."""
+    docs = read_table(spark, sf_dir, "documents")
+    return _with_prediction(score_quality(docs, training_labels(spark, sf_dir, "quality")))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, whether it is contaminated, and the benchmark items that it gives away."""
+    docs = read_table(spark, sf_dir, "documents")
+    found = find_leaks(docs, split_items(read_table(spark, sf_dir, "benchmark")))
+    leaks = F.sort_array(F.collect_list(F.struct(*found.drop("doc_id").columns)))
+    rows = _for_every_document(docs, found.groupBy("doc_id").agg(leaks.alias("leaks")))
+    return rows.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
+
+
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every text without the lines that nearly repeat an earlier one, and the numbers of those lines."""
     return dedup_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"), removed_column="removed_lines")
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(read_table(spark, sf_dir, "pages"))
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, the number of secrets of each known shape, a digest of their spans, and all spans as text."""
+    docs = read_table(spark, sf_dir, "documents")
+    return find_secrets(docs, train_randomness(labelled_samples(docs))).select(
+        "doc_id",
+        *[F.size(_spans_of(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERNS],
+        F.sha2(_as_text(_spans_of(*PATTERNS)), 256).alias("base_sha256"),
+        _as_text(F.col("spans")).alias("spans"),
+    )
+
+
+def _for_every_document(docs: DataFrame, lists: DataFrame) -> DataFrame:
+    rows = docs.select("doc_id").join(lists, "doc_id", "left")
+    return rows.withColumns({name: F.coalesce(name, F.array()) for name in lists.drop("doc_id").columns})
+
+
+def _with_prediction(scores: DataFrame) -> DataFrame:
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    details = scores.drop("doc_id", "score").columns
+    return scores.select("doc_id", held_out().alias("held_out"), "score", predicted, *details)
+
+
+def _spans_of(*kinds: str) -> Column:
+    return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+
+def _as_text(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
