@@ -132,7 +132,7 @@ def _search(items: _Items, rule: LeakRule, texts: pa.Array) -> pa.Array:
         text, item = text_of[passage], items.item_of_entry[entry]
         rest_of_text = words.values[offsets[text] + start[passage] : offsets[text + 1]]
         runs[text, item].update(_runs(rest_of_text[: PASSAGE_TERMS + TERM_WORDS - 1]))
-        scores[text, item] = max(scores[text, item], min(score, 1.0))
+        scores[text, item] = max(scores[text, item], round(score, 9))
     leaks = [[] for _ in range(len(texts))]
     for (text, item), score in sorted(scores.items()):
         if overlaps := _verify(items.words[item], items.question_sizes[item], runs[text, item], rule):

@@ -114,8 +114,9 @@ def _paragraphs(docs: DataFrame) -> DataFrame:
 
 
 def _with_words(paragraphs: DataFrame) -> DataFrame:
+    """Numbers are no words here: versions and years say nothing about the family."""
     spelled_alike = F.replace(F.lower("paragraph"), F.lit("licence"), F.lit("license"))
-    return _computed_once(paragraphs, words=F.regexp_extract_all(spelled_alike, F.lit(r"[\p{L}\p{N}]+"), 0))
+    return _computed_once(paragraphs, words=F.regexp_extract_all(spelled_alike, F.lit(r"\p{L}[\p{L}0-9]*"), 0))
 
 
 def _neighbours() -> Column:

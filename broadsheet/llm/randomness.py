@@ -67,22 +67,25 @@ def labelled_samples(docs: DataFrame, sample_documents: int = 400) -> DataFrame:
     drawn = docs.where(lot("doc_id") <= sample_documents / max(docs.count(), 1))
     phrases = F.regexp_extract_all("text", F.lit("[A-Za-z][a-z]+(?: [A-Za-z][a-z]*){0,2}"), 0)
     phrases = drawn.select(F.explode(phrases).alias("phrase"))
-    term = [_pick(salt, F.split(F.lit(" ".join(PROGRAMMING_WORDS)), " ")) for salt in ("first", "second", "third")]
-    number = F.pmod(F.xxhash64("phrase"), _pick("digits", F.lit([10, 100, 2100]))).cast("string")
-    forms = [["phrase"], ["phrase", term[0]], term, [term[0], "phrase", number], [term[0], number, term[1]]]
-    words = _pick("form", F.array(*[F.concat_ws(" ", *parts) for parts in forms]))
-    cased = _pick("case", F.array(words, words, F.initcap(words), F.upper(words)))
-    identifier = F.replace(cased, F.lit(" "), _pick("separator", F.lit(["", "", "_", "_", "-", "/"])))
-    hexadecimal = F.sha2("phrase", 256)
-    base64 = F.base64(F.unhex(hexadecimal))
-    base62, base36 = F.translate(base64, "+/=", ""), F.regexp_replace(base64, "[^A-Z0-9]", "")
-    encodings = [hexadecimal, F.upper(hexadecimal), base64, F.translate(base64, "+/", "-_"), base62, base36, F.lower(base36)]
-    key = F.left(_pick("encoding", F.array(*encodings)), F.lit(32))
-    return phrases.select(F.stack(F.lit(2), identifier, F.lit(False), key, F.lit(True)).alias("text", "is_random"))
-
-
-def _pick(salt: str, choices: Column) -> Column:
-    return F.get(choices, F.pmod(F.hash(F.lit(salt), "phrase"), F.size(choices)))
+    terms = [F.get(F.split(F.lit(" ".join(PROGRAMMING_WORDS)), " "), _draw(n, len(PROGRAMMING_WORDS))) for n in "abc"]
+    number = F.pmod(F.xxhash64("phrase"), _pick("digits", *map(F.lit, [10, 100, 2100]))).cast("string")
+    forms = [["phrase"], ["phrase", terms[0]], terms, [terms[0], "phrase", number], [terms[0], number, terms[1]]]
+    words = _pick("form", *[F.concat_ws(" ", *parts) for parts in forms])
+    rows = phrases.withColumns({"words": words, "hex": F.sha2("phrase", 256)}).withColumn("b64", F.base64(F.unhex("hex")))
+    cased = _pick("case", "words", "words", F.initcap("words"), F.upper("words"))
+    identifier = F.replace(cased, F.lit(" "), _pick("separator", *map(F.lit, ["", "", "_", "_", "-", "/"])))
+    base36, url_safe, base62 = F.regexp_replace("b64", "[^A-Z0-9]", ""), *(F.translate("b64", "+/", to) for to in ("-_", ""))
+    key = F.left(_pick("encoding", "hex", F.upper("hex"), "b64", url_safe, base62, base36, F.lower(base36)), F.lit(32))
+    rows = rows.select(identifier.alias("identifier"), key.alias("key"))
+    return rows.selectExpr("stack(2, identifier, false, key, true) AS (text, is_random)")
+
+
+def _draw(salt: str, choices: int) -> Column:
+    return F.pmod(F.hash(F.lit(salt), "phrase"), choices)
+
+
+def _pick(salt: str, *choices: Column | str) -> Column:
+    return F.get(F.array(*choices), _draw(salt, len(choices)))
 
 
 def _transitions(strings: Sequence[str]) -> Ragged:

@@ -7,6 +7,7 @@ from itertools import accumulate, combinations, product
 from random import Random
 
 DOCUMENTS = "doc_id long, text string"
+LABELS = "doc_id long, label int"
 SYLLABLES = ["ba", "den", "fi", "gor", "ka", "lu", "mé", "nor", "pi", "sa", "tum", "vo"]
 VOCABULARY = ["".join(parts) for length in (1, 2, 3) for parts in product(SYLLABLES, repeat=length)]
 ZIPF = list(accumulate(1 / rank for rank in range(5, len(VOCABULARY) + 5)))
@@ -59,3 +60,11 @@ def components_of(nodes, pairs) -> dict:
 
 def degrees_of(pairs) -> Counter:
     return Counter(node for pair in pairs for node in pair)
+
+
+def rude(random: Random, words: int) -> str:
+    """Prose in which one word in thirty, and at least one, is an insult made up for the tests."""
+    text = prose(random, words).split(" ")
+    for place in random.sample(range(words), words // 30 + 1):
+        text[place] = random.choice(["grobnak", "Grobnaks!", "zwurf", "zwurfing", "krelt,"])
+    return " ".join(text)
