@@ -1,6 +1,6 @@
 """Array building blocks for work inside a task."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -13,6 +13,8 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 SLICE_BYTES = 1 << 18
+# For work with a 64-bit number per character, whose arrays should stay within the processor's cache.
+SMALL_SLICE_BYTES = 1 << 16
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -37,15 +39,32 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
-def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of about `SLICE_BYTES`, at least one, with nulls as empty texts. No text is cut.
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Consecutive slices of about `size` bytes, at least one, with nulls as empty texts. No text is cut.
 
     Working arrays are many times larger than their text, so this is what bounds a task's memory.
     """
     texts = texts.cast(pa.large_string()).fill_null("")
-    cuts = np.flatnonzero(np.diff(np.cumsum(pc.binary_length(texts).to_numpy() + 1) // SLICE_BYTES)) + 1
-    for start, end in pairwise([0, *cuts, len(texts)]):
-        yield texts[start:end]
+    return (texts[part] for part in even_parts(pc.binary_length(texts).to_numpy() + 1, size))
+
+
+def even_parts(weights: np.ndarray, size: int) -> list[slice]:
+    """Consecutive parts, at least one, whose weights add up to about `size`."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(weights) // size)) + 1
+    return [slice(start, end) for start, end in pairwise([0, *cuts, len(weights)])]
+
+
+def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The batches joined into tables, none empty, each of which ends as soon as it has so many rows."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += len(batch)
+        if count >= rows:
+            yield pa.Table.from_batches(held)
+            held, count = [], 0
+    if count:
+        yield pa.Table.from_batches(held)
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,6 @@
 """Removal of lines that repeat an earlier line of the corpus, exactly or nearly."""
 
+from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
@@ -8,15 +9,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.llm.arrays import Ragged, text_slices
+from broadsheet.llm.arrays import SMALL_SLICE_BYTES, Ragged, even_parts
 from broadsheet.llm.frames import Workspace, identified, lookup_table, unused_name
+from broadsheet.llm.lines import PADDING, excerpts, line_places
 from broadsheet.llm.minhash import Banding, shared_buckets
 from broadsheet.llm.tiles import TILE_SIDE, exact_share, link_in_tiles
 from broadsheet.llm.union_find import union_find
 from broadsheet.operators.joins import look_up
 
-PADDING = " \t\r\f\v"
-
 
 def dedup_lines(
     docs: DataFrame,
@@ -44,30 +44,37 @@ def dedup_lines(
     docs = identified(docs)
     removed = unused_name(docs, "removed")
     with Workspace() as work:
-        places, measured = work.measured(_lines(docs).drop("content"), count=F.count("*"))
-        buckets = work.table(shared_buckets(_lines(docs), banding, measured["count"]))
-        groups = union_find(work, _verified_links(work, _lines(docs), buckets, banding, share, tile_side))
+        places, measured = work.measured(line_places(docs), count=F.count("*"))
+        buckets = work.table(shared_buckets(docs, banding, measured["count"]))
+        contents = work.table(_contents(work, docs, places, buckets.select("id").distinct()))
+        groups = union_find(work, _verified_links(work, contents, buckets, banding, share, tile_side))
         repeats = _repeats(work, places, groups).groupBy("doc_id")
-        repeats = repeats.agg(F.sort_array(F.collect_list("line_no")).alias(removed))
-        rows = docs.join(lookup_table(repeats, 4 * F.size(removed)), "doc_id", "left")
-    rows = rows.withColumn("text", F.when(F.isnull(removed), F.col("text")).otherwise(_without_lines(F.col(removed))))
+        repeats = repeats.agg(F.sort_array(F.collect_list(F.struct("line_no", "start", "end"))).alias("lines"))
+        gaps = F.struct(*[F.col("lines")[name].alias(name) for name in ("line_no", "start", "end")]).alias(removed)
+        gone = F.col(removed)
+        repeats = lookup_table(repeats.select("doc_id", gaps), 80 + 12 * F.size(gone["line_no"]))
+    starts = F.array_prepend(F.transform(gone["end"], lambda end: end + 1), 0)
+    ends = F.array_append(F.transform(gone["start"], lambda start: start - 1), F.octet_length("text"))
+    rest = F.when(gone.isNull(), F.col("text")).otherwise(F.array_join(excerpts("text", starts, ends), "\n"))
+    rows = docs.join(repeats, "doc_id", "left").withColumn("text", rest)
     if removed_column:
-        rows = rows.withColumn(removed_column, F.coalesce(removed, F.array()))
+        rows = rows.withColumn(removed_column, F.coalesce(gone["line_no"], F.array()))
     return rows if removed_column == removed else rows.drop(removed)
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Every line that is not blank: where it stands, its `content`, and an `id` that equal lines share."""
-    lines = docs.select("doc_id", F.posexplode(F.transform(F.split("text", "\n"), _trimmed)).alias("line_no", "content"))
-    return lines.where("content != ''").withColumn("id", F.xxhash64("content"))
-
-
-def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(PADDING))
+def _contents(work: Workspace, docs: DataFrame, places: DataFrame, ids: DataFrame) -> DataFrame:
+    """The `content` of each line `id`, from one of its places."""
+    wanted = places.join(work.lookup(ids), "id", "left_semi").groupBy("id")
+    wanted = wanted.agg(F.min(F.struct("doc_id", "start", "end")).alias("place")).select("id", "place.*")
+    wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("id", "start", "end")).alias("lines"))
+    rows = docs.select("doc_id", "text").join(work.lookup(wanted, 40 * F.size("lines")), "doc_id")
+    found = excerpts("text", F.col("lines.start"), F.col("lines.end"))
+    rows = rows.select(F.inline(F.arrays_zip("lines.id", found)).alias("id", "line"))
+    return rows.select("id", F.btrim("line", F.lit(PADDING)).alias("content"))
 
 
 def _verified_links(
-    work: Workspace, lines: DataFrame, buckets: DataFrame, banding: Banding, share: Fraction, tile_side: int
+    work: Workspace, contents: DataFrame, buckets: DataFrame, banding: Banding, share: Fraction, tile_side: int
 ) -> DataFrame:
     """Links (`id`, `other`) that connect all similar lines which share a bucket, without listing its pairs.
 
@@ -75,8 +82,6 @@ def _verified_links(
     linear time. Where a bucket then still spans several components, the lines outside the largest
     are compared with all the rest.
     """
-    candidates = lines.join(work.lookup(buckets.select("id").distinct()), "id", "left_semi")
-    contents = work.table(candidates.select("id", "content").distinct())
     leaders = buckets.groupBy("bucket").agg(F.min("id").alias("other"))
     followers = look_up(buckets, leaders, ["bucket"]).where("id != other")
     pairs = followers.select("id", "other").distinct().join(contents, "id")
@@ -94,42 +99,32 @@ def _verified_links(
     placed = work.table(placed.join(contents.select("id", F.length("content").alias("size")), "id"))
     contents = contents.withColumn("copies", F.lit(1))
     rest = link_in_tiles(work, placed, contents, lambda texts: banding.shingles(texts).distinct(), share, tile_side)
-    return led.unionByName(rest.select("id", "other"))
+    return led.unionByName(work.table(rest.select("id", "other")))
 
 
-def _similar(banding: Banding, share: Fraction):
+def _similar(banding: Banding, share: Fraction) -> Callable[..., Column]:
     """A column function that tells whether two lines reach the threshold."""
 
     def similar(lines: pa.Array, others: pa.Array) -> pa.Array:
-        verdicts, done = [], 0
-        for piece in text_slices(pc.binary_join_element_wise(lines, others, pa.scalar("", lines.type))):
-            both = pa.concat_arrays([side[done : done + len(piece)] for side in (lines, others)])
-            sets = banding.shingles(both.take(np.arange(len(both)).reshape(2, -1).T.ravel())).distinct()
+        verdicts = []
+        for part in even_parts(pc.add(pc.binary_length(lines), pc.binary_length(others)).to_numpy(), SMALL_SLICE_BYTES):
+            both = pa.concat_arrays([lines[part], others[part]])
+            side_by_side = both.take(np.arange(len(both)).reshape(2, -1).T.ravel())
+            sets = banding.shingles(side_by_side).distinct()
             total = sets.sizes[0::2] + sets.sizes[1::2]
             either = Ragged(sets.values, total).distinct().sizes
             verdicts.append((total - either) * share.denominator >= either * share.numerator)
-            done += len(piece)
         return pa.array(np.concatenate(verdicts))
 
     return F.arrow_udf(similar, "boolean").asNondeterministic()
 
 
 def _repeats(work: Workspace, places: DataFrame, groups: DataFrame) -> DataFrame:
-    """The places (`doc_id`, `line_no`) of all lines but the first of each group."""
+    """The places of all lines but the first of each group."""
     grouped = places.join(work.lookup(groups.select("id", "component")), "id", "left")
-    grouped = grouped.select(F.coalesce("component", "id").alias("group"), "doc_id", "line_no")
+    grouped = grouped.select(F.coalesce("component", "id").alias("group"), "doc_id", "line_no", "start", "end")
     repeated = grouped.groupBy("group").count().where("count > 1").select("group")
     grouped = grouped.join(work.lookup(repeated), "group", "left_semi")
     place = F.struct("doc_id", "line_no")
     firsts = grouped.groupBy("group").agg(F.min(place).alias("first"))
     return look_up(grouped, firsts, ["group"]).where(place != F.col("first"))
-
-
-def _without_lines(numbers: Column) -> Column:
-    """The text without the lines of the given ascending numbers, in time linear in its length."""
-
-    def between_removed(lines: Column) -> Column:
-        after, before = F.array_prepend(numbers, -1), F.array_append(numbers, F.size(lines))
-        return F.flatten(F.zip_with(after, before, lambda last, next_: F.slice(lines, last + 2, next_ - last - 1)))
-
-    return F.array_join(F.transform(F.array(F.split("text", "\n")), between_removed)[0], "\n")

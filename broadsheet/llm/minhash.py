@@ -3,18 +3,18 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import batched
 from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from broadsheet.llm.arrays import GOLDEN, Ragged, mix, run_starts, text_slices
+from broadsheet.llm.arrays import GOLDEN, SMALL_SLICE_BYTES, Ragged, gathered, mix, run_starts, text_slices
+from broadsheet.llm.lines import split_lines
 from broadsheet.llm.tokens import code_points, ngrams
 
 EMPTY_BIN = np.uint32(0xFFFFFFFF)
-BATCHES_PER_PARCEL = 4
+LINES_PER_PARCEL = 1 << 14
 KEYS_PER_SHARD = 1 << 19
 
 
@@ -73,48 +73,52 @@ class Banding:
         return np.argsort(mix(np.arange(bins * bins, dtype=np.uint64)).reshape(bins, bins), axis=0) - np.arange(bins)
 
 
-def shared_buckets(lines: DataFrame, banding: Banding, line_count: int) -> DataFrame:
-    """The rows (`bucket`, `id`) of all buckets that hold different lines (`id`, `content`). Rows may repeat.
+def shared_buckets(docs: DataFrame, banding: Banding, line_count: int) -> DataFrame:
+    """The rows (`bucket`, `id`) of all buckets that hold different lines of the documents. Rows may repeat.
 
-    Nearly all band keys are unique, so they are shuffled in arrays, to shards of bounded size, and
+    Nearly all band keys are unique, so they are shuffled in packed parcels, to shards of bounded size, and
     only the shared ones become rows. A parcel sends each key to its shard once. Lines that already meet
     within the parcel go round it, spread by their ids, so a crowded bucket gathers in no task.
     """
-    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = max(4 * partitions, ceil(line_count * banding.bands / KEYS_PER_SHARD))
-    parcels = lines.select("id", "content").mapInArrow(
-        partial(_parcels, banding, shards), "shard long, met boolean, buckets array<long>, ids array<long>"
-    )
+    pack = partial(_parcels, banding, shards)
+    parcels = docs.select("doc_id", "text").mapInArrow(pack, "shard long, met boolean, entries binary")
     return parcels.groupBy("shard").applyInArrow(_meet, "bucket long, id long")
 
 
 def _parcels(banding: Banding, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for held in batched(filter(len, batches), BATCHES_PER_PARCEL):
-        lines = pa.Table.from_batches(held)
+    for lines in gathered(map(partial(_with_keys, banding), split_lines(batches)), LINES_PER_PARCEL):
         ids, first = np.unique(lines["id"].to_numpy(), return_index=True)
-        contents = lines["content"].take(first).combine_chunks()
-        keys = np.concatenate([banding.keys(piece) for piece in text_slices(contents)]).ravel()
+        keys = Ragged.from_arrow(lines["keys"].take(first)).values.view(np.uint64)
         order = np.argsort(keys)
-        keys, ids = keys[order], ids[order // banding.bands]
-        is_first = run_starts(keys)
-        met = np.flatnonzero(~(is_first & np.roll(is_first, -1)))
-        met = met[np.argsort(ids[met].view(np.uint64))]
-        yield _by_shard(keys[is_first], shards, False, keys[is_first], ids[is_first])
-        yield _by_shard(ids[met].view(np.uint64), shards, True, keys[met], ids[met])
+        entries = np.column_stack([keys[order], ids[order // banding.bands].view(np.uint64)])
+        is_first = run_starts(entries[:, 0])
+        unique, met = entries.compress(is_first, axis=0), entries[~(is_first & np.roll(is_first, -1))]
+        met = met[np.argsort(met[:, 1])]
+        yield _by_shard(unique, unique[:, 0], shards, met=False)
+        yield _by_shard(met, met[:, 1], shards, met=True)
 
 
-def _by_shard(route: np.ndarray, shards: int, met: bool, keys: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-    """One row per shard. Each shard takes an equal range of the ascending hashes in `route`."""
-    sizes = np.bincount(((route >> 32) * shards >> 32).view(np.int64))
-    used = np.flatnonzero(sizes)
-    buckets, ids = (Ragged(values, sizes[used]).to_arrow() for values in (keys, ids))
-    return pa.record_batch({"shard": used, "met": np.full(len(used), met), "buckets": buckets, "ids": ids})
+def _with_keys(banding: Banding, lines: pa.RecordBatch) -> pa.RecordBatch:
+    keys = np.concatenate([banding.keys(piece) for piece in text_slices(lines["content"], SMALL_SLICE_BYTES)])
+    by_line = Ragged(keys.ravel(), np.full(len(keys), banding.bands))
+    return pa.record_batch({"id": lines["id"], "keys": by_line.to_arrow()})
+
+
+def _by_shard(entries: np.ndarray, route: np.ndarray, shards: int, met: bool) -> pa.RecordBatch:
+    """Pairs of key and id, packed by shard. Each shard takes an equal range of the ascending hashes in `route`."""
+    shard = ((route >> 32) * shards >> 32).view(np.int64)
+    starts = np.flatnonzero(run_starts(shard))
+    packed = pa.array([part.tobytes() for part in np.split(entries, starts)[1:]], pa.binary())
+    return pa.record_batch({"shard": shard[starts], "met": np.full(len(starts), met), "entries": packed})
 
 
 def _meet(parcels: pa.Table) -> pa.Table:
-    buckets, ids = Ragged.from_arrow(parcels["buckets"]), Ragged.from_arrow(parcels["ids"]).values
-    order = np.argsort(buckets.values)
-    keys, ids, met = buckets.values[order], ids[order], np.repeat(parcels["met"].to_numpy(), buckets.sizes)[order]
+    packed = [np.frombuffer(part, np.int64).reshape(-1, 2) for part in parcels["entries"].to_pylist()]
+    keys, ids = np.concatenate(packed).T
+    order = np.argsort(keys)
+    keys, ids, met = keys[order], ids[order], np.repeat(parcels["met"].to_numpy(), list(map(len, packed)))[order]
     is_first, is_new_line = run_starts(keys), run_starts(ids)
     bucket = np.cumsum(is_first)
     is_mixed = np.zeros(len(keys) + 1, bool)

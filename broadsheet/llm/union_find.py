@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from broadsheet.llm.arrays import mix
+from broadsheet.llm.arrays import gathered, mix
 from broadsheet.llm.frames import Workspace
 from broadsheet.operators.joins import look_up
 
@@ -52,14 +52,7 @@ def unite(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _unite_batches(links_per_task: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= links_per_task:
-            yield _roots(pa.Table.from_batches(held))
-            held = []
-    if held:
-        yield _roots(pa.Table.from_batches(held))
+    return map(_roots, gathered(batches, links_per_task))
 
 
 def _roots(links: pa.Table) -> pa.RecordBatch:
