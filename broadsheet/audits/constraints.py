@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.times import local_date
+from broadsheet.functions.labels import first_label
+from broadsheet.functions.times import date_of_key, local_date
 from broadsheet.operators.joins import union_all, without
 from broadsheet.sources.base import Source
 from broadsheet.warehouse.calendar import in_calendar
@@ -22,13 +23,13 @@ SOURCE_KEYS = {
     "feed_pages": (["run_id", "page_no"], []),
 }
 
-# Each table of the star schema with its keys, and the dimensions that it points to.
+# Each table of the star schema with its unique columns. Its other columns that end in `_key` are references.
 STAR_KEYS = {
-    "dim_author": (["author_id", "author_key"], []),
-    "dim_reader": (["reader_id", "reader_key"], []),
-    "dim_article": (["article_id", "article_key"], ["author"]),
-    "fact_article_activity": (["article_key", "activity_key"], ["article", "author"]),
-    "fact_article_impression": (["impression_id"], ["article", "reader", "author"]),
+    "dim_author": ("author_key", "author_id"),
+    "dim_reader": ("reader_key", "reader_id"),
+    "dim_article": ("article_key", "article_id"),
+    "fact_activity": ("activity_key", "article_key"),
+    "fact_impression": ("impression_id",),
 }
 
 
@@ -84,17 +85,43 @@ def source_orphans(source: Source) -> DataFrame:
     return union_all(found.select(F.lit(table).alias("child_table"), "*") for table, found in findings)
 
 
+def broken_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every value that breaks a key of the tables in `STAR_KEYS`, with the number of rows that hold it.
+
+    The `problem` is `duplicate` or `missing` in a unique column, and `orphan` for a reference that its
+    dimension lacks or a date key that is no day of the calendar. A sound schema gives no rows.
+    """
+    findings = []
+    for table, unique in STAR_KEYS.items():
+        rows = tables[table]
+        found = [_not_unique(rows, column) for column in unique]
+        for column in rows.columns:
+            dimension = f"dim_{column.removesuffix('_key')}"
+            if dimension in STAR_KEYS and dimension != table:
+                missing = orphans(rows, column, tables[dimension], column)
+                found.append(missing.select("child_column", F.lit("orphan"), "missing_key", "orphan_rows"))
+        if date_keys := [column for column in rows.columns if column.endswith("_date_key")]:
+            found.append(_not_in_calendar(rows, date_keys))
+        findings += [one.select(F.lit(table), "*") for one in found]
+    return union_all(one.toDF("table_name", "column_name", "problem", "key_value", "row_count") for one in findings)
+
+
 def check_star(warehouse: Warehouse) -> DataFrame:
-    """One row per `rule` of the stored star schema, with the number of rows that break it."""
-    checks = []
-    for table, (keys, dimensions) in STAR_KEYS.items():
-        rows = warehouse.tables[f"gold/{table}"].read()
-        broken = {f"{key} is unique": check_key(rows, [key]).selectExpr("surplus_rows + null_rows") for key in keys}
-        for name in dimensions:
-            key, parents = f"{name}_key", warehouse.tables[f"gold/dim_{name}"].read()
-            broken[f"{key} is in dim_{name}"] = orphans(rows, key, parents, key).agg(_sum(F.col("orphan_rows")))
-        checks += [count.select(F.lit(table), F.lit(rule), "*") for rule, count in broken.items()]
-    return union_all(check.toDF("table_name", "rule", "violations") for check in checks)
+    """`broken_keys` of a stored star schema, with `row_count` summed per table, column and problem."""
+    broken = broken_keys({name: getattr(warehouse, name).read() for name in STAR_KEYS})
+    return broken.groupBy("table_name", "column_name", "problem").agg(F.sum("row_count").alias("row_count"))
+
+
+def _not_unique(rows: DataFrame, column: str) -> DataFrame:
+    problem = first_label({"missing": F.isnull(column), "duplicate": F.col("count") > 1})
+    broken = rows.groupBy(column).count().where(problem.isNotNull())
+    return broken.select(F.lit(column).alias("name"), problem, F.col(column).cast("string"), "count")
+
+
+def _not_in_calendar(rows: DataFrame, date_keys: Sequence[str]) -> DataFrame:
+    per_key = rows.unpivot([], list(date_keys), "name", "key").dropna().groupBy("name", "key").count()
+    broken = per_key.where(~in_calendar(date_of_key(F.col("key"))).eqNullSafe(True))
+    return broken.select("name", F.lit("orphan"), F.col("key").cast("string"), "count")
 
 
 def _sum(value: Column) -> Column:

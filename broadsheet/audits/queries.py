@@ -7,9 +7,10 @@ from broadsheet.audits import constraints, extraction, reconciliation
 from broadsheet.operators.joins import union_all
 from broadsheet.sources.files import FileSource, prior_copy
 from broadsheet.timeline import CURRENT_COPY_AT, PRIOR_COPY_AT
+from broadsheet.warehouse.layout import HOURLY_JOB
 from broadsheet.warehouse.raw import reads_between
 from broadsheet.warehouse.star import SourceStar
-from broadsheet.warehouse.watermarks import HOURLY_JOB, HOURLY_TABLES, read_watermarks
+from broadsheet.warehouse.watermarks import HOURLY_TABLES, read_watermarks
 
 
 def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +23,16 @@ def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.source_orphans(FileSource(spark, data_dir))
 
 
+def star_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every value that breaks a unique or foreign key of the star schema in the `gold_` tables."""
+    source = FileSource(spark, data_dir)
+    tables = {name: source.read(f"gold_{name}") for name in ("dim_article", "fact_activity", "fact_impression")}
+    for role in ("author", "reader"):
+        people = source.read("gold_dim_person").where(F.col("role") == role)
+        tables[f"dim_{role}"] = people.selectExpr(f"person_key AS {role}_key", f"person_id AS {role}_id")
+    return constraints.broken_keys(tables).withColumn("table_name", F.concat(F.lit("gold_"), "table_name"))
+
+
 def raw_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each batch of both raw logs."""
     source = FileSource(spark, data_dir)

@@ -137,3 +137,32 @@ FROM article_deleted GROUP BY id
 UNION ALL
 SELECT id, 'unlogged', 0, NULL FROM prior_articles ANTI JOIN articles USING (id) ANTI JOIN article_deleted USING (id)
 """
+
+_STAR_TABLES = {
+    "gold_dim_author": "SELECT person_key AS author_key, person_id AS author_id FROM gold_dim_person WHERE role = 'author'",
+    "gold_dim_reader": "SELECT person_key AS reader_key, person_id AS reader_id FROM gold_dim_person WHERE role = 'reader'",
+    **{name: f"FROM {name}" for name in ("gold_dim_article", "gold_fact_activity", "gold_fact_impression")},
+}
+_STAR_CELLS = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, column_name, key_value
+    FROM (SELECT COLUMNS(*)::TEXT FROM ({rows})) UNPIVOT INCLUDE NULLS (key_value FOR column_name IN (COLUMNS(*)))"""
+    for name, rows in _STAR_TABLES.items()
+)
+
+STAR_SCHEMA_AUDIT = f"""
+WITH counted AS (
+    SELECT *, count(*) AS row_count, table_name = 'gold_dim_' || split_part(column_name, '_', 1) AS is_own
+    FROM ({_STAR_CELLS}) GROUP BY table_name, column_name, key_value
+)
+SELECT table_name, column_name, if(key_value IS NULL, 'missing', 'duplicate') AS problem, key_value, row_count
+FROM counted WHERE (key_value IS NULL OR row_count > 1) AND (
+    is_own OR column_name IN ('activity_key', 'impression_id')
+    OR (table_name, column_name) = ('gold_fact_activity', 'article_key'))
+UNION ALL
+SELECT table_name, column_name, 'orphan', key_value, row_count FROM counted c WHERE key_value IS NOT NULL AND CASE
+    WHEN column_name LIKE '%_date_key' THEN key_value NOT IN (
+        SELECT strftime(day, '%Y%m%d') FROM range(DATE '2016-01-01', DATE '2036-01-01', INTERVAL 1 DAY) days(day))
+    WHEN column_name IN ('author_key', 'reader_key', 'article_key') THEN NOT EXISTS (
+        FROM counted p WHERE p.is_own AND p.column_name = c.column_name AND p.key_value = c.key_value)
+    END
+"""

@@ -10,6 +10,7 @@ from broadsheet.audits.reconciliation import row_counts
 from broadsheet.reports import editorial, readership
 from broadsheet.warehouse.layout import Warehouse
 from broadsheet.warehouse.star import Star, StoredStar
+from broadsheet.warehouse.watermarks import all_watermarks
 
 PACKAGES = ("plans", "warehouse", "sources", "feed", "streaming", "audits", "reports", "models")
 
@@ -33,9 +34,9 @@ def _on_star(report: Callable[[Star], DataFrame]) -> Callable[[Warehouse], DataF
 
 # Reports on a stored warehouse. After a full load, each equals the ready-made query of its name, if any.
 WAREHOUSE_REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
-    "watermarks": lambda warehouse: warehouse.watermarks.read(),
+    "watermarks": all_watermarks,
     "load_runs": lambda warehouse: warehouse.load_runs.read().orderBy("as_of", ascending=False),
-    "feed_runs": lambda warehouse: warehouse.feed_runs.read().orderBy("last_scraped_at", ascending=False),
+    "feed_runs": lambda warehouse: warehouse.feed_runs.read().orderBy("run_at", ascending=False),
     "mart_dq_daily": lambda warehouse: warehouse.mart_dq_daily.read().orderBy("scrape_date", ascending=False),
     "mart_article": lambda warehouse: warehouse.mart_article.read(),
     "hourly_reads": lambda warehouse: warehouse.hourly_reads.read(),

@@ -4,16 +4,20 @@ import argparse
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
+from fractions import Fraction
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from broadsheet.audits.constraints import check_star
 from broadsheet.catalog import WAREHOUSE_REPORTS, ready_made_queries
+from broadsheet.feed.pages import MAX_PAGES
+from broadsheet.feed.quality import MAX_FAILURE_RATE
 from broadsheet.plans.backfill import MONTHS_PER_STEP, run_backfill
 from broadsheet.plans.cycle import run_cycle
 from broadsheet.plans.delete_sync import run_delete_sync
-from broadsheet.plans.feed_ingest import run_feed_ingest
+from broadsheet.plans.feed_ingest import FROM_WATERMARK, run_engagement_load, run_feed_ingest
 from broadsheet.plans.increment import run_increment
 from broadsheet.plans.maintenance import run_compaction, run_retry
 from broadsheet.plans.snapshot import run_snapshot_load
@@ -27,6 +31,7 @@ from broadsheet.streaming.runner import Inbox
 from broadsheet.timeline import HISTORY_START, as_utc
 from broadsheet.warehouse.layout import Warehouse
 from broadsheet.warehouse.mart import rebuild_mart
+from broadsheet.warehouse.publishing import Publication
 
 
 def _stream_page_counts(inbox: Inbox, _source: Source, warehouse_dir: str) -> StreamingQuery:
@@ -60,8 +65,15 @@ OPTIONS = {
     "--since": {"type": _instant, "help": "only rows changed at or after this time"},
     "--until": {"type": _instant, "help": "only rows changed before this time"},
     "--lookback-hours": {"type": float, "default": 0, "help": "also extract this far behind the watermarks"},
+    "--deliveries": {"help": "a Parquet log of when reads arrived, to load late ones however old they are"},
     "--pages": {"required": True, "help": "Parquet files of saved feed responses"},
-    "--edits": {"help": "with a Parquet source, the folder that holds the tables which the feed has updated"},
+    "--load-time": {"type": _instant, "help": "stamp edits with this time, or 'now', and not with their scrape time"},
+    "--max-pages": {"type": int, "default": MAX_PAGES, "help": "the most pages to take of a run; 0 takes all"},
+    "--max-failure-rate": {"type": Fraction, "default": MAX_FAILURE_RATE, "help": "abort a run above this share"},
+    "--all-stories": {"action": "store_true", "help": "do not cut runs off at the watermark"},
+    "--again": {"action": "store_true", "help": "also judge the runs that have no new page"},
+    "--strict-dates": {"action": "store_true", "help": "also fail for date keys outside the calendar"},
+    "--edits": {"help": "with a Parquet source, the folder that holds the rows which the feed has changed"},
     "--inbox": {"required": True, "help": "the folder in which files arrive"},
     "--interval": {"help": "keep running and look for files this often, such as '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "the most files in one micro-batch"},
@@ -84,7 +96,9 @@ def snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def increment(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the articles and reads that are new since the watermarks."""
-    run_increment(_source(spark, args), args.warehouse, args.as_of, lookback=timedelta(hours=args.lookback_hours))
+    lookback = timedelta(hours=args.lookback_hours)
+    deliveries = spark.read.schema(schemas.IMPRESSION_LOG).parquet(args.deliveries) if args.deliveries else None
+    run_increment(_source(spark, args), args.warehouse, args.as_of, lookback=lookback, deliveries=deliveries)
 
 
 def sync_deletes(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -94,13 +108,19 @@ def sync_deletes(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def ingest_feed(spark: SparkSession, args: argparse.Namespace) -> int:
     """Check saved feed pages and load their stories. Exits with 1 if the quality gate aborted a run."""
-    outcome = run_feed_ingest(_pages(spark, args), _writable_source(spark, args), args.warehouse)
-    return int(outcome.in_aborted_runs > 0)
+    pages, source = _pages(spark, args), _writable_source(spark, args)
+    return int(not run_feed_ingest(pages, source, args.warehouse, **_feed_options(args)).passed)
 
 
-def cycle(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run ingest-feed, increment and sync-deletes in order."""
-    run_cycle(_pages(spark, args), _writable_source(spark, args), args.warehouse, args.as_of)
+def cycle(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Run ingest-feed, increment and sync-deletes in order. Exits with 1 if the quality gate aborted a run."""
+    pages, source = _pages(spark, args), _writable_source(spark, args)
+    return int(not run_cycle(pages, source, args.warehouse, args.as_of, **_feed_options(args)).passed)
+
+
+def load_engagement(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fill the activity fact's like and comment counts from saved feed pages."""
+    run_engagement_load(_pages(spark, args), args.warehouse, args.as_of)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -130,10 +150,15 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def verify(spark: SparkSession, args: argparse.Namespace) -> int:
     """Check the keys of the stored star schema. Exits with 1 if a rule is broken."""
-    broken = check_star(Warehouse(spark, args.warehouse)).where("violations > 0").collect()
-    for table, rule, violations in broken:
-        print(f"{table}: {violations} rows break the rule that {rule}")
-    return int(bool(broken))
+    broken = check_star(Warehouse(spark, args.warehouse)).collect()
+    for table, column, problem, rows in sorted(broken):
+        print(f"{table}.{column}: {problem} values in {rows} rows")
+    return int(any(args.strict_dates or not row.column_name.endswith("_date_key") for row in broken))
+
+
+def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the star schema and the readership mart to plain Parquet tables that any SQL engine can read."""
+    Publication(spark, args.to).publish(args.warehouse)
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -174,16 +199,19 @@ def build_parser() -> argparse.ArgumentParser:
         backfill, "--source", "--edits", "--warehouse", "--start", "--end", "--stop-at", "--months-per-step", "--afresh"
     )
     add(snapshot, "--source", "--warehouse", "--as-of")
-    add(increment, "--source", "--edits", "--warehouse", "--as-of", "--lookback-hours")
+    add(increment, "--source", "--edits", "--warehouse", "--as-of", "--lookback-hours", "--deliveries")
     add(sync_deletes, "--source", "--edits", "--warehouse", "--as-of")
-    add(ingest_feed, "--pages", "--source", "--edits", "--warehouse")
-    add(cycle, "--pages", "--source", "--edits", "--warehouse", "--as-of")
+    feed = ("--load-time", "--max-pages", "--max-failure-rate", "--all-stories", "--again")
+    add(ingest_feed, "--pages", "--source", "--edits", "--warehouse", *feed)
+    add(cycle, "--pages", "--source", "--edits", "--warehouse", "--as-of", *feed)
+    add(load_engagement, "--pages", "--warehouse", "--as-of")
     arrivals = ("--inbox", "--interval", "--files-per-batch", "--repeats-keep-time")
     add(stream, "--source", "--edits", "--warehouse", *arrivals, names=STREAMS)
     add(retry, "--warehouse", "--as-of")
     add(restate_mart, "--warehouse", "--as-of")
     add(compact, "--warehouse")
-    add(verify, "--warehouse")
+    add(verify, "--warehouse", "--strict-dates")
+    add(publish, "--warehouse", "--to")
     add(export, "--source", "--to", "--since", "--until")
     add(report, "--warehouse", "--output", names=WAREHOUSE_REPORTS)
     add(query, "--data", "--output", names=ready_made_queries())
@@ -221,6 +249,16 @@ def _writable_source(spark: SparkSession, args: argparse.Namespace) -> WritableS
     return source
 
 
+def _feed_options(args: argparse.Namespace) -> dict[str, Any]:
+    return {
+        "load_time": args.load_time,
+        "since": None if args.all_stories else FROM_WATERMARK,
+        "max_pages": args.max_pages or None,
+        "max_failure_rate": args.max_failure_rate,
+        "again": args.again,
+    }
+
+
 def _pages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.schema(schemas.FEED_PAGES).parquet(args.pages)
 

@@ -1,9 +1,12 @@
 """Applying judged feed stories to the source's authors and articles."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.feed.stories import FEED_ORDER
+from broadsheet.functions.times import instant
 from broadsheet.operators.merge import collapse_versions, last_per_key, merged_rows, with_defaults
 
 # What a story may change in an author or article that exists already.
@@ -11,32 +14,30 @@ AUTHOR_UPDATES = ("author_name", "is_verified")
 ARTICLE_UPDATES = ("title", "content", "category", "published_at", "deleted_at")
 
 
-def feed_author_rows(authors: DataFrame, judged: DataFrame) -> DataFrame:
+def feed_author_rows(authors: DataFrame, judged: DataFrame, load_time: datetime | None = None) -> DataFrame:
     """The rows to store for the authors of passing stories in passing runs, named as in their last story.
 
-    The feed tells nothing else, so a new author has no followers and joins when first seen.
+    The feed tells nothing else, so a new author has no followers and joins at `load_time`, or else when first seen.
     """
     passing = judged.where(F.col("dq_ok") & ~F.col("aborted"))
     sightings = passing.selectExpr("author_id", "author_name", "is_verified_author AS is_verified", *FEED_ORDER)
     latest = last_per_key(sightings, ["author_id"], FEED_ORDER, first_seen=F.min("scraped_at"))
-    defaults = {
-        "follower_count": F.lit(0),
-        **dict.fromkeys(("joined_at", "created_at", "updated_at"), F.col("first_seen")),
-    }
+    joined = instant(load_time) if load_time else F.col("first_seen")
+    defaults = {"follower_count": F.lit(0), **dict.fromkeys(("joined_at", "created_at", "updated_at"), joined)}
     return merged_rows(authors, with_defaults(latest, authors, defaults), ["author_id"], AUTHOR_UPDATES)
 
 
-def feed_article_rows(articles: DataFrame, judged: DataFrame) -> DataFrame:
+def feed_article_rows(articles: DataFrame, judged: DataFrame, load_time: datetime | None = None) -> DataFrame:
     """The rows to store for the loadable stories, as if these were applied one by one in feed order.
 
-    Every sighting of a known id sets `updated_at` to the scrape time, changed or not, so that the
+    Every sighting of a known id sets `updated_at` to `load_time`, or else to the scrape time, so that the
     hourly load picks it up. Only an article inserted by its single sighting keeps the feed's value.
     """
     loadable = judged.where(F.col("reason").isNull()).select(*articles.columns, *FEED_ORDER)
     stories = collapse_versions(
         loadable, ["id"], FEED_ORDER, ARTICLE_UPDATES, sightings=F.count("*"), last_seen=F.max("scraped_at")
     )
-    last_seen = F.col("last_seen")
+    last_seen = instant(load_time) if load_time else F.col("last_seen")
     batch = stories.withColumn("updated_at", F.when(F.col("sightings") > 1, last_seen).otherwise(F.col("updated_at")))
     return merged_rows(articles, batch, ["id"], ARTICLE_UPDATES, on_update={"updated_at": last_seen})
 

@@ -4,9 +4,10 @@ A run is one crawl of the feed, saved page by page. Order matters within a run,
 `page_no` and by `pos`, the place of a story's edge in its page.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.operators.joins import look_up
 from broadsheet.operators.windows import top_per_group
 
 MAX_PAGES = 50
@@ -50,12 +51,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
     A body that is null, not JSON or an error response has no edges; it never fails the job.
     """
-    body = F.col("body")
-    # from_json stops at the end of the first value, and would accept anything after it.
-    is_one_value = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
-    response = F.from_json(F.regexp_replace(body, _DECIMAL_VALUE, ':"$1"'), RESPONSE_SCHEMA, _STRICT_JSON)
-    edges = F.when(is_one_value, response["data"]["FindAllActiveHeadlines"]["edges"])
-    stories = F.transform(F.transform(edges, _parse_edge), _story_unless_empty)
+    stories = F.transform(F.transform(_edges(F.col("body")), _parse_edge), _story_unless_empty)
     return pages.select(*PAGE_KEY, "scraped_at", stories.alias("stories"))
 
 
@@ -64,18 +60,36 @@ def saved_stories(pages: DataFrame) -> DataFrame:
     return _explode(parse_pages(distinct_pages(pages)))
 
 
-def reached_stories(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
-    """The stories that each run reached before it ended, unflattened.
+def run_extents(pages: DataFrame, max_pages: int | None = MAX_PAGES) -> DataFrame:
+    """Per run: the time `run_at` of its latest page, its number of `pages`, and the `last_page` that it reached.
 
-    The feed is paged by the id of a page's last story. A run therefore ends after a page that has
-    no edges or no such id, and in any case after `max_pages`. That limit also bounds every later
-    window over a run.
+    The feed is paged by the id of a page's last story. A run therefore ends after a page that has no
+    edges or no such id, or else after `max_pages`, unless that is None. `pages_cut` counts the pages that
+    only the limit kept it from.
     """
-    parsed = parse_pages(top_per_group(distinct_pages(pages), ["run_id"], ["page_no"], max_pages))
-    next_cursor = F.try_element_at("stories", F.lit(-1))["id"]
-    is_last_page = F.coalesce(next_cursor == "", F.lit(True))
-    earlier_pages = Window.partitionBy("run_id").orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
-    return _explode(parsed.withColumn("ends", F.count_if(is_last_page).over(earlier_pages)).where("ends = 0"))
+    next_cursor = _parse_edge(F.try_element_at(_edges(F.col("body")), F.lit(-1)))["story"]["id"]
+    ending_page = F.when(F.coalesce(next_cursor == "", F.lit(True)), F.col("page_no"))
+    end_page = F.coalesce(F.min(ending_page), F.max("page_no"))
+    runs = pages.groupBy("run_id").agg(F.max("scraped_at").alias("run_at"), end_page.alias("end_page"))
+    numbers = pages.select(*PAGE_KEY).distinct()
+    allowed = numbers if max_pages is None else top_per_group(numbers, ["run_id"], ["page_no"], max_pages)
+    runs = runs.join(allowed.groupBy("run_id").agg(F.max("page_no").alias("limit_page")), "run_id")
+    by_run = look_up(numbers, runs, ["run_id"]).withColumn("last_page", F.least("end_page", "limit_page"))
+    return by_run.groupBy("run_id", "run_at", "last_page").agg(
+        F.count("*").alias("pages"), F.expr("count_if(limit_page < page_no AND page_no <= end_page) AS pages_cut")
+    )
+
+
+def reached_stories(pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """The stories, unflattened, that each run reached before it ended. `runs` is a written `run_extents`."""
+    return saved_stories(pages.join(runs.select("run_id", "last_page"), "run_id").where("page_no <= last_page"))
+
+
+def _edges(body: Column) -> Column:
+    # from_json stops at the end of the first value, and would accept anything after it.
+    is_one_value = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
+    response = F.from_json(F.regexp_replace(body, _DECIMAL_VALUE, ':"$1"'), RESPONSE_SCHEMA, _STRICT_JSON)
+    return F.when(is_one_value, response["data"]["FindAllActiveHeadlines"]["edges"])
 
 
 def _parse_edge(edge: Column) -> Column:

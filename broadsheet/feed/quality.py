@@ -2,17 +2,17 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.feed.pages import STORY_KEY
 from broadsheet.functions.labels import OTHER_CATEGORY, first_label
 from broadsheet.functions.measures import rounded_ratio
 from broadsheet.functions.times import date_key, utc_date
-from broadsheet.operators.merge import last_per_key, unseen
+from broadsheet.operators.joins import look_up
+from broadsheet.operators.merge import last_per_key, replace_by_key
 from broadsheet.sources.tables import Partition
 from broadsheet.warehouse.layout import Warehouse
-from broadsheet.warehouse.merging import merge_partitions, replace_where
+from broadsheet.warehouse.merging import merge_partitions, partitions_holding, replace_where
 
 MAX_FAILURE_RATE = Fraction(1, 5)
 
@@ -53,21 +53,23 @@ def too_many_failures(failed: Column, total: Column, limit: Fraction = MAX_FAILU
 
 def judge(stories: DataFrame, limit: Fraction = MAX_FAILURE_RATE) -> DataFrame:
     """Flag each run's new stories, and add whether the run is `aborted` and the `reason` not to load a story."""
-    run = Window.partitionBy("run_id")
-    aborted = too_many_failures(F.count_if(~F.col("dq_ok")).over(run), F.count("*").over(run), limit)
+    flagged, aborted = with_flags(stories), too_many_failures(F.count_if(~F.col("dq_ok")), F.count("*"), limit)
     reasons = {f"missing_{field}": F.col(field).isNull() for field in (*REQUIRED_FIELDS, "id")}
     return (
-        with_flags(stories)
-        .withColumn("aborted", aborted)
+        look_up(flagged, flagged.groupBy("run_id").agg(aborted.alias("aborted")), ["run_id"])
         .withColumn("reason", first_label({**reasons, "run_aborted": F.col("aborted")}))
         .withColumn("scrape_date_key", date_key(utc_date(F.col("scraped_at"))))
     )
 
 
-def summarize_runs(judged: DataFrame, pages: DataFrame) -> DataFrame:
-    """Counts and the gate's verdict for every run in `pages`. A run without stories passes."""
-    runs = pages.select("run_id").unionByName(judged, allowMissingColumns=True)
-    summary = runs.groupBy("run_id").agg(
+def summarize_runs(judged: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add counts and the gate's verdict to the `runs`, which have one row each. A run without stories passes.
+
+    `without_id` counts only stories that passed, as those that failed are counted under `failed`.
+    `last_scraped_at` is the time of the run's last new story, and null if it has none.
+    """
+    stories = runs.select("run_id").unionByName(judged, allowMissingColumns=True)
+    summary = stories.groupBy("run_id").agg(
         F.count("dq_ok").alias("total"),
         F.count_if("dq_ok").alias("passed"),
         F.count_if(~F.col("dq_ok")).alias("failed"),
@@ -77,7 +79,8 @@ def summarize_runs(judged: DataFrame, pages: DataFrame) -> DataFrame:
         (F.count_if("aborted") > 0).alias("aborted"),
         F.max("scraped_at").alias("last_scraped_at"),
     )
-    return summary.withColumn("failure_rate", F.coalesce(F.try_divide("failed", "total"), F.lit(0.0)))
+    failure_rate = F.coalesce(F.try_divide("failed", "total"), F.lit(0.0))
+    return runs.join(summary, "run_id").withColumn("failure_rate", failure_rate)
 
 
 def summarize_days(report: DataFrame) -> DataFrame:
@@ -106,6 +109,8 @@ def refresh_quality_mart(warehouse: Warehouse, dates: list[Partition] | None = N
 
 
 def quarantine_stories(warehouse: Warehouse, judged: DataFrame, dates: list[Partition] | None = None) -> None:
-    """Keep the stories that are not loaded, each once and with its reason."""
-    quarantine = warehouse.rejected_stories
-    quarantine.append(unseen(judged.where(F.col("reason").isNotNull()), quarantine.read(dates), STORY_KEY))
+    """Keep the stories that are not loaded, with their reasons, in place of any kept earlier for the same runs."""
+    quarantine, runs = warehouse.rejected_stories, judged.select("run_id").distinct()
+    held = partitions_holding(quarantine, runs, ["run_id"], dates)
+    rejected = judged.where(F.col("reason").isNotNull())
+    quarantine.replace_partitions(held, replace_by_key(quarantine.read(held), runs, rejected, ["run_id"]))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from broadsheet.feed import quality
 from broadsheet.feed.load import feed_author_rows, latest_engagement
-from broadsheet.feed.pages import STORY_KEY, reached_stories, saved_stories
+from broadsheet.feed.pages import STORY_KEY, reached_stories, run_extents, saved_stories
 from broadsheet.feed.replay import replay_runs
-from broadsheet.feed.stories import RUN_ORDER, flatten, new_stories
+from broadsheet.feed.stories import RUN_ORDER, flatten, new_stories, runs_since, stories_of_runs
 from broadsheet.session import concurrently
 from broadsheet.sources.files import EditableSource, FileSource
 from broadsheet.sources.scratch import materialize, scratch_folder
@@ -25,7 +25,7 @@ DETAIL_FIELDS = (
 
 def feed_page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stories that each run reached before it ended, repeats included."""
-    return flatten(reached_stories(_pages(spark, data_dir))).select(*STORY_KEY, "scraped_at", "id")
+    return _reached(spark, data_dir).select(*STORY_KEY, "scraped_at", "id")
 
 
 def feed_story_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def feed_new_stories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_duplicate_stories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the story ids that a run delivered more than once, which ingestion drops without a flag."""
-    stories = flatten(reached_stories(_pages(spark, data_dir))).where(F.col("id").isNotNull())
+    stories = _reached(spark, data_dir).where(F.col("id").isNotNull())
     first, title = F.min(F.struct(*RUN_ORDER)), F.struct("title")
     repeats = stories.groupBy("run_id", "id").agg(
         F.count("*").alias("occurrences"),
@@ -69,15 +69,15 @@ def dq_story_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_run_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the quality of each run's new stories, and tell whether its load is aborted."""
-    summary = quality.summarize_runs(_judged(spark, data_dir), _pages(spark, data_dir))
+    summary = _run_summaries(spark, data_dir)
     counts = quality.FLAG_COUNTS.values()
     return summary.select("run_id", "total", "passed", "failed", "failure_rate", *counts, "aborted")
 
 
 def feed_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record what became of each run's new stories: how many failed, lacked an id, or were loaded."""
+    """Record each run's time and pages, and how many of its new stories failed, lacked an id, or were loaded."""
     runs = Warehouse.scratch(spark).feed_runs
-    runs.append(quality.summarize_runs(_judged(spark, data_dir), _pages(spark, data_dir)))
+    runs.append(_run_summaries(spark, data_dir))
     return runs.read()
 
 
@@ -114,7 +114,7 @@ def feed_load_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     source = EditableSource(FileSource(spark, data_dir), scratch_folder(spark, "source"))
     judged = materialize(_judged(spark, data_dir).drop("title", "content", "slug"))
     source.put("authors", feed_author_rows(source.read("authors"), judged))
-    return source.read("authors")
+    return source.merged("authors")
 
 
 def activity_engagement_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,5 +135,16 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return FileSource(spark, data_dir).read("feed_pages")
 
 
+def _reached(spark: SparkSession, data_dir: str) -> DataFrame:
+    pages = _pages(spark, data_dir)
+    return flatten(reached_stories(pages, materialize(run_extents(pages))))
+
+
+def _run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    pages = _pages(spark, data_dir)
+    runs = materialize(runs_since(pages, FEED_SINCE))
+    return quality.summarize_runs(quality.judge(stories_of_runs(pages, runs)), runs)
+
+
 def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge(new_stories(_pages(spark, data_dir), FEED_SINCE))

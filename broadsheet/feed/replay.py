@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from broadsheet.feed.quality import too_many_failures, with_flags
-from broadsheet.feed.stories import new_stories, oldest_so_far
+from broadsheet.feed.stories import RUN_ORDER, new_stories
 from broadsheet.functions.labels import first_label
 from broadsheet.functions.times import instant
 from broadsheet.operators.graph import follow_chain
@@ -62,7 +62,9 @@ def replay_runs(pages: DataFrame, since: datetime) -> DataFrame:
 
 def _spans(pages: DataFrame) -> DataFrame:
     """What a run keeps if its watermark is in (`above`, `up_to`]. Beyond its last span it keeps nothing."""
-    kept_up_to = F.coalesce(F.unix_micros(oldest_so_far()), F.lit(_LATEST))
+    # The page limit bounds both windows over a run.
+    so_far = Window.partitionBy("run_id").orderBy(*RUN_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    kept_up_to = F.coalesce(F.unix_micros(F.min("published_at").over(so_far)), F.lit(_LATEST))
     stories = with_flags(new_stories(pages, since=None)).withColumn("up_to", kept_up_to)
     steps = stories.groupBy("run_id", "up_to").agg(
         F.count("*").alias("total"), F.count_if(~F.col("dq_ok")).alias("failed")

@@ -21,7 +21,7 @@ def _is_true(path: str) -> str:
 _CHANNELS = " ".join(f"WHEN '{number}' THEN '{category}'" for number, category in CHANNEL_CATEGORIES.items())
 
 
-def feed_stages(since: str = FEED_SINCE) -> str:
+def feed_stages(since: str = FEED_SINCE, max_pages: int | None = 50) -> str:
     """Common table expressions from the saved `pages` to the `judged` new stories."""
     return f"""
     pages AS (
@@ -62,12 +62,13 @@ def feed_stages(since: str = FEED_SINCE) -> str:
             NOT (dq_missing_title OR dq_missing_content OR dq_missing_published_at OR dq_missing_author_id) AS dq_ok
         FROM flat
     ),
-    taken AS (
-        SELECT run_id, page_no FROM pages
-        QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY page_no) <= 50 AND page_no <= coalesce(
+    before_end AS (
+        SELECT run_id, page_no, row_number() OVER (PARTITION BY run_id ORDER BY page_no) AS place FROM pages
+        QUALIFY page_no <= coalesce(
             min(page_no) FILTER (coalesce(json_extract_string(edges[-1], '$.story.id'), '') = '')
             OVER (PARTITION BY run_id), page_no)
     ),
+    taken AS (FROM before_end WHERE place <= {max_pages or "place"}),
     reached AS (
         SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY page_no, pos) AS turn
         FROM stories SEMI JOIN taken USING (run_id, page_no)
@@ -101,17 +102,21 @@ FED_AUTHORS = """(
 
 _ARTICLE = "id, title, content, category, slug, published_at, author_id, created_at, updated_at, deleted_at"
 
-FED_ARTICLES = f"""(
-    SELECT id, title, content, category, first_value(slug) OVER past AS slug, published_at,
-        first_value(author_id) OVER past AS author_id, first_value(created_at) OVER past AS created_at,
-        if(count(*) OVER past > 1, scraped_at, updated_at) AS updated_at, deleted_at
-    FROM (
-        SELECT {_ARTICLE}, scraped_at, arrival FROM judged WHERE dq_ok AND NOT aborted AND id IS NOT NULL
-        UNION ALL SELECT {_ARTICLE}, NULL, 0 FROM articles
-    )
-    WINDOW past AS (PARTITION BY id ORDER BY arrival)
-    QUALIFY arrival = max(arrival) OVER (PARTITION BY id)
-)"""
+
+def fed_articles(stamp: str = "scraped_at") -> str:
+    """The articles after the `judged` stories are applied, with `stamp` as the time of an update."""
+    return f"""(
+        SELECT id, title, content, category, first_value(slug) OVER past AS slug, published_at,
+            first_value(author_id) OVER past AS author_id, first_value(created_at) OVER past AS created_at,
+            if(count(*) OVER past > 1, {stamp}, updated_at) AS updated_at, deleted_at
+        FROM (
+            SELECT {_ARTICLE}, scraped_at, arrival FROM judged WHERE dq_ok AND NOT aborted AND id IS NOT NULL
+            UNION ALL SELECT {_ARTICLE}, NULL, 0 FROM articles
+        )
+        WINDOW past AS (PARTITION BY id ORDER BY arrival)
+        QUALIFY arrival = max(arrival) OVER (PARTITION BY id)
+    )"""
+
 
 _WITH_FEED = f"WITH {feed_stages()}"
 _FLAGS = """
@@ -177,10 +182,14 @@ FROM (SELECT DISTINCT run_id FROM feed_pages) LEFT JOIN judged USING (run_id) GR
 """
 
 FEED_RUN_SUMMARY = f"""{_WITH_FEED}
-SELECT run_id, max(scraped_at) AS last_scraped_at, count(dq_ok) AS total, count(*) FILTER (NOT dq_ok) AS failed,
+SELECT run_id, run_at, pages, pages_cut, {FEED_SINCE} AS since, max(scraped_at) AS last_scraped_at,
+    count(dq_ok) AS total, count(*) FILTER (NOT dq_ok) AS failed,
     count(*) FILTER (dq_ok AND id IS NULL) AS without_id,
     if(5 * failed > total, 0, total - failed - without_id) AS loaded, 5 * failed > total AS aborted
-FROM (SELECT DISTINCT run_id FROM feed_pages) LEFT JOIN fresh USING (run_id) GROUP BY run_id
+FROM (
+    SELECT run_id, max(scraped_at) AS run_at, count(*) AS pages, count(*) FILTER (place > 50) AS pages_cut
+    FROM pages LEFT JOIN before_end USING (run_id, page_no) GROUP BY run_id
+) LEFT JOIN fresh USING (run_id) GROUP BY run_id, run_at, pages, pages_cut
 """
 
 DQ_REPORT_UPSERT = f"""{_WITH_FEED}

@@ -1,14 +1,17 @@
 """Feed stories as flat, cleaned rows, and the part of each run that is new."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from broadsheet.feed.pages import STORY_KEY, reached_stories
+from broadsheet.feed.pages import MAX_PAGES, STORY_KEY, reached_stories, run_extents
 from broadsheet.functions.labels import channel_category
 from broadsheet.functions.text import clean_text, join_paragraphs, whole_number
 from broadsheet.functions.times import instant, parse_iso_timestamp
+from broadsheet.operators.joins import look_up
+from broadsheet.sources.scratch import materialize
 
 RUN_ORDER = ["page_no", "pos"]
 
@@ -55,19 +58,27 @@ def drop_repeats(stories: DataFrame) -> DataFrame:
     return stories.withColumn("occurrence", occurrence).where("occurrence = 1").drop("occurrence")
 
 
-def oldest_so_far() -> Column:
-    """The earliest publication time among a story and those before it in its run."""
-    so_far = Window.partitionBy("run_id").orderBy(*RUN_ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    return F.min("published_at").over(so_far)
+def cut_off(stories: DataFrame, runs: DataFrame) -> DataFrame:
+    """End each run at its first story published before the run's `since`; later ones go too, even if newer."""
+    position = F.struct(*RUN_ORDER)
+    old = stories.join(runs.select("run_id", "since"), "run_id").where("published_at < since")
+    cuts = old.groupBy("run_id").agg(F.min(position).alias("cut"))
+    return look_up(stories, cuts, ["run_id"], "left").where(F.isnull("cut") | (position < F.col("cut"))).drop("cut")
 
 
-def cut_off(stories: DataFrame, since: datetime) -> DataFrame:
-    """End each run at its first story published before `since`; later ones go too, even if newer."""
-    reaches_back = F.col("oldest") < instant(since)
-    return stories.withColumn("oldest", oldest_so_far()).where(~reaches_back.eqNullSafe(True)).drop("oldest")
+def runs_since(pages: DataFrame, since: datetime | None, max_pages: int | None = MAX_PAGES) -> DataFrame:
+    """`run_extents`, with the time `since` which stories count as new. With None they all do."""
+    time = F.lit(None).cast("timestamp") if since is None else instant(since)
+    return run_extents(pages, max_pages).withColumn("since", time)
 
 
-def new_stories(pages: DataFrame, since: datetime | None) -> DataFrame:
+def stories_of_runs(
+    pages: DataFrame, runs: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """The new stories of the written `runs_since`. They are parsed once, into a table that `store` writes."""
+    return cut_off(store(drop_repeats(flatten(reached_stories(pages, runs)))), runs)
+
+
+def new_stories(pages: DataFrame, since: datetime | None, max_pages: int | None = MAX_PAGES) -> DataFrame:
     """Each run's stories without repeats, up to the first one older than `since`; None keeps them all."""
-    stories = drop_repeats(flatten(reached_stories(pages)))
-    return stories if since is None else cut_off(stories, since)
+    return stories_of_runs(pages, materialize(runs_since(pages, since, max_pages)))

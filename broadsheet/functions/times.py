@@ -44,6 +44,13 @@ def date_key(day: Column) -> Column:
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def date_of_key(key: Column) -> Column:
+    """The date that a number yyyyMMdd stands for; null if it is no date of the years 1 to 9999."""
+    parts = [F.floor(key / 10_000), F.floor(key / 100) % 100, key % 100]
+    dashed = F.concat_ws("-", F.lpad(parts[0].cast("string"), 4, "0"), *parts[1:])
+    return F.when(key.between(10_101, 99_991_231), dashed.try_cast("date"))
+
+
 def local_date_key(time: Column, zone: str = NEWSROOM_ZONE) -> Column:
     """The local date of an instant as the number yyyyMMdd."""
     return date_key(local_date(time, zone))

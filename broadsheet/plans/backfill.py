@@ -13,13 +13,13 @@ from broadsheet.sources.base import Source
 from broadsheet.timeline import as_utc, month_start, run_label
 from broadsheet.warehouse.articles import load_articles
 from broadsheet.warehouse.calendar import ensure_calendar
-from broadsheet.warehouse.layout import Warehouse
+from broadsheet.warehouse.layout import HOURLY_JOB, Warehouse
 from broadsheet.warehouse.mart import rebuild_mart
 from broadsheet.warehouse.people import merge_readers
 from broadsheet.warehouse.raw import append_to_log, changed_articles, reads_between
 from broadsheet.warehouse.reads import load_reads, read_dates
 from broadsheet.warehouse.rules import BACKFILL, LoadRules
-from broadsheet.warehouse.watermarks import HOURLY_JOB, HOURLY_TABLES, read_watermarks, set_watermarks
+from broadsheet.warehouse.watermarks import HOURLY_TABLES, read_watermarks, set_watermarks
 
 logger = logging.getLogger(__name__)
 
@@ -67,7 +67,7 @@ def run_backfill(
         logger.info("Backfill stopped before %s", until)
         return False
     rebuild_mart(warehouse, run.as_of)
-    set_watermarks(warehouse.watermarks, HOURLY_JOB, dict.fromkeys(HOURLY_TABLES, run.end), run.as_of)
+    set_watermarks(warehouse.watermarks[HOURLY_JOB], HOURLY_JOB, dict.fromkeys(HOURLY_TABLES, run.end), run.as_of)
     return True
 
 

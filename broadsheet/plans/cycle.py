@@ -1,21 +1,25 @@
 """The three scheduled jobs in the order that takes a feed story all the way to the star schema."""
 
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from broadsheet.plans.delete_sync import run_delete_sync
-from broadsheet.plans.feed_ingest import run_feed_ingest
+from broadsheet.plans.feed_ingest import FeedIngest, run_feed_ingest
 from broadsheet.plans.increment import run_increment
 from broadsheet.sources.base import WritableSource
 
 
-def run_cycle(pages: DataFrame, source: WritableSource, warehouse_dir: str, as_of: datetime) -> None:
-    """Ingest the feed, load the increment, then flag hard deletes.
+def run_cycle(
+    pages: DataFrame, source: WritableSource, warehouse_dir: str, as_of: datetime, **feed_options: Any
+) -> FeedIngest:
+    """Ingest the feed, load the increment, then flag hard deletes. Returns what `run_feed_ingest` did.
 
     Each job reads what the one before wrote and keeps its own watermarks, so after a failure the
-    whole cycle can simply be started again.
+    whole cycle can simply be started again. An aborted feed run does not hold up the other two jobs.
     """
-    run_feed_ingest(pages, source, warehouse_dir)
+    outcome = run_feed_ingest(pages, source, warehouse_dir, **feed_options)
     run_increment(source, warehouse_dir, as_of)
     run_delete_sync(source, warehouse_dir, as_of)
+    return outcome

@@ -2,51 +2,79 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import datetime
 from fractions import Fraction
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.feed import quality
-from broadsheet.feed.load import feed_article_rows, feed_author_rows
-from broadsheet.feed.stories import new_stories
-from broadsheet.operators.joins import without
+from broadsheet.feed.load import feed_article_rows, feed_author_rows, latest_engagement
+from broadsheet.feed.pages import MAX_PAGES, PAGE_KEY, STORY_KEY, saved_stories
+from broadsheet.feed.stories import flatten, runs_since, stories_of_runs
+from broadsheet.functions.times import date_key, utc_date
+from broadsheet.operators.joins import named_by
+from broadsheet.operators.merge import replace_by_key, unseen, update_from
 from broadsheet.session import concurrently
 from broadsheet.sources.base import WritableSource
-from broadsheet.sources.scratch import temporary
+from broadsheet.sources.scratch import Scratch
+from broadsheet.sources.tables import Partition
 from broadsheet.timeline import from_micros
-from broadsheet.warehouse.layout import Warehouse
-from broadsheet.warehouse.watermarks import FEED_JOB, FEED_TABLE, read_watermarks, set_watermarks
+from broadsheet.warehouse.articles import set_engagement
+from broadsheet.warehouse.layout import FEED_JOB, Warehouse
+from broadsheet.warehouse.merging import partitions_holding
+from broadsheet.warehouse.watermarks import FEED_TABLE, read_watermarks, set_watermarks
 
 logger = logging.getLogger(__name__)
 
+FROM_WATERMARK = "watermark"
+
 
 @dataclass(frozen=True)
 class FeedIngest:
-    """What became of the new stories. The warehouse's `control/feed_runs` has the same counts per run."""
+    """What became of the runs that were judged. The warehouse's `control/feed_runs` has the same counts per run."""
 
     stories: int
     loaded: int
     failed: int
     without_id: int
     in_aborted_runs: int
+    pages_cut: int
+
+    @property
+    def passed(self) -> bool:
+        """Whether every run got through the quality gate."""
+        return not self.in_aborted_runs
 
 
 def run_feed_ingest(
     pages: DataFrame,
     source: WritableSource,
     warehouse_dir: str,
+    *,
+    load_time: datetime | None = None,
+    since: datetime | Literal["watermark"] | None = FROM_WATERMARK,
+    max_pages: int | None = MAX_PAGES,
     max_failure_rate: Fraction = quality.MAX_FAILURE_RATE,
+    again: bool = False,
 ) -> FeedIngest:
-    """Ingest the runs in `pages` that have not been ingested before. Each must be completely saved.
+    """Ingest the runs of which `pages` has a page that was not seen before.
+
+    The warehouse keeps the pages. A run that gains one is judged again as a whole, from the watermark
+    that it first had, and only its stories that were not applied yet are loaded. The quality report is
+    written first, so that it explains an aborted run too. Such a run loads nothing more and does not move
+    the watermark; the other runs are not held up by it.
 
-    The quality report is written first, so that it explains an aborted run too. Such a run loads
-    nothing and does not move the watermark; the other runs are not held up by it.
+    Args:
+        load_time: The `updated_at` of edited articles, by default their scrape time. Give it if an hourly
+            load may have run since the scrape, or the edits would land behind that load's watermark.
+        since: The publication time at which runs are cut off; None takes all their stories.
+        max_pages: The most pages to take of a run; None takes all.
+        again: Also judge the runs without a new page, as after a change of the last three settings.
     """
-    spark = source.spark
-    warehouse = Warehouse(spark, warehouse_dir)
-    since = read_watermarks(warehouse.watermarks.read(), FEED_JOB, [FEED_TABLE])[FEED_TABLE]
-    pages = without(pages, warehouse.feed_runs.read(), ["run_id"])
+    spark, warehouse = source.spark, Warehouse(source.spark, warehouse_dir)
+    pages = pages.withColumn("scrape_date_key", date_key(utc_date(F.col("scraped_at"))))
     measures = {
         "dates": F.collect_set("scrape_date_key"),
         "stories": F.count("*"),
@@ -55,27 +83,67 @@ def run_feed_ingest(
         "without_id": F.count_if(F.col("reason") == "missing_id"),
         "in_aborted_runs": F.count_if("aborted"),
     }
-    with temporary(quality.judge(new_stories(pages, since), max_failure_rate), **measures) as (judged, counts):
+    with Scratch() as scratch:
+        new_pages, whole_runs = _pages_to_judge(scratch, warehouse, pages, again)
+        runs, cut = scratch.measured(_runs(warehouse, whole_runs, since, max_pages), pages=F.sum("pages_cut"))
+        stories = stories_of_runs(whole_runs, runs, scratch.table)
+        judged, counts = scratch.measured(quality.judge(stories, max_failure_rate), **measures)
         dates = counts.pop("dates")
-        outcome = FeedIngest(**counts)
+        outcome = FeedIngest(**counts, pages_cut=cut["pages"] or 0)
         concurrently(
             spark,
             lambda: quality.merge_quality_report(warehouse, judged, dates),
             lambda: quality.quarantine_stories(warehouse, judged, dates),
         )
-        if outcome.in_aborted_runs:
-            logger.warning("%d stories are in aborted runs; see %s", outcome.in_aborted_runs, warehouse.feed_runs.path)
-        concurrently(spark, lambda: _load(source, judged), lambda: quality.refresh_quality_mart(warehouse, dates))
-        warehouse.feed_runs.append(quality.summarize_runs(judged, pages))
+        if outcome.pages_cut or not outcome.passed:
+            logger.warning("Some runs were aborted or cut at the page limit; see %s", warehouse.feed_runs.path)
+        concurrently(
+            spark,
+            lambda: _load(source, warehouse, judged, dates, load_time),
+            lambda: quality.refresh_quality_mart(warehouse, dates),
+        )
+        summaries = quality.summarize_runs(judged, runs)
+        warehouse.feed_runs.overwrite(replace_by_key(warehouse.feed_runs.read(), runs, summaries, ["run_id"]))
+        # Only now do the pages count as seen, so a job that failed earlier takes them again.
+        warehouse.feed_pages.append(new_pages)
     _move_watermark(warehouse)
     logger.info("%s", outcome)
     return outcome
 
 
-def _load(source: WritableSource, judged: DataFrame) -> None:
+def run_engagement_load(pages: DataFrame, warehouse_dir: str, as_of: datetime) -> None:
+    """Give the activity fact the like and comment counts of each article's latest sighting in the pages."""
+    set_engagement(Warehouse(pages.sparkSession, warehouse_dir), latest_engagement(flatten(saved_stories(pages))), as_of)
+
+
+def _pages_to_judge(scratch: Scratch, warehouse: Warehouse, pages: DataFrame, again: bool) -> tuple[DataFrame, DataFrame]:
+    """The pages not seen before, and all pages of the runs to be judged."""
+    archive = warehouse.feed_pages
+    if not archive.has_rows():
+        return pages, pages
+    new_pages = scratch.table(unseen(pages, archive.read(), PAGE_KEY))
+    asked = pages if again else new_pages
+    dates = partitions_holding(archive, asked.select("run_id").distinct(), ["run_id"])
+    return new_pages, named_by(archive.read(dates), asked, "run_id").unionByName(new_pages)
+
+
+def _runs(warehouse: Warehouse, pages: DataFrame, since: datetime | str | None, max_pages: int | None) -> DataFrame:
+    if since != FROM_WATERMARK:
+        return runs_since(pages, since, max_pages)
+    watermark = read_watermarks(warehouse.watermarks[FEED_JOB].read(), FEED_JOB, [FEED_TABLE])[FEED_TABLE]
+    first_watermarks = warehouse.feed_runs.read().select("run_id", "since")
+    return update_from(runs_since(pages, watermark, max_pages), first_watermarks, ["run_id"])
+
+
+def _load(
+    source: WritableSource, warehouse: Warehouse, judged: DataFrame, dates: list[Partition], load_time: datetime | None
+) -> None:
+    applied = warehouse.applied_stories
+    stories = unseen(judged.where("dq_ok AND NOT aborted"), applied.read(dates), STORY_KEY)
     # Authors go first, so that no written article names an author who is missing.
-    source.put("authors", feed_author_rows(source.read("authors"), judged))
-    source.put("articles", feed_article_rows(source.read("articles"), judged))
+    source.put("authors", feed_author_rows(source.read("authors"), stories, load_time))
+    source.put("articles", feed_article_rows(source.read("articles"), stories, load_time))
+    applied.append(stories)
 
 
 def _move_watermark(warehouse: Warehouse) -> None:
@@ -84,4 +152,4 @@ def _move_watermark(warehouse: Warehouse) -> None:
     micros = passed.agg(F.max(F.unix_micros("last_scraped_at"))).first()[0]
     if micros is not None:
         latest = from_micros(micros)
-        set_watermarks(warehouse.watermarks, FEED_JOB, {FEED_TABLE: latest}, latest)
+        set_watermarks(warehouse.watermarks[FEED_JOB], FEED_JOB, {FEED_TABLE: latest}, latest)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.times import instant
@@ -15,14 +16,14 @@ from broadsheet.sources.tables import Partition
 from broadsheet.timeline import as_utc
 from broadsheet.warehouse.articles import load_articles
 from broadsheet.warehouse.calendar import ensure_calendar
-from broadsheet.warehouse.layout import Warehouse
+from broadsheet.warehouse.layout import HOURLY_JOB, Warehouse
 from broadsheet.warehouse.mart import refresh_mart
 from broadsheet.warehouse.merging import replace_where
 from broadsheet.warehouse.people import merge_readers
-from broadsheet.warehouse.raw import changed_articles, extract, reads_between
+from broadsheet.warehouse.raw import changed_articles, extract, late_reads, reads_between
 from broadsheet.warehouse.reads import FactLoad, append_facts, merge_intermediate_reads, read_dates
 from broadsheet.warehouse.rules import HOURLY
-from broadsheet.warehouse.watermarks import HOURLY_JOB, HOURLY_TABLES, read_watermarks, set_watermarks
+from broadsheet.warehouse.watermarks import HOURLY_TABLES, read_watermarks, set_watermarks
 
 logger = logging.getLogger(__name__)
 
@@ -48,6 +49,7 @@ def run_increment(
     as_of: datetime,
     *,
     lookback: timedelta = timedelta(0),
+    deliveries: DataFrame | None = None,
     check: Callable[[Warehouse], None] | None = None,
 ) -> Increment:
     """Load what changed between the stored watermarks and `as_of`.
@@ -57,17 +59,19 @@ def run_increment(
 
     Args:
         lookback: Also extract this far behind the watermarks, to catch rows that reached the source late.
+        deliveries: When each read reached the source, as `impression_id` and `extracted_at`. With this
+            log, every read that has arrived since the watermark is extracted, however old it is.
         check: Called once the facts are written. If it raises, mart and watermarks stay as they were.
     """
     as_of = as_utc(as_of)
     warehouse = Warehouse(source.spark, warehouse_dir)
-    marks = read_watermarks(warehouse.watermarks.read(), HOURLY_JOB, HOURLY_TABLES)
+    marks = read_watermarks(warehouse.watermarks[HOURLY_JOB].read(), HOURLY_JOB, HOURLY_TABLES)
     # A table whose watermark has reached `as_of` is left alone, so repeating an old run undoes nothing.
     since = {table: mark - lookback for table, mark in marks.items() if mark < as_of}
     article_count, (read_count, dates), _ = concurrently(
         source.spark,
         lambda: _load_changed_articles(source, warehouse, since.get("articles"), as_of),
-        lambda: _stage_new_reads(source, warehouse, since.get("article_impressions"), as_of),
+        lambda: _stage_new_reads(source, warehouse, since.get("article_impressions"), as_of, deliveries),
         lambda: ensure_calendar(warehouse),
     )
     facts = append_facts(warehouse, warehouse.stg_impressions.read(), as_of, dates) if read_count else FactLoad()
@@ -91,7 +95,7 @@ def run_increment(
     )
     if moved or warehouse.load_runs.read().where(F.col("as_of") == instant(as_of)).isEmpty():
         _record(warehouse, summary)
-    set_watermarks(warehouse.watermarks, HOURLY_JOB, moved, as_of)
+    set_watermarks(warehouse.watermarks[HOURLY_JOB], HOURLY_JOB, moved, as_of)
     logger.info("%s", summary)
     return summary
 
@@ -107,12 +111,15 @@ def _load_changed_articles(source: Source, warehouse: Warehouse, since: datetime
 
 
 def _stage_new_reads(
-    source: Source, warehouse: Warehouse, since: datetime | None, as_of: datetime
+    source: Source, warehouse: Warehouse, since: datetime | None, as_of: datetime, deliveries: DataFrame | None
 ) -> tuple[int, list[Partition]]:
     """Do all the work on reads that need not wait for the articles; return their number and dates."""
     if since is None:
         return 0, []
-    count = extract(warehouse.raw_impressions, warehouse.stg_impressions, reads_between(source, since, as_of), as_of)
+    reads = reads_between(source, since, as_of)
+    if deliveries is not None:
+        reads = reads.unionByName(late_reads(source, deliveries, since))
+    count = extract(warehouse.raw_impressions, warehouse.stg_impressions, reads, as_of)
     if not count:
         return 0, []
     batch = warehouse.stg_impressions.read()

@@ -4,9 +4,7 @@ from collections import Counter
 from datetime import datetime
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from broadsheet.functions.times import instant
 from broadsheet.sources.tables import partition_values
 from broadsheet.warehouse.layout import Warehouse
 from broadsheet.warehouse.mart import refresh_mart
@@ -14,12 +12,16 @@ from broadsheet.warehouse.reads import FactLoad, retry_quarantine
 
 
 def run_retry(spark: SparkSession, warehouse_dir: str, as_of: datetime) -> FactLoad:
-    """Load the quarantined reads that can now become facts, and refresh the mart for their dates."""
+    """Load the quarantined reads that can now become facts, and refresh the mart for their dates.
+
+    Dates that a failed run left stale are refreshed too.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     outcome = retry_quarantine(warehouse, as_of)
-    recovered = warehouse.fact_impression.read().where(F.col("dw_created_at") == instant(as_of))
-    if dates := partition_values(recovered, "read_date_key"):
+    stale = warehouse.stale_mart_dates
+    if dates := partition_values(stale.read(), "read_date_key"):
         refresh_mart(warehouse, dates, as_of)
+        stale.overwrite(stale.read().limit(0))
     return outcome
 
 

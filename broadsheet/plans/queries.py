@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.functions.times import instant, month_label
-from broadsheet.operators.joins import sum_side_by_side, without
+from broadsheet.operators.joins import look_up, sum_side_by_side, without
 from broadsheet.plans.backfill import run_backfill
 from broadsheet.plans.cycle import run_cycle
 from broadsheet.plans.delete_sync import run_delete_sync
@@ -24,17 +24,23 @@ from broadsheet.timeline import CURRENT_COPY_AT, HISTORY_START, PRIOR_COPY_AT
 from broadsheet.warehouse import views
 from broadsheet.warehouse.articles import build_activity
 from broadsheet.warehouse.enrich import AUDIT_COLUMNS
-from broadsheet.warehouse.layout import Warehouse
-from broadsheet.warehouse.raw import reads_between
+from broadsheet.warehouse.layout import HOURLY_JOB, Warehouse
+from broadsheet.warehouse.publishing import Publication
+from broadsheet.warehouse.raw import hourly_load_id, reads_between
 from broadsheet.warehouse.reads import READ_KEY
-from broadsheet.warehouse.watermarks import HOURLY_JOB, HOURLY_TABLES, read_watermarks
+from broadsheet.warehouse.watermarks import HOURLY_TABLES, import_watermarks, read_watermarks
 
 BACKFILL_STOP = datetime(2023, 12, 1, tzinfo=UTC)
 RERUN_START = datetime(2024, 1, 20, tzinfo=UTC)
 FAILED_RUN_AT = CURRENT_COPY_AT - timedelta(days=1)
-LOOKBACK = timedelta(weeks=1)
+FEED_BACKFILL_AT = CURRENT_COPY_AT + timedelta(days=1)
 CATCH_UP_RUNS = [PRIOR_COPY_AT + timedelta(weeks=week) for week in (1, 2, 3, 4)]
 
+PUBLISHED_READ = (
+    "impression_id read_date_key full_date article_id category is_deleted updated_date_key reader_id membership_type "
+    "author_id follower_count mart_reads"
+).split()
+
 
 class DrillFailure(RuntimeError):
     """A failure raised on purpose, to rehearse the recovery from it."""
@@ -44,9 +50,9 @@ def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the saved feed pages, and return the source's articles afterwards."""
     source = EditableSource(FileSource(spark, data_dir), scratch_folder(spark, "source"))
     warehouse = Warehouse.scratch(spark)
-    warehouse.watermarks.overwrite(source.read("etl_watermark"))
+    import_watermarks(warehouse, source.read("etl_watermark"))
     run_feed_ingest(source.read("feed_pages"), source, warehouse.folder)
-    return source.read("articles")
+    return source.merged("articles")
 
 
 def warehouse_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,15 +123,15 @@ def incremental_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_load_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run an increment that looks a week behind its watermarks, and return the mart.
+    """Run an increment that also takes the reads which arrived late, however late, and return the mart.
 
-    The stored warehouse lacks the reads that the delivery log shows to have come after the previous
-    load. Those of the last week are now loaded, and the stored reads of that week are not doubled.
+    The stored warehouse lacks the reads that the delivery log shows to have come after its watermark.
+    All of them are now loaded or quarantined, and stored reads that were delivered again are not doubled.
     """
     source = FileSource(spark, data_dir)
-    arrivals = source.read("raw_impressions").groupBy(*READ_KEY).agg(F.min("extracted_at").alias("arrived_at"))
-    folder = _stored_warehouse(spark, data_dir, lacking=arrivals.where(F.col("arrived_at") > instant(PRIOR_COPY_AT)))
-    run_increment(source, folder, CURRENT_COPY_AT, lookback=LOOKBACK)
+    deliveries = source.read("raw_impressions")
+    folder = _stored_warehouse(spark, data_dir, deliveries)
+    run_increment(source, folder, CURRENT_COPY_AT, deliveries=deliveries)
     return Warehouse(spark, folder).mart_article.read().drop(*AUDIT_COLUMNS)
 
 
@@ -155,13 +161,58 @@ def feed_to_warehouse_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _stored_warehouse(spark: SparkSession, data_dir: str, lacking: DataFrame | None = None) -> str:
-    """A warehouse folder as the previous load left it: the prior copy, and the reads before their watermark."""
+def feed_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the whole feed archive after the warehouse has moved past it; show how far each article then got."""
+    base, folder = FileSource(spark, data_dir), _stored_warehouse(spark, data_dir)
+    run_increment(base, folder, CURRENT_COPY_AT)
+    source, next_run = EditableSource(base, scratch_folder(spark, "source")), FEED_BACKFILL_AT + timedelta(hours=1)
+    run_feed_ingest(base.read("feed_pages"), source, folder, load_time=FEED_BACKFILL_AT, since=None, max_pages=None)
+    run_increment(source, folder, next_run)
+
+    warehouse = Warehouse(spark, folder)
+    batch = warehouse.raw_articles.read([hourly_load_id(next_run)]).selectExpr("id", "true AS extracted")
+    stored = [f"{name} AS dim_{name}" for name in ("title", "category", "word_count", "is_deleted")]
+    dimension = warehouse.dim_article.read().selectExpr("article_id AS id", "true AS in_warehouse", *stored)
+    articles = source.merged("articles").select("id", "title", "updated_at")
+    return articles.join(batch, "id", "left").join(dimension, "id", "left").fillna(False, ["extracted", "in_warehouse"])
+
+
+def warehouse_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the warehouse as plain Parquet after each of two increments; follow every read's keys in those files."""
+    source, folder = FileSource(spark, data_dir), _stored_warehouse(spark, data_dir)
+    publication = Publication(spark, scratch_folder(spark, "publication"))
+    for as_of in (CATCH_UP_RUNS[0], CURRENT_COPY_AT):
+        run_increment(source, folder, as_of)
+        publication.publish(folder)
+
+    table = publication.read
+    days = table("dim_date").selectExpr("date_key AS read_date_key", "full_date")
+    totals = table("mart_article").groupBy("read_date_key").agg(F.sum("total_reads").alias("mart_reads"))
+    articles = table("dim_article").select("article_key", "article_id", "category", "is_deleted")
+    articles = articles.join(table("fact_article_activity").select("article_key", "updated_date_key"), "article_key")
+    return (
+        look_up(table("fact_article_impression"), articles, ["article_key"])
+        .join(table("dim_reader").select("reader_key", "reader_id", "membership_type"), "reader_key")
+        .join(table("dim_author").select("author_key", "author_id", "follower_count"), "author_key")
+        # The calendar has a fixed 7,305 rows.
+        .join(F.broadcast(days.join(totals, "read_date_key", "left")), "read_date_key", "left")
+        .fillna({"mart_reads": 0})
+        .select(*PUBLISHED_READ)
+    )
+
+
+def _stored_warehouse(spark: SparkSession, data_dir: str, deliveries: DataFrame | None = None) -> str:
+    """A warehouse folder as the previous load left it: the prior copy, and the reads before their watermark.
+
+    Given a log of `deliveries`, it lacks the reads that had not arrived by then.
+    """
     source, folder = FileSource(spark, data_dir), scratch_folder(spark, "warehouse")
     watermarks = source.read("etl_watermark")
-    reads = reads_between(source, None, read_watermarks(watermarks, HOURLY_JOB, HOURLY_TABLES)["article_impressions"])
-    if lacking is not None:
-        reads = without(reads, materialize(lacking), READ_KEY)
+    loaded_until = read_watermarks(watermarks, HOURLY_JOB, HOURLY_TABLES)["article_impressions"]
+    reads = reads_between(source, None, loaded_until)
+    if deliveries is not None:
+        arrivals = deliveries.groupBy(*READ_KEY).agg(F.min("extracted_at").alias("arrived_at"))
+        reads = without(reads, materialize(arrivals.where(F.col("arrived_at") > instant(loaded_until))), READ_KEY)
     run_snapshot_load(prior_copy(spark, data_dir), folder, PRIOR_COPY_AT, reads, watermarks)
     return folder
 

@@ -12,13 +12,13 @@ from broadsheet.sources.tables import Table
 from broadsheet.timeline import run_label
 from broadsheet.warehouse.articles import load_articles
 from broadsheet.warehouse.calendar import ensure_calendar
-from broadsheet.warehouse.layout import Warehouse
+from broadsheet.warehouse.layout import HOURLY_JOB, Warehouse
 from broadsheet.warehouse.mart import rebuild_mart
 from broadsheet.warehouse.people import merge_readers
 from broadsheet.warehouse.raw import append_to_log, changed_articles, reads_between
 from broadsheet.warehouse.reads import append_facts, merge_intermediate_reads
 from broadsheet.warehouse.rules import BACKFILL
-from broadsheet.warehouse.watermarks import HOURLY_JOB, HOURLY_TABLES, set_watermarks
+from broadsheet.warehouse.watermarks import HOURLY_TABLES, import_watermarks, set_watermarks
 
 
 def run_snapshot_load(
@@ -55,6 +55,6 @@ def run_snapshot_load(
     append_facts(warehouse, reads, as_of)
     rebuild_mart(warehouse, as_of)
     if watermarks is None:
-        set_watermarks(warehouse.watermarks, HOURLY_JOB, dict.fromkeys(HOURLY_TABLES, as_of), as_of)
+        set_watermarks(warehouse.watermarks[HOURLY_JOB], HOURLY_JOB, dict.fromkeys(HOURLY_TABLES, as_of), as_of)
     else:
-        warehouse.watermarks.overwrite(watermarks)
+        import_watermarks(warehouse, watermarks)

@@ -1,6 +1,6 @@
 """What the queries of this package return, in DuckDB SQL."""
 
-from broadsheet.feed.sql import FED_ARTICLES, FED_AUTHORS, feed_stages
+from broadsheet.feed.sql import FED_AUTHORS, fed_articles, feed_stages
 from broadsheet.functions import sql as fn
 from broadsheet.functions.sql import CURRENT_COPY_AT, HISTORY_START, PRIOR_COPY_AT
 from broadsheet.warehouse.sql import article_columns, facts, hourly_article_merge, mart, reads_where, with_known_author
@@ -9,7 +9,7 @@ _FEED_MARK = fn.watermark("feed_ingest", "feed_articles")
 _ARTICLE_MARK = fn.watermark("hourly_load", "articles")
 _READ_MARK = fn.watermark("hourly_load", "article_impressions")
 
-FEED_INGEST = f"WITH {feed_stages(_FEED_MARK)} SELECT * FROM {FED_ARTICLES}"
+FEED_INGEST = f"WITH {feed_stages(_FEED_MARK)} SELECT * FROM {fed_articles()}"
 
 _WITH_BACKFILL = f"""
 WITH loaded_authors AS (FROM authors), loaded_readers AS (FROM readers),
@@ -57,13 +57,14 @@ FROM (
 """
 
 _EARLIER_READS = reads_where(f"read_at < {_READ_MARK}")
-_LATE_READS = f"(SELECT impression_id FROM raw_impressions GROUP BY 1 HAVING min(extracted_at) > {PRIOR_COPY_AT})"
+_LATE_READS = f"(SELECT impression_id FROM raw_impressions GROUP BY 1 HAVING min(extracted_at) > {_READ_MARK})"
+_DELIVERED_SINCE = f"impression_id IN (SELECT impression_id FROM raw_impressions WHERE extracted_at > {_READ_MARK})"
 
 
-def _with_increment(stored_reads: str = _EARLIER_READS, lookback_days: int = 0) -> str:
+def _with_increment(stored_reads: str = _EARLIER_READS, is_late: str = "false") -> str:
     return f"""
-    WITH {hourly_article_merge(f"{_ARTICLE_MARK} - INTERVAL {lookback_days} DAY")},
-    read_batch AS {reads_where(fn.between("read_at", f"{_READ_MARK} - INTERVAL {lookback_days} DAY"))},
+    WITH {hourly_article_merge(_ARTICLE_MARK)},
+    read_batch AS {reads_where(f"{fn.between('read_at', _READ_MARK)} OR read_at < {_READ_MARK} AND {is_late}")},
     merged_readers AS (
         SELECT coalesce(p.reader_id, b.reader_id) AS reader_id,
             if(p.reader_id IS NULL, b.reader_province, p.reader_province) AS reader_province,
@@ -86,7 +87,8 @@ UNION ALL SELECT * FROM ({mart("all_facts")}) SEMI JOIN read_batch USING (read_d
 INCREMENTAL_LOAD = _with_increment() + _REFRESHED_MART
 
 INCREMENTAL_LOAD_LOOKBACK = (
-    _with_increment(f"(FROM {_EARLIER_READS} ANTI JOIN {_LATE_READS} USING (impression_id))", 7) + _REFRESHED_MART
+    _with_increment(f"(FROM {_EARLIER_READS} ANTI JOIN {_LATE_READS} USING (impression_id))", _DELIVERED_SINCE)
+    + _REFRESHED_MART
 )
 
 INCREMENTAL_LOAD_RESTART = f"""{_with_increment()}
@@ -99,34 +101,43 @@ SELECT read_date,
 FROM article_impressions WHERE read_at < greatest({_READ_MARK}, {CURRENT_COPY_AT}) GROUP BY read_date
 """
 
-INCREMENTAL_CATCH_UP = f"""
-WITH runs AS (SELECT {PRIOR_COPY_AT} + to_days(7 * week::INT) AS as_of FROM range(1, 5) weeks(week)),
-article_batches AS (
-    SELECT a.*, as_of FROM articles a ASOF JOIN runs ON a.updated_at < as_of WHERE a.updated_at >= {_ARTICLE_MARK}
-),
-read_batches AS (
-    SELECT i.*, as_of FROM article_impressions i ASOF JOIN runs ON i.read_at < as_of WHERE read_at >= {_READ_MARK}
-),
-author_arrivals AS (
-    SELECT author_id, min(as_of) AS known_at FROM (
-        SELECT author_id, {PRIOR_COPY_AT} AS as_of FROM prior_authors
-        UNION ALL SELECT author_id, as_of FROM article_batches SEMI JOIN authors USING (author_id)
-    ) GROUP BY author_id
-),
-article_arrivals AS (
-    SELECT id, min(as_of) AS known_at FROM (
-        SELECT id, {PRIOR_COPY_AT} AS as_of FROM {with_known_author("prior_")}
-        UNION ALL
+
+def _with_runs(times: str) -> str:
+    """What consecutive increments at these times `as_of` extract, and which of their reads become facts."""
+    return f"""
+    WITH runs AS ({times}),
+    article_batches AS (
+        SELECT a.*, as_of FROM articles a ASOF JOIN runs ON a.updated_at < as_of WHERE a.updated_at >= {_ARTICLE_MARK}
+    ),
+    read_batches AS (
+        SELECT i.*, as_of FROM article_impressions i ASOF JOIN runs ON i.read_at < as_of WHERE read_at >= {_READ_MARK}
+    ),
+    author_arrivals AS (
+        SELECT author_id, min(as_of) AS known_at FROM (
+            SELECT author_id, {PRIOR_COPY_AT} AS as_of FROM prior_authors
+            UNION ALL SELECT author_id, as_of FROM article_batches SEMI JOIN authors USING (author_id)
+        ) GROUP BY author_id
+    ),
+    article_loads AS (
         SELECT b.id, b.as_of FROM article_batches b LEFT JOIN prior_articles p ON p.id = b.id
         JOIN author_arrivals w ON w.author_id = if(p.id IS NULL, b.author_id, p.author_id) AND w.known_at <= b.as_of
-    ) GROUP BY id
-),
-outcomes AS (
-    SELECT as_of, read_date, a.known_at <= as_of AND w.known_at <= as_of
-        AND reader_id IN (SELECT reader_id FROM prior_readers UNION SELECT reader_id FROM readers) AS is_fact
-    FROM read_batches i
-    LEFT JOIN article_arrivals a ON a.id = i.article_id LEFT JOIN author_arrivals w ON w.author_id = i.author_id
-)
+    ),
+    article_arrivals AS (
+        SELECT id, min(as_of) AS known_at
+        FROM (SELECT id, {PRIOR_COPY_AT} AS as_of FROM {with_known_author("prior_")} UNION ALL FROM article_loads)
+        GROUP BY id
+    ),
+    outcomes AS (
+        SELECT impression_id, as_of, read_date, a.known_at <= as_of AND w.known_at <= as_of
+            AND reader_id IN (SELECT reader_id FROM prior_readers UNION SELECT reader_id FROM readers) AS is_fact
+        FROM read_batches i
+        LEFT JOIN article_arrivals a ON a.id = i.article_id LEFT JOIN author_arrivals w ON w.author_id = i.author_id
+    )"""
+
+
+_WEEKLY_RUNS = f"SELECT {PRIOR_COPY_AT} + to_days(7 * week::INT) AS as_of FROM range(1, 5) weeks(week)"
+
+INCREMENTAL_CATCH_UP = f"""{_with_runs(_WEEKLY_RUNS)}
 SELECT as_of,
     (SELECT count(*) FROM article_batches WHERE as_of = r.as_of) AS articles_extracted,
     (SELECT count(*) FROM outcomes WHERE as_of = r.as_of) AS reads_extracted,
@@ -149,9 +160,55 @@ FROM (
 """
 
 FEED_TO_WAREHOUSE_CYCLE = f"""
-WITH {feed_stages(_FEED_MARK)}, fed_articles AS {FED_ARTICLES}, fed_authors AS {FED_AUTHORS},
+WITH {feed_stages(_FEED_MARK)}, fed_articles AS {fed_articles()}, fed_authors AS {FED_AUTHORS},
 {hourly_article_merge(_ARTICLE_MARK, "fed_articles", "fed_authors")}
 SELECT article_id, author_id, title, category, word_count, published_date_key, m.is_deleted OR vanished AS is_deleted,
     if(vanished, {CURRENT_COPY_AT}, m.deleted_at) AS deleted_at
 FROM (SELECT *, NOT is_deleted AND id NOT IN (SELECT id FROM fed_articles) AS vanished FROM merged_articles) m
 """
+
+_LOAD_TIME = f"({CURRENT_COPY_AT} + INTERVAL 1 DAY)"
+
+FEED_BACKFILL = f"""
+WITH {feed_stages("NULL", None)}, fed_articles AS {fed_articles(_LOAD_TIME)}, fed_authors AS {FED_AUTHORS},
+{hourly_article_merge(_ARTICLE_MARK)},
+last_batch AS (
+    FROM {article_columns("fed_articles")} WHERE updated_at < {_LOAD_TIME} + INTERVAL 1 HOUR
+        AND updated_at >= if(EXISTS (FROM batch), {CURRENT_COPY_AT}, {_ARTICLE_MARK})
+),
+first_authors AS (
+    SELECT id, author_id FROM prior_articles UNION ALL SELECT id, author_id FROM batch ANTI JOIN prior_articles USING (id)
+),
+known_authors AS (
+    SELECT author_id FROM merged_authors UNION SELECT author_id FROM fed_authors SEMI JOIN last_batch USING (author_id)
+),
+reloaded AS (
+    SELECT b.* FROM last_batch b LEFT JOIN first_authors f ON f.id = b.id
+    WHERE if(f.id IS NULL, b.author_id, f.author_id) IN (FROM known_authors)
+),
+dimension AS (FROM reloaded UNION ALL BY NAME FROM merged_articles ANTI JOIN reloaded USING (id))
+SELECT a.id, a.title, a.updated_at, a.id IN (SELECT id FROM last_batch) AS extracted, d.id IS NOT NULL AS in_warehouse,
+    d.title AS dim_title, d.category AS dim_category, d.word_count AS dim_word_count, d.is_deleted AS dim_is_deleted
+FROM fed_articles a LEFT JOIN dimension d ON d.id = a.id
+"""
+
+WAREHOUSE_EXPORT = f"""{_with_runs(f"SELECT unnest([{PRIOR_COPY_AT} + INTERVAL 7 DAY, {CURRENT_COPY_AT}]) AS as_of")},
+loaded AS (
+    SELECT impression_id FROM {facts(_EARLIER_READS, "prior_")} UNION ALL SELECT impression_id FROM outcomes WHERE is_fact
+),
+final_articles AS (
+    FROM articles SEMI JOIN article_loads USING (id) UNION ALL FROM prior_articles ANTI JOIN article_loads USING (id)
+),
+fresh_authors AS (FROM authors SEMI JOIN article_batches USING (author_id)),
+fresh_readers AS (FROM readers SEMI JOIN read_batches USING (reader_id))
+SELECT impression_id, {fn.date_key("read_date")} AS read_date_key,
+    if({fn.in_calendar("read_date")}, read_date, NULL) AS full_date, i.article_id, category, is_deleted, updated_date_key,
+    i.reader_id, membership_type, i.author_id, follower_count,
+    if({fn.in_calendar("read_date")}, count(*) OVER (PARTITION BY read_date), 0) AS mart_reads
+FROM article_impressions i SEMI JOIN loaded USING (impression_id)
+JOIN {article_columns("final_articles")} a ON a.id = i.article_id
+JOIN (FROM fresh_readers UNION ALL FROM prior_readers ANTI JOIN fresh_readers USING (reader_id)) r
+    ON r.reader_id = i.reader_id
+JOIN (FROM fresh_authors UNION ALL FROM prior_authors ANTI JOIN fresh_authors USING (author_id)) w
+    ON w.author_id = i.author_id
+"""

@@ -10,6 +10,13 @@ from pyspark.sql import SparkSession
 
 SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Streams remember every read by its id. This store keeps that on disk, and checkpoints only what changed.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -41,7 +48,7 @@ def apply_defaults(spark: SparkSession) -> None:
     Left alone, Spark does not split a hot join key when the next step groups by that key, which
     would put every read of a viral article into one task.
     """
-    defaults = {SPLIT_SKEWED_JOINS: "true"}
+    defaults = {SPLIT_SKEWED_JOINS: "true", **STATE_STORE}
     if is_local(spark):
         defaults[LISTING_TASKS] = str(spark.sparkContext.defaultParallelism)
     for setting, value in defaults.items():

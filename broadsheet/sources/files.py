@@ -1,10 +1,13 @@
 """The publisher's operational tables, read from a folder of Parquet exports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from broadsheet.operators.joins import matching
 from broadsheet.operators.merge import replace_by_key
 from broadsheet.sources.base import Source, WritableSource
-from broadsheet.sources.schemas import BY_TABLE, PRIMARY_KEY
+from broadsheet.sources.schemas import BY_TABLE, CHANGE_TIME, PRIMARY_KEY
+from broadsheet.sources.scratch import temporary
 from broadsheet.sources.tables import Table
 
 
@@ -24,22 +27,46 @@ class FileSource(Source):
 
 
 class EditableSource(WritableSource):
-    """A read-only source made writable: a table that is changed is written whole to `output_dir`.
+    """A read-only source made writable. The changed rows are kept in `output_dir` and laid over the base by key.
 
-    From then on the written table is the one of record, and the one in `base` is no longer read.
+    The base may be replaced by a newer export at any time. A change holds as long as the base has the
+    row as it was then; once an export has updated, added or removed that row, the export counts.
     """
 
     def __init__(self, base: Source, output_dir: str):
         super().__init__(base.spark)
         self._base = base
-        self._edited = {name: Table(base.spark, f"{output_dir}/{name}", schema) for name, schema in BY_TABLE.items()}
+        self._output_dir = output_dir
 
     def read(self, table: str) -> DataFrame:
-        edited = self._edited[table]
-        return edited.read() if edited.version else self._base.read(table)
+        base, edits = self._base.read(table), self._edits(table)
+        if not edits.has_rows():
+            return base
+        compared = self._with_base_version(table, edits.read().withColumnRenamed("base_version", "made_on"))
+        holding = compared.where(F.col("made_on").eqNullSafe(F.col("base_version")))
+        return replace_by_key(base, holding, holding, PRIMARY_KEY[table])
 
     def put(self, table: str, rows: DataFrame) -> None:
-        self._edited[table].overwrite(replace_by_key(self.read(table), rows, rows, PRIMARY_KEY[table]))
+        edits = self._edits(table)
+        with temporary(rows) as (changed, _):
+            versioned = self._with_base_version(table, changed)
+            edits.overwrite(replace_by_key(edits.read(), changed, versioned, PRIMARY_KEY[table]))
+        self._merged(table).overwrite(self.read(table))
+
+    def merged(self, table: str) -> DataFrame:
+        """The whole table as the last `put` wrote it out, for those who have no access to the base."""
+        return self._merged(table).read()
+
+    def _edits(self, table: str) -> Table:
+        return Table(self.spark, f"{self._output_dir}/changes/{table}", f"{BY_TABLE[table]}, base_version BIGINT")
+
+    def _merged(self, table: str) -> Table:
+        return Table(self.spark, f"{self._output_dir}/{table}", BY_TABLE[table])
+
+    def _with_base_version(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add a number for the change time, even a null one, that the base has for each key. Null if it has no row."""
+        key, version = PRIMARY_KEY[table], F.xxhash64(CHANGE_TIME[table]).alias("base_version")
+        return rows.join(matching(self._base.read(table), rows, key).select(*key, version), key, "left")
 
 
 def prior_copy(spark: SparkSession, folder: str) -> FileSource:

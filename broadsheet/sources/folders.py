@@ -31,7 +31,7 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Create a small text file that readers see whole or not at all; fail if it exists."""
+        """Create a small text file that readers see whole or not at all. It must not exist; this is no lock."""
         draft, target = self._child(f"{name}.{uuid4().hex}.draft"), self._child(name)
         stream = self._files.create(draft, False)
         try:

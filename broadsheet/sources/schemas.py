@@ -31,6 +31,21 @@ FEED_PAGES = "run_id STRING, page_no INT, scraped_at TIMESTAMP, body STRING"
 
 WATERMARKS = "dag_id STRING, table_name STRING, last_updated_at TIMESTAMP, updated_at TIMESTAMP"
 
+# The key columns of a star schema that was written elsewhere. Authors and readers share one table there.
+GOLD_TABLES = {
+    "gold_dim_person": "person_key BIGINT, role STRING, person_id STRING",
+    "gold_dim_article": """
+        article_key BIGINT, article_id STRING, author_key BIGINT, published_date_key BIGINT, created_date_key BIGINT
+    """,
+    "gold_fact_activity": """
+        activity_key BIGINT, article_key BIGINT, author_key BIGINT,
+        published_date_key BIGINT, created_date_key BIGINT, updated_date_key BIGINT
+    """,
+    "gold_fact_impression": """
+        impression_id STRING, article_key BIGINT, reader_key BIGINT, author_key BIGINT, read_date_key BIGINT
+    """,
+}
+
 BY_TABLE = {
     "authors": AUTHORS,
     "readers": READERS,
@@ -41,6 +56,7 @@ BY_TABLE = {
     "raw_impressions": IMPRESSION_LOG,
     "feed_pages": FEED_PAGES,
     "etl_watermark": WATERMARKS,
+    **GOLD_TABLES,
 }
 
 # The tables of the source database, each with the column that tells when a row last changed.
@@ -52,6 +68,9 @@ CHANGE_TIME = {
     "article_deleted": "deleted_at",
 }
 
+# For each of them, a time that a row keeps for good.
+FIXED_TIME = CHANGE_TIME | dict.fromkeys(("authors", "readers", "articles"), "created_at")
+
 PRIMARY_KEY = {
     "authors": ["author_id"],
     "readers": ["reader_id"],

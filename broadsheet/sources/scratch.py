@@ -3,14 +3,14 @@
 import json
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.session import is_local
+from broadsheet.session import apply_defaults, is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -51,6 +51,19 @@ def temporary(rows: DataFrame, spark: SparkSession | None = None, /, **aggregate
         made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)
 
 
+class Scratch(ExitStack):
+    """Any number of `temporary` copies, which all go when the block ends."""
+
+    def measured(self, rows: DataFrame, /, **aggregates: Column) -> Measured:
+        """The written rows, and aggregates taken while writing them."""
+        apply_defaults(rows.sparkSession)
+        return self.enter_context(temporary(rows, **aggregates))
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """The written rows."""
+        return self.measured(rows)[0]
+
+
 def _write_and_read(rows: DataFrame, spark: SparkSession, folder: str, aggregates: dict[str, Column]) -> Measured:
     measures = dict.fromkeys(aggregates)
     if aggregates:

@@ -38,7 +38,7 @@ class _Version:
 class Table:
     """A table as it stood when this object first used it, plus the writes made through the object.
 
-    If another job has written the table since, the next write fails instead of undoing that work.
+    A table must have one writer at a time. Nothing here locks it.
 
     Attributes:
         schema: The columns in DDL. Written rows are reduced and cast to them.
@@ -94,10 +94,6 @@ class Table:
         replaced = set(self._folders(partitions))
         return self._write(rows, keep=[folder for folder in self._current.folders if folder not in replaced])
 
-    def reload(self) -> None:
-        """Catch up with what other jobs have written."""
-        vars(self).pop("_current", None)
-
     def unused_folders(self) -> list[str]:
         """Paths left by replaced or failed writes, which are safe to delete while no job is running."""
         in_use = set(self._current.folders)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from broadsheet.functions.times import local_date_key
-from broadsheet.operators.joins import named_by
+from broadsheet.operators.joins import matching, named_by
 from broadsheet.operators.merge import collapse_versions
 from broadsheet.session import concurrently
 from broadsheet.sources import schemas
 from broadsheet.sources.base import Source
+from broadsheet.sources.scratch import temporary
 from broadsheet.streaming.runner import Inbox
 from broadsheet.warehouse import articles, reads
 from broadsheet.warehouse.calendar import ensure_calendar
@@ -33,14 +34,12 @@ def stream_reads(inbox: Inbox, source: Source, warehouse_dir: str) -> StreamingQ
 
     def load(batch: DataFrame, now: datetime) -> None:
         warehouse = Warehouse(inbox.spark, warehouse_dir)
-        own_dates, earlier_dates, *_ = concurrently(
+        dates, *_ = concurrently(
             inbox.spark,
             lambda: reads.read_dates(batch),
-            lambda: [] if inbox.repeats_keep_time else reads.stored_dates(warehouse, batch),
             lambda: merge_readers(warehouse, named_by(source.read("readers"), batch, "reader_id"), now, HOURLY),
             lambda: ensure_calendar(warehouse),
         )
-        dates = {*own_dates, *earlier_dates}
         corrected = batch.withColumn("device_type", F.col("last_device"))
         concurrently(
             inbox.spark,
@@ -49,7 +48,7 @@ def stream_reads(inbox: Inbox, source: Source, warehouse_dir: str) -> StreamingQ
         )
         refresh_mart(warehouse, dates, now)
 
-    return inbox.start(inbox.read(schemas.IMPRESSION_LOG), first_deliveries, load)
+    return inbox.start_on_reads(inbox.read(schemas.IMPRESSION_LOG), first_deliveries, load)
 
 
 def stream_articles(inbox: Inbox, source: Source, warehouse_dir: str) -> StreamingQuery:
@@ -63,11 +62,11 @@ def stream_articles(inbox: Inbox, source: Source, warehouse_dir: str) -> Streami
             lambda: merge_authors(warehouse, named_by(source.read("authors"), batch, "author_id"), now, HOURLY),
         )
         merged = warehouse.int_articles.read().join(batch.select("id", "first_published_at"), "id")
-        current = articles.with_author_keys(warehouse, merged)
-        # The dimension keeps the date of the first version, even if later ones came in the same batch.
-        as_first_seen = current.withColumn("published_date_key", local_date_key(F.col("first_published_at")))
-        articles.merge_article_dimension(warehouse, as_first_seen, now, HOURLY)
-        articles.replace_activity(warehouse, current, now)
+        with temporary(articles.with_author_keys(warehouse, merged)) as (current, _):
+            # The dimension keeps the date of the first version, even if later ones came in the same batch.
+            as_first_seen = current.withColumn("published_date_key", local_date_key(F.col("first_published_at")))
+            articles.merge_article_dimension(warehouse, as_first_seen, now, HOURLY)
+            articles.replace_activity(warehouse, current, now)
 
     return inbox.start(inbox.read(schemas.ARTICLE_LOG), articles.replay_versions, load)
 
@@ -85,7 +84,8 @@ def stream_deletes(inbox: Inbox, source: Source, warehouse_dir: str) -> Streamin
         warehouse = Warehouse(inbox.spark, warehouse_dir)
         is_news = ~F.col("is_deleted") | (F.col("hard_deleted") & (F.col("logged_at") > F.col("deleted_at")))
         logged = warehouse.dim_article.read().join(batch, "article_id").where(is_news)
-        deletes = absent_from_source(logged, source.read("articles"))
+        reinserted = matching(source.read("articles"), batch.withColumnRenamed("article_id", "id"), ["id"])
+        deletes = absent_from_source(logged, reinserted)
         flag_hard_deletes(warehouse, deletes.withColumn("deleted_at", F.col("logged_at")), now)
 
     return inbox.start(inbox.read(schemas.DELETE_LOG), latest_entries, load)

@@ -32,7 +32,7 @@ def stream_read_counts(inbox: Inbox, source: Source, warehouse_dir: str) -> Stre
         warehouse = Warehouse(inbox.spark, warehouse_dir)
         ledger, dates = warehouse.counted_reads, partition_values(batch, "date_key")
         categories = source.read("articles").select(F.col("id").alias("article_id"), "category")
-        new_reads = unseen(batch, ledger.read(dates if inbox.repeats_keep_time else None), READ_KEY)
+        new_reads = unseen(batch, ledger.read(dates), READ_KEY)
         ledger.append(new_reads.join(categories, "article_id", "left"))
         timed = ledger.read(dates).dropna(subset="read_hour").drop(*READ_KEY)
         hours = sum_side_by_side([timed], ["date_key", "read_hour", "category"])
@@ -48,7 +48,7 @@ def stream_read_counts(inbox: Inbox, source: Source, warehouse_dir: str) -> Stre
         F.col("is_completed").eqNullSafe(True).cast("int").alias("completed_reads"),
         F.coalesce("read_duration_sec", F.lit(0)).alias("total_duration_sec"),
     )
-    return inbox.start(counts, lambda batch: first_per_key(batch, READ_KEY, ["row_id"]), load)
+    return inbox.start_on_reads(counts, lambda batch: first_per_key(batch, READ_KEY, ["row_id"]), load)
 
 
 def stream_page_counts(inbox: Inbox, warehouse_dir: str) -> StreamingQuery:

@@ -9,10 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from broadsheet.session import apply_defaults
 from broadsheet.sources.scratch import scratch_folder, temporary
 
 logger = logging.getLogger(__name__)
 
+Reduce = Callable[[DataFrame], DataFrame]
+Load = Callable[[DataFrame, datetime], None]
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -24,7 +28,7 @@ class Inbox:
         interval: How often to look for files, such as `5 minutes`. Without it the stream loads what
             has arrived and then ends.
         repeats_keep_time: Whether the sender guarantees that all deliveries of a read have the same date
-            and time. A batch of reads then searches its own dates for repeats, not all stored ids.
+            and time. The streams over reads then find repeats under that date, and keep no state.
     """
 
     spark: SparkSession
@@ -39,9 +43,7 @@ class Inbox:
         limits = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
         return self.spark.readStream.schema(schema).options(**limits).parquet(self.folder)
 
-    def start(
-        self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], load: Callable[[DataFrame, datetime], None]
-    ) -> StreamingQuery:
+    def start(self, rows: DataFrame, reduce: Reduce, load: Load) -> StreamingQuery:
         """Call `load` with each micro-batch of `rows`, after `reduce` has left one row per key, and the time."""
 
         def handle(batch: DataFrame, batch_number: int) -> None:
@@ -51,7 +53,19 @@ class Inbox:
             logger.info("Loaded batch %d of %s", batch_number, self.folder)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return rows.writeStream.foreachBatch(handle).trigger(**trigger).start(checkpointLocation=self.checkpoint_dir)
+        writer = rows.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
+        return writer.start(checkpointLocation=self.checkpoint_dir)
+
+    def start_on_reads(self, deliveries: DataFrame, reduce: Reduce, load: Load) -> StreamingQuery:
+        """Like `start`, but the aggregation `reduce` covers all deliveries of a read so far, not just the batch's.
+
+        Spark looks them up by key in its state store. So `load` always sees a read under the date that it
+        is stored under, and need not search the other dates for it.
+        """
+        if self.repeats_keep_time:
+            return self.start(deliveries, reduce, load)
+        apply_defaults(self.spark)
+        return self.start(reduce(deliveries), lambda updated: updated, load)
 
 
 def replay_log(log: DataFrame, arrival: Column, start: Callable[[Inbox], StreamingQuery], deliveries: int = 2) -> None:

@@ -8,10 +8,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.times import instant, utc_date
+from broadsheet.functions.times import instant, month_label, utc_date
 from broadsheet.operators.joins import matching
 from broadsheet.operators.keys import row_ids
-from broadsheet.operators.merge import last_per_key, replace_by_key, update_from
+from broadsheet.operators.merge import last_per_key, replace_by_key, unseen, update_from
 from broadsheet.session import concurrently
 from broadsheet.sources.base import Source
 from broadsheet.sources.scratch import temporary
@@ -21,14 +21,14 @@ from broadsheet.warehouse.merging import merge_dimension, merge_partitions
 from broadsheet.warehouse.people import merge_authors
 from broadsheet.warehouse.rules import BACKFILL, LoadRules
 
+TEXT_KEY = ["id", "content_hash"]
+
 
 def load_articles(
     warehouse: Warehouse, batch: DataFrame, authors: DataFrame, as_of: datetime, rules: LoadRules
 ) -> None:
     """Load source articles, and the `authors` they need, into all the tables that hold them."""
-    with temporary(prepare_articles(warehouse, batch, authors, as_of, rules)) as (articles, _):
-        merge_article_dimension(warehouse, articles, as_of, rules)
-        replace_activity(warehouse, articles, as_of)
+    _load_star(warehouse, prepare_articles(warehouse, batch, authors, as_of, rules), as_of, rules)
 
 
 def prepare_articles(
@@ -51,16 +51,26 @@ def merge_intermediate_articles(warehouse: Warehouse, batch: DataFrame, as_of: d
     store_intermediate_articles(warehouse, enriched, as_of, rules)
     if is_first_load:
         # The table is the batch, and reading it spares counting the words again.
-        return table.read().drop("content")
-    if rules.star_from_intermediate:
-        return matching(table.read().drop("content"), batch, ["id"])
-    return enriched.drop("content")
+        return table.read()
+    return matching(table.read(), batch, ["id"]) if rules.star_from_intermediate else enriched.drop("content")
 
 
 def store_intermediate_articles(warehouse: Warehouse, enriched: DataFrame, as_of: datetime, rules: LoadRules) -> None:
-    """Upsert enriched articles, rewriting only the years in which an updated one was created."""
-    rows = stamp(enriched, as_of).withColumn("created_year", F.year(utc_date(F.col("created_at"))))
-    merge_partitions(warehouse.int_articles, rows, ["id"], [*rules.int_articles, "dw_updated_at"])
+    """Upsert enriched articles, which are read more than once.
+
+    New texts are appended to a table of their own, and never rewritten. The narrow rows that point to them
+    follow, and are rewritten for the years in which an updated article was created.
+    """
+    rows = stamp(enriched, as_of).withColumns(
+        {
+            "content_hash": F.xxhash64("content"),
+            "load_month": month_label(instant(as_of)),
+            "created_year": F.year(utc_date(F.col("created_at"))),
+        }
+    )
+    texts = warehouse.article_texts
+    texts.append(unseen(rows, texts.read(), TEXT_KEY))
+    merge_partitions(warehouse.int_articles, rows.drop("content"), ["id"], [*rules.int_articles, "dw_updated_at"])
 
 
 def replay_versions(log: DataFrame) -> DataFrame:
@@ -95,21 +105,21 @@ def replace_activity(warehouse: Warehouse, articles: DataFrame, as_of: datetime)
     fact.overwrite(replace_by_key(fact.read(), keyed, snapshots, ["article_key"]))
 
 
-def build_article_dimension(warehouse: Warehouse, source: Source, as_of: datetime) -> DataFrame:
-    """Merge a source's authors, and all articles by them, straight into the two dimensions.
+def keyed_source_articles(warehouse: Warehouse, source: Source, as_of: datetime) -> DataFrame:
+    """Merge a source's authors into their dimension, and return its articles without text, `with_author_keys`."""
+    merge_authors(warehouse, source.read("authors"), as_of, BACKFILL)
+    return with_author_keys(warehouse, enrich_articles(source.read("articles")).drop("content"))
 
-    This skips the intermediate table. It returns the articles as `with_author_keys` gives them.
-    """
-    authors = source.read("authors")
-    merge_authors(warehouse, authors, as_of, BACKFILL)
-    articles = with_author_keys(warehouse, enrich_articles(matching(source.read("articles"), authors, ["author_id"])))
-    merge_article_dimension(warehouse, articles, as_of, BACKFILL)
-    return articles
+
+def build_article_dimension(warehouse: Warehouse, source: Source, as_of: datetime) -> None:
+    """Merge a source's authors, and all articles by them, into the two dimensions, past the intermediate table."""
+    with temporary(keyed_source_articles(warehouse, source, as_of)) as (articles, _):
+        merge_article_dimension(warehouse, articles, as_of, BACKFILL)
 
 
 def build_activity(warehouse: Warehouse, source: Source, as_of: datetime) -> None:
     """Like `build_article_dimension`, and write the articles' activity rows too."""
-    replace_activity(warehouse, build_article_dimension(warehouse, source, as_of), as_of)
+    _load_star(warehouse, keyed_source_articles(warehouse, source, as_of), as_of, BACKFILL)
 
 
 def set_engagement(warehouse: Warehouse, engagement: DataFrame, as_of: datetime) -> None:
@@ -119,3 +129,9 @@ def set_engagement(warehouse: Warehouse, engagement: DataFrame, as_of: datetime)
     )
     fact = warehouse.fact_activity
     fact.overwrite(update_from(fact.read(), changes, ["article_key"]))
+
+
+def _load_star(warehouse: Warehouse, keyed: DataFrame, as_of: datetime, rules: LoadRules) -> None:
+    with temporary(keyed) as (articles, _):
+        merge_article_dimension(warehouse, articles, as_of, rules)
+        replace_activity(warehouse, articles, as_of)

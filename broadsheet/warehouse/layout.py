@@ -7,13 +7,19 @@ from broadsheet.sources import schemas
 from broadsheet.sources.scratch import scratch_folder
 from broadsheet.sources.tables import Table
 
+HOURLY_JOB = "hourly_load"
+FEED_JOB = "feed_ingest"
+
 _AUDIT = "dw_created_at TIMESTAMP, dw_updated_at TIMESTAMP"
 
 INT_ARTICLES = f"""
-    {schemas.ARTICLES}, content_length INT, word_count INT, days_to_publish INT,
-    is_published BOOLEAN, is_deleted BOOLEAN, created_year INT, {_AUDIT}
+    id STRING, title STRING, content_hash BIGINT, category STRING, slug STRING, published_at TIMESTAMP,
+    author_id STRING, created_at TIMESTAMP, updated_at TIMESTAMP, deleted_at TIMESTAMP, content_length INT,
+    word_count INT, days_to_publish INT, is_published BOOLEAN, is_deleted BOOLEAN, created_year INT, {_AUDIT}
 """
 
+ARTICLE_TEXTS = "id STRING, content_hash BIGINT, content STRING, load_month STRING"
+
 INT_IMPRESSIONS = f"""
     {schemas.IMPRESSIONS}, device_class STRING, read_duration_min DECIMAL(10,2),
     hour_of_day INT, day_of_week INT, read_date_key INT, {_AUDIT}
@@ -80,10 +86,12 @@ REJECTED_STORIES = f"""
 """
 
 FEED_RUNS = """
-    run_id STRING, last_scraped_at TIMESTAMP, total BIGINT, failed BIGINT, without_id BIGINT,
-    loaded BIGINT, aborted BOOLEAN
+    run_id STRING, run_at TIMESTAMP, pages BIGINT, pages_cut BIGINT, since TIMESTAMP, last_scraped_at TIMESTAMP,
+    total BIGINT, failed BIGINT, without_id BIGINT, loaded BIGINT, aborted BOOLEAN
 """
 
+APPLIED_STORIES = "run_id STRING, page_no INT, pos INT, scrape_date_key INT"
+
 LOAD_RUNS = """
     as_of TIMESTAMP, articles_extracted BIGINT, reads_extracted BIGINT, dim_articles BIGINT, facts_added BIGINT,
     reads_rejected BIGINT, dates_refreshed BIGINT, article_watermark TIMESTAMP, read_watermark TIMESTAMP
@@ -123,8 +131,11 @@ class Warehouse:
         self.stg_articles = add("raw/stg_articles", schemas.ARTICLES)
         self.stg_impressions = add("raw/stg_impressions", schemas.IMPRESSIONS)
         self.dq_report = add("raw/dq_report", DQ_REPORT, partition_by="scrape_date_key")
+        by_scrape_date = {"partition_by": "scrape_date_key", "rebalance": False}
+        self.feed_pages = add("raw/feed_pages", f"{schemas.FEED_PAGES}, scrape_date_key INT", **by_scrape_date)
 
-        # There are few years, so a task can write to them all and the article texts need no shuffle.
+        self.article_texts = add("intermediate/texts", ARTICLE_TEXTS, partition_by="load_month", rebalance=False)
+        # There are few years, so a task can write to them all without a shuffle.
         self.int_articles = add("intermediate/articles", INT_ARTICLES, partition_by="created_year", rebalance=False)
         self.int_impressions = add("intermediate/article_impressions", INT_IMPRESSIONS, partition_by="read_date_key")
 
@@ -146,10 +157,13 @@ class Warehouse:
         self.counted_reads = add("monitors/counted_reads", COUNTED_READS, partition_by="date_key")
         self.counted_pages = add("monitors/counted_pages", COUNTED_PAGES, partition_by="date_key")
 
-        self.watermarks = add("control/etl_watermark", schemas.WATERMARKS)
+        # These two jobs may run at the same time, so they share no table.
+        self.watermarks = {job: add(f"control/watermarks/{job}", schemas.WATERMARKS) for job in (HOURLY_JOB, FEED_JOB)}
         self.backfill_progress = add("control/backfill_progress", schemas.WATERMARKS)
         self.load_runs = add("control/load_runs", LOAD_RUNS)
         self.feed_runs = add("control/feed_runs", FEED_RUNS)
+        self.applied_stories = add("control/applied_stories", APPLIED_STORIES, **by_scrape_date)
+        self.stale_mart_dates = add("control/stale_mart_dates", "read_date_key INT")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":

@@ -49,5 +49,5 @@ def refresh_mart(warehouse: Warehouse, dates: Collection[Partition], as_of: date
 
     Distinct counts cannot be added up across batches, so each date is taken from all its facts.
     """
-    rows = mart_rows(star or StoredStar(warehouse, dates)).where(F.col("read_date_key").isin(*dates))
+    rows = mart_rows((star or StoredStar(warehouse)).on_dates(dates))
     warehouse.mart_article.replace_partitions(dates, stamp(rows, as_of))

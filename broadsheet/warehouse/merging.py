@@ -17,7 +17,7 @@ from broadsheet.warehouse.enrich import stamp
 def merge_dimension(
     dimension: Table, batch: DataFrame, natural_id: str, overwrite: Collection[str], as_of: datetime
 ) -> None:
-    """Upsert by natural id. Stored rows keep their surrogate keys, and new ones get higher keys."""
+    """Upsert a written batch by natural id. Stored rows keep their surrogate keys, and new ones get higher keys."""
     unkeyed = stamp(batch, as_of).withColumn(dimension.key_column, F.lit(None).cast("bigint"))
     with_keys = partial(fill_surrogate_keys, key=dimension.key_column, natural_id=natural_id, after=dimension.last_key)
     if dimension.has_rows():

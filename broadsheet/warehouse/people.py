@@ -1,9 +1,12 @@
 """The author and reader dimensions. Changes overwrite the stored row; no history is kept."""
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from broadsheet.sources.scratch import Scratch
+from broadsheet.sources.tables import Table
 from broadsheet.warehouse.enrich import enrich_authors, enrich_readers
 from broadsheet.warehouse.layout import Warehouse
 from broadsheet.warehouse.merging import merge_dimension
@@ -12,9 +15,15 @@ from broadsheet.warehouse.rules import LoadRules
 
 def merge_authors(warehouse: Warehouse, authors: DataFrame, as_of: datetime, rules: LoadRules) -> None:
     """Merge source authors into the author dimension."""
-    merge_dimension(warehouse.dim_author, enrich_authors(authors), "author_id", rules.dim_author, as_of)
+    _merge_people(warehouse.dim_author, enrich_authors(authors), "author_id", rules.dim_author, as_of)
 
 
 def merge_readers(warehouse: Warehouse, readers: DataFrame, as_of: datetime, rules: LoadRules) -> None:
     """Merge source readers into the reader dimension."""
-    merge_dimension(warehouse.dim_reader, enrich_readers(readers), "reader_id", rules.dim_reader, as_of)
+    _merge_people(warehouse.dim_reader, enrich_readers(readers), "reader_id", rules.dim_reader, as_of)
+
+
+def _merge_people(dimension: Table, people: DataFrame, key: str, overwrite: Collection[str], as_of: datetime) -> None:
+    """A merge into stored rows reads its batch several times, and a live source might answer differently each time."""
+    with Scratch() as scratch:
+        merge_dimension(dimension, scratch.table(people) if dimension.has_rows() else people, key, overwrite, as_of)

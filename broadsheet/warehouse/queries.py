@@ -17,16 +17,16 @@ from broadsheet.operators.merge import collapse_versions, first_per_key
 from broadsheet.session import concurrently
 from broadsheet.sources.base import Source
 from broadsheet.sources.files import FileSource, prior_copy
-from broadsheet.sources.scratch import materialize
+from broadsheet.sources.scratch import materialize, temporary
 from broadsheet.sources.tables import Table
 from broadsheet.timeline import CURRENT_COPY_AT, PRIOR_COPY_AT
 from broadsheet.warehouse import articles, mart, raw, reads, views
 from broadsheet.warehouse.enrich import AUDIT_COLUMNS, enrich_reads
-from broadsheet.warehouse.layout import Warehouse
+from broadsheet.warehouse.layout import HOURLY_JOB, Warehouse
 from broadsheet.warehouse.people import merge_authors, merge_readers
 from broadsheet.warehouse.rules import BACKFILL, HOURLY, LoadRules
 from broadsheet.warehouse.star import SourceStar, StoredStar
-from broadsheet.warehouse.watermarks import HOURLY_JOB, read_watermarks
+from broadsheet.warehouse.watermarks import read_watermarks
 
 INT_ARTICLE_COLUMNS = (
     "id title content category word_count published_at author_id created_at updated_at deleted_at "
@@ -117,7 +117,7 @@ def int_articles_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     prior, warehouse = prior_copy(spark, data_dir), Warehouse.scratch(spark)
     articles.merge_intermediate_articles(warehouse, prior.read("articles"), PRIOR_COPY_AT, BACKFILL)
     articles.merge_intermediate_articles(warehouse, _changed(FileSource(spark, data_dir)), CURRENT_COPY_AT, HOURLY)
-    return warehouse.int_articles.read().select(*INT_ARTICLE_COLUMNS)
+    return views.articles_with_texts(warehouse).select(*INT_ARTICLE_COLUMNS)
 
 
 def int_impressions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,9 +133,10 @@ def raw_log_rebuild_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the intermediate articles from the raw log alone, with the number of log rows behind each."""
     warehouse = Warehouse.scratch(spark)
     log = FileSource(spark, data_dir).read("raw_articles")
-    articles.store_intermediate_articles(warehouse, articles.replay_versions(log), CURRENT_COPY_AT, HOURLY)
+    with temporary(articles.replay_versions(log)) as (replayed, _):
+        articles.store_intermediate_articles(warehouse, replayed, CURRENT_COPY_AT, HOURLY)
     sizes = log.groupBy("id").agg(F.count("*").alias("log_rows"))
-    return warehouse.int_articles.read().join(sizes, "id").select(*INT_ARTICLE_COLUMNS, "log_rows")
+    return views.articles_with_texts(warehouse).join(sizes, "id").select(*INT_ARTICLE_COLUMNS, "log_rows")
 
 
 def dim_author_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,8 +170,8 @@ def dim_article_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the changed articles into their dimension. Author and date keys keep their first values."""
 
     def load(warehouse: Warehouse, batch: DataFrame, authors: DataFrame, as_of: datetime, rules: LoadRules) -> None:
-        prepared = articles.prepare_articles(warehouse, batch, authors, as_of, rules)
-        articles.merge_article_dimension(warehouse, prepared, as_of, rules)
+        with temporary(articles.prepare_articles(warehouse, batch, authors, as_of, rules)) as (prepared, _):
+            articles.merge_article_dimension(warehouse, prepared, as_of, rules)
 
     return views.articles_with_ids(_load_prior_then_changes(spark, data_dir, load)).select(*DIM_ARTICLE_COLUMNS)
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.times import instant
+from broadsheet.operators.joins import named_by
 from broadsheet.operators.keys import row_ids
 from broadsheet.sources.base import Source
 from broadsheet.sources.tables import Table
@@ -26,6 +27,12 @@ def reads_between(source: Source, since: datetime | None, until: datetime | None
     return source.changed("article_impressions", since, until)
 
 
+def late_reads(source: Source, deliveries: DataFrame, since: datetime) -> DataFrame:
+    """The reads from before `since`, however old, that a log of deliveries shows to have arrived after it."""
+    arrived = deliveries.where(F.col("extracted_at") > instant(since))
+    return named_by(reads_between(source, None, since), arrived, "impression_id")
+
+
 def reads_after(source: Source, watermark: datetime) -> DataFrame:
     """Every read later than the watermark, even one that a wrong clock dates in the future."""
     return source.read("article_impressions").where(F.col("read_at") > instant(watermark))

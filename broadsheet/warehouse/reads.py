@@ -3,7 +3,7 @@
 Each step looks up which reads of its batch are stored already, so a replay doubles nothing. It
 searches only the partitions of the date keys in `dates`, or all if that is None. In the source
 table a read has one date for good, so there `read_dates` is enough. A repeated delivery may carry
-another date than the first, which `stored_dates` finds.
+another date than the first, so streams pass on the first delivery instead.
 """
 
 from collections.abc import Collection
@@ -15,15 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.labels import first_label
-from broadsheet.functions.times import date_key
+from broadsheet.functions.times import date_key, instant
 from broadsheet.operators.joins import matching
-from broadsheet.operators.merge import insert_if_absent, replace_by_key, unseen
+from broadsheet.operators.merge import conform, insert_if_absent, replace_by_key, unseen, update_from
 from broadsheet.session import concurrently
 from broadsheet.sources.scratch import temporary
 from broadsheet.sources.tables import Partition, partition_values
 from broadsheet.warehouse.enrich import enrich_reads, stamp
 from broadsheet.warehouse.layout import Warehouse
-from broadsheet.warehouse.merging import merge_partitions, partitions_holding
+from broadsheet.warehouse.merging import partitions_holding
 from broadsheet.warehouse.rules import LoadRules
 from broadsheet.warehouse.star import Star, StoredStar
 
@@ -45,11 +45,6 @@ def read_dates(reads: DataFrame) -> list[Partition]:
     return partition_values(reads.withColumn("read_date_key", date_key(F.col("read_date"))), "read_date_key")
 
 
-def stored_dates(warehouse: Warehouse, reads: DataFrame) -> list[Partition]:
-    """The date keys under which any of these reads is stored already. This scans all stored ids."""
-    return partitions_holding(warehouse.int_impressions, reads, READ_KEY)
-
-
 def load_reads(warehouse: Warehouse, batch: DataFrame, as_of: datetime, rules: LoadRules, dates: Dates) -> FactLoad:
     """Load source reads into the intermediate table and the fact. The dimensions must be loaded first."""
     _, outcome = concurrently(
@@ -63,12 +58,21 @@ def load_reads(warehouse: Warehouse, batch: DataFrame, as_of: datetime, rules: L
 def merge_intermediate_reads(
     warehouse: Warehouse, batch: DataFrame, as_of: datetime, rules: LoadRules, dates: Dates = None
 ) -> None:
-    """Keep each read once, enriched, whether or not it can become a fact."""
+    """Keep each read once, enriched, whether or not it can become a fact.
+
+    New reads are appended. A date is rewritten only if a repeat really corrects one of its reads.
+    """
     table, enriched = warehouse.int_impressions, stamp(enrich_reads(batch), as_of)
-    if rules.int_impressions:
-        merge_partitions(table, enriched, READ_KEY, [*rules.int_impressions, "dw_updated_at"], dates)
-    else:
-        table.append(unseen(enriched, table.read(dates), READ_KEY))
+    stored, corrected = table.read(dates), []
+    rows = conform(unseen(enriched, stored, READ_KEY), stored.schema)
+    if rules.int_impressions and table.has_rows(dates):
+        correctable = F.struct(*rules.int_impressions)
+        repeats = stored.join(enriched.select(*READ_KEY, correctable.alias("latest")), READ_KEY)
+        differing = repeats.where(correctable != F.col("latest"))
+        if corrected := partition_values(differing, table.partition_by):
+            changes = differing.select(*READ_KEY, "latest.*", instant(as_of).alias("dw_updated_at"))
+            rows = rows.unionByName(update_from(table.read(corrected), changes, READ_KEY))
+    table.replace_partitions(corrected, rows)
 
 
 def append_facts(warehouse: Warehouse, batch: DataFrame, as_of: datetime, dates: Dates = None) -> FactLoad:
@@ -98,8 +102,13 @@ def append_facts(warehouse: Warehouse, batch: DataFrame, as_of: datetime, dates:
 
 
 def retry_quarantine(warehouse: Warehouse, as_of: datetime) -> FactLoad:
-    """Move the quarantined reads whose article, reader and author have since arrived into the fact."""
+    """Move the quarantined reads whose article, reader and author have since arrived into the fact.
+
+    Their dates are first noted as stale in the mart, because nothing else tells them afterwards.
+    """
     quarantine = warehouse.rejected_impressions
+    resolving = _join_keys(quarantine.read(), StoredStar(warehouse), "inner")
+    warehouse.stale_mart_dates.append(resolving.select("read_date_key").distinct())
     return append_facts(warehouse, quarantine.read(), as_of, quarantine.partitions())
 
 

@@ -23,7 +23,7 @@ class LoadRules:
 
 
 _DELETE_STATE = ("deleted_at", "is_deleted")
-_CONTENT = ("content", "content_length", "word_count")
+_CONTENT = ("content_hash", "content_length", "word_count")
 _PUBLICATION = ("published_at", "is_published", "days_to_publish")
 
 HOURLY = LoadRules(

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.functions.times import date_of_key
 from broadsheet.operators.joins import matching
 from broadsheet.sources.base import Source
 from broadsheet.sources.tables import Partition
@@ -28,6 +29,10 @@ class Star(ABC):
     def reads(self, *dimensions: str) -> DataFrame:
         """The read facts with the attributes of the named dimensions: `article`, `reader`, `author`."""
 
+    @abstractmethod
+    def on_dates(self, dates: Collection[Partition]) -> "Star":
+        """The same star with only the reads of these date keys, which the scan itself picks out."""
+
     def activity_by_category(self) -> DataFrame:
         """The activity fact with each article's category."""
         return self.activity.join(self.articles.select("article_key", "category"), "article_key")
@@ -77,13 +82,16 @@ class StoredStar(Star):
     def reads(self, *dimensions: str) -> DataFrame:
         return self._join(self._warehouse.fact_impression.read(self._dates), dimensions)
 
+    def on_dates(self, dates: Collection[Partition]) -> Star:
+        return StoredStar(self._warehouse, dates)
+
 
 class SourceStar(Star):
     """What loading the whole source would give, without writing it. Natural ids serve as the keys."""
 
     def __init__(self, source: Source, reads: DataFrame | None = None):
         self._source = source
-        self._reads = reads
+        self._given_reads = reads
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -113,6 +121,13 @@ class SourceStar(Star):
     def reads(self, *dimensions: str) -> DataFrame:
         # Nothing has checked these reads, so all three joins are needed to drop those that are no facts.
         every = ("article", "reader", "author")
-        reads = self._source.read("article_impressions") if self._reads is None else self._reads
-        keyed = reads.withColumnsRenamed({f"{name}_id": f"{name}_key" for name in every})
+        keyed = self._reads.withColumnsRenamed({f"{name}_id": f"{name}_key" for name in every})
         return enrich.enrich_reads(self._join(keyed, every))
+
+    def on_dates(self, dates: Collection[Partition]) -> Star:
+        days = [date_of_key(F.lit(int(key))) for key in dates if key is not None]
+        return SourceStar(self._source, self._reads.where(F.col("read_date").isin(*days)))
+
+    @cached_property
+    def _reads(self) -> DataFrame:
+        return self._source.read("article_impressions") if self._given_reads is None else self._given_reads

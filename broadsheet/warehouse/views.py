@@ -2,9 +2,15 @@
 
 from pyspark.sql import DataFrame
 
+from broadsheet.warehouse.articles import TEXT_KEY
 from broadsheet.warehouse.layout import Warehouse
 
 
+def articles_with_texts(warehouse: Warehouse) -> DataFrame:
+    """The intermediate articles with their current `content`."""
+    return warehouse.int_articles.read().join(warehouse.article_texts.read().drop("load_month"), TEXT_KEY)
+
+
 def articles_with_ids(warehouse: Warehouse) -> DataFrame:
     """The article dimension with `author_id`."""
     return warehouse.dim_article.read().join(_author_ids(warehouse), "author_key")

@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.times import instant
+from broadsheet.operators.joins import union_all
 from broadsheet.sources.tables import Table
 from broadsheet.timeline import HISTORY_START, from_micros
+from broadsheet.warehouse.layout import Warehouse
 from broadsheet.warehouse.merging import replace_where
 
-HOURLY_JOB = "hourly_load"
 HOURLY_TABLES = ("articles", "article_impressions")
-
-FEED_JOB = "feed_ingest"
 FEED_TABLE = "feed_articles"
 
 
@@ -39,6 +38,15 @@ def set_watermarks(state: Table, job: str, marks: Mapping[str, datetime], as_of:
         F.explode(entries).alias("table_name", "last_updated_at"),
         instant(as_of).alias("updated_at"),
     )
-    # Jobs that run at the same time share this table, but never a row of it.
-    state.reload()
     replace_where(state, (F.col("dag_id") == job) & F.col("table_name").isin(*marks), moved)
+
+
+def all_watermarks(warehouse: Warehouse) -> DataFrame:
+    """The watermarks of every job."""
+    return union_all(state.read() for state in warehouse.watermarks.values())
+
+
+def import_watermarks(warehouse: Warehouse, rows: DataFrame) -> None:
+    """Let each job go on from its rows in a watermark table that another system kept."""
+    for job, state in warehouse.watermarks.items():
+        state.overwrite(rows.where(F.col("dag_id") == job))

@@ -8,7 +8,9 @@ from broadsheet.catalog import WAREHOUSE_REPORTS
 from broadsheet.cli import build_parser, main
 from broadsheet.reports import sql as report_sql
 from broadsheet.warehouse import sql as warehouse_sql
-from tests.builders import at
+from broadsheet.warehouse import views
+from broadsheet.warehouse.layout import Warehouse
+from tests.builders import article, at, page, rows_of, story, write_tables
 from tests.comparison import assert_matches_sql
 
 REPORT_SQL = {
@@ -34,6 +36,41 @@ def test_a_report_on_the_stored_warehouse_matches_its_sql(warehouse_dir, awkward
 
 def test_a_loaded_warehouse_passes_verification(warehouse_dir):
     assert main(["verify", "--warehouse", warehouse_dir]) == 0
+    assert main(["verify", "--warehouse", warehouse_dir, "--strict-dates"]) == 1
+
+
+def test_the_published_mart_is_plain_parquet(warehouse_dir, awkward_dir, tmp_path):
+    assert main(["publish", "--warehouse", warehouse_dir, "--to", str(tmp_path)]) == 0
+    assert_matches_sql(pq.read_table(tmp_path / "mart_article"), warehouse_sql.MART_ARTICLE, awkward_dir)
+
+
+def test_cycles_follow_newer_exports_and_late_edits_and_fail_on_an_aborted_run(spark, tmp_path):
+    warehouse = ["--warehouse", str(tmp_path / "warehouse")]
+
+    def cycle(export: str, *options: str) -> int:
+        inputs = ["--source", export, "--pages", f"{export}/feed_pages.parquet", "--edits", str(tmp_path / "edits")]
+        return main(["cycle", *inputs, *warehouse, *options])
+
+    fed = page("first", 1, *[story(name, title="Fed") for name in ("edited", "removed", "same", "late")])
+    articles = [article(name) for name in ("same", "late", "edited", "removed")]
+    assert cycle(write_tables(tmp_path / "older", articles=articles, feed_pages=[fed]), "--as-of", "2024-01-25") == 0
+
+    liked = story("late", "2024-01-24", title="Fed late", statistic={"likeCount": 7})
+    pages = [fed, page("second", 1, liked, scraped_at="2024-01-24"), page("broken", 1, story("x", None))]
+    articles[2:] = [article(name, "2024-01-25T12:00", title="Exported") for name in ("edited", "added")]
+    newer = write_tables(tmp_path / "newer", articles=articles, feed_pages=pages)
+    assert cycle(newer, "--as-of", "2024-01-26", "--load-time", "2024-01-25T23:59") == 1
+    assert main(["load-engagement", "--pages", f"{newer}/feed_pages.parquet", *warehouse]) == 0
+
+    stored = Warehouse(spark, warehouse[1])
+    assert rows_of(stored.dim_article.read(), "article_id", "title", "is_deleted") == [
+        ("added", "Exported", False),
+        ("edited", "Exported", False),
+        ("late", "Fed late", False),
+        ("removed", "Fed", True),
+        ("same", "Fed", False),
+    ]
+    assert rows_of(views.activity_with_ids(stored).where("like_count > 0"), "article_id", "like_count") == [("late", 7)]
 
 
 def test_a_query_shows_its_rows(spark, awkward_dir, capsys):

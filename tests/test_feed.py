@@ -3,12 +3,12 @@
 import pytest
 
 from broadsheet.feed import quality
-from broadsheet.feed.pages import reached_stories, saved_stories
+from broadsheet.feed.pages import reached_stories, run_extents, saved_stories
 from broadsheet.feed.stories import flatten, new_stories
 from broadsheet.plans.feed_ingest import FeedIngest, run_feed_ingest
 from broadsheet.sources.files import EditableSource, FileSource
 from broadsheet.sources.schemas import FEED_PAGES
-from broadsheet.warehouse.layout import Warehouse
+from broadsheet.warehouse.layout import FEED_JOB, Warehouse
 from tests.builders import article, at, frame, page, response, rows_of, story, write_tables
 from tests.failures import LostWrite, failing_write
 
@@ -23,8 +23,11 @@ def test_a_run_ends_at_an_empty_page_a_missing_cursor_or_the_page_limit(spark):
         *[page("blank cursor", 1, story(" ")), page("blank cursor", 2, story("b"))],
         *[page("long", number, story(str(number))) for number in (9, 2, 2, 5, 7)],
     ]
-    reached = flatten(reached_stories(frame(spark, FEED_PAGES, pages), max_pages=3))
-    assert rows_of(reached, "run_id", "id") == [
+    pages = frame(spark, FEED_PAGES, pages)
+    runs = run_extents(pages, max_pages=3)
+    extents = [("blank cursor", 2, 2, 0), ("empty", 3, 2, 0), ("long", 4, 7, 1), ("no cursor", 2, 1, 0)]
+    assert rows_of(runs, "run_id", "pages", "last_page", "pages_cut") == extents
+    assert rows_of(flatten(reached_stories(pages, runs)), "run_id", "id") == [
         *[("blank cursor", "b"), ("blank cursor", None), ("empty", "a")],
         *[("long", "2"), ("long", "5"), ("long", "7"), ("no cursor", "a"), ("no cursor", None)],
     ]
@@ -68,12 +71,13 @@ def test_the_gate_passes_one_failure_in_five_and_an_empty_run(spark):
         return page(f"{failures} of 5", 1, *[story(str(n), title=None if n < failures else "Title") for n in range(5)])
 
     pages = frame(spark, FEED_PAGES, [run(1), run(2), page("empty", 1)])
-    summary = quality.summarize_runs(quality.judge(new_stories(pages, SINCE)), pages)
+    summary = quality.summarize_runs(quality.judge(new_stories(pages, SINCE)), run_extents(pages))
     assert rows_of(summary, "run_id", "failure_rate", "aborted", "loaded") == [
         ("1 of 5", 0.2, False, 4),
         ("2 of 5", 0.4, True, 0),
         ("empty", 0.0, False, 0),
     ]
+    assert rows_of(summary.where("total = 0"), "run_at", "last_scraped_at") == [(at("2024-01-23"), None)]
 
 
 def test_the_report_overwrites_the_flags_of_a_stored_key(spark, tmp_path):
@@ -91,9 +95,9 @@ def test_ingest_reports_an_aborted_run_loads_the_others_and_takes_no_run_twice(s
     bad = page("bad", 1, story("spoilt", title=" "), story("innocent"), scraped_at="2024-01-24")
     pages = frame(spark, FEED_PAGES, [good, bad, good])
 
-    with failing_write(folder, "control/etl_watermark"), pytest.raises(LostWrite):
+    with failing_write(folder, "control/watermarks/feed_ingest"), pytest.raises(LostWrite):
         run_feed_ingest(pages, source, folder)
-    assert run_feed_ingest(pages, source, folder) == FeedIngest(0, 0, 0, 0, 0)
+    assert run_feed_ingest(pages, source, folder) == FeedIngest(0, 0, 0, 0, 0, 0)
 
     assert rows_of(source.read("articles"), "id", "title", "author_id", "updated_at") == [
         ("fresh", "Title", "au1", None),
@@ -101,11 +105,39 @@ def test_ingest_reports_an_aborted_run_loads_the_others_and_takes_no_run_twice(s
     ]
     assert rows_of(source.read("authors"), "author_id", "follower_count", "joined_at") == [("au1", 0, at("2024-01-23"))]
     warehouse = Warehouse(spark, folder)
-    assert rows_of(warehouse.watermarks.read(), "last_updated_at") == [(at("2024-01-23"),)]
-    assert rows_of(warehouse.feed_runs.read().drop("last_scraped_at")) == [
+    assert rows_of(warehouse.watermarks[FEED_JOB].read(), "last_updated_at") == [(at("2024-01-23"),)]
+    assert rows_of(warehouse.feed_runs.read(), "run_id", "total", "failed", "without_id", "loaded", "aborted") == [
         ("bad", 2, 1, 0, 0, True),
         ("good", 3, 0, 1, 2, False),
     ]
     assert rows_of(warehouse.mart_dq_daily.read(), "total_scraped", "total_failed") == [(2, 0), (2, 1)]
     reasons = [("innocent", "run_aborted"), ("spoilt", "missing_title"), (None, "missing_id")]
     assert rows_of(warehouse.rejected_stories.read(), "id", "reason") == reasons
+
+
+def test_a_run_ingested_in_two_deliveries_gives_the_same_tables_as_in_one(spark, tmp_path):
+    """The first page of one run fails the gate alone. The other run's first page moves the watermark past its second."""
+    first = [page("mended", 1, story("a", title=None), story("b")), page("sound", 1, story("x"), story("y"))]
+    second = [page("mended", 2, *map(story, "cde")), page("sound", 2, story("y", title="Repeat"), story("z"))]
+    base = FileSource(spark, write_tables(tmp_path / "source", articles=[article("y")]))
+
+    def tables_after(name: str, *deliveries) -> dict:
+        source, folder = EditableSource(base, str(tmp_path / name / "edits")), str(tmp_path / name / "warehouse")
+        for pages in deliveries:
+            run_feed_ingest(frame(spark, FEED_PAGES, pages), source, folder)
+        stored = {name: table.read() for name, table in Warehouse(spark, folder).tables.items() if table.has_rows()}
+        return {name: rows_of(rows) for name, rows in (stored | {n: source.read(n) for n in ("articles", "authors")}).items()}
+
+    in_two = tables_after("two", first, second)
+    assert [row[0] for row in in_two["articles"]] == list("bcdexyz")
+    assert in_two == tables_after("one", first + second)
+
+
+def test_pages_cut_by_the_limit_are_counted_and_can_be_loaded_without_it(spark, tmp_path):
+    source = EditableSource(FileSource(spark, write_tables(tmp_path / "source")), str(tmp_path / "edits"))
+    pages = frame(spark, FEED_PAGES, [page("long", number, story(f"s{number}")) for number in range(1, 61)])
+    folder = str(tmp_path / "warehouse")
+    for options, loaded in [({}, 50), ({"max_pages": None, "again": True}, 60)]:
+        assert run_feed_ingest(pages, source, folder, **options) == FeedIngest(loaded, loaded, 0, 0, 0, 60 - loaded)
+        assert rows_of(Warehouse(spark, folder).feed_runs.read(), "pages", "pages_cut") == [(60, 60 - loaded)]
+        assert source.read("articles").count() == loaded

@@ -5,7 +5,9 @@ from decimal import Decimal
 from pathlib import Path
 from shutil import copytree
 
+import duckdb
 import pytest
+from pyspark.errors import AnalysisException
 
 from broadsheet.audits.constraints import check_star
 from broadsheet.plans.backfill import run_backfill
@@ -13,11 +15,13 @@ from broadsheet.plans.delete_sync import run_delete_sync
 from broadsheet.plans.increment import run_increment
 from broadsheet.plans.maintenance import run_compaction, run_retry
 from broadsheet.sources.files import FileSource
+from broadsheet.sources.schemas import IMPRESSION_LOG
 from broadsheet.warehouse import views
 from broadsheet.warehouse.enrich import AUDIT_COLUMNS
-from broadsheet.warehouse.layout import Warehouse
+from broadsheet.warehouse.layout import HOURLY_JOB, Warehouse
+from broadsheet.warehouse.publishing import PUBLISHED_TABLES, Publication
 from broadsheet.warehouse.star import StoredStar
-from tests.builders import article, at, read, rows_of, write_tables
+from tests.builders import article, at, frame, read, rows_of, write_tables
 from tests.failures import LostWrite, failing_write
 
 START, HANDOVER, NEXT_RUN = at("2023-11-15"), at("2024-01-15"), at("2024-01-16")
@@ -87,7 +91,7 @@ def copy_of(warehouse: Warehouse, parent: Path) -> str:
 def content(warehouse: Warehouse) -> dict[str, list]:
     """Every table's rows, without the numbers that no other table points to and the records of runs."""
     tables = {name: table for name, table in warehouse.tables.items() if table.has_rows() and "control/" not in name}
-    tables["watermarks"] = warehouse.watermarks
+    tables |= warehouse.watermarks
     return {name: rows_of(table.read().drop("row_id", "activity_key")) for name, table in tables.items()}
 
 
@@ -115,7 +119,7 @@ def test_backfill_fills_every_layer_from_the_first_of_the_month(backfilled):
     rejected = rows_of(backfilled.rejected_impressions.read(), "impression_id", "reason")
     assert rejected == [("early", "no_article"), ("i5", "no_article"), ("i6", "no_reader")]
     assert rows_of(backfilled.raw_impressions.read().groupBy("batch_id").count()) == [("202311", 1), ("202401", 7)]
-    assert rows_of(backfilled.watermarks.read(), "last_updated_at") == [(HANDOVER,), (HANDOVER,)]
+    assert rows_of(backfilled.watermarks[HOURLY_JOB].read(), "last_updated_at") == [(HANDOVER,), (HANDOVER,)]
 
 
 def test_a_stopped_and_then_failed_backfill_resumes_to_the_same_warehouse(spark, first_source, backfilled, tmp_path):
@@ -123,11 +127,11 @@ def test_a_stopped_and_then_failed_backfill_resumes_to_the_same_warehouse(spark,
     assert not run_backfill(first_source, folder, START, HANDOVER, stop_at=at("2023-12-01"))
     stopped = Warehouse(spark, folder)
     assert rows_of(stopped.fact_impression.read(), "impression_id") == [("i0",)]
-    assert (stopped.watermarks.version, stopped.mart_article.version) == (0, 0)
+    assert (stopped.watermarks[HOURLY_JOB].version, stopped.mart_article.version) == (0, 0)
 
     with failing_write(folder, "gold/fact_article_impression"), pytest.raises(LostWrite):
         run_backfill(first_source, folder, START, HANDOVER)
-    assert Warehouse(spark, folder).watermarks.version == 0
+    assert Warehouse(spark, folder).watermarks[HOURLY_JOB].version == 0
 
     assert run_backfill(first_source, folder, START, HANDOVER, months_per_step=1)
     resumed = Warehouse(spark, folder)
@@ -158,7 +162,14 @@ def test_increment_rewrites_only_the_dates_of_its_batch(backfilled, incremented)
 
 
 @pytest.mark.parametrize(
-    "table", ["raw/stg_articles", "gold/fact_article_activity", "quarantine/impressions", "control/etl_watermark"]
+    "table",
+    [
+        "raw/stg_articles",
+        "intermediate/articles",
+        "gold/fact_article_activity",
+        "quarantine/impressions",
+        "control/watermarks/hourly_load",
+    ],
 )
 def test_an_increment_that_fails_at_a_write_can_be_replayed(
     spark, later_source, backfilled, incremented, tmp_path, table
@@ -166,7 +177,7 @@ def test_an_increment_that_fails_at_a_write_can_be_replayed(
     folder = copy_of(backfilled, tmp_path)
     with failing_write(folder, table), pytest.raises(LostWrite):
         run_increment(later_source, folder, NEXT_RUN)
-    assert Warehouse(spark, folder).watermarks.version == backfilled.watermarks.version
+    assert Warehouse(spark, folder).watermarks[HOURLY_JOB].version == backfilled.watermarks[HOURLY_JOB].version
     run_increment(later_source, folder, NEXT_RUN)
     assert content(Warehouse(spark, folder)) == content(incremented)
 
@@ -192,6 +203,69 @@ def test_lookback_catches_a_read_that_reached_the_source_late(spark, later_sourc
     assert facts == sorted([*rows_of(incremented.fact_impression.read(), "impression_id"), ("i9",), ("late",)])
 
 
+def test_a_log_of_deliveries_brings_in_reads_however_late_they_are(spark, backfilled, tmp_path):
+    late = [read("five weeks", "2023-12-11"), read("wrong clock", "1970-01-01"), read("stray", reader_id="?")]
+    tables = {"authors": AUTHORS, "readers": READERS, "articles": ARTICLES, "article_impressions": READS + late}
+    source, folder = FileSource(spark, write_tables(tmp_path / "source", **tables)), copy_of(backfilled, tmp_path)
+    deliveries = frame(spark, IMPRESSION_LOG, [row | {"extracted_at": at("2024-01-15T09:00")} for row in late + READS[:2]])
+    summary = run_increment(source, folder, NEXT_RUN, deliveries=deliveries)
+    assert (summary.reads_extracted, summary.facts_added, summary.reads_rejected) == (5, 2, 1)
+    assert rows_of(Warehouse(spark, folder).mart_article.read([20231211]), "total_reads") == [(1,)]
+
+
+def test_an_edit_writes_no_other_text(spark, backfilled, incremented):
+    before, after = ({*Path(w.folder).rglob("*.parquet")} for w in (backfilled, incremented))
+    written = [str(file) for file in after if backfilled.folder / file.relative_to(incremented.folder) not in before]
+    with_text = f"SELECT DISTINCT id FROM read_parquet({written}, union_by_name = true, hive_partitioning = false)"
+    assert sorted(duckdb.connect().execute(f"{with_text} WHERE content IS NOT NULL").fetchall()) == [("a1",), ("new",)]
+    assert rows_of(views.articles_with_texts(incremented), "id", "content") == [
+        ("a1", "one two\nthree"), ("a2", None), ("a3", "one two"), ("gone", "one two"), ("new", "one two")
+    ]
+
+
+def test_an_increment_reads_each_source_table_once(spark, later_source, backfilled, tmp_path, monkeypatch):
+    scans, read_table = {}, later_source.read
+
+    def counting(table: str):
+        counter, rows = scans.setdefault(table, spark.sparkContext.accumulator(0)), read_table(table)
+        return rows.mapInArrow(lambda batches: (counter.add(1) or batch for batch in batches), rows.schema)
+
+    monkeypatch.setattr(later_source, "read", counting)
+    run_increment(later_source, copy_of(backfilled, tmp_path), NEXT_RUN)
+    assert {table: counter.value for table, counter in scans.items()} == {
+        "articles": 1, "article_impressions": 1, "authors": 1, "readers": 1
+    }
+
+
+def test_published_files_hold_exactly_the_current_rows_after_two_increments(spark, later_source, backfilled, tmp_path):
+    folder, publication = copy_of(backfilled, tmp_path), Publication(spark, str(tmp_path / "plain"))
+    for as_of in (NEXT_RUN, at("2024-01-17")):
+        run_increment(later_source, folder, as_of)
+        publication.publish(folder)
+    for name, stored in PUBLISHED_TABLES.items():
+        plain = spark.read.parquet(str(tmp_path / "plain" / name))
+        assert rows_of(plain) == rows_of(Warehouse(spark, folder).tables[stored].read())
+    total = f"SELECT sum(total_reads) FROM '{tmp_path}/plain/mart_article/*.parquet'"
+    assert duckdb.connect().execute(total).fetchall() == [(8,)]
+    with pytest.raises(AnalysisException, match="already exists"):
+        Publication(spark, str(tmp_path / "plain")).publish(folder)
+
+
+@pytest.mark.parametrize(
+    "table", ["control/stale_mart_dates", "gold/fact_article_impression", "quarantine/impressions", "mart/mart_article"]
+)
+def test_a_failed_retry_is_made_good_by_a_later_one(spark, incremented, tmp_path, table):
+    folder = copy_of(incremented, tmp_path)
+    with failing_write(folder, table), pytest.raises(LostWrite):
+        run_retry(spark, folder, at("2024-01-17"))
+    run_retry(spark, folder, at("2024-01-18"))
+    warehouse = Warehouse(spark, folder)
+    mart_reads = sum(reads for (reads,) in rows_of(warehouse.mart_article.read(), "total_reads"))
+    assert mart_reads == warehouse.fact_impression.read().count() == 8
+    assert warehouse.rejected_impressions.read().count() == 3
+    assert not warehouse.stale_mart_dates.has_rows()
+
+
 def test_retry_loads_a_read_whose_article_came_later(spark, incremented, tmp_path):
     folder = copy_of(incremented, tmp_path)
     assert run_retry(spark, folder, at("2024-01-17")).added == 1
@@ -221,16 +295,15 @@ def test_delete_sync_survives_a_failure_and_then_has_nothing_to_write(spark, lat
 
 
 def test_compaction_merges_folders_and_the_star_check_sees_doubled_facts(spark, incremented, tmp_path):
-    assert rows_of(check_star(incremented).where("violations > 0")) == []
+    assert rows_of(check_star(incremented)) == []
     folder = copy_of(incremented, tmp_path)
     fact = Warehouse(spark, folder).fact_impression
     fact.append(fact.read([20240115]))
     assert run_compaction(spark, folder, max_writes=1) == {
-        "intermediate/articles": 1, "gold/fact_article_impression": 1
+        "intermediate/texts": 1, "intermediate/articles": 1, "gold/fact_article_impression": 1
     }
 
     compacted = Warehouse(spark, folder)
     assert compacted.fact_impression.partitions() == incremented.fact_impression.partitions()
     assert rows_of(compacted.fact_impression.read()) == rows_of(fact.read())
-    broken = rows_of(check_star(compacted).where("violations > 0"))
-    assert broken == [("fact_article_impression", "impression_id is unique", 2)]
+    assert rows_of(check_star(compacted)) == [("fact_impression", "impression_id", "duplicate", 4)]

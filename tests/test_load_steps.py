@@ -1,12 +1,13 @@
 """What single load steps promise beyond their rows: generated numbers, replays and untouched tables."""
 
+from broadsheet.session import concurrently
 from broadsheet.sources.files import FileSource
 from broadsheet.sources.schemas import IMPRESSIONS, IMPRESSION_LOG
 from broadsheet.warehouse import queries, raw
-from broadsheet.warehouse.layout import Warehouse
+from broadsheet.warehouse.layout import FEED_JOB, HOURLY_JOB, Warehouse
 from broadsheet.warehouse.mart import rebuild_mart, refresh_mart
 from broadsheet.warehouse.star import SourceStar
-from broadsheet.warehouse.watermarks import read_watermarks, set_watermarks
+from broadsheet.warehouse.watermarks import all_watermarks, read_watermarks, set_watermarks
 from tests.builders import article, at, frame, read, rows_of, write_tables
 
 AS_OF = at("2024-01-31")
@@ -49,13 +50,16 @@ def test_a_refreshed_date_that_has_no_facts_left_disappears_from_the_mart(spark,
     assert rows_of(warehouse.mart_article.read(), "read_date_key") == [(20240104,)]
 
 
-def test_watermarks_have_a_default_and_overlapping_jobs_keep_their_own(spark, tmp_path):
-    state = Warehouse(spark, str(tmp_path)).watermarks
+def test_watermarks_have_a_default_and_overlapping_jobs_share_no_folder(spark, tmp_path):
+    hourly, feed = (Warehouse(spark, str(tmp_path)).watermarks[job] for job in (HOURLY_JOB, FEED_JOB))
     exact = at("2024-01-15T01:02:03.000004")
-    assert read_watermarks(state.read(), "mine", ["articles"]) == {"articles": at("2016-01-01")}
-    set_watermarks(Warehouse(spark, str(tmp_path)).watermarks, "other", {"articles": AS_OF, "reads": AS_OF}, AS_OF)
-    set_watermarks(state, "mine", {"articles": exact}, AS_OF)
-    assert read_watermarks(state.read(), "other", ["articles"]) == {"articles": AS_OF}
-    assert read_watermarks(state.read(), "mine", ["articles", "reads"]) == {
-        "articles": exact, "reads": at("2016-01-01")
-    }
+    assert read_watermarks(hourly.read(), HOURLY_JOB, ["articles"]) == {"articles": at("2016-01-01")}
+    concurrently(
+        spark,
+        lambda: set_watermarks(feed, FEED_JOB, {"articles": AS_OF, "reads": AS_OF}, AS_OF),
+        lambda: set_watermarks(hourly, HOURLY_JOB, {"articles": exact}, AS_OF),
+    )
+    stored = all_watermarks(Warehouse(spark, str(tmp_path)))
+    assert hourly.path != feed.path
+    assert read_watermarks(stored, FEED_JOB, ["articles"]) == {"articles": AS_OF}
+    assert read_watermarks(stored, HOURLY_JOB, ["articles", "reads"]) == {"articles": exact, "reads": at("2016-01-01")}

@@ -1,5 +1,9 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
+import re
+from contextlib import redirect_stdout
+from io import StringIO
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +12,8 @@ from broadsheet.operators.merge import upsert
 from broadsheet.reports.editorial import author_output_and_reach
 from broadsheet.sources.files import FileSource
 from broadsheet.timeline import CURRENT_COPY_AT, PRIOR_COPY_AT
+from broadsheet.warehouse.articles import keyed_source_articles
+from broadsheet.warehouse.layout import Warehouse
 from broadsheet.warehouse.mart import mart_rows
 from broadsheet.warehouse.raw import changed_articles, reads_between
 from broadsheet.warehouse.star import SourceStar
@@ -36,6 +42,23 @@ def test_extraction_pushes_its_period_into_the_scan(spark, source, extract, colu
     assert f"LessThan({column}" in pushed
 
 
+def test_a_refresh_pushes_its_dates_into_the_scan(spark, source):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(mart_rows(SourceStar(source).on_dates([20240115, 20240116])))
+    assert re.search(r"PushedFilters: \[.*In\(read_date, \[2024-01-15,2024-01-16\]\)", plan)
+
+
+def test_building_the_article_tables_shuffles_no_text(spark, source):
+    with settings(spark, AS_IF_LARGE):
+        articles = keyed_source_articles(Warehouse.scratch(spark), source, CURRENT_COPY_AT)
+        with redirect_stdout(StringIO()) as plan:
+            articles.explain("formatted")
+    shuffled = re.findall(r"\d\) Exchange\nInput (.*)", plan.getvalue())
+    assert len(shuffled) == 2
+    assert not any("content#" in columns for columns in shuffled)
+    assert "content" not in articles.columns
+
+
 def test_the_mart_reads_no_article_text(source):
     plan = plan_of(mart_rows(SourceStar(source)))
     assert "content#" not in plan

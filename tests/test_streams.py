@@ -16,7 +16,7 @@ from broadsheet.warehouse import views
 from broadsheet.warehouse import sql as warehouse_sql
 from broadsheet.warehouse.articles import build_activity, build_article_dimension
 from broadsheet.warehouse.layout import Warehouse
-from tests.builders import frame, read, rows_of
+from tests.builders import article, frame, read, rows_of, write_tables
 from tests.comparison import assert_matches_sql
 from tests.failures import failing_write
 
@@ -111,6 +111,35 @@ def test_searching_only_the_dates_of_a_batch_finds_repeats_that_keep_their_time(
     assert rows_of(Warehouse(spark, folder).hourly_reads.read(), "total_reads", "total_duration_sec") == [(2, 120)]
 
 
+def test_a_batch_finds_its_repeats_by_key_and_opens_no_other_date(spark, folder, tmp_path):
+    people = {"authors": [{"author_id": "au1"}], "readers": [{"reader_id": "r1"}]}
+    source = FileSource(spark, write_tables(tmp_path / "source", articles=[article("a1")], **people))
+    build_article_dimension(Warehouse(spark, folder), source, PRIOR_COPY_AT)
+
+    def deliver(*reads) -> Warehouse:
+        frame(spark, IMPRESSION_LOG, reads).write.parquet(str(tmp_path / "inbox"), mode="append")
+        for stream in (loads.stream_reads, monitors.stream_read_counts):
+            inbox = Inbox(spark, str(tmp_path / "inbox"), str(tmp_path / stream.__name__))
+            stream(inbox, source, folder).awaitTermination()
+        return Warehouse(spark, folder)
+
+    before = deliver(read("same", row_id=1), read("moved", "2024-01-04", row_id=2), read("old", "2024-01-01", row_id=3))
+    intermediate_files = set(before.int_impressions.read().inputFiles())
+    # Damaged on purpose: a stream that opens one of these files fails.
+    untouched = {file: file.read_bytes() for file in Path(folder).rglob("*date_key=20240101/*.parquet")}
+    for file in untouched:
+        file.write_bytes(b"not parquet")
+    after = deliver(read("same", row_id=4), read("moved", "2024-01-09", row_id=5))
+    for file, content in untouched.items():
+        file.write_bytes(content)
+
+    assert len(untouched) == 4
+    assert set(after.int_impressions.read().inputFiles()) == intermediate_files
+    once_each = [(20240101, 1), (20240103, 1), (20240104, 1)]
+    assert rows_of(after.mart_article.read(), "read_date_key", "total_reads") == once_each
+    assert rows_of(after.hourly_reads.read(), "date_key", "total_reads") == once_each
+
+
 def test_feed_quality_takes_each_page_once_in_any_order(spark, run_with_crash, folder, awkward_dir):
     run_with_crash(
         "feed_pages", None, lambda inbox: monitors.stream_page_counts(inbox, folder), "monitors/hourly_feed_quality"
