@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.llm.arrays import GOLDEN, Ragged, mix
 from broadsheet.llm.frames import Workspace, identified, lookup_table, struct_array, text_function
-from broadsheet.llm.tiles import TILE_SIDE, exact_share
+from broadsheet.llm.tiles import exact_share
 from broadsheet.llm.tokens import ngrams, spaced_words
 from broadsheet.llm.union_find import union_find
 from broadsheet.llm.voronoi import voronoi_join
@@ -31,7 +31,7 @@ def jaccard_join(
     shingle_words: int = 5,
     threshold: float = 0.8,
     pivots: int = 8,
-    leaf_size: int = TILE_SIDE,
+    leaf_size: int = 256,
     neighbourhoods: bool = True,
 ) -> DataFrame:
     """Link documents (`doc_id`, `text`) whose shingle sets have a Jaccard similarity of `threshold` or more.

@@ -63,14 +63,14 @@ def dedup_lines(
 
 
 def _contents(work: Workspace, docs: DataFrame, places: DataFrame, ids: DataFrame) -> DataFrame:
-    """The `content` of each line `id`, from one of its places."""
+    """The `content` and `size` of each line `id`, from one of its places."""
     wanted = places.join(work.lookup(ids), "id", "left_semi").groupBy("id")
     wanted = wanted.agg(F.min(F.struct("doc_id", "start", "end")).alias("place")).select("id", "place.*")
     wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("id", "start", "end")).alias("lines"))
     rows = docs.select("doc_id", "text").join(work.lookup(wanted, 40 * F.size("lines")), "doc_id")
     found = excerpts("text", F.col("lines.start"), F.col("lines.end"))
     rows = rows.select(F.inline(F.arrays_zip("lines.id", found)).alias("id", "line"))
-    return rows.select("id", F.btrim("line", F.lit(PADDING)).alias("content"))
+    return rows.select("id", F.btrim("line", F.lit(PADDING)).alias("content"), F.octet_length("line").alias("size"))
 
 
 def _verified_links(
@@ -95,8 +95,8 @@ def _verified_links(
         ((F.min("component") != F.max("component")) & (F.count("*") > 2)).alias("is_open"),
     )
     placed = look_up(seen, open_buckets.where("is_open"), ["bucket"])
-    placed = placed.selectExpr("region", "id", "true AS member", "component != region AS probe").distinct()
-    placed = work.table(placed.join(contents.select("id", F.length("content").alias("size")), "id"))
+    placed = placed.selectExpr("region", "region AS cell", "id", "true AS member", "component != region AS probe")
+    placed = placed.distinct().join(contents.select("id", "size"), "id")
     contents = contents.withColumn("copies", F.lit(1))
     rest = link_in_tiles(work, placed, contents, lambda texts: banding.shingles(texts).distinct(), share, tile_side)
     return led.unionByName(work.table(rest.select("id", "other")))

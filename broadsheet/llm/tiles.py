@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from fractions import Fraction
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +12,12 @@ from pyspark.sql import functions as F
 from broadsheet.llm.arrays import Ragged, run_starts
 from broadsheet.llm.frames import Workspace
 from broadsheet.llm.union_find import unite
-from broadsheet.operators.joins import look_up
 
-TILE_SIDE = 256
-# A set with more elements than this takes up several places in a tile.
-ELEMENTS_PER_PLACE = 2048
-MATRIX_COLUMNS = 4096
+# The most places on each side of a tile, and the fewest that are worth a tile of their own.
+TILE_SIDE, LEAST_TILE_SIDE = 1024, 128
+# A set with more elements than this takes up several places.
+ELEMENTS_PER_PLACE = 512
+MATRIX_COLUMNS = 2048
 
 
 def exact_share(threshold: float) -> Fraction:
@@ -34,48 +35,68 @@ def link_in_tiles(
     threshold: Fraction,
     tile_side: int = TILE_SIDE,
 ) -> DataFrame:
-    """Compare the probes of each region with its members.
+    """Compare the probes of each cell with its members.
 
-    `placed` has `region`, `id`, the set's `size` and the flags `member` and `probe`. `contents` has
-    `id`, `copies` and the `content` that `as_sets` reads. A tile holds about `tile_side` probes and as
-    many members, so a large region is spread over many tasks. No pairs leave a tile: only, for each
-    linked `id`, one `other` id that it is connected with, and its `links` to the copies of members.
+    `placed` has `region`, `cell`, `id`, the set's `size` and the flags `member` and `probe`. The cells
+    of a region share their tiles, so a set that probes many of them travels once for all. `contents` has
+    `id`, `copies` and the `content` that `as_sets` reads. No pairs leave a tile: only, for each linked
+    `id`, one `other` id that it is connected with, and its `links` to the copies of members.
     """
-    places = F.greatest(F.col("size") / ELEMENTS_PER_PLACE, F.lit(1))
-    blocks = placed.groupBy("region").agg(
-        *[F.ceil(F.sum(F.when(F.col(role), places)) / tile_side).alias(f"{role}_blocks") for role in ("probe", "member")]
-    )
-    own_row, own_column = F.pmod(F.xxhash64("id"), "probe_blocks"), F.pmod(F.xxhash64("id"), "member_blocks")
-    across = F.transform(_blocks_if("probe", "member_blocks"), lambda column: _tile(own_row, column))
-    down = F.transform(_blocks_if("member", "probe_blocks"), lambda row: _tile(row, own_column))
-    seats = look_up(placed, blocks.dropna(), ["region"]).select("*", F.inline(F.array_union(across, down)))
-    seats = seats.select(
-        "region",
-        "row",
-        "column",
-        "id",
-        (F.col("probe") & (F.col("row") == own_row)).alias("probe"),
-        (F.col("member") & (F.col("column") == own_column)).alias("member"),
-    )
 
     def link_tile(tile: pa.Table) -> pa.Table:
         sets, ids = as_sets(tile["content"].combine_chunks()), tile["id"].to_numpy()
-        probes, members = (np.flatnonzero(tile[role].to_numpy()) for role in ("probe", "member"))
+        probes, members, asked = _questions(Ragged.from_arrow(tile["probed"]), Ragged.from_arrow(tile["home"]))
         common = _intersection_sizes(sets, probes, members)
         either = sets.sizes[probes, None] + sets.sizes[members] - common
-        linked = (common * threshold.denominator >= either * threshold.numerator) & (probes[:, None] != members)
+        linked = asked & (common * threshold.denominator >= either * threshold.numerator)
         left, right = np.nonzero(linked)
         others, links = ids[unite(len(ids), probes[left], members[right])], np.zeros(len(ids), np.int64)
         links[probes] = linked @ tile["copies"].to_numpy()[members]
         keep = (others != ids) | (links > 0)
         return pa.table({"id": ids[keep], "other": others[keep], "links": links[keep]})
 
-    tiles = contents.select("id", "copies", "content").join(work.lookup(seats), "id").groupBy("region", "row", "column")
+    seats = work.lookup(_seats(work, placed, tile_side), 64 + 8 * F.size("probed"))
+    tiles = contents.select("id", "copies", "content").join(seats, "id").groupBy("region", "row", "column")
     return tiles.applyInArrow(link_tile, "id long, other long, links long")
 
 
+def _seats(work: Workspace, placed: DataFrame, tile_side: int) -> DataFrame:
+    """The tiles (`region`, `row`, `column`) of each `id`, with the cells that it has `probed` and as `home` in each.
+
+    Probes are dealt into rows and members into columns. Larger tiles mean fewer copies, so they are as
+    large as still gives every task some work, up to `tile_side`. See Okcan and Riedewald, "Processing
+    theta-joins using MapReduce" (2011).
+    """
+    cells = {"probed": F.when(F.col("probe"), F.col("cell")), "home": F.when(F.col("member"), F.col("cell"))}
+    roles = placed.groupBy("region", "id", "size").agg(*[F.collect_set(cell).alias(role) for role, cell in cells.items()])
+    roles, places = work.table(roles), F.greatest(F.col("size") / ELEMENTS_PER_PLACE, F.lit(1))
+    totals = roles.groupBy("region").agg(
+        F.sum(F.when(F.size("probed") > 0, places)).alias("rows"), F.sum(F.when(F.size("home") > 0, places)).alias("columns")
+    )
+    totals, measured = work.measured(totals.dropna(), area=F.sum(F.col("rows") * F.col("columns")))
+    tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    side = min(max(sqrt((measured["area"] or 0) / tasks), LEAST_TILE_SIDE), tile_side)
+    grids = totals.withColumns({name: F.ceil(F.col(name) / side) for name in ("rows", "columns")})
+    own_row, own_column = F.pmod(F.xxhash64("id"), "rows"), F.pmod(F.xxhash64("id"), "columns")
+    across = F.transform(_blocks_if("probed", "columns"), lambda column: _tile(own_row, column))
+    down = F.transform(_blocks_if("home", "rows"), lambda row: _tile(row, own_column))
+    seats = roles.join(grids, "region").select("*", F.inline(F.array_union(across, down)))
+    probed = F.when(F.col("row") == own_row, F.col("probed")).otherwise(F.array()).alias("probed")
+    home = F.when(F.col("column") == own_column, F.col("home")).otherwise(F.array()).alias("home")
+    return seats.select("region", "row", "column", "id", probed, home)
+
+
+def _questions(probed: Ragged, home: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A tile's probes and members, and for each probe the other members whose cell it probes."""
+    probes, members = np.flatnonzero(probed.sizes), np.flatnonzero(home.sizes)
+    cells = np.union1d(probed.values, home.values)
+    visits = np.zeros((len(probed.sizes), len(cells)), bool)
+    visits[probed.owners(), cells.searchsorted(probed.values)] = True
+    return probes, members, visits[probes][:, cells.searchsorted(home.values)] & (probes[:, None] != members)
+
+
 def _blocks_if(role: str, count: str) -> Column:
-    return F.when(F.col(role), F.sequence(F.lit(0), F.col(count) - 1)).otherwise(F.array())
+    return F.when(F.size(role) > 0, F.sequence(F.lit(0), F.col(count) - 1)).otherwise(F.array())
 
 
 def _tile(row: Column, column: Column) -> Column:

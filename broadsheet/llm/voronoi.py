@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 
 from broadsheet.llm.arrays import Ragged
 from broadsheet.llm.frames import Workspace
-from broadsheet.llm.tiles import link_in_tiles
+from broadsheet.llm.tiles import TILE_SIDE, link_in_tiles
 from broadsheet.operators.joins import look_up, named_by, union_all
 
 # Distances are rounded, so every bound leaves this margin to the exact comparison.
 MARGIN = 1e-9
-# Pivots cannot tell the members of a cell apart if it keeps more than this share of its region.
+# If more than this share of a region lies in the window of a cell, pivots cannot tell those sets apart.
 STALLED_SHARE = 0.75
 
 
@@ -40,20 +40,21 @@ def voronoi_join(
     rows (`id`, `other`) connect the same sets as all links would, and an id's `links` add up to
     the number of copies of its partners.
     """
-    placed = work.lookup(regions.withColumns({"member": F.lit(True), "probe": F.lit(True)}))
+    placed = work.lookup(regions.selectExpr("*", "members AS visitors", "true AS member", "true AS probe"))
     levels = []
     for depth in count():
         chosen = work.lookup(_draw_pivots(placed, depth, pivots, leaf_size))
-        cells = _split(work.table(_distances(sets, placed, chosen)), float(1 - threshold), leaf_size)
+        cells = _split(work.table(_distances(sets, placed, chosen)), float(1 - threshold), depth, leaf_size)
         cells, measured = work.measured(cells, waiting=F.count_if(F.col("split_again") & F.col("probe")))
         levels.append(cells)
         if not measured["waiting"]:
             break
-        placed = cells.where("split_again AND (member OR probe)").select("id", "region", "members", "member", "probe")
+        placed = cells.where("split_again AND (member OR probe)").select(*placed.columns)
         placed = work.lookup(named_by(placed, placed.where("probe"), "region"))
     cells = union_all(levels)
-    leaves = cells.where("NOT split_again AND (member OR probe)").select("region", "id", "size", "member", "probe")
-    compared = link_in_tiles(work, leaves, sets, Ragged.from_arrow, threshold, leaf_size)
+    leaves = cells.where("NOT split_again AND (member OR probe)")
+    leaves = leaves.selectExpr("tiled_with AS region", "region AS cell", "id", "size", "member", "probe")
+    compared = link_in_tiles(work, leaves, sets, Ragged.from_arrow, threshold, min(pivots * leaf_size, TILE_SIDE))
     return cells.where("other IS NOT NULL").select("id", "other", "links").unionByName(compared)
 
 
@@ -79,30 +80,35 @@ def _distances(sets: DataFrame, placed: DataFrame, chosen: DataFrame) -> DataFra
     return rows.select(*placed.columns, "size", "copies", F.transform("pivots", to_pivot).alias("distances"))
 
 
-def _split(measured: DataFrame, radius: float, leaf_size: int) -> DataFrame:
-    """Each set's roles in the new cells, and the links that its distances prove."""
+def _split(measured: DataFrame, radius: float, depth: int, leaf_size: int) -> DataFrame:
+    """Each set's roles in the new cells, and the links that its distances prove.
+
+    The stalled cells of a region have mostly the same probes, so they are `tiled_with` each other.
+    """
     distance, nearest = F.col("distance"), F.col("nearest")
     in_window = F.filter("distances", lambda to: to["distance"] <= nearest["distance"] + 2 * radius + MARGIN)
     visits = measured.withColumn("nearest", F.array_min("distances")).select("*", F.inline(in_window))
     visits = visits.withColumn("member", F.col("member") & (F.col("pivot") == nearest["pivot"]))
     in_core = distance <= radius / 2 - MARGIN
-    cells = visits.where("member").groupBy("region", "pivot", in_core.alias("is_core"))
-    cells = cells.agg(
-        F.min("id").alias("cell"),
-        F.count("*").alias("cell_members"),
-        F.sum("copies").alias("cell_copies"),
-        F.min(distance).alias("innermost"),
-        F.max(distance).alias("outermost"),
+    cells = visits.groupBy("region", "pivot", in_core.alias("is_core")).agg(
+        F.expr("min(id) FILTER (WHERE member) AS cell"),
+        F.expr("count_if(member) AS cell_members"),
+        F.expr("count(*) AS cell_visitors"),
+        F.expr("sum(copies) FILTER (WHERE member) AS cell_copies"),
+        F.expr("min(distance) FILTER (WHERE member) AS innermost"),
+        F.expr("max(distance) FILTER (WHERE member) AS outermost"),
     )
-    members = F.col("cell_members")
+    members, is_stalled = F.col("cell_members"), F.col("cell_visitors") > STALLED_SHARE * F.col("visitors")
     is_member = F.col("member") & (F.col("is_core") == in_core)
     reaches_some = distance.between(F.col("innermost") - radius - MARGIN, F.col("outermost") + radius + MARGIN)
     reaches_all = F.col("probe") & (distance + F.col("outermost") <= radius - MARGIN)
     own_copies = F.when(is_member, F.col("copies")).otherwise(0)
-    return look_up(visits, cells, ["region", "pivot"]).select(
+    return look_up(visits, cells.where(members > 0), ["region", "pivot"]).select(
         F.col("cell").alias("region"),
         members.alias("members"),
-        ((members > leaf_size) & (members <= STALLED_SHARE * F.col("members"))).alias("split_again"),
+        F.col("cell_visitors").alias("visitors"),
+        ((members > leaf_size) & ~is_stalled).alias("split_again"),
+        F.when(is_stalled, F.array("region", F.lit(depth))).otherwise(F.array("cell")).alias("tiled_with"),
         "id",
         "size",
         is_member.alias("member"),
