@@ -106,9 +106,11 @@ def replace_activity(warehouse: Warehouse, articles: DataFrame, as_of: datetime)
 
 
 def keyed_source_articles(warehouse: Warehouse, source: Source, as_of: datetime) -> DataFrame:
-    """Merge a source's authors into their dimension, and return its articles without text, `with_author_keys`."""
-    merge_authors(warehouse, source.read("authors"), as_of, BACKFILL)
-    return with_author_keys(warehouse, enrich_articles(source.read("articles")).drop("content"))
+    """Merge a source's authors into their dimension, and return their articles, without text, for the star schema."""
+    authors = source.read("authors")
+    merge_authors(warehouse, authors, as_of, BACKFILL)
+    author_keys = matching(warehouse.dim_author.read(), authors, ["author_id"]).select("author_id", "author_key")
+    return with_star_columns(enrich_articles(source.read("articles"))).drop("content").join(author_keys, "author_id")
 
 
 def build_article_dimension(warehouse: Warehouse, source: Source, as_of: datetime) -> None:

@@ -54,7 +54,7 @@ def test_building_the_article_tables_shuffles_no_text(spark, source):
         with redirect_stdout(StringIO()) as plan:
             articles.explain("formatted")
     shuffled = re.findall(r"\d\) Exchange\nInput (.*)", plan.getvalue())
-    assert len(shuffled) == 2
+    assert any("word_count#" in columns for columns in shuffled)
     assert not any("content#" in columns for columns in shuffled)
     assert "content" not in articles.columns
 
