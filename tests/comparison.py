@@ -35,6 +35,17 @@ def assert_matches_sql(result: pa.Table, sql: str, data_dir) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def assert_has_sql_columns(result: pa.Table, sql: str, data_dir) -> None:
+    """Assert that the result has the SQL's columns with their types, and no others."""
+    with connect(data_dir) as database:
+        database.register("spark_result", result)
+        expected, actual = (
+            {name: kind.replace("HUGEINT", "BIGINT") for name, kind, *_ in database.execute(f"DESCRIBE {query}").fetchall()}
+            for query in (sql, "spark_result")
+        )
+    assert actual == expected, f"expected {expected}\nactual   {actual}"
+
+
 def _close(wanted, found) -> bool:
     both_doubles = isinstance(wanted, float) and isinstance(found, float)
     return math.isclose(wanted, found, rel_tol=1e-9) if both_doubles else wanted == found

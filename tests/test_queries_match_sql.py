@@ -7,11 +7,11 @@ import pyarrow.compute as pc
 import pytest
 
 from broadsheet.catalog import ready_made_queries
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_has_sql_columns, assert_matches_sql
 
 QUERIES = ready_made_queries()
 
-GENERATED_KEYS = ("author_key", "reader_key", "article_key")
+GENERATED_KEYS = ("author_key", "reader_key", "article_key", "row_id")
 
 
 def sql_of(name: str) -> str | None:
@@ -27,7 +27,10 @@ def test_query_matches_its_sql(query_results, data_dirs, name, data):
     result, plan = query_results[name, data].result()
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
     assert_matches_sql(result, sql_of(name), data_dirs[data])
-    for key in set(GENERATED_KEYS) & set(result.column_names):
+    generated = [key for key in GENERATED_KEYS if key in result.column_names]
+    stated = [column for column in result.column_names if column not in (*generated, "first_key")]
+    assert_has_sql_columns(result.select(stated), sql_of(name), data_dirs[data])
+    for key in generated:
         assert pc.count_distinct(result[key]).as_py() == result.num_rows
         assert pc.min(result[key]).as_py() > 0
 
