@@ -29,6 +29,10 @@ SLICES_PER_COUNT = 32
 # The shifts in log-odds by which an expression may belong to one class, and how many expressions are expected to.
 CLASS_SHIFTS = np.array([-4.0, -2.0, -1.0, 1.0, 2.0, 4.0, 6.0, 8.0])
 MARKED_SHARE = 0.01
+# A word counts at most so often towards the class of its stem, so that a single insult does not taint its kin.
+VOTES_PER_WORD = 3
+# The count at which a pair's own class counts are half trusted.
+HALF_TRUSTED_COUNT = 100
 
 
 @dataclass(frozen=True)
@@ -62,13 +66,13 @@ class ClassModels:
 
 
 def word_pairs(texts: pa.Array) -> Ragged:
-    """For each word of each text, the number of the pair that it ends. The first word follows number 0."""
+    """The numbers of the different word pairs of each text, so that mere repetition carries no weight."""
     words = plain_words(texts)
     stems, whole = words.hashes(STEM_BYTES), words.hashes()
     numbers = (stems.values >> (64 - STEM_BITS) << STEM_BITS) | (whole.values >> (64 - STEM_BITS))
     before = np.roll(numbers, 1)
     before[whole.offsets()[:-1][words.counts > 0]] = 0
-    return Ragged((before << WORD_BITS | numbers).view(np.int64), words.counts)
+    return Ragged((before << WORD_BITS | numbers).view(np.int64), words.counts).distinct()
 
 
 def fit_class_models(labelled: DataFrame, discount: float, pair_weight: float, max_entries: int) -> ClassModels:
@@ -83,12 +87,18 @@ def fit_class_models(labelled: DataFrame, discount: float, pair_weight: float, m
         second = F.col("key").bitwiseAND(LAST_WORD).alias("key")
         continuations = pairs.select(second, F.lit(1).alias("count"), F.expr("marked / count AS marked"))
         words = work.table(_totals(continuations))
-        stems = _totals(words.withColumn("key", F.shiftright("key", STEM_BITS))).toArrow()
+        votes = F.least("count", F.lit(VOTES_PER_WORD))
+        stems = words.groupBy(F.shiftright("key", STEM_BITS).alias("key")).agg(
+            F.sum("count").alias("count"),
+            F.sum("marked").alias("marked"),
+            F.sum(votes).alias("votes"),
+            F.sum(votes * F.col("marked") / F.col("count")).alias("marked_votes"),
+        )
         pairs = pairs.withColumn("first", F.shiftright("key", WORD_BITS))
         contexts = pairs.groupBy("first").agg(F.sum("count").alias("context_count"))
         stored_pairs = _most_frequent(pairs, max_entries).join(contexts, "first").drop("first").toArrow()
-        stored_words = _most_frequent(words, max_entries).toArrow()
-    return _estimate(stored_pairs.sort_by("key"), stored_words.sort_by("key"), stems, discount, pair_weight)
+        stored_words = _most_frequent(words, max_entries).toArrow().sort_by("key")
+        return _estimate(stored_pairs.sort_by("key"), stored_words, stems.toArrow(), discount, pair_weight)
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +106,7 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for label in (0, 1):
             texts = batch["text"].filter(pc.equal(batch["label"], label))
             for pieces in batched(text_slices(texts), SLICES_PER_COUNT):
-                pairs = np.concatenate([word_pairs(piece).distinct().values for piece in pieces])
+                pairs = np.concatenate([word_pairs(piece).values for piece in pieces])
                 keys, counts = np.unique(pairs, return_counts=True)
                 yield pa.record_batch({"key": keys, "count": counts, "marked": counts * label})
 
@@ -127,7 +137,7 @@ def _estimate(pairs: pa.Table, words: pa.Table, stems: pa.Table, discount: float
     first, second = _word_rows(word_index, keys >> WORD_BITS), _word_rows(word_index, keys)
 
     word_share = continuation[second, 1] / continuation[second].sum(axis=1)
-    trust = pair_weight * count / (count + 1 / MARKED_SHARE)
+    trust = pair_weight * count / (count + HALF_TRUSTED_COUNT)
     discounted = _divide(count - discount, (1 - trust) * word_share + trust * pairs["marked"].to_numpy() / count)
     stored, left_over = np.zeros_like(continuation), np.ones(len(continuation))
     np.add.at(stored, first, discounted)
@@ -145,11 +155,12 @@ def _estimate(pairs: pa.Table, words: pa.Table, stems: pa.Table, discount: float
 def _continuation_counts(words: pa.Table, stems: pa.Table) -> tuple[np.ndarray, float]:
     """By word, the number of different words that it follows, divided between the classes; and the prior."""
     count, marked, stem = words["count"].to_numpy(), words["marked"].to_numpy(), words["key"].to_numpy() >> STEM_BITS
-    stem_count, stem_marked = (
-        np.bincount(stems["key"].to_numpy(), stems[name].to_numpy(), STEMS) for name in ("count", "marked")
+    stem_count, stem_marked, votes, marked_votes = (
+        np.bincount(stems["key"].to_numpy(), stems[name].to_numpy(), STEMS)
+        for name in ("count", "marked", "votes", "marked_votes")
     )
     prior = float((stem_marked.sum() + MARKED_SHARE) / (stem_count.sum() + 1))
-    stem_share = _smoothed_share(stem_marked, stem_count, prior, prior)
+    stem_share = _smoothed_share(marked_votes, votes, prior, prior)
     word_share = _smoothed_share(marked, count, stem_share[stem], prior)
     others = stem_count - np.bincount(stem, count, STEMS) + 1 / STEMS
     return np.concatenate([_divide(count, word_share), _divide(others, stem_share)]), prior

@@ -12,8 +12,8 @@ from broadsheet.llm.arrays import Ragged
 from broadsheet.llm.frames import Workspace, struct_array, text_function, with_labels
 from broadsheet.llm.kneser_ney import ClassModels, fit_class_models, word_pairs
 
-# However long a text is, its evidence per word counts as much as that of so many words.
-REFERENCE_WORDS = 200
+# However long a text is, its evidence per word pair counts at most so many times.
+REFERENCE_PAIRS = 200
 
 
 def train_toxicity(
@@ -32,12 +32,12 @@ def train_toxicity(
 
 
 def score_toxicity(docs: DataFrame, models: ClassModels) -> DataFrame:
-    """Per row: `doc_id`, `score` (0 to 1), `n_words` and each model's log-likelihood per word.
+    """Per row: `doc_id`, `score` (0 to 1), its `n_pairs` of words, and each model's log-likelihood per pair.
 
     The score is the length-normalised likelihood ratio, and reaches 0.5 where toxic is the likelier
-    class. Texts of any length are read whole. A null or wordless text scores the share of toxic text
-    in training and has null likelihoods. Rows are scored one by one, whether their ids are null or
-    repeated; other columns are ignored, and no documents give no rows.
+    class. Texts of any length are read whole, with each different pair counted once. A null or wordless
+    text scores the share of toxic text in training and has null likelihoods. Rows are scored one by one,
+    whether their ids are null or repeated; other columns are ignored, and no documents give no rows.
     """
     return docs.select("doc_id", _judgement(models).alias("judged")).select("doc_id", "judged.*")
 
@@ -48,18 +48,18 @@ def drop_toxic(docs: DataFrame, models: ClassModels, threshold: float = 0.5) ->
 
 
 def _judgement(models: ClassModels) -> Column:
-    fields = "score double, n_words long, toxic_log_likelihood double, ordinary_log_likelihood double"
+    fields = "score double, n_pairs long, toxic_log_likelihood double, ordinary_log_likelihood double"
     return text_function(partial(_judge, models), fields)(F.col("text"))
 
 
 def _judge(models: ClassModels, texts: pa.Array) -> pa.Array:
     pairs = word_pairs(texts)
-    logs, words = models.log_probabilities(pairs.values), pairs.sizes
-    ordinary, toxic = (Ragged(column.astype(np.float64), words).sums() for column in logs.T)
-    log_odds = (toxic - ordinary + log(models.prior / (1 - models.prior))) / (1 + words / REFERENCE_WORDS)
+    logs, lengths = models.log_probabilities(pairs.values), pairs.sizes
+    ordinary, toxic = (Ragged(column.astype(np.float64), lengths).sums() for column in logs.T)
+    log_odds = (toxic - ordinary + log(models.prior / (1 - models.prior))) / (1 + lengths / REFERENCE_PAIRS)
     return struct_array(
         score=np.exp(-np.logaddexp(0, -log_odds)),
-        n_words=words,
-        toxic_log_likelihood=pa.array(toxic / np.maximum(words, 1), mask=words == 0),
-        ordinary_log_likelihood=pa.array(ordinary / np.maximum(words, 1), mask=words == 0),
+        n_pairs=lengths,
+        toxic_log_likelihood=pa.array(toxic / np.maximum(lengths, 1), mask=lengths == 0),
+        ordinary_log_likelihood=pa.array(ordinary / np.maximum(lengths, 1), mask=lengths == 0),
     )

@@ -54,7 +54,7 @@ def test_odd_rows_are_scored_one_by_one_and_keep_their_columns(spark, models):
     insult = rude(Random(11), 40)
     rows = [(1, None, "a"), (1, None, "a"), (None, "", "b"), (2, "...", None), (3, insult, "c")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, score string")
-    wordless = score_toxicity(docs, models).where("n_words = 0").collect()
+    wordless = score_toxicity(docs, models).where("n_pairs = 0").collect()
     assert [(row.score, row.toxic_log_likelihood) for row in wordless] == [(pytest.approx(models.prior), None)] * 4
     assert drop_toxic(docs, models).collect() == rows[:4]
 
