@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.llm.frames import Workspace, lookup_table
-from broadsheet.llm.html_nodes import CONTAINERS, FURNITURE_BLOCKS, TEXT_BLOCKS, Node, parse_page
-from broadsheet.llm.page_templates import Template, deduce_templates
+from broadsheet.llm.html_nodes import FURNITURE_BLOCKS, TEXT_BLOCKS, Node, parse_page, turn_token
+from broadsheet.llm.page_templates import ELEMENT, TEXT, TURN, Template, deduce_templates
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
-TOKENS = "host long, page long, token long, count long, position long, prose long, slot long"
+TOKENS = ("host", "page", "token", "kind", "count", "position", "prose", "element", "turn")
 # A list or division with a greater share of its text in links is a menu.
 MENUS, MENU_LINK_SHARE = {"ul", "ol", "div", "section", "table"}, 0.8
 # How many times its prose a slot counts if the page itself declares it to be the content.
 DECLARED, DECLARED_WEIGHT = ("article", "main"), 8
+# Another field of the template continues the article if it has more than this share of the main slot's prose.
+CONTINUATION_SHARE = 0.5
 
 
 def extract_main_text(pages: DataFrame, min_share: float = 0.1) -> DataFrame:
@@ -37,8 +39,8 @@ def extract_main_text(pages: DataFrame, min_share: float = 0.1) -> DataFrame:
     pages = pages.select("page_id", "url", "html", F.when(host != "", F.xxhash64(host)).alias("host"))
     hosted = pages.where("host IS NOT NULL").select("host", F.xxhash64("page_id", "html").alias("page"), "html")
     with Workspace() as work:
-        templates = deduce_templates(work, hosted.mapInArrow(_count_tokens, TOKENS), min_share)
-        templates = lookup_table(templates, F.length("template"))
+        tokens = hosted.mapInArrow(_count_tokens, ", ".join(f"{name} long" for name in TOKENS))
+        templates = lookup_table(deduce_templates(work, tokens, min_share), F.length("template"))
     text = F.arrow_udf(_extract, "string").asNondeterministic()("html", "template")
     texts = pages.join(templates, "host", "left").select("page_id", "url", text.alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
@@ -49,55 +51,88 @@ class _Page:
 
     Attributes:
         slots: For each node that is not furniture, in order, the nearest element at or above it that divides the page.
-        prose: For the token of each such element, the characters outside links that are its own.
+        declared: For each such node, the nearest `article` or `main` element at or above it, if any.
+        turns: For each dividing element, a token that tells it from the page's other elements with its token.
+        prose: For the tokens and turns of those elements, the characters outside links that are their own.
     """
 
     def __init__(self, html: str | None):
         self.nodes = parse_page(html or "")
         root, wrappers = self.nodes[0], self._wrappers()
-        self.slots, self.declared, self.prose = {root: root}, {root: None}, Counter()
+        self.slots, self.declared, self.turns = {root: root}, {root: None}, {root: turn_token(root, 1)}
+        self.counts, self.prose = Counter([root.token]), Counter()
         for node in self.nodes[1:]:
-            parent = node.parent
-            if parent in self.slots and (node.text or node in wrappers or not self._is_furniture(node)):
-                self.slots[node] = self.slots[parent] if node.text or node.name in TEXT_BLOCKS else node
-                self.declared[node] = node if node.name in DECLARED else self.declared[parent]
-                if node.text:
-                    self.prose[self.slots[node].token] += node.chars - node.link_chars
+            self.counts[node.token] += 1
+            if node.parent in self.slots and (node.text or node in wrappers or not self._is_furniture(node)):
+                self._admit(node)
+
+    def token_rows(self) -> Iterator[tuple]:
+        """For each different token, the columns of `TOKENS` from `token` on."""
+        counts = self.counts.copy()
+        for position, node in enumerate(self.nodes):
+            if (turn := self.turns.get(node)) and self.counts[node.token] > 1:
+                yield turn, TURN, 1, position, self.prose[turn], node.token, None
+            if count := counts.pop(node.token, 0):
+                if not node.text:
+                    yield node.token, ELEMENT, count, position, self.prose.get(node.token, 0), None, None
+                elif slot := self.slots.get(node):
+                    prose = count * (node.chars - node.link_chars)
+                    yield node.token, TEXT, count, position, prose, slot.token, self.turns[slot]
 
     def main_text(self, template: Template) -> str:
-        """The blocks of the main slot, after the headline if that stands outside it."""
+        """The blocks of the main slots, after the headline if that stands outside them."""
         fixed = template.match(self.nodes)
-        slot = self._main_slot(template, fixed)
-        article = self.declared[slot] if self.declared[slot] and self.declared[slot].name == "article" else None
+        roles = {slot: turn if turn in template.slot_prose else slot.token for slot, turn in self.turns.items()}
+        main = self._main_slot(template, fixed, roles)
+        wanted, unwanted = self._article_roles(main, template, roles)
         inside, blocks, headline = set(), [], []
         for node in self.slots:
-            if node.token == (article or slot).token:
-                inside.add(node)
-            elif node.text and node.token not in fixed:
+            if not node.text:
+                if roles.get(node) in wanted or node.parent in inside and roles.get(node) not in unwanted:
+                    inside.add(node)
+            elif node.token not in fixed:
                 if node.parent in inside:
                     blocks.append(node)
                 elif node.parent.name == "h1" and not inside:
                     headline = [node]
-            elif node.parent in inside and (article or not self._is_other_field(node, slot, template, fixed)):
-                inside.add(node)
         has_headline = any(block.parent.name == "h1" for block in blocks)
         return "\n".join(block.text for block in (blocks if has_headline else headline + blocks))
 
-    def _main_slot(self, template: Template, fixed: set[int]) -> Node:
-        repeats = Counter(node.token for node in self.slots)
+    def _admit(self, node: Node) -> None:
+        slot = self.slots[node] = self.slots[node.parent] if node.text or node.name in TEXT_BLOCKS else node
+        self.declared[node] = node if node.name in DECLARED else self.declared[node.parent]
+        if node.text:
+            self.prose[slot.token] += node.chars - node.link_chars
+            self.prose[self.turns[slot]] += node.chars - node.link_chars
+        elif slot is node:
+            self.turns[node] = turn_token(node, self.counts[node.token])
+
+    def _main_slot(self, template: Template, fixed: set[int], roles: dict[Node, int]) -> Node:
+        """The slot with the most prose across the host, or on this page where the template lacks it."""
 
         def weight(slot: Node) -> float:
-            own = self.prose[slot.token] / sqrt(repeats[slot.token])
-            prose = template.slot_prose[slot.token] if slot.token in fixed else own
+            own = self.prose[slot.token] / sqrt(self.counts[slot.token])
+            prose = template.slot_prose[roles[slot]] if slot.token in fixed else own
             return prose * (DECLARED_WEIGHT if self.declared[slot] else 1)
 
-        candidates = [node for node, slot in self.slots.items() if node is slot]
-        best = around = max(candidates, key=weight)
-        usual = max((slot for slot in candidates if slot.token in fixed), key=weight, default=None)
+        best = around = max(roles, key=weight)
+        usual = max((slot for slot in roles if slot.token in fixed), key=weight, default=None)
         while around and around.token not in fixed:
             around = around.parent
         return usual if usual and around is usual and weight(usual) else best
 
+    def _article_roles(self, main: Node, template: Template, roles: dict[Node, int]) -> tuple[set[int], set[int]]:
+        """The roles of the slots that hold the article, and of those that do not even if they lie within them.
+
+        The template's other fields, such as a byline or a teaser, count only if they are nearly as long.
+        """
+        declared, role = self.declared[main], roles[main]
+        if declared and declared.name == "article":
+            return {roles[declared]}, set()
+        others = {other for other, number in template.fields.items() if number == template.fields.get(role)}
+        enough = CONTINUATION_SHARE * template.slot_prose.get(role, 0)
+        return {role} | {other for other in others if template.slot_prose[other] > enough}, others
+
     def _wrappers(self) -> set[Node]:
         """Elements that are no furniture whatever their name, as they hold the content and most of the text."""
         wrappers = set()
@@ -113,33 +148,16 @@ class _Page:
             return False
         return element.is_marked or element.name in MENUS and element.link_chars > MENU_LINK_SHARE * element.chars
 
-    @staticmethod
-    def _is_other_field(element: Node, slot: Node, template: Template, fixed: set[int]) -> bool:
-        """Whether the template writes this division along with the slot, so that it is a slot of its own."""
-        if element.name not in CONTAINERS or not {element.token, slot.token} <= fixed:
-            return False
-        return template.places[element.token][0] == template.places[slot.token][0]
-
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    row_type = pa.struct({column.split()[0]: pa.int64() for column in TOKENS.split(", ")})
+    row_type = pa.struct(dict.fromkeys(TOKENS, pa.int64()))
     for batch in batches:
-        for pages in pa.table(batch).to_batches(max_chunksize=256):
-            rows = [row for page in zip(*pages.to_pydict().values()) for row in _token_rows(*page)]
+        for part in pa.table(batch).to_batches(max_chunksize=256):
+            pages = zip(*part.to_pydict().values())
+            rows = [(host, page, *row) for host, page, html in pages for row in _Page(html).token_rows()]
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
 
-def _token_rows(host: int, page_key: int, html: str | None) -> Iterator[tuple]:
-    page = _Page(html)
-    counts = Counter(node.token for node in page.nodes)
-    for position, node in enumerate(page.nodes):
-        if count := counts.pop(node.token, 0):
-            if not node.text:
-                yield host, page_key, node.token, count, position, page.prose.get(node.token, 0), None
-            elif slot := page.slots.get(node):
-                yield host, page_key, node.token, count, position, count * (node.chars - node.link_chars), slot.token
-
-
 def _extract(pages: pa.Array, templates: pa.Array) -> pa.Array:
     encoded = templates.dictionary_encode(null_encoding="encode")
     parsed = [Template.from_json(text) for text in encoded.dictionary.to_pylist()]

@@ -82,6 +82,11 @@ def parse_page(html: str) -> list[Node]:
     return page.nodes
 
 
+def turn_token(element: Node, turn: int) -> int:
+    """A token for the element as the `turn`-th with its own token on the page."""
+    return _token(f"<{turn}", element)
+
+
 class _PageBuilder:
     def __init__(self):
         self.current = Node(0, None, "html")

@@ -6,7 +6,8 @@ within the other classes. See Arasu and Garcia-Molina, "Extracting structured da
 """
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from math import sqrt
 
@@ -17,17 +18,19 @@ from broadsheet.llm.frames import Workspace
 from broadsheet.llm.html_nodes import Node
 from broadsheet.operators.joins import look_up
 
-# Words can agree by chance on a few pages, so they belong to a template only from so many on.
-MIN_PAGES_FOR_TEXT = 5
+# A token stands for an element, a block of text, or the first, second and so on of a page's equal elements.
+ELEMENT, TEXT, TURN = range(3)
+# Words and numbers of repeats can agree by chance on a few pages, so they count as fixed only from so many on.
+MIN_PAGES_FOR_TEXT, MIN_PAGES_FOR_TURNS = 5, 3
 
 
 def deduce_templates(work: Workspace, tokens: DataFrame, min_share: float) -> DataFrame:
     """Per `host`, its `template`: as JSON, the classes that occur on two pages and on `min_share` of all.
 
-    `tokens` has a row per `host`, `page` and `token`, with its `count`, its first `position`, and its `prose`;
-    a text also names the `slot` that its prose was counted in. A vector of occurrences is folded into a
-    digest as the rows are aggregated, so a host with any number of pages gathers in no task, and its
-    template has at most `1 / min_share` times the tokens of its average page.
+    `tokens` has a row per `host`, `page` and `token`, with its `kind`, `count`, first `position` and `prose`,
+    and the tokens of the `element` and the `turn` that this prose was counted in. A vector of occurrences is
+    folded into a digest as the rows are aggregated, so a host with any number of pages gathers in no task,
+    and its template has at most `1 / min_share` times the tokens of its average page.
     """
     vectors = tokens.groupBy("host", "token").agg(
         F.bit_xor(F.xxhash64("page", "count")).alias("vector"),
@@ -35,14 +38,16 @@ def deduce_templates(work: Workspace, tokens: DataFrame, min_share: float) -> Da
         F.sum("count").alias("occurrences"),
         F.min_by("position", "page").alias("position"),
         F.sum("prose").alias("prose"),
-        F.max("slot").alias("slot"),
+        F.max("kind").alias("kind"),
+        F.max("element").alias("element"),
+        F.max("turn").alias("turn"),
     )
     vectors = work.table(vectors.where("pages > 1"))
     sizes = vectors.groupBy("host").agg(F.max("pages").alias("host_pages"))
     frequent = look_up(vectors, sizes, ["host"]).where(F.col("pages") >= min_share * F.col("host_pages"))
-    members = F.sort_array(F.collect_list(F.struct("position", "token", "prose", "slot")))
+    members = F.sort_array(F.collect_list(F.struct("position", "token", "kind", "prose", "element", "turn")))
     classes = frequent.groupBy("host", "vector", "pages", "occurrences").agg(members.alias("members"))
-    with_markup = classes.where(F.exists("members", lambda member: member["slot"].isNull()))
+    with_markup = classes.where(F.exists("members", lambda member: member["kind"] != TEXT))
     by_support = F.sort_array(F.collect_list(F.struct("pages", "occurrences", "members")), asc=False)
     return with_markup.groupBy("host").agg(F.to_json(by_support).alias("template"))
 
@@ -55,28 +60,35 @@ class Template:
         places: For each token, its class and its rank within that class.
         sizes: The number of tokens in each class.
         slot_prose: For each element, the varying prose that it holds on an average page. Where the element
-            repeats, as comments and teasers do, this is divided by the root of the number of repeats.
+            repeats, as comments and teasers do, this is divided by the root of the number of repeats. Where
+            every page has equally many, they play different roles, and each turn is a slot of its own.
+        fields: The slots that come exactly once on their pages, each with the number of its class.
     """
 
     places: dict[int, tuple[int, int]] = field(default_factory=dict)
     sizes: list[int] = field(default_factory=list)
     slot_prose: dict[int, float] = field(default_factory=dict)
+    fields: dict[int, int] = field(default_factory=dict)
 
     @classmethod
     def from_json(cls, text: str | None) -> "Template":
         """What `deduce_templates` wrote. Pages that vary in no prose are mere copies, and reveal no template."""
-        template, prose, spread = cls(), defaultdict(int), {}
-        for number, group in enumerate(json.loads(text or "[]")):
-            members = [one for one in group["members"] if "slot" not in one or group["pages"] >= MIN_PAGES_FOR_TEXT]
-            template.sizes.append(len(members))
-            for rank, member in enumerate(members):
-                template.places[member["token"]] = number, rank
-                if "slot" in member:
-                    prose[member["slot"]] -= member["prose"]
-                else:
-                    prose[member["token"]] += member["prose"]
-                    spread[member["token"]] = sqrt(group["pages"] * group["occurrences"])
-        template.slot_prose = {token: prose[token] / spread[token] for token in spread}
+        template, classes = cls(), json.loads(text or "[]")
+        for number, group in enumerate(classes):
+            kinds = (ELEMENT, TEXT) if group["pages"] >= MIN_PAGES_FOR_TEXT else (ELEMENT,)
+            tokens = [member["token"] for member in group["members"] if member["kind"] in kinds]
+            template.places |= {token: (number, rank) for rank, token in enumerate(tokens)}
+            template.sizes.append(len(tokens))
+        tokens = [member | group | {"class": n} for n, group in enumerate(classes) for member in group["members"]]
+        fixed_prose = Counter()
+        for token in tokens:
+            if token["kind"] == TEXT and token["token"] in template.places:
+                fixed_prose.update(dict.fromkeys((token["element"], token["turn"]), token["prose"]))
+        for slot in _slots(tokens):
+            varying = slot["prose"] - fixed_prose[slot["token"]]
+            template.slot_prose[slot["token"]] = varying / sqrt(slot["pages"] * slot["occurrences"])
+            if slot["pages"] == slot["occurrences"]:
+                template.fields[slot["token"]] = slot["class"]
         return template if any(template.slot_prose.values()) else cls()
 
     def match(self, nodes: list[Node]) -> set[int]:
@@ -107,3 +119,17 @@ class Template:
             if rank == self.sizes[number] - 1:
                 begun.pop()
         return None
+
+
+def _slots(tokens: list[dict]) -> Iterator[dict]:
+    """The elements, and the turns of those that come equally often on each of their pages."""
+    turns = defaultdict(list)
+    for token in tokens:
+        if token["kind"] == TURN:
+            turns[token["element"], token["pages"]].append(token)
+    for element in tokens:
+        if element["kind"] == ELEMENT:
+            yield element
+            steady = turns[element["token"], element["pages"]]
+            if element["pages"] >= MIN_PAGES_FOR_TURNS and len(steady) * element["pages"] == element["occurrences"]:
+                yield from steady

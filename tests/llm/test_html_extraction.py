@@ -23,6 +23,7 @@ LAYOUTS = {
     ),
     "tables.example": "<table><tr><td class=l>{0}<br>{1}<td class=m>{article}<tr><td class=b>Printed {2}</table>",
     "flat.example": "<body><div class=u>{0}</div><ul><li><a href=/a>{1}</a></ul>{article}<div class=v>{2}</div>",
+    "bare.example": "<div>{0}</div><div>{article}</div><div><p>{1}</p></div><div>" + "Small print. " * 200 + "</div>",
     "named.example": (
         '<form id="page"><header><h1>{0}</h1></header><div class="cookieBanner">{1}</div>'
         '<div class="layout has-sidebar"><main><article class="post tag-social">{article}<div class="ad-slot">{2}</div>'
@@ -52,6 +53,14 @@ def test_each_host_gets_its_own_template_even_where_nothing_is_named(shuffling_s
     assert extracted(shuffling_spark, pages) == expected
 
 
+def test_an_article_that_the_template_splits_in_two_is_joined(spark):
+    random = Random(27)
+    parts = [[prose(random, length) for length in (100, 8, 80)] for _ in range(4)]
+    layout = "<div class=a><p>{}</div><div class=b>{}</div><div class=c><p>{}</div>"
+    found = extracted(spark, [("http://a.example", layout.format(*texts)) for texts in parts])
+    assert found == [f"{first}\n{last}" for first, _, last in parts]
+
+
 def test_markup_references_and_white_space_on_pages_without_a_template(spark):
     cases = {
         '<title>T</title><script>x="</p>"</script><style>p{}</style><p title="a>b">one<!-- <p>no -->two': "onetwo",
