@@ -23,7 +23,8 @@ def union_find(work: Workspace, links: DataFrame, links_per_task: int = LINKS_PE
     row per task. Where tasks gave an id different roots, those roots are the next, smaller graph.
     Roots are chosen by a hash of the id, which makes even a long chain shrink geometrically.
     """
-    links, levels = links.select("id", "other").where("id != other"), []
+    # Sorted, so that a task which is run again unites the same links together as the first time.
+    links, levels = links.select("id", "other").where("id != other").sortWithinPartitions("other", "id"), []
     by_rank = Window.partitionBy("id").orderBy("rank")
     while True:
         roots = links.mapInArrow(partial(_unite_batches, links_per_task), "id long, root long, rank long")
