@@ -69,10 +69,13 @@ def split_items(benchmark: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     before_last = F.regexp_extract(text, r"(?s)^(.*[.?!:\n])\s*(?<=\s)\S", 1)
     question = F.when(before_last != "", before_last).otherwise(text)
-    return benchmark.select("item_id", question.alias("question"), F.substr(text, F.length(question) + 1).alias("answer"))
+    answer = F.substr(text, F.length(question) + 1)
+    return benchmark.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), index_chars: int = 4_000_000) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), index_chars: int = 4_000_000
+) -> DataFrame:
     """One row for each document (`doc_id`, `text`) and item (`item_id`, `question`, `answer`) that it gives away.
 
     Every passage of every text queries the index, and all items that it retrieves are verified against

@@ -82,7 +82,12 @@ NOTICES = {
 }
 
 # Sentences that use the same words and grant none of these licences.
-OTHER_NAMES = ["the Example License, version 2.0", "a commercial license", "a separate agreement", "the Acme Public License"]
+OTHER_NAMES = [
+    "the Example License, version 2.0",
+    "the Acme Public License",
+    "a commercial license",
+    "a separate agreement",
+]
 LOOKALIKES = [
     "The general public is invited to the international conference",
     "Researchers at MIT released a study of the effects of work on health",

@@ -44,7 +44,8 @@ def line_places(docs: DataFrame) -> DataFrame:
     def without_content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (lines.drop_columns("content") for lines in split_lines(batches))
 
-    return docs.select("doc_id", "text").mapInArrow(without_content, "doc_id long, line_no int, start int, end int, id long")
+    columns = "doc_id long, line_no int, start int, end int, id long"
+    return docs.select("doc_id", "text").mapInArrow(without_content, columns)
 
 
 def excerpts(text: str, starts: Column, ends: Column) -> Column:

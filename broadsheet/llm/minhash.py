@@ -28,7 +28,7 @@ class Banding:
 
     @classmethod
     def for_recall(cls, shingle_chars: int, rows: int, threshold: float, recall: float) -> "Banding":
-        """Enough bands to find a pair exactly on the threshold with probability `recall`, and closer ones more surely."""
+        """Enough bands to find a pair on the threshold with probability `recall`, and closer ones more surely."""
         bands = 1 if threshold == 1 else ceil(log(1 - recall) / log(1 - threshold**rows))
         return cls(shingle_chars, rows, bands)
 

@@ -44,7 +44,7 @@ class Mix:
     def usage(self) -> DataFrame:
         """Per document: `doc_id`, `size`, `source_size`, `target`, the words `taken` with repeats, and `source`."""
         taken = self.pieces.groupBy("doc_id").agg(F.sum("words").alias("taken"))
-        rows = self.sizes.join(F.broadcast(self.sources), "source_no").join(taken, "doc_id", "left").fillna({"taken": 0})
+        rows = self.sizes.join(F.broadcast(self.sources), "source_no").join(taken, "doc_id", "left").fillna(0, "taken")
         return rows.select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def apply(self, docs: DataFrame) -> DataFrame:
@@ -88,7 +88,8 @@ def mix_sources(
         counted = identified(docs.select("doc_id", "text", "source")).select("doc_id", "source", size.alias("size"))
         counted = work.table(counted)
         plan = _plan(_source_sizes(counted), weights, total_words, max_epochs)
-        sources = literal_table(spark, plan, "source_no int, source string, source_size long, target double, quota long")
+        columns = "source_no int, source string, source_size long, target double, quota long"
+        sources = literal_table(spark, plan, columns)
         numbered = counted.join(F.broadcast(sources), counted["source"].eqNullSafe(sources["source"]))
         sizes = materialize(numbered.select("doc_id", "source_no", "size"))
         slots = _schedule(spark, [-(-source["quota"] // block_words) for source in plan])

@@ -53,9 +53,10 @@ def score_quality(
     """
     docs = identified(docs.select("doc_id", "text", *categories))
     with Workspace() as work:
-        rows, measured = work.measured(with_labels(work, describe(docs, categories), labels, "left"), n=F.count("label"))
+        rows = with_labels(work, describe(docs, categories), labels, "left")
+        rows, measured = work.measured(rows, n=F.count("label"))
         if not measured["n"]:
-            return docs.select("doc_id", *[F.lit(0.5).alias(name) for name in ("score", "content_score", "metadata_score")])
+            return docs.selectExpr("doc_id", "0.5D AS score", "0.5D AS content_score", "0.5D AS metadata_score")
         rows = rows.withColumn("lot", lot("doc_id"))
         sieved = rows.where(F.col("label").isNotNull() & (F.col("lot") <= (2 * max_labelled + 50) / measured["n"]))
         labelled = sieved.orderBy("lot", "doc_id").limit(max_labelled).toArrow()
@@ -66,9 +67,10 @@ def score_quality(
             taught = _pseudo_labels(work, rows.where("label IS NULL"), learners, confidence, wanted, truth.mean())
             learners = {view: _learn(labelled, taught[view], view) for view in TEACHER_OF}
         both = calibrate(np.column_stack([learner.unseen_log_odds for learner in learners.values()]), truth)
-        log_odds = rows.select("doc_id", *[learner.model.column(view).alias(view) for view, learner in learners.items()])
+        log_odds = rows.withColumns({view: learner.model.column(view) for view, learner in learners.items()})
         by_view = [probability(F.col(view)).alias(f"{view}_score") for view in learners]
-        return materialize(log_odds.select("doc_id", probability(both.column(F.array(*learners))).alias("score"), *by_view))
+        score = probability(both.column(F.array(*learners))).alias("score")
+        return materialize(log_odds.select("doc_id", score, *by_view))
 
 
 def _learn(labelled: pa.Table, taught: pa.Table, view: str) -> _Learner:
@@ -101,6 +103,7 @@ def _pseudo_labels(
     for view in TEACHER_OF:
         rates = [wanted * share / (offered[f"{view}_{label}"] or 1) for label, share in enumerate([1 - good, good])]
         drawn = verdicts.where(F.col("lot") < F.get(F.lit(np.array(rates)), view)).orderBy("lot").limit(wanted)
-        lessons = unlabelled.select("doc_id", view).join(F.broadcast(drawn.selectExpr("doc_id", f"{view} AS label")), "doc_id")
+        drawn = F.broadcast(drawn.select("doc_id", F.col(view).alias("label")))
+        lessons = unlabelled.select("doc_id", view).join(drawn, "doc_id")
         taught[view] = lessons.toArrow().sort_by("doc_id")
     return taught

@@ -1,8 +1,8 @@
 """Two separate descriptions of a document: what its text says, and what kind of page it is."""
 
-import string
 import zlib
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase, digits, punctuation, whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from broadsheet.llm.arrays import Ragged
 from broadsheet.llm.frames import struct_array, text_function
 from broadsheet.llm.tokens import ngrams, spaced_words
 
-CHARACTER_KINDS = [string.ascii_lowercase, string.ascii_uppercase, string.digits, string.whitespace, *string.punctuation]
+CHARACTER_KINDS = [ascii_lowercase, ascii_uppercase, digits, whitespace, *punctuation]
 KIND_OF_BYTE = bytes(
     next((kind for kind, members in enumerate(CHARACTER_KINDS) if chr(byte) in members), len(CHARACTER_KINDS))
     for byte in range(256)
@@ -45,10 +45,11 @@ def _one_hot(categories: Sequence[str]) -> Column:
 
 def _views(texts: pa.Array) -> pa.Array:
     encoded, words = texts.cast(pa.large_binary()).to_pylist(), spaced_words(texts).hashes()
-    kinds = Ragged(np.frombuffer(b"".join(encoded).translate(KIND_OF_BYTE), np.uint8), pc.binary_length(texts).to_numpy())
+    kinds = np.frombuffer(b"".join(encoded).translate(KIND_OF_BYTE), np.uint8)
+    characters = _root_shares(Ragged(kinds, pc.binary_length(texts).to_numpy()), len(CHARACTER_KINDS) + 1)
     buckets = Ragged((words.values % WORD_BUCKETS).view(np.int64), words.sizes)
     variety = [runs.distinct().sizes / np.maximum(runs.sizes, 1) for runs in (words, ngrams(words, 3))]
-    content = np.column_stack([_root_shares(kinds, len(CHARACTER_KINDS) + 1), _root_shares(buckets, WORD_BUCKETS), *variety])
+    content = np.column_stack([characters, _root_shares(buckets, WORD_BUCKETS), *variety])
     layout = [_layout(text, count) for text, count in zip(encoded, words.sizes.tolist())]
     floats = pa.list_(pa.float32())
     return struct_array(content=pa.array(list(content.astype(np.float32)), floats), layout=pa.array(layout, floats))

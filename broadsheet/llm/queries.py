@@ -95,4 +95,5 @@ def _spans_of(*kinds: str) -> Column:
 
 
 def _as_text(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    described = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(described, ",")

@@ -71,10 +71,12 @@ def labelled_samples(docs: DataFrame, sample_documents: int = 400) -> DataFrame:
     number = F.pmod(F.xxhash64("phrase"), _pick("digits", *map(F.lit, [10, 100, 2100]))).cast("string")
     forms = [["phrase"], ["phrase", terms[0]], terms, [terms[0], "phrase", number], [terms[0], number, terms[1]]]
     words = _pick("form", *[F.concat_ws(" ", *parts) for parts in forms])
-    rows = phrases.withColumns({"words": words, "hex": F.sha2("phrase", 256)}).withColumn("b64", F.base64(F.unhex("hex")))
+    digest = F.sha2("phrase", 256)
+    rows = phrases.withColumns({"words": words, "hex": digest, "b64": F.base64(F.unhex(digest))})
     cased = _pick("case", "words", "words", F.initcap("words"), F.upper("words"))
     identifier = F.replace(cased, F.lit(" "), _pick("separator", *map(F.lit, ["", "", "_", "_", "-", "/"])))
-    base36, url_safe, base62 = F.regexp_replace("b64", "[^A-Z0-9]", ""), *(F.translate("b64", "+/", to) for to in ("-_", ""))
+    url_safe, base62 = F.translate("b64", "+/", "-_"), F.translate("b64", "+/", "")
+    base36 = F.regexp_replace("b64", "[^A-Z0-9]", "")
     key = F.left(_pick("encoding", "hex", F.upper("hex"), "b64", url_safe, base62, base36, F.lower(base36)), F.lit(32))
     rows = rows.select(identifier.alias("identifier"), key.alias("key"))
     return rows.selectExpr("stack(2, identifier, false, key, true) AS (text, is_random)")

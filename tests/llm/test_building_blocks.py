@@ -1,6 +1,5 @@
 from random import Random
 
-import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -24,7 +23,7 @@ def rows_of(ragged: Ragged) -> list[list[int]]:
 def test_shingle_hashes_are_equal_exactly_where_the_shingles_are(texts, size):
     hashed = rows_of(ngrams(spaced_words(pa.array(texts, pa.large_string())).hashes(), size).distinct())
     expected = [shingles_of(words_of(text.replace("B", "b")), size) for text in texts]
-    assert [[len(set(a) & set(b)) for a in hashed] for b in hashed] == [[len(a & b) for a in expected] for b in expected]
+    assert [len(set(a) & set(b)) for a in hashed for b in hashed] == [len(a & b) for a in expected for b in expected]
 
 
 def test_plain_words_ignore_case_and_punctuation():
@@ -44,7 +43,8 @@ def test_union_find_joins_chains_and_hubs_that_span_many_tasks(spark):
     links = [(n, n + 1) for n in range(300)] + [(n, 2000) for n in range(1000, 1200)] + [(-5, 2**62), (7000, 7000)]
     links += [(random.randrange(3000, 3200), random.randrange(3000, 3200)) for _ in range(90)]
     random.shuffle(links)
-    expected = components_of({node for a, b in links if a != b for node in (a, b)}, [(a, b) for a, b in links if a != b])
+    expected = components_of({node for link in links for node in link}, links)
+    del expected[7000]
     with Workspace() as work:
         found = by_id(union_find(work, spark.createDataFrame(links, "id long, other long"), links_per_task=60), "id")
     assert {node: row.component for node, row in found.items()} == expected

@@ -3,7 +3,16 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from broadsheet.llm.fingerprints import combine, delete, fingerprint, fingerprint_documents, from_hex, insert, likeness, to_hex
+from broadsheet.llm.fingerprints import (
+    combine,
+    delete,
+    fingerprint,
+    fingerprint_documents,
+    from_hex,
+    insert,
+    likeness,
+    to_hex,
+)
 from tests.builders import plan_of
 from tests.llm.prose import by_id, documents, prose
 
@@ -40,7 +49,8 @@ def test_lanes_wrap_around_and_back(spark):
 def test_likeness_estimates_the_share_of_common_paragraphs(spark):
     paragraphs = [f"paragraph {number}" for number in range(120)]
     shifts = [0, 3, 20, 40, 60]
-    found = values(spark, *[likeness(of("\n".join(paragraphs[:60])), of("\n".join(paragraphs[n:][:60]))) for n in shifts])
+    windows = [of("\n".join(paragraphs[shift : shift + 60])) for shift in shifts]
+    found = values(spark, *[likeness(windows[0], window) for window in windows])
     assert found[0] == 1 > found[1]
     assert list(found) == pytest.approx([(60 - shift) / (60 + shift) for shift in shifts], abs=0.15)
     assert all(0 <= value <= 1 for value in found)

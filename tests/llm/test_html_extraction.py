@@ -34,7 +34,8 @@ LAYOUTS = {
 
 
 def extracted(spark, pages: list[tuple]) -> list[str]:
-    found = by_id(extract_main_text(spark.createDataFrame([(n, *page) for n, page in enumerate(pages)], PAGES)), "page_id")
+    rows = spark.createDataFrame([(number, *page) for number, page in enumerate(pages)], PAGES)
+    found = by_id(extract_main_text(rows), "page_id")
     assert all(row.n_chars == len(row.text) for row in found.values())
     return [found[key].text for key in range(len(pages))]
 
@@ -64,9 +65,10 @@ def test_an_article_that_the_template_splits_in_two_is_joined(spark):
 def test_markup_references_and_white_space_on_pages_without_a_template(spark):
     cases = {
         '<title>T</title><script>x="</p>"</script><style>p{}</style><p title="a>b">one<!-- <p>no -->two': "onetwo",
-        "<P> a&amp;b\n\t&#x1F600;&nbsp;&lt;p&gt; 1 < 2 </P><p></p><p>bo<B>ld</b><br>next": "a&b 😀 <p> 1 < 2\nbold\nnext",
+        "<P> a&amp;b\n\t&#x1F600;&nbsp;&lt;p&gt; 1 < 2 </P><p></p>": "a&b 😀 <p> 1 < 2",
+        "<p>bo<B>ld</b><br>next": "bold\nnext",
         "<article><header><h1>Head</h1></header><ul><li>a<li>b</ul><p><a href=x>cited</a>": "Head\na\nb\ncited",
-        "<div><h1>Head</h1><div><p>the whole story</p><p hidden>no</p><button>Like</button></div></div>": "Head\nthe whole story",
+        "<div><h1>Head</h1><div><p>the story</p><p hidden>no</p><button>Like</button></div></div>": "Head\nthe story",
         "<nav>menu</nav><div class=ad>a long advert</div><article></article><footer>foot</footer>": "",
         "</div></p>bare text <a href='unfinished": "bare text",
         "<div>" * 20_000 + "deep": "deep",
@@ -82,7 +84,7 @@ def test_a_host_of_nothing_but_copies_keeps_its_article(spark):
     "tokens, valid", [("abxyxyc", "abcxy"), ("axbyc", "abc"), ("abyxc", "abc"), ("abxc", "abc"), ("acbxy", "xy")]
 )
 def test_a_class_is_valid_only_if_it_is_ordered_and_nested(tokens, valid):
-    places = {ord(token): (number, rank) for number, group in enumerate(["abc", "xy"]) for rank, token in enumerate(group)}
+    places = {ord(token): (n, rank) for n, group in enumerate(["abc", "xy"]) for rank, token in enumerate(group)}
     assert Template(places, [3, 2]).match([Node(ord(token), None) for token in tokens]) == set(map(ord, valid))
 
 

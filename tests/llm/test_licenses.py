@@ -45,14 +45,15 @@ def test_unseen_notices_get_their_family_and_lookalikes_are_not_confirmed(spark,
 
 def test_the_right_words_in_the_wrong_order_are_not_confirmed(spark, model):
     scrambled = "public lesser license general gnu redistribute terms modify"
-    assert find_licenses(documents(spark, [scrambled]), model, max_unknown=1).select("confirmed").collect() == [(False,)]
+    found = find_licenses(documents(spark, [scrambled]), model, max_unknown=1)
+    assert found.select("confirmed").collect() == [(False,)]
 
 
 def test_odd_rows_need_neither_python_nor_a_shuffle(spark, model):
     long, notice = prose(Random(18), 40_000), NOTICES["MIT"]
-    rows = [(1, None, "x"), (2, "", None), (3, notice, "x"), (3, notice, "x"), (None, f"{long}\n\n{long} {notice}", "x")]
+    rows = [(1, None, "x"), (2, "", None), *[(3, notice, "x")] * 2, (None, f"{long}\n\n{long} {notice}", "x")]
     found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string, family string"), model)
-    assert found.select("doc_id", "paragraph_no", "family").collect() == [(3, 0, "MIT"), (3, 0, "MIT"), (None, 2, "MIT")]
+    assert [row[:3] for row in found.collect()] == [(3, 0, "MIT"), (3, 0, "MIT"), (None, 2, "MIT")]
     assert not any(step in plan_of(found) for step in ("Python", "Arrow", "Exchange"))
 
 

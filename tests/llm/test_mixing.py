@@ -46,7 +46,8 @@ def test_every_source_gives_its_target_and_no_document_comes_too_often(mix):
 def test_blocks_are_full_and_every_prefix_is_close_to_the_targets(mix):
     filled, source_of = Counter(), {}
     for piece in mix.pieces.orderBy("slot", "position").collect():
-        assert (piece.position, piece.source_no) == (filled[piece.slot], source_of.setdefault(piece.slot, piece.source_no))
+        assert piece.position == filled[piece.slot]
+        assert piece.source_no == source_of.setdefault(piece.slot, piece.source_no)
         filled[piece.slot] += piece.words
     last_slots = {source: slot for slot, source in source_of.items()}
     assert all(words == 32 or slot in last_slots.values() for slot, words in filled.items())

@@ -26,7 +26,7 @@ def folder(spark, tmp_path_factory) -> str:
         406: "",
         407: prose(random, 40_000),
     }
-    rows = [(key, text, None, [None, "a", "b"][key % 3], text and len(text) or None, "x", "y") for key, text in texts.items()]
+    rows = [(key, text, None, [None, "a", "b"][key % 3], None, "x", "y") for key, text in texts.items()]
     tables = {
         "documents": spark.createDataFrame([*rows, rows[5], (None, "ba fi", *rows[0][2:])], SCHEMA),
         "labels": spark.createDataFrame([(key, int(key >= 300)) for key in range(0, 360, 2)], "doc_id long, toxic int"),

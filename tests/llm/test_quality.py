@@ -54,6 +54,7 @@ def test_odd_rows_get_a_probability_however_few_labels_there_are(spark, labelled
 
 
 def test_held_out_accuracy_on_the_sample(spark, corpus):
-    held_out = quality_scores(spark, corpus).where("held_out").join(read_table(spark, corpus, "labels"), "doc_id").collect()
+    labels = read_table(spark, corpus, "labels")
+    held_out = quality_scores(spark, corpus).where("held_out").join(labels, "doc_id").collect()
     assert np.mean([row.predicted == row.quality for row in held_out]) >= 0.95
     assert np.mean([(row.score - row.quality) ** 2 for row in held_out]) <= 0.04

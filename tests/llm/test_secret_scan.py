@@ -21,7 +21,8 @@ def model(spark, corpus):
 
 
 def secrets_in(spark, model, text: str) -> list[tuple[str, str]]:
-    return [(span.kind, text[span.start : span.end]) for span in find_secrets(documents(spark, [text]), model).first().spans]
+    spans = find_secrets(documents(spark, [text]), model).first().spans
+    return [(span.kind, text[span.start : span.end]) for span in spans]
 
 
 def test_known_shapes_at_their_least_lengths_with_offsets_in_code_points(spark, model):

@@ -67,7 +67,7 @@ def test_without_documents_or_labels_nothing_is_toxic(spark):
 
 def test_held_out_accuracy_on_the_sample(spark, corpus):
     scores = toxicity_scores(spark, corpus)
-    assert scores.dtypes[:4] == [("doc_id", "bigint"), ("held_out", "boolean"), ("score", "double"), ("predicted", "int")]
+    assert scores.schema[:4].simpleString() == "struct<doc_id:bigint,held_out:boolean,score:double,predicted:int>"
     held_out = scores.where("held_out").join(read_table(spark, corpus, "labels"), "doc_id").collect()
     assert np.mean([row.predicted == row.toxic for row in held_out]) >= 0.95
     assert np.mean([row.predicted for row in held_out if row.toxic]) >= 0.75
