@@ -139,8 +139,8 @@ SELECT id, 'unlogged', 0, NULL FROM prior_articles ANTI JOIN articles USING (id)
 """
 
 _STAR_TABLES = {
-    "gold_dim_author": "SELECT person_key AS author_key, person_id AS author_id FROM gold_dim_person WHERE role = 'author'",
-    "gold_dim_reader": "SELECT person_key AS reader_key, person_id AS reader_id FROM gold_dim_person WHERE role = 'reader'",
+    "gold_dim_author": "SELECT person_key author_key, person_id author_id FROM gold_dim_person WHERE role = 'author'",
+    "gold_dim_reader": "SELECT person_key reader_key, person_id reader_id FROM gold_dim_person WHERE role = 'reader'",
     **{name: f"FROM {name}" for name in ("gold_dim_article", "gold_fact_activity", "gold_fact_impression")},
 }
 _STAR_CELLS = " UNION ALL ".join(

@@ -113,10 +113,13 @@ def run_feed_ingest(
 
 def run_engagement_load(pages: DataFrame, warehouse_dir: str, as_of: datetime) -> None:
     """Give the activity fact the like and comment counts of each article's latest sighting in the pages."""
-    set_engagement(Warehouse(pages.sparkSession, warehouse_dir), latest_engagement(flatten(saved_stories(pages))), as_of)
+    engagement = latest_engagement(flatten(saved_stories(pages)))
+    set_engagement(Warehouse(pages.sparkSession, warehouse_dir), engagement, as_of)
 
 
-def _pages_to_judge(scratch: Scratch, warehouse: Warehouse, pages: DataFrame, again: bool) -> tuple[DataFrame, DataFrame]:
+def _pages_to_judge(
+    scratch: Scratch, warehouse: Warehouse, pages: DataFrame, again: bool
+) -> tuple[DataFrame, DataFrame]:
     """The pages not seen before, and all pages of the runs to be judged."""
     archive = warehouse.feed_pages
     if not archive.has_rows():

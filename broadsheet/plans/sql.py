@@ -177,7 +177,8 @@ last_batch AS (
         AND updated_at >= if(EXISTS (FROM batch), {CURRENT_COPY_AT}, {_ARTICLE_MARK})
 ),
 first_authors AS (
-    SELECT id, author_id FROM prior_articles UNION ALL SELECT id, author_id FROM batch ANTI JOIN prior_articles USING (id)
+    SELECT id, author_id FROM prior_articles
+    UNION ALL SELECT id, author_id FROM batch ANTI JOIN prior_articles USING (id)
 ),
 known_authors AS (
     SELECT author_id FROM merged_authors UNION SELECT author_id FROM fed_authors SEMI JOIN last_batch USING (author_id)
@@ -194,7 +195,8 @@ FROM fed_articles a LEFT JOIN dimension d ON d.id = a.id
 
 WAREHOUSE_EXPORT = f"""{_with_runs(f"SELECT unnest([{PRIOR_COPY_AT} + INTERVAL 7 DAY, {CURRENT_COPY_AT}]) AS as_of")},
 loaded AS (
-    SELECT impression_id FROM {facts(_EARLIER_READS, "prior_")} UNION ALL SELECT impression_id FROM outcomes WHERE is_fact
+    SELECT impression_id FROM {facts(_EARLIER_READS, "prior_")}
+    UNION ALL SELECT impression_id FROM outcomes WHERE is_fact
 ),
 final_articles AS (
     FROM articles SEMI JOIN article_loads USING (id) UNION ALL FROM prior_articles ANTI JOIN article_loads USING (id)
@@ -202,7 +204,8 @@ final_articles AS (
 fresh_authors AS (FROM authors SEMI JOIN article_batches USING (author_id)),
 fresh_readers AS (FROM readers SEMI JOIN read_batches USING (reader_id))
 SELECT impression_id, {fn.date_key("read_date")} AS read_date_key,
-    if({fn.in_calendar("read_date")}, read_date, NULL) AS full_date, i.article_id, category, is_deleted, updated_date_key,
+    if({fn.in_calendar("read_date")}, read_date, NULL) AS full_date,
+    i.article_id, category, is_deleted, updated_date_key,
     i.reader_id, membership_type, i.author_id, follower_count,
     if({fn.in_calendar("read_date")}, count(*) OVER (PARTITION BY read_date), 0) AS mart_reads
 FROM article_impressions i SEMI JOIN loaded USING (impression_id)

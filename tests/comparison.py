@@ -40,7 +40,7 @@ def assert_has_sql_columns(result: pa.Table, sql: str, data_dir) -> None:
     with connect(data_dir) as database:
         database.register("spark_result", result)
         expected, actual = (
-            {name: kind.replace("HUGEINT", "BIGINT") for name, kind, *_ in database.execute(f"DESCRIBE {query}").fetchall()}
+            {row[0]: row[1].replace("HUGEINT", "BIGINT") for row in database.execute(f"DESCRIBE {query}").fetchall()}
             for query in (sql, "spark_result")
         )
     assert actual == expected, f"expected {expected}\nactual   {actual}"

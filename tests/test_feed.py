@@ -116,7 +116,7 @@ def test_ingest_reports_an_aborted_run_loads_the_others_and_takes_no_run_twice(s
 
 
 def test_a_run_ingested_in_two_deliveries_gives_the_same_tables_as_in_one(spark, tmp_path):
-    """The first page of one run fails the gate alone. The other run's first page moves the watermark past its second."""
+    """One run's first page fails the gate alone. The other's moves the watermark past its second page."""
     first = [page("mended", 1, story("a", title=None), story("b")), page("sound", 1, story("x"), story("y"))]
     second = [page("mended", 2, *map(story, "cde")), page("sound", 2, story("y", title="Repeat"), story("z"))]
     base = FileSource(spark, write_tables(tmp_path / "source", articles=[article("y")]))
@@ -126,7 +126,8 @@ def test_a_run_ingested_in_two_deliveries_gives_the_same_tables_as_in_one(spark,
         for pages in deliveries:
             run_feed_ingest(frame(spark, FEED_PAGES, pages), source, folder)
         stored = {name: table.read() for name, table in Warehouse(spark, folder).tables.items() if table.has_rows()}
-        return {name: rows_of(rows) for name, rows in (stored | {n: source.read(n) for n in ("articles", "authors")}).items()}
+        edited = {name: source.read(name) for name in ("articles", "authors")}
+        return {name: rows_of(rows) for name, rows in (stored | edited).items()}
 
     in_two = tables_after("two", first, second)
     assert [row[0] for row in in_two["articles"]] == list("bcdexyz")

@@ -207,7 +207,8 @@ def test_a_log_of_deliveries_brings_in_reads_however_late_they_are(spark, backfi
     late = [read("five weeks", "2023-12-11"), read("wrong clock", "1970-01-01"), read("stray", reader_id="?")]
     tables = {"authors": AUTHORS, "readers": READERS, "articles": ARTICLES, "article_impressions": READS + late}
     source, folder = FileSource(spark, write_tables(tmp_path / "source", **tables)), copy_of(backfilled, tmp_path)
-    deliveries = frame(spark, IMPRESSION_LOG, [row | {"extracted_at": at("2024-01-15T09:00")} for row in late + READS[:2]])
+    arrival = {"extracted_at": at("2024-01-15T09:00")}
+    deliveries = frame(spark, IMPRESSION_LOG, [row | arrival for row in late + READS[:2]])
     summary = run_increment(source, folder, NEXT_RUN, deliveries=deliveries)
     assert (summary.reads_extracted, summary.facts_added, summary.reads_rejected) == (5, 2, 1)
     assert rows_of(Warehouse(spark, folder).mart_article.read([20231211]), "total_reads") == [(1,)]

@@ -92,7 +92,8 @@ def test_author_scorecard(run):
 
 def test_publishing_lag_by_month(run):
     published = at("2024-01-31T16:59")
-    articles = [article(str(h), published_at=published, created_at=published - timedelta(hours=h)) for h in (-1, 23, 24, 240)]
+    created = [published - timedelta(hours=hours) for hours in (-1, 23, 24, 240)]
+    articles = [article(str(time), published_at=published, created_at=time) for time in created]
     articles += [article("next month", published_at=at("2024-01-31T17:00"), created_at=None, category=None)]
     articles += [article("draft", published_at=None), *STAR["articles"][1:]]
     columns = """published_month date, category string, articles bigint, backdated_articles bigint,
@@ -120,7 +121,8 @@ def test_readership_rollup(run):
 
 def test_top_articles_daily(run):
     articles = [article(name) for name in "abcdefghijk"]
-    reads = [read(str(n), article_id=name) for n, name in enumerate("kkabcdefghij")] + [read("x", "1970-01-01", article_id="j")]
+    reads = [read(str(n), article_id=name) for n, name in enumerate("kkabcdefghij")]
+    reads.append(read("x", "1970-01-01", article_id="j"))
     columns = "read_date date, place int, article_id string, title string, total_reads bigint, unique_readers bigint"
     assert run("top_articles_daily", columns, **STAR | {"articles": articles, "article_impressions": reads}) == [
         (NO_CLOCK, 1, "j", "Title", 1, 1),
@@ -133,7 +135,10 @@ def test_reads_by_weekday_hour(run):
     columns = """day_of_week int, hour_of_day int, device_class string, total_reads bigint, completed_reads bigint,
         avg_read_duration_sec double"""
     assert run("reads_by_weekday_hour", columns, **STAR) == [
-        (2, 23, "desktop", 1, 0, 60.0), (3, 8, "mobile", 2, 1, 20.0), (3, 17, "unknown", 1, 1, None), (4, 0, "tablet", 1, 1, 0.0)
+        (2, 23, "desktop", 1, 0, 60.0),
+        (3, 8, "mobile", 2, 1, 20.0),
+        (3, 17, "unknown", 1, 1, None),
+        (4, 0, "tablet", 1, 1, 0.0),
     ]
 
 
@@ -151,7 +156,8 @@ def test_reads_by_article_age(run):
     times = ["2024-01-01T23:59:59", "2024-01-02", "2024-01-02T23:59:59", "2024-01-03", "2024-01-12"]
     reads = [read(time, time, reader_id=None) for time in times] + [read("of a draft", article_id="draft")]
     tables = {"articles": [article("a1"), article("draft", published_at=None)], "article_impressions": reads}
-    found = run("reads_by_article_age", "category string, age_days int, total_reads bigint, cumulative_share double", **tables)
+    columns = "category string, age_days int, total_reads bigint, cumulative_share double"
+    found = run("reads_by_article_age", columns, **tables)
     assert found == [("news", 0, 2, 0.5), ("news", 1, 1, 0.75), ("news", 10, 1, 1.0)]
 
 
@@ -189,7 +195,10 @@ def test_reading_sessions(run):
 
 
 def test_read_next_articles(run):
-    too_slow = [read("s1", reader_id="s", article_id="a"), read("s2", "2024-01-03T08:30:01", reader_id="s", article_id="b")]
+    too_slow = [
+        read("s1", "2024-01-03T08:00:00", reader_id="s", article_id="a"),
+        read("s2", "2024-01-03T08:30:01", reader_id="s", article_id="b"),
+    ]
     reads = walks("aag", "ag", "ag", "af", "ae", "ad", "ac", "ab") + too_slow
     columns = "article_id string, place int, next_article_id string, moves bigint, move_share double"
     assert run("read_next_articles", columns, article_impressions=reads) == [
@@ -208,7 +217,8 @@ def test_article_navigation_rank(run):
 def test_story_thread_clusters(run):
     """Of c's 40 moves 2 are with d, which is just enough. Of y's 41 moves, the 2 with z are not."""
     reads = walks("bc" * 19 + "b", "cdc", "xy" * 20, "yzy", "mn")
-    found = run("story_thread_clusters", "article_id string, thread_id string, thread_size bigint", article_impressions=reads)
+    columns = "article_id string, thread_id string, thread_size bigint"
+    found = run("story_thread_clusters", columns, article_impressions=reads)
     assert found == [("b", "b", 3), ("c", "b", 3), ("d", "b", 3), ("x", "x", 2), ("y", "x", 2)]
 
 
@@ -233,7 +243,8 @@ def test_article_version_history(run):
 def test_reads_by_category_at_read_time(run):
     versions = [("08:00", "old"), ("08:00", "news"), ("09:00", None)]
     log = [article("a1", f"2024-01-03T{time}", row_id=n, category=name) for n, (time, name) in enumerate(versions)]
-    reads = [read(time, f"2024-01-03T{time}") for time in ("07:59", "08:00", "08:59", "09:00")] + [read("x", article_id=None)]
+    reads = [read(time, f"2024-01-03T{time}") for time in ("07:59", "08:00", "08:59", "09:00")]
+    reads.append(read("x", article_id=None))
     columns = "read_date date, has_version boolean, category string, total_reads bigint, unique_articles bigint"
     assert run("reads_by_category_at_read_time", columns, raw_articles=log, article_impressions=reads) == [
         (JAN_3, False, None, 2, 1), (JAN_3, True, "news", 2, 1), (JAN_3, True, None, 1, 1)
@@ -247,7 +258,8 @@ def test_key_audit(run):
         "raw_impressions": [read("i1", read_date=None)],
         "feed_pages": [page("run", 1), page("run", 2), page("run", 2), page("other", 1)],
     }
-    columns = "table_name string, total_rows bigint, duplicate_keys bigint, surplus_rows bigint, null_rows bigint, passed boolean"
+    columns = """table_name string, total_rows bigint, duplicate_keys bigint, surplus_rows bigint, null_rows bigint,
+        passed boolean"""
     assert run("key_audit", columns, **tables) == [
         ("article_impressions", 0, 0, 0, 0, True),
         ("articles", 1, 0, 0, 0, True),
@@ -349,7 +361,8 @@ def test_watermark_backlog(run):
     columns = """table_name string, watermark timestamp, waiting_rows bigint, oldest_waiting_at timestamp,
         future_rows bigint, untimed_rows bigint"""
     assert run("watermark_backlog", columns, **tables) == [
-        ("article_impressions", at("2016-01-01"), 0, None, 0, 0), ("articles", at("2024-01-15"), 2, at("2024-01-15"), 1, 1)
+        ("article_impressions", at("2016-01-01"), 0, None, 0, 0),
+        ("articles", at("2024-01-15"), 2, at("2024-01-15"), 1, 1),
     ]
 
 
@@ -365,7 +378,8 @@ def test_mart_drift_audit(run):
     prior = {f"prior_{table}": STAR[table] for table in ("authors", "readers", "articles")}
     reads = [*STAR["article_impressions"], read("not stored yet", "2024-01-15")]
     columns = "read_date date, category string, stored_reads bigint, restated_reads bigint, drift bigint"
-    found = run("mart_drift_audit", columns, **prior, articles=[article("a1", category=None)], article_impressions=reads)
+    recategorised = [article("a1", category=None)]
+    found = run("mart_drift_audit", columns, **prior, articles=recategorised, article_impressions=reads)
     assert found == [(JAN_3, "news", 3, 0, -3), (JAN_3, None, 1, 4, 3)]
 
 
