@@ -1,5 +1,32 @@
 """What the queries of this package return, as far as DuckDB SQL can state it."""
 
+NEAR_DUPLICATE_GROUPS = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words FROM documents
+),
+placed AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER onwards, lead(word, 2) OVER onwards) AS shingle
+    FROM placed WINDOW onwards AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(n - 2, 1)
+),
+sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+links AS (
+    SELECT one, other FROM (
+        SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common
+        FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id != b.doc_id GROUP BY ALL
+    ) JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * common >= 90 * (a.n_shingles + b.n_shingles - common)
+),
+reach(doc_id, reached) AS (
+    SELECT doc_id, doc_id FROM texts UNION SELECT doc_id, other FROM reach JOIN links ON one = reached
+)
+SELECT doc_id, n_shingles, (SELECT min(reached) FROM reach WHERE reach.doc_id = sizes.doc_id) AS component_id,
+    (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
+FROM sizes
+"""
+
 # A source is capped if its cap per weight lies below the level that the sources from it on would share.
 SOURCE_TARGETS = r"""
 WITH sizes AS (
