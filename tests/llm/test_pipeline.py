@@ -53,8 +53,9 @@ def test_each_stage_removes_what_it_is_meant_to_and_nothing_else(spark, folder,
     assert kept[401][4:] == (len(kept[401].text), "x", "y")
 
     words = dict(corpus_pipeline.run(spark, folder).groupBy("source").sum("words").collect())
-    total = sum(len((row.text or "").split()) for row in kept.values())
-    assert words == pytest.approx({"a": total / 6, "b": total / 3, None: total / 2}, abs=0.5)
+    three_epochs = 3 * 100 * 120
+    rest = sum(len((row.text or "").split()) for row in kept.values()) - three_epochs
+    assert words == pytest.approx({"a": rest / 3, "b": rest * 2 / 3, None: three_epochs}, abs=0.5)
 
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
