@@ -98,7 +98,7 @@ def mix_sources(
 
 
 def repeating_weights(*pattern: float) -> Weights:
-    """Weights that go round the pattern, over the sources in their order."""
+    """Weights that repeat the pattern, over the sources in their order."""
     return lambda sources: dict(zip(sources, cycle(pattern)))
 
 

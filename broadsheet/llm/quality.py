@@ -34,14 +34,14 @@ def score_quality(
     docs: DataFrame,
     labels: DataFrame,
     categories: Sequence[str] = ("source", "lang"),
-    rounds: int = 3,
+    exchanges: int = 3,
     confidence: float = 0.95,
     max_labelled: int = 10_000,
     max_pseudo_labelled: int = 6_000,
 ) -> DataFrame:
     """Score all documents (`doc_id`, `text` and `categories`) from some labels (`doc_id`, `label`; 1 is good).
 
-    In each of `rounds`, each view labels every unlabelled document of which it is at least `confidence`
+    In each of `exchanges`, each view labels every unlabelled document of which it is at least `confidence`
     sure, and the other view is fitted again with a growing sample of those. A fit uses at most
     `max_labelled` true labels and `max_pseudo_labelled` others. The views are calibrated, and finally
     weighed against each other, on true labels that they were not fitted on.
@@ -62,8 +62,8 @@ def score_quality(
         labelled = sieved.orderBy("lot", "doc_id").limit(max_labelled).toArrow()
         truth = labelled["label"].to_numpy()
         learners = {view: _learn(labelled, labelled[:0], view) for view in TEACHER_OF}
-        for turn in range(1, rounds + 1):
-            wanted = min(max_pseudo_labelled, rounds * len(labelled)) * turn // rounds
+        for turn in range(1, exchanges + 1):
+            wanted = min(max_pseudo_labelled, exchanges * len(labelled)) * turn // exchanges
             taught = _pseudo_labels(work, rows.where("label IS NULL"), learners, confidence, wanted, truth.mean())
             learners = {view: _learn(labelled, taught[view], view) for view in TEACHER_OF}
         both = calibrate(np.column_stack([learner.unseen_log_odds for learner in learners.values()]), truth)

@@ -31,7 +31,7 @@ def test_metadata_teaches_the_content_view_a_kind_of_junk_that_no_label_shows(sp
             labels.append((len(rows), label))
             rows.append((len(rows), style(prose(random, random.randrange(80, 200))), source, "en"))
     docs, labels = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(labels, LABELS)
-    alone, taught = (by_id(score_quality(docs, labels, rounds=rounds, confidence=0.9)) for rounds in (0, 3))
+    alone, taught = (by_id(score_quality(docs, labels, exchanges=count, confidence=0.9)) for count in (0, 3))
     assert np.mean([alone[key].content_score < 0.5 for key in range(580, 880)]) < 0.1
     assert np.mean([taught[key].content_score < 0.5 for key in range(580, 880)]) > 0.95
     assert [taught[key].score >= 0.5 for key in range(180, 880)] == [True] * 400 + [False] * 300
@@ -47,7 +47,7 @@ def test_odd_rows_get_a_probability_however_few_labels_there_are(spark, labelled
     rows = [(1, "ba", "a", "en", 5), (1, "ba", "a", "en", 5), (2, None, None, None, None), (3, "", "b", "en", 5)]
     docs = spark.createDataFrame([*rows, (4, long, "a", "de", 5), (None, "x", "a", "en", 5)], f"{SCHEMA}, label int")
     labels = spark.createDataFrame(labelled, LABELS)
-    scores = by_id(score_quality(docs, labels, rounds=1))
+    scores = by_id(score_quality(docs, labels, exchanges=1))
     assert sorted(scores) == [1, 2, 3, 4]
     assert all(0 <= value <= 1 for row in scores.values() for value in row[1:])
     assert score_quality(docs.limit(0), labels).collect() == []
