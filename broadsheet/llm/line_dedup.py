@@ -13,7 +13,7 @@ from broadsheet.llm.arrays import SMALL_SLICE_BYTES, Ragged, even_parts
 from broadsheet.llm.frames import Workspace, identified, lookup_table, unused_name
 from broadsheet.llm.lines import PADDING, excerpts, line_places
 from broadsheet.llm.minhash import Banding, shared_buckets
-from broadsheet.llm.tiles import TILE_SIDE, exact_share, link_in_tiles
+from broadsheet.llm.tiles import TILE_SIDE, exact_share, link_in_tiles, seat_in_tiles
 from broadsheet.llm.union_find import union_find
 from broadsheet.operators.joins import look_up
 
@@ -42,24 +42,12 @@ def dedup_lines(
     """
     share, banding = exact_share(threshold), Banding.for_recall(shingle_chars, band_rows, threshold, recall)
     docs = identified(docs)
-    removed = unused_name(docs, "removed")
     with Workspace() as work:
         places, measured = work.measured(line_places(docs), count=F.count("*"))
         buckets = work.table(shared_buckets(docs, banding, measured["count"]))
         contents = work.table(_contents(work, docs, places, buckets.select("id").distinct()))
         groups = union_find(work, _verified_links(work, contents, buckets, banding, share, tile_side))
-        repeats = _repeats(work, places, groups).groupBy("doc_id")
-        repeats = repeats.agg(F.sort_array(F.collect_list(F.struct("line_no", "start", "end"))).alias("lines"))
-        gaps = F.struct(*[F.col("lines")[name].alias(name) for name in ("line_no", "start", "end")]).alias(removed)
-        gone = F.col(removed)
-        repeats = lookup_table(repeats.select("doc_id", gaps), 80 + 12 * F.size(gone["line_no"]))
-    starts = F.array_prepend(F.transform(gone["end"], lambda end: end + 1), 0)
-    ends = F.array_append(F.transform(gone["start"], lambda start: start - 1), F.octet_length("text"))
-    rest = F.when(gone.isNull(), F.col("text")).otherwise(F.array_join(excerpts("text", starts, ends), "\n"))
-    rows = docs.join(repeats, "doc_id", "left").withColumn("text", rest)
-    if removed_column:
-        rows = rows.withColumn(removed_column, F.coalesce(gone["line_no"], F.array()))
-    return rows if removed_column == removed else rows.drop(removed)
+        return _without_lines(docs, _repeats(work, places, groups), removed_column)
 
 
 def _contents(work: Workspace, docs: DataFrame, places: DataFrame, ids: DataFrame) -> DataFrame:
@@ -97,8 +85,8 @@ def _verified_links(
     placed = look_up(seen, open_buckets.where("is_open"), ["bucket"])
     placed = placed.selectExpr("region", "region AS cell", "id", "true AS member", "component != region AS probe")
     placed = placed.distinct().join(contents.select("id", "size"), "id")
-    contents = contents.withColumn("copies", F.lit(1))
-    rest = link_in_tiles(work, placed, contents, lambda texts: banding.shingles(texts).distinct(), share, tile_side)
+    seated = contents.withColumn("copies", F.lit(1)).join(seat_in_tiles(work, placed, tile_side), "id")
+    rest = link_in_tiles(seated, lambda texts: banding.shingles(texts).distinct(), share)
     return led.unionByName(work.table(rest.select("id", "other")))
 
 
@@ -128,3 +116,18 @@ def _repeats(work: Workspace, places: DataFrame, groups: DataFrame) -> DataFrame
     place = F.struct("doc_id", "line_no")
     firsts = grouped.groupBy("group").agg(F.min(place).alias("first"))
     return look_up(grouped, firsts, ["group"]).where(place != F.col("first"))
+
+
+def _without_lines(docs: DataFrame, places: DataFrame, removed_column: str | None) -> DataFrame:
+    """Each text as the stretches between the given places."""
+    fields, name = ("line_no", "start", "end"), unused_name(docs, "removed")
+    by_document = places.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("lines"))
+    as_arrays, gone = F.struct(*[F.col("lines")[field].alias(field) for field in fields]), F.col(name)
+    gaps = lookup_table(by_document.select("doc_id", as_arrays.alias(name)), 80 + 12 * F.size(gone["line_no"]))
+    starts = F.array_prepend(F.transform(gone["end"], lambda end: end + 1), 0)
+    ends = F.array_append(F.transform(gone["start"], lambda start: start - 1), F.octet_length("text"))
+    rest = F.when(gone.isNull(), F.col("text")).otherwise(F.array_join(excerpts("text", starts, ends), "\n"))
+    rows = docs.join(gaps, "doc_id", "left").withColumn("text", rest)
+    if removed_column:
+        rows = rows.withColumn(removed_column, F.coalesce(gone["line_no"], F.array()))
+    return rows if removed_column == name else rows.drop(name)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from fractions import Fraction
-from math import sqrt
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +13,8 @@ from broadsheet.llm.arrays import Ragged, run_starts
 from broadsheet.llm.frames import Workspace
 from broadsheet.llm.union_find import unite
 
-# The most places on each side of a tile, and the fewest that are worth a tile of their own.
-TILE_SIDE, LEAST_TILE_SIDE = 1024, 128
+# The most and the fewest places on each side of a tile in a grid, and the places in a pack of tiny regions.
+TILE_SIDE, LEAST_TILE_SIDE, PACK_PLACES = 1024, 128, 64
 # A set with more elements than this takes up several places.
 ELEMENTS_PER_PLACE = 512
 MATRIX_COLUMNS = 2048
@@ -27,20 +27,49 @@ def exact_share(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(10_000)
 
 
-def link_in_tiles(
-    work: Workspace,
-    placed: DataFrame,
-    contents: DataFrame,
-    as_sets: Callable[[pa.Array], Ragged],
-    threshold: Fraction,
-    tile_side: int = TILE_SIDE,
-) -> DataFrame:
-    """Compare the probes of each cell with its members.
-
-    `placed` has `region`, `cell`, `id`, the set's `size` and the flags `member` and `probe`. The cells
-    of a region share their tiles, so a set that probes many of them travels once for all. `contents` has
-    `id`, `copies` and the `content` that `as_sets` reads. No pairs leave a tile: only, for each linked
-    `id`, one `other` id that it is connected with, and its `links` to the copies of members.
+def seat_in_tiles(work: Workspace, placed: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
+    """Deal sets into tiles, so that each probe of a cell meets each member of that cell exactly once.
+
+    `placed` has `region`, `cell`, `id`, the set's `size` and the flags `member` and `probe`. The result has
+    `id`, a `tile`, and the cells that the set has `probed` and as `home` there.
+
+    The cells of a region share a grid of tiles, with probes dealt into rows and members into columns, so a
+    set that probes many cells travels once for all. Larger tiles mean fewer copies, so they are as large as
+    still gives every task some work, up to `tile_side` (Okcan and Riedewald, "Processing theta-joins using
+    MapReduce", 2011). Tiny regions are packed together, as each tile costs a call to Python.
+    """
+    cells = {"probed": F.when(F.col("probe"), F.col("cell")), "home": F.when(F.col("member"), F.col("cell"))}
+    roles = placed.groupBy("region", "id", "size").agg(*[F.collect_set(cells[role]).alias(role) for role in cells])
+    roles, places = work.table(roles), F.greatest(F.col("size") / ELEMENTS_PER_PLACE, F.lit(1))
+    totals = roles.groupBy("region").agg(
+        F.sum(F.when(F.size("probed") > 0, places)).alias("rows"),
+        F.sum(F.when(F.size("home") > 0, places)).alias("columns"),
+        F.when(F.sum(places) <= PACK_PLACES / 4, F.sum(places)).alias("tiny"),
+    )
+    measures = {"area": F.sum(F.col("rows") * F.col("columns")), "tiny": F.sum("tiny")}
+    totals, measured = work.measured(totals.dropna(subset=["rows", "columns"]), **measures)
+    tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    side = min(max(sqrt((measured["area"] or 0) / tasks), LEAST_TILE_SIDE), tile_side)
+    grids = totals.withColumns({name: F.ceil(F.col(name) / side) for name in ("rows", "columns")})
+    own_row, own_column = F.pmod(F.xxhash64("id"), "rows"), F.pmod(F.xxhash64("id"), "columns")
+    across = F.transform(_blocks_if("probed", "columns"), lambda column: _tile(own_row, column))
+    down = F.transform(_blocks_if("home", "rows"), lambda row: _tile(row, own_column))
+    pack = F.pmod(F.xxhash64("region"), ceil((measured["tiny"] or 1) / PACK_PLACES))
+    seats = roles.join(grids, "region").select("*", F.inline(F.array_union(across, down)))
+    seats = seats.select(
+        "id",
+        F.when(F.isnull("tiny"), F.xxhash64("region", "row", "column")).otherwise(pack).alias("tile"),
+        F.when(F.col("row") == own_row, F.col("probed")).otherwise(F.array()).alias("probed"),
+        F.when(F.col("column") == own_column, F.col("home")).otherwise(F.array()).alias("home"),
+    )
+    return work.lookup(seats, 48 + 8 * F.size("probed"))
+
+
+def link_in_tiles(seated: DataFrame, as_sets: Callable[[pa.Array], Ragged], threshold: Fraction) -> DataFrame:
+    """Compare the sets of `seat_in_tiles`, given their `copies` and the `content` that `as_sets` reads.
+
+    No pairs leave a tile: only, for each linked `id`, one `other` id that it is connected with, and its
+    `links` to the copies of members.
     """
 
     def link_tile(tile: pa.Table) -> pa.Table:
@@ -55,37 +84,10 @@ def link_in_tiles(
         keep = (others != ids) | (links > 0)
         return pa.table({"id": ids[keep], "other": others[keep], "links": links[keep]})
 
-    seats = work.lookup(_seats(work, placed, tile_side), 64 + 8 * F.size("probed"))
-    tiles = contents.select("id", "copies", "content").join(seats, "id").groupBy("region", "row", "column")
+    tiles = seated.select("tile", "id", "probed", "home", "copies", "content").groupBy("tile")
     return tiles.applyInArrow(link_tile, "id long, other long, links long")
 
 
-def _seats(work: Workspace, placed: DataFrame, tile_side: int) -> DataFrame:
-    """The tiles (`region`, `row`, `column`) of each `id`, with the cells that it has `probed` and as `home` in each.
-
-    Probes are dealt into rows and members into columns. Larger tiles mean fewer copies, so they are as
-    large as still gives every task some work, up to `tile_side`. See Okcan and Riedewald, "Processing
-    theta-joins using MapReduce" (2011).
-    """
-    cells = {"probed": F.when(F.col("probe"), F.col("cell")), "home": F.when(F.col("member"), F.col("cell"))}
-    roles = placed.groupBy("region", "id", "size").agg(*[F.collect_set(cell).alias(role) for role, cell in cells.items()])
-    roles, places = work.table(roles), F.greatest(F.col("size") / ELEMENTS_PER_PLACE, F.lit(1))
-    totals = roles.groupBy("region").agg(
-        F.sum(F.when(F.size("probed") > 0, places)).alias("rows"), F.sum(F.when(F.size("home") > 0, places)).alias("columns")
-    )
-    totals, measured = work.measured(totals.dropna(), area=F.sum(F.col("rows") * F.col("columns")))
-    tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    side = min(max(sqrt((measured["area"] or 0) / tasks), LEAST_TILE_SIDE), tile_side)
-    grids = totals.withColumns({name: F.ceil(F.col(name) / side) for name in ("rows", "columns")})
-    own_row, own_column = F.pmod(F.xxhash64("id"), "rows"), F.pmod(F.xxhash64("id"), "columns")
-    across = F.transform(_blocks_if("probed", "columns"), lambda column: _tile(own_row, column))
-    down = F.transform(_blocks_if("home", "rows"), lambda row: _tile(row, own_column))
-    seats = roles.join(grids, "region").select("*", F.inline(F.array_union(across, down)))
-    probed = F.when(F.col("row") == own_row, F.col("probed")).otherwise(F.array()).alias("probed")
-    home = F.when(F.col("column") == own_column, F.col("home")).otherwise(F.array()).alias("home")
-    return seats.select("region", "row", "column", "id", probed, home)
-
-
 def _questions(probed: Ragged, home: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A tile's probes and members, and for each probe the other members whose cell it probes."""
     probes, members = np.flatnonzero(probed.sizes), np.flatnonzero(home.sizes)

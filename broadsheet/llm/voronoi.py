@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.llm.arrays import Ragged
 from broadsheet.llm.frames import Workspace
-from broadsheet.llm.tiles import TILE_SIDE, link_in_tiles
+from broadsheet.llm.tiles import TILE_SIDE, link_in_tiles, seat_in_tiles
 from broadsheet.operators.joins import look_up, named_by, union_all
 
 # Distances are rounded, so every bound leaves this margin to the exact comparison.
@@ -54,7 +54,8 @@ def voronoi_join(
     cells = union_all(levels)
     leaves = cells.where("NOT split_again AND (member OR probe)")
     leaves = leaves.selectExpr("tiled_with AS region", "region AS cell", "id", "size", "member", "probe")
-    compared = link_in_tiles(work, leaves, sets, Ragged.from_arrow, threshold, min(pivots * leaf_size, TILE_SIDE))
+    seated = sets.join(seat_in_tiles(work, leaves, min(pivots * leaf_size, TILE_SIDE)), "id")
+    compared = link_in_tiles(seated, Ragged.from_arrow, threshold)
     return cells.where("other IS NOT NULL").select("id", "other", "links").unionByName(compared)
 
 

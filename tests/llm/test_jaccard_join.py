@@ -5,7 +5,9 @@ import pytest
 from broadsheet.llm import voronoi
 from broadsheet.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from broadsheet.llm.queries import near_duplicate_groups
+from broadsheet.llm.sql import NEAR_DUPLICATE_GROUPS
 from broadsheet.llm.tables import read_table
+from tests.comparison import assert_matches_sql
 from tests.llm.prose import (
     by_id,
     components_of,
@@ -62,6 +64,10 @@ def test_the_query_equals_brute_force_without_any_broadcast(shuffling_spark, sam
     assert by_id(near_duplicate_groups(shuffling_spark, folder)) == brute_force(texts, 3, 0.9)
 
 
+def test_the_query_matches_its_sql(spark, corpus):
+    assert_matches_sql(near_duplicate_groups(spark, corpus).toArrow(), NEAR_DUPLICATE_GROUPS, corpus)
+
+
 def test_odd_texts_and_a_pair_exactly_on_the_threshold(spark):
     twelve, long = "a b c d e f g h i j k l", prose(Random(3), 60_000)
     texts = [None, "", " \t", "Hi", "hI\n", "É", "é", "hi hi", twelve, twelve[:-2], twelve[:-6], long, long + " end"]
@@ -72,13 +78,13 @@ def test_odd_texts_and_a_pair_exactly_on_the_threshold(spark):
 
 def test_a_crowd_of_close_copies_is_settled_by_the_pivots_alone(spark, monkeypatch):
     original, probes = prose(Random(4), 300), []
-    compare = voronoi.link_in_tiles
+    seat = voronoi.seat_in_tiles
 
     def counting(work, placed, *rest):
         probes.append(placed.where("probe").count())
-        return compare(work, placed, *rest)
+        return seat(work, placed, *rest)
 
-    monkeypatch.setattr(voronoi, "link_in_tiles", counting)
+    monkeypatch.setattr(voronoi, "seat_in_tiles", counting)
     found = jaccard_join(documents(spark, [f"{original} visit{n}" for n in range(600)]))
     assert found.select("component_id", "n_links").distinct().collect() == [(0, 599)]
     assert probes == [0]
