@@ -3,10 +3,12 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from math import ceil, log
+from itertools import accumulate
+from math import ceil, comb, log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from broadsheet.llm.arrays import GOLDEN, SMALL_SLICE_BYTES, Ragged, gathered, mix, run_starts, text_slices
@@ -16,34 +18,48 @@ from broadsheet.llm.tokens import code_points, ngrams
 EMPTY_BIN = np.uint32(0xFFFFFFFF)
 LINES_PER_PARCEL = 1 << 14
 KEYS_PER_SHARD = 1 << 19
+# A bucket with more lines than this is crowded.
+FEW_LINES = 8
+
+SKETCH_BITS = 32
+ENTRY = np.dtype([("key", "<u8"), ("id", "<u8"), ("sketch", "<u4")])
 
 
 @dataclass(frozen=True)
 class Banding:
-    """Signatures of `bands * rows` minima. Two lines are candidates if they agree on all rows of a band."""
+    """Signatures of `bands * rows` minima, and a sketch that has one bit from each of some of them.
+
+    Two lines are candidates if they agree on all rows of a band, and their sketches differ in at most
+    `sketch_errors` bits. The second test rules out most lines that meet by chance, whose number grows with
+    the square of the corpus (Li and König, "b-bit minwise hashing", 2010).
+    """
 
     shingle_chars: int
     rows: int
     bands: int
+    sketch_errors: int
 
     @classmethod
     def for_recall(cls, shingle_chars: int, rows: int, threshold: float, recall: float) -> "Banding":
-        """Enough bands to find a pair on the threshold with probability `recall`, and closer ones more surely."""
+        """Both tests together pass a pair on the threshold with probability `recall`, and closer ones more surely."""
         bands = 1 if threshold == 1 else ceil(log(1 - recall) / log(1 - threshold**rows))
-        return cls(shingle_chars, rows, bands)
+        bands, wrong = max(bands, ceil(SKETCH_BITS / rows)), (1 - threshold) / 2
+        chances = (comb(SKETCH_BITS, n) * wrong**n * (1 - wrong) ** (SKETCH_BITS - n) for n in range(SKETCH_BITS))
+        banded = 1 - (1 - threshold**rows) ** bands
+        return cls(shingle_chars, rows, bands, sum(banded * passing < recall for passing in accumulate(chances)))
 
     def shingles(self, lines: pa.Array) -> Ragged:
         """The hashed shingles of each line, with repeats. A line that is too short is one shingle."""
         runs = ngrams(code_points(lines), self.shingle_chars)
         return Ragged(mix(runs.values), runs.sizes)
 
-    def keys(self, lines: pa.Array) -> np.ndarray:
-        """For each of the non-empty lines, one number per band."""
-        minima = self._signatures(lines).reshape(len(lines), self.rows, self.bands)
+    def keys_and_sketches(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For each of the non-empty lines, one number per band, and its sketch."""
+        minima = self._signatures(lines).reshape(len(lines), self.rows * self.bands)
         keys = np.tile(np.arange(self.bands, dtype=np.uint64), (len(lines), 1))
-        for row in range(self.rows):
-            keys = keys * GOLDEN + minima[:, row]
-        return mix(keys)
+        for row in np.split(minima, self.rows, axis=1):
+            keys = keys * GOLDEN + row
+        return mix(keys), np.packbits(minima[:, :SKETCH_BITS] & 1).view(np.uint32)
 
     def _signatures(self, lines: pa.Array) -> np.ndarray:
         """One-permutation hashing: each shingle is hashed once, into one bin, and each bin keeps its minimum.
@@ -74,54 +90,77 @@ class Banding:
 
 
 def shared_buckets(docs: DataFrame, banding: Banding, line_count: int) -> DataFrame:
-    """The rows (`bucket`, `id`) of all buckets that hold different lines of the documents. Rows may repeat.
+    """The rows (`bucket`, `id`) of buckets in which all candidate pairs among the documents' lines meet.
 
     Nearly all band keys are unique, so they are shuffled in packed parcels, to shards of bounded size, and
-    only the shared ones become rows. A parcel sends each key to its shard once. Lines that already meet
-    within the parcel go round it, spread by their ids, so a crowded bucket gathers in no task.
+    only the shared ones become rows. Of a crowded bucket, a parcel sends just enough lines to its shard to
+    show that it is crowded. The others bypass it, spread by their ids, so that it gathers in no task.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = max(4 * partitions, ceil(line_count * banding.bands / KEYS_PER_SHARD))
     pack = partial(_parcels, banding, shards)
-    parcels = docs.select("doc_id", "text").mapInArrow(pack, "shard long, met boolean, entries binary")
-    return parcels.groupBy("shard").applyInArrow(_meet, "bucket long, id long")
+    parcels = docs.select("doc_id", "text").mapInArrow(pack, "shard long, crowded boolean, entries binary")
+
+    def meet(shard: pa.Table) -> pa.Table:
+        keyed, crowded = (_unpacked(shard.filter(pc.field("crowded") == flag)) for flag in (False, True))
+        buckets, ids = _candidates(keyed, banding.sketch_errors)
+        columns = {"bucket": np.append(buckets, crowded["key"]), "id": np.append(ids, crowded["id"])}
+        return pa.table({name: values.view(np.int64) for name, values in columns.items()})
+
+    return parcels.groupBy("shard").applyInArrow(meet, "bucket long, id long").distinct()
 
 
 def _parcels(banding: Banding, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lines in gathered(map(partial(_with_keys, banding), split_lines(batches)), LINES_PER_PARCEL):
-        ids, first = np.unique(lines["id"].to_numpy(), return_index=True)
-        keys = Ragged.from_arrow(lines["keys"].take(first)).values.view(np.uint64)
-        order = np.argsort(keys)
-        entries = np.column_stack([keys[order], ids[order // banding.bands].view(np.uint64)])
-        is_first = run_starts(entries[:, 0])
-        unique, met = entries.compress(is_first, axis=0), entries[~(is_first & np.roll(is_first, -1))]
-        met = met[np.argsort(met[:, 1])]
-        yield _by_shard(unique, unique[:, 0], shards, met=False)
-        yield _by_shard(met, met[:, 1], shards, met=True)
-
-
-def _with_keys(banding: Banding, lines: pa.RecordBatch) -> pa.RecordBatch:
-    keys = np.concatenate([banding.keys(piece) for piece in text_slices(lines["content"], SMALL_SLICE_BYTES)])
-    by_line = Ragged(keys.ravel(), np.full(len(keys), banding.bands))
-    return pa.record_batch({"id": lines["id"], "keys": by_line.to_arrow()})
-
-
-def _by_shard(entries: np.ndarray, route: np.ndarray, shards: int, met: bool) -> pa.RecordBatch:
-    """Pairs of key and id, packed by shard. Each shard takes an equal range of the ascending hashes in `route`."""
-    shard = ((route >> 32) * shards >> 32).view(np.int64)
+    for lines in gathered(_signed_lines(banding, batches), LINES_PER_PARCEL):
+        lines = lines.take(np.unique(lines["id"].to_numpy(), return_index=True)[1])
+        keys = Ragged.from_arrow(lines["keys"]).values.view(np.uint64)
+        order, entries = np.argsort(keys), np.empty(len(keys), ENTRY)
+        line, keys = order // banding.bands, keys[order]
+        entries["key"], entries["sketch"] = keys, lines["sketch"].to_numpy()[line]
+        entries["id"] = lines["id"].to_numpy().view(np.uint64)[line]
+        is_surplus = np.zeros(len(keys), bool)
+        is_surplus[FEW_LINES + 1 :] = keys[FEW_LINES + 1 :] == keys[: -FEW_LINES - 1]
+        yield _by_shard(entries.compress(~is_surplus), "key", shards)
+        yield _by_shard(np.sort(entries.compress(is_surplus), order="id"), "id", shards)
+
+
+def _signed_lines(banding: Banding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for lines in split_lines(batches):
+        signed = map(banding.keys_and_sketches, text_slices(lines["content"], SMALL_SLICE_BYTES))
+        keys, sketches = map(np.concatenate, zip(*signed))
+        by_line = Ragged(keys.ravel(), np.full(len(keys), banding.bands))
+        yield pa.record_batch({"id": lines["id"], "keys": by_line.to_arrow(), "sketch": sketches})
+
+
+def _by_shard(entries: np.ndarray, route: str, shards: int) -> pa.RecordBatch:
+    """Entries in ascending order of the field `route`, packed by shard. Each shard takes an equal range of it."""
+    shard = ((entries[route] >> 32) * shards >> 32).view(np.int64)
     starts = np.flatnonzero(run_starts(shard))
     packed = pa.array([part.tobytes() for part in np.split(entries, starts)[1:]], pa.binary())
-    return pa.record_batch({"shard": shard[starts], "met": np.full(len(starts), met), "entries": packed})
-
-
-def _meet(parcels: pa.Table) -> pa.Table:
-    packed = [np.frombuffer(part, np.int64).reshape(-1, 2) for part in parcels["entries"].to_pylist()]
-    keys, ids = np.concatenate(packed).T
-    order = np.argsort(keys)
-    keys, ids, met = keys[order], ids[order], np.repeat(parcels["met"].to_numpy(), list(map(len, packed)))[order]
-    is_first, is_new_line = run_starts(keys), run_starts(ids)
-    bucket = np.cumsum(is_first)
-    is_mixed = np.zeros(len(keys) + 1, bool)
-    is_mixed[bucket[met | is_new_line & ~is_first]] = True
-    keep = is_mixed[bucket] & (is_first | is_new_line)
-    return pa.table({"bucket": keys[keep], "id": ids[keep]})
+    return pa.record_batch({"shard": shard[starts], "crowded": np.full(len(starts), route == "id"), "entries": packed})
+
+
+def _unpacked(parcels: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(parcels["entries"].to_pylist()), ENTRY)
+
+
+def _candidates(entries: np.ndarray, sketch_errors: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets and ids of all lines in crowded buckets, and of those in other buckets that have a candidate there.
+
+    The other buckets are named after their lines, so that those which several bands agree on count once.
+    """
+    order = np.argsort(entries["key"])
+    is_first = run_starts(entries["key"][order])
+    shared = entries.take(order[~(is_first & np.roll(is_first, -1))])
+    keys, ids, sketches = (shared[name].copy() for name in ENTRY.names)
+    sizes = np.diff(np.flatnonzero(run_starts(keys)), append=len(keys))
+    is_mixed = Ragged(run_starts(ids) & ~run_starts(keys), sizes).sums() > 0
+    is_crowded = np.repeat(is_mixed & (sizes > FEW_LINES), sizes)
+    keep = is_crowded.copy()
+    for step in range(1, FEW_LINES):
+        is_close = np.bitwise_count(sketches[step:] ^ sketches[:-step]) <= sketch_errors
+        is_pair = (keys[step:] == keys[:-step]) & (ids[step:] != ids[:-step]) & is_close
+        keep[step:] |= is_pair
+        keep[:-step] |= is_pair
+    names = np.repeat(Ragged(mix(ids) * keep, sizes).sums(), sizes)
+    return np.where(is_crowded, keys, names)[keep], ids[keep]

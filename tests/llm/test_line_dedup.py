@@ -38,9 +38,11 @@ def test_banding_finds_pairs_near_the_threshold_whatever_their_length():
         a, b = shingles_of(line, 5), shingles_of(other, 5)
         if 0.8 <= len(a & b) / len(a | b) <= 0.85:
             pairs.append((line, other))
-    left, right = (banding.keys(pa.array(side)) for side in zip(*pairs))
-    assert (left == right).any(axis=1).mean() >= 0.99
+    (left, left_sketch), (right, right_sketch) = (banding.keys_and_sketches(pa.array(side)) for side in zip(*pairs))
+    errors = np.bitwise_count(left_sketch ^ right_sketch)
+    assert ((left == right).any(axis=1) & (errors <= banding.sketch_errors)).mean() >= 0.99
     assert (left == np.roll(right, 1, axis=0)).any(axis=1).mean() <= 0.002
+    assert (np.bitwise_count(left_sketch ^ np.roll(right_sketch, 1)) <= banding.sketch_errors).mean() <= 0.1
 
 
 def test_odd_rows_and_clashing_columns(spark):
