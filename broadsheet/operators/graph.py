@@ -1,7 +1,8 @@
 """Graph algorithms as joins and aggregations.
 
-Every iteration is written to shared storage. That keeps plans short, lets a lost executor cost one
-iteration at most, and gives each join plain inputs, so that adaptive execution can split a hub.
+Every iteration is written to shared storage until the result is. That keeps plans short, lets a lost
+executor cost one iteration at most, and gives each join plain inputs, so that adaptive execution can
+split a hub.
 """
 
 from functools import reduce
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.operators.joins import look_up, union_all
-from broadsheet.sources.scratch import materialize, materialize_measured
+from broadsheet.sources.scratch import Scratch, materialize
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
@@ -23,17 +24,18 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     """
     ends = edges.selectExpr("stack(2, src, weight, dst, weight * 0) AS (node, out_weight)")
     nodes = ends.groupBy("node").agg(F.sum("out_weight").alias("out_weight"), F.lit(0.0).alias("received"))
-    nodes, measured = materialize_measured(nodes, count=F.count("*"))
-    node_count = measured["count"] or 1
-    score = F.lit(1 / node_count)
-    for _ in range(iterations):
-        senders = nodes.select(F.col("node").alias("src"), F.try_divide(score, "out_weight").alias("per_weight"))
-        sent = edges.join(senders, "src").selectExpr("dst AS node", "weight * per_weight AS received")
-        totals = union_all([sent, nodes.withColumn("received", F.lit(0.0))]).groupBy("node")
-        nodes = totals.agg(F.sum("out_weight").alias("out_weight"), F.sum("received").alias("received"))
-        nodes, measured = materialize_measured(nodes, passed_on=F.sum("received"))
-        score = damping * F.col("received") + (1 - damping * (measured["passed_on"] or 0.0)) / node_count
-    return nodes.select("node", score.alias("score"))
+    with Scratch() as scratch:
+        nodes, measured = scratch.measured(nodes, count=F.count("*"))
+        node_count = measured["count"] or 1
+        score = F.lit(1 / node_count)
+        for _ in range(iterations):
+            senders = nodes.select(F.col("node").alias("src"), F.try_divide(score, "out_weight").alias("per_weight"))
+            sent = edges.join(senders, "src").selectExpr("dst AS node", "weight * per_weight AS received")
+            totals = union_all([sent, nodes.withColumn("received", F.lit(0.0))]).groupBy("node")
+            nodes = totals.agg(F.sum("out_weight").alias("out_weight"), F.sum("received").alias("received"))
+            nodes, measured = scratch.measured(nodes, passed_on=F.sum("received"))
+            score = damping * F.col("received") + (1 - damping * (measured["passed_on"] or 0.0)) / node_count
+        return materialize(nodes.select("node", score.alias("score")))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -43,18 +45,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The graph shrinks by a constant factor on average, so even a long chain takes only a logarithmic
     number of iterations (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    edges = materialize(edges.select("src", "dst"))
-    merges = []
-    for seed in count():
-        neighbours = edges.selectExpr("stack(4, src, src, src, dst, dst, src, dst, dst) AS (node, candidate)")
-        lowest = F.min_by("candidate", F.struct(F.xxhash64(F.lit(seed), "candidate"), "candidate"))
-        merges.append(materialize(neighbours.groupBy("node").agg(lowest.alias("merged_into"))))
-        shrunk = _rename_nodes(_rename_nodes(edges, "src", merges[-1]), "dst", merges[-1]).where("src != dst")
-        shrunk = shrunk.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
-        edges, measured = materialize_measured(shrunk, count=F.count("*"))
-        if measured["count"] == 0:
-            break
-    roots = materialize(reduce(lambda later, earlier: _rename_nodes(earlier, "merged_into", later), reversed(merges)))
+    with Scratch() as scratch:
+        edges = scratch.table(edges.select("src", "dst"))
+        merges = []
+        for seed in count():
+            neighbours = edges.selectExpr("stack(4, src, src, src, dst, dst, src, dst, dst) AS (node, candidate)")
+            lowest = F.min_by("candidate", F.struct(F.xxhash64(F.lit(seed), "candidate"), "candidate"))
+            merges.append(scratch.table(neighbours.groupBy("node").agg(lowest.alias("merged_into"))))
+            shrunk = _rename_nodes(_rename_nodes(edges, "src", merges[-1]), "dst", merges[-1]).where("src != dst")
+            shrunk = shrunk.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
+            edges, measured = scratch.measured(shrunk, count=F.count("*"))
+            if measured["count"] == 0:
+                break
+        roots = reduce(lambda later, earlier: _rename_nodes(earlier, "merged_into", later), reversed(merges))
+        roots = materialize(roots)
     components = roots.groupBy("merged_into").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return look_up(roots, components, ["merged_into"]).drop("merged_into")
 
@@ -65,15 +69,17 @@ def follow_chain(links: DataFrame, is_start: Column) -> DataFrame:
     Each iteration doubles both the marked stretch and the length of every link.
     """
     nodes = links.select("node", "next", is_start.alias("on_chain"))
-    while True:
-        nodes, measured = materialize_measured(nodes, open=F.count_if(F.col("on_chain") & F.col("next").isNotNull()))
-        if measured["open"] == 0:
-            return nodes.where("on_chain").select("node")
-        onward = nodes.selectExpr("node AS next", "next AS after_next")
-        doubled = nodes.join(onward, "next", "left").selectExpr("node", "after_next AS next", "on_chain")
-        reached = nodes.where("on_chain AND next IS NOT NULL").selectExpr("next AS node", "NULL AS next", "on_chain")
-        merged = doubled.unionByName(reached).groupBy("node")
-        nodes = merged.agg(F.max("next").alias("next"), F.max("on_chain").alias("on_chain"))
+    with Scratch() as scratch:
+        while True:
+            nodes, measured = scratch.measured(nodes, open=F.count_if(F.col("on_chain") & F.col("next").isNotNull()))
+            if measured["open"] == 0:
+                return materialize(nodes.where("on_chain").select("node"))
+            onward = nodes.selectExpr("node AS next", "next AS after_next")
+            doubled = nodes.join(onward, "next", "left").selectExpr("node", "after_next AS next", "on_chain")
+            reached = nodes.where("on_chain AND next IS NOT NULL")
+            reached = reached.selectExpr("next AS node", "NULL AS next", "on_chain")
+            merged = doubled.unionByName(reached).groupBy("node")
+            nodes = merged.agg(F.max("next").alias("next"), F.max("on_chain").alias("on_chain"))
 
 
 def _rename_nodes(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:

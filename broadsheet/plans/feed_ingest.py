@@ -14,12 +14,12 @@ from broadsheet.feed.load import feed_article_rows, feed_author_rows, latest_eng
 from broadsheet.feed.pages import MAX_PAGES, PAGE_KEY, STORY_KEY, saved_stories
 from broadsheet.feed.stories import flatten, runs_since, stories_of_runs
 from broadsheet.functions.times import date_key, utc_date
-from broadsheet.operators.joins import named_by
+from broadsheet.operators.joins import matching, named_by
 from broadsheet.operators.merge import replace_by_key, unseen, update_from
 from broadsheet.session import concurrently
 from broadsheet.sources.base import WritableSource
 from broadsheet.sources.scratch import Scratch
-from broadsheet.sources.tables import Partition
+from broadsheet.sources.tables import Partition, partition_values
 from broadsheet.timeline import from_micros
 from broadsheet.warehouse.articles import set_engagement
 from broadsheet.warehouse.layout import FEED_JOB, Warehouse
@@ -124,10 +124,12 @@ def _pages_to_judge(
     archive = warehouse.feed_pages
     if not archive.has_rows():
         return pages, pages
-    new_pages = scratch.table(unseen(pages, archive.read(), PAGE_KEY))
-    asked = pages if again else new_pages
-    dates = partitions_holding(archive, asked.select("run_id").distinct(), ["run_id"])
-    return new_pages, named_by(archive.read(dates), asked, "run_id").unionByName(new_pages)
+    # Copies of a page have the same date, and only a run that was judged before can have pages under another.
+    new_pages = scratch.table(unseen(pages, archive.read(partition_values(pages, "scrape_date_key")), PAGE_KEY))
+    judged_before = named_by(warehouse.feed_runs.read().select("run_id"), pages if again else new_pages, "run_id")
+    judged_before, measured = scratch.measured(judged_before, count=F.count("*"))
+    dates = partitions_holding(archive, judged_before, ["run_id"]) if measured["count"] else []
+    return new_pages, matching(archive.read(dates), judged_before, ["run_id"]).unionByName(new_pages)
 
 
 def _runs(warehouse: Warehouse, pages: DataFrame, since: datetime | str | None, max_pages: int | None) -> DataFrame:
