@@ -35,14 +35,15 @@ def assert_matches_sql(result: pa.Table, sql: str, data_dir) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_has_sql_columns(result: pa.Table, sql: str, data_dir) -> None:
-    """Assert that the result has the SQL's columns with their types, and no others."""
+def assert_has_sql_columns(result: pa.Table, sql: str, data_dir, may_add=()) -> None:
+    """Assert that the result has the SQL's columns with their types, and no others but those it `may_add`."""
     with connect(data_dir) as database:
         database.register("spark_result", result)
         expected, actual = (
             {row[0]: row[1].replace("HUGEINT", "BIGINT") for row in database.execute(f"DESCRIBE {query}").fetchall()}
             for query in (sql, "spark_result")
         )
+    actual = {name: kind for name, kind in actual.items() if name in expected or name not in may_add}
     assert actual == expected, f"expected {expected}\nactual   {actual}"
 
 

@@ -27,10 +27,8 @@ def test_query_matches_its_sql(query_results, data_dirs, name, data):
     result, plan = query_results[name, data].result()
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
     assert_matches_sql(result, sql_of(name), data_dirs[data])
-    generated = [key for key in GENERATED_KEYS if key in result.column_names]
-    stated = [column for column in result.column_names if column not in (*generated, "first_key")]
-    assert_has_sql_columns(result.select(stated), sql_of(name), data_dirs[data])
-    for key in generated:
+    assert_has_sql_columns(result, sql_of(name), data_dirs[data], may_add=(*GENERATED_KEYS, "first_key"))
+    for key in set(GENERATED_KEYS) & set(result.column_names):
         assert pc.count_distinct(result[key]).as_py() == result.num_rows
         assert pc.min(result[key]).as_py() > 0
 
