@@ -2,7 +2,6 @@
 
 import json
 from collections.abc import Callable, Iterable, Mapping
-from contextlib import ExitStack
 from typing import Any
 
 import pyarrow as pa
@@ -11,23 +10,35 @@ from pyspark.sql import functions as F
 
 from broadsheet.llm.arrays import text_slices
 from broadsheet.session import apply_defaults
-from broadsheet.sources.scratch import Measured, materialize_measured, temporary
+from broadsheet.sources.scratch import Measured, Scratch, materialize_measured
 
 BROADCAST_SETTING = "spark.broadsheet.broadcastBytes"
 BROADCAST_BYTES = 32 << 20
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 4 << 20
+FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-class Workspace(ExitStack):
+def prepare_session(spark: SparkSession) -> None:
+    """Apply the library's defaults, and hand texts to Python in small batches unless the user has chosen a size."""
+    apply_defaults(spark)
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
+class Workspace(Scratch):
     """Intermediate tables in the shared checkpoint folder. They outlive any executor, and go when the block ends."""
 
     def measured(self, rows: DataFrame, /, **aggregates: Column) -> Measured:
-        """The written rows, and aggregates taken while writing them."""
-        apply_defaults(rows.sparkSession)
-        return self.enter_context(temporary(rows, **aggregates))
-
-    def table(self, rows: DataFrame) -> DataFrame:
-        """The written rows."""
-        return self.measured(rows)[0]
+        """Nothing needs a step's shuffle files once its table is written, so Spark is told to free them then."""
+        prepare_session(rows.sparkSession)
+        settings = rows.sparkSession.conf
+        before = settings.get(FREE_SHUFFLE_FILES)
+        settings.set(FREE_SHUFFLE_FILES, "true")
+        try:
+            return super().measured(rows, **aggregates)
+        finally:
+            settings.set(FREE_SHUFFLE_FILES, before)
 
     def lookup(self, rows: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:
         """Like `lookup_table`, for use within the block."""
@@ -40,7 +51,7 @@ def lookup_table(rows: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:
     The rows are measured, with `payload_bytes` for their strings and arrays. Up to the setting
     `spark.broadsheet.broadcastBytes` (32 MB) they are broadcast; beyond it the join shuffles.
     """
-    apply_defaults(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return _broadcast_if_small(*materialize_measured(rows, bytes=_total_bytes(rows, payload_bytes)))
 
 

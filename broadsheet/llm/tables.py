@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from broadsheet.llm.frames import prepare_session
+
 FOLDS = 5
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of `documents`, `labels`, `benchmark` and `pages`, from `<folder>/<name>.parquet`."""
+    prepare_session(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
