@@ -134,7 +134,7 @@ def _neighbours(work: Workspace, sets: DataFrame, share: Fraction) -> DataFrame:
     """
     held = sets.select("id", _may_lack(share).alias("may_lack"), "size", F.explode("content").alias("shingle"))
     rarity = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("id").alias("first_holder"))
-    shared = look_up(held, rarity.where("holders > 1"), ["shingle"])
+    shared = held.join(work.table(rarity.where("holders > 1")), "shingle")
     runs = shared.groupBy("id", "size", "may_lack", "holders", "first_holder").count()
     onwards = Window.partitionBy("id").orderBy(F.desc("holders"), F.desc("first_holder"))
     reached = runs.withColumn("passed", F.col("size") - F.sum("count").over(onwards)).where("passed <= may_lack")
