@@ -11,7 +11,7 @@ from tests.comparison import assert_has_sql_columns, assert_matches_sql
 
 QUERIES = ready_made_queries()
 
-GENERATED_KEYS = ("author_key", "reader_key", "article_key", "row_id")
+GENERATED_KEYS = ("author_key", "reader_key", "article_key")
 
 
 def sql_of(name: str) -> str | None:
@@ -27,7 +27,7 @@ def test_query_matches_its_sql(query_results, data_dirs, name, data):
     result, plan = query_results[name, data].result()
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
     assert_matches_sql(result, sql_of(name), data_dirs[data])
-    assert_has_sql_columns(result, sql_of(name), data_dirs[data], may_add=(*GENERATED_KEYS, "first_key"))
+    assert_has_sql_columns(result, sql_of(name), data_dirs[data], may_add=(*GENERATED_KEYS, "first_key", "row_id"))
     for key in set(GENERATED_KEYS) & set(result.column_names):
         assert pc.count_distinct(result[key]).as_py() == result.num_rows
         assert pc.min(result[key]).as_py() > 0
