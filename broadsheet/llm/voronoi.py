@@ -36,9 +36,9 @@ def voronoi_join(
     """Link the sets (`id`, `size`, `copies`, `content`) that are similar and start in the same region.
 
     `regions` has `id`, `region` and the region's number of `members`. Cells are split again until
-    they have at most `leaf_size` members or stop shrinking, and are then compared exactly. The
-    rows (`id`, `other`) connect the same sets as all links would, and an id's `links` add up to
-    the number of copies of its partners.
+    they have at most `leaf_size` members or their windows stop shrinking, and are then compared
+    exactly. The rows (`id`, `other`) connect the same sets as all links would, and an id's `links`
+    add up to the number of copies of its partners.
     """
     placed = work.lookup(regions.selectExpr("*", "members AS visitors", "true AS member", "true AS probe"))
     levels = []
@@ -71,9 +71,9 @@ def _distances(sets: DataFrame, placed: DataFrame, chosen: DataFrame) -> DataFra
     """The placed sets, with their `distances` to the pivots of the region in place of their content."""
 
     def to_pivot(pivot: Column) -> Column:
-        both = F.col("size") + pivot["size"]
+        both, lot = F.col("size") + pivot["size"], F.xxhash64("id", pivot["id"])
         distance = 2 - both / (both - F.size(F.array_intersect("content", pivot["content"])))
-        return F.struct(distance.alias("distance"), F.xxhash64("id", pivot["id"]).alias("lot"), pivot["id"].alias("pivot"))
+        return F.struct(distance.alias("distance"), lot.alias("lot"), pivot["id"].alias("pivot"))
 
     pivots = sets.join(chosen, "id").groupBy("region")
     pivots = pivots.agg(F.collect_list(F.struct("id", "size", "content")).alias("pivots"))
