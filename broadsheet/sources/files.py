@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.operators.joins import matching
-from broadsheet.operators.merge import replace_by_key
+from broadsheet.operators.merge import conform, last_per_key, replace_by_key
 from broadsheet.sources.base import Source, WritableSource
 from broadsheet.sources.schemas import BY_TABLE, CHANGE_TIME, PRIMARY_KEY
-from broadsheet.sources.scratch import temporary
 from broadsheet.sources.tables import Table
 
 
@@ -42,15 +41,20 @@ class EditableSource(WritableSource):
         base, edits = self._base.read(table), self._edits(table)
         if not edits.has_rows():
             return base
-        compared = self._with_base_version(table, edits.read().withColumnRenamed("base_version", "made_on"))
+        key, changes = PRIMARY_KEY[table], edits.read().withColumnRenamed("base_version", "made_on")
+        compared = changes.join(matching(self._base_versions(table), changes, key), key, "left")
         holding = compared.where(F.col("made_on").eqNullSafe(F.col("base_version")))
-        return replace_by_key(base, holding, holding, PRIMARY_KEY[table])
+        return replace_by_key(base, holding, holding, key)
 
     def put(self, table: str, rows: DataFrame) -> None:
-        edits = self._edits(table)
-        with temporary(rows) as (changed, _):
-            versioned = self._with_base_version(table, changed)
-            edits.overwrite(replace_by_key(edits.read(), changed, versioned, PRIMARY_KEY[table]))
+        key, edits = PRIMARY_KEY[table], self._edits(table)
+        changes = rows.join(self._base_versions(table), key, "left")
+        if edits.has_rows():
+            # As an aggregation, so that the new rows are computed only once.
+            earlier = edits.read().withColumn("is_new", F.lit(False))
+            both = earlier.unionByName(conform(changes.withColumn("is_new", F.lit(True)), earlier.schema))
+            changes = last_per_key(both, key, ["is_new"])
+        edits.overwrite(changes)
         self._merged(table).overwrite(self.read(table))
 
     def merged(self, table: str) -> DataFrame:
@@ -63,10 +67,9 @@ class EditableSource(WritableSource):
     def _merged(self, table: str) -> Table:
         return Table(self.spark, f"{self._output_dir}/{table}", BY_TABLE[table])
 
-    def _with_base_version(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add a number for the change time, even a null one, that the base has for each key. Null if it has no row."""
-        key, version = PRIMARY_KEY[table], F.xxhash64(CHANGE_TIME[table]).alias("base_version")
-        return rows.join(matching(self._base.read(table), rows, key).select(*key, version), key, "left")
+    def _base_versions(self, table: str) -> DataFrame:
+        """Each key of the base with a number for its change time, even for a null one."""
+        return self._base.read(table).select(*PRIMARY_KEY[table], F.xxhash64(CHANGE_TIME[table]).alias("base_version"))
 
 
 def prior_copy(spark: SparkSession, folder: str) -> FileSource:

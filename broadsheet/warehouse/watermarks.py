@@ -2,12 +2,14 @@
 
 from collections.abc import Iterable, Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.times import instant
 from broadsheet.operators.joins import union_all
+from broadsheet.session import concurrently
 from broadsheet.sources.tables import Table
 from broadsheet.timeline import HISTORY_START, from_micros
 from broadsheet.warehouse.layout import Warehouse
@@ -48,5 +50,5 @@ def all_watermarks(warehouse: Warehouse) -> DataFrame:
 
 def import_watermarks(warehouse: Warehouse, rows: DataFrame) -> None:
     """Let each job go on from its rows in a watermark table that another system kept."""
-    for job, state in warehouse.watermarks.items():
-        state.overwrite(rows.where(F.col("dag_id") == job))
+    states = warehouse.watermarks.items()
+    concurrently(warehouse.spark, *[partial(state.overwrite, rows.where(rows.dag_id == job)) for job, state in states])
