@@ -7,6 +7,7 @@ A run is one crawl of the feed, saved page by page. Order matters within a run,
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.functions.times import date_key, utc_date
 from broadsheet.operators.joins import look_up
 from broadsheet.operators.windows import top_per_group
 
@@ -46,6 +47,11 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(PAGE_KEY)
 
 
+def with_scrape_date(rows: DataFrame) -> DataFrame:
+    """Add `scrape_date_key`, the UTC date by which the feed's stored tables are partitioned."""
+    return rows.withColumn("scrape_date_key", date_key(utc_date(F.col("scraped_at"))))
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Replace `body` by `stories`: an element per edge, null where the edge has no story.
 
@@ -55,34 +61,52 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     return pages.select(*PAGE_KEY, "scraped_at", stories.alias("stories"))
 
 
+def page_entries(pages: DataFrame) -> DataFrame:
+    """A row for each story, unflattened, and one with a null `pos` for the page itself, which may have no story.
+
+    The feed is paged by the id of a page's last story, so a page without edges or without that id `ends_run`.
+    """
+    next_cursor = F.try_element_at("stories", F.lit(-1))["id"]
+    parsed = parse_pages(pages).withColumn("ends_run", F.coalesce(next_cursor == "", F.lit(True)))
+    # With a plain posexplode Spark could add a filter on the size, and parse each body twice.
+    numbered = F.posexplode_outer(F.concat(F.array(F.lit(None)), "stories")).alias("place", "story")
+    entries = parsed.select(*PAGE_KEY, "scraped_at", "ends_run", numbered)
+    entries = entries.withColumn("pos", F.nullifzero("place") - 1).drop("place")
+    return entries.where("pos IS NULL OR story IS NOT NULL")
+
+
 def saved_stories(pages: DataFrame) -> DataFrame:
     """Every story of every saved page, unflattened, whether or not its run had already ended."""
-    return _explode(parse_pages(distinct_pages(pages)))
+    return _stories(page_entries(distinct_pages(pages)))
 
 
-def run_extents(pages: DataFrame, max_pages: int | None = MAX_PAGES) -> DataFrame:
+def run_extents(entries: DataFrame, max_pages: int | None = MAX_PAGES, **aggregates: Column) -> DataFrame:
     """Per run: the time `run_at` of its latest page, its number of `pages`, and the `last_page` that it reached.
 
-    The feed is paged by the id of a page's last story. A run therefore ends after a page that has no
-    edges or no such id, or else after `max_pages`, unless that is None. `pages_cut` counts the pages that
-    only the limit kept it from.
+    `entries` are written `page_entries` with each page once, of which any further `aggregates` are taken.
+    A run stops after the first page that ends it, or else after `max_pages`, unless that is None.
+    `pages_cut` counts the pages that only the limit kept it from.
     """
-    next_cursor = _parse_edge(F.try_element_at(_edges(F.col("body")), F.lit(-1)))["story"]["id"]
-    ending_page = F.when(F.coalesce(next_cursor == "", F.lit(True)), F.col("page_no"))
-    end_page = F.coalesce(F.min(ending_page), F.max("page_no"))
-    runs = pages.groupBy("run_id").agg(F.max("scraped_at").alias("run_at"), end_page.alias("end_page"))
-    numbers = pages.select(*PAGE_KEY).distinct()
+    end_page = F.coalesce(F.min(F.when(F.col("ends_run"), F.col("page_no"))), F.max("page_no"))
+    measures = {"run_at": F.max("scraped_at"), "end_page": end_page, **aggregates}
+    runs = entries.groupBy("run_id").agg(*[value.alias(name) for name, value in measures.items()])
+    numbers = entries.where("pos IS NULL").select(*PAGE_KEY)
     allowed = numbers if max_pages is None else top_per_group(numbers, ["run_id"], ["page_no"], max_pages)
     runs = runs.join(allowed.groupBy("run_id").agg(F.max("page_no").alias("limit_page")), "run_id")
     by_run = look_up(numbers, runs, ["run_id"]).withColumn("last_page", F.least("end_page", "limit_page"))
-    return by_run.groupBy("run_id", "run_at", "last_page").agg(
+    return by_run.groupBy("run_id", "run_at", "last_page", *aggregates).agg(
         F.count("*").alias("pages"), F.expr("count_if(limit_page < page_no AND page_no <= end_page) AS pages_cut")
     )
 
 
-def reached_stories(pages: DataFrame, runs: DataFrame) -> DataFrame:
-    """The stories, unflattened, that each run reached before it ended. `runs` is a written `run_extents`."""
-    return saved_stories(pages.join(runs.select("run_id", "last_page"), "run_id").where("page_no <= last_page"))
+def reached_stories(entries: DataFrame, runs: DataFrame, *run_columns: str) -> DataFrame:
+    """The stories that each run reached before it ended, with any `run_columns` of the written `run_extents`."""
+    stories = _stories(entries).join(runs.select("run_id", "last_page", *run_columns), "run_id")
+    return stories.where("page_no <= last_page").drop("last_page")
+
+
+def _stories(entries: DataFrame) -> DataFrame:
+    return entries.where("pos IS NOT NULL").drop("ends_run")
 
 
 def _edges(body: Column) -> Column:
@@ -100,9 +124,3 @@ def _story_unless_empty(edge: Column) -> Column:
     # As a struct, an empty object looks like one with only unknown keys; a map tells them apart.
     has_keys = F.size(F.from_json(edge["text"], "story MAP<STRING, STRING>")["story"]) > 0
     return F.when(edge["story"]["id"].isNotNull() | has_keys, edge["story"])
-
-
-def _explode(parsed: DataFrame) -> DataFrame:
-    # With a plain posexplode Spark would add a filter on the size, and parse each body twice.
-    edges = parsed.select(*PAGE_KEY, "scraped_at", F.posexplode_outer("stories").alias("pos", "story"))
-    return edges.where(F.col("story").isNotNull())

@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.feed.pages import with_scrape_date
 from broadsheet.functions.labels import OTHER_CATEGORY, first_label
 from broadsheet.functions.measures import rounded_ratio
 from broadsheet.functions.times import date_key, utc_date
@@ -55,11 +56,8 @@ def judge(stories: DataFrame, limit: Fraction = MAX_FAILURE_RATE) -> DataFrame:
     """Flag each run's new stories, and add whether the run is `aborted` and the `reason` not to load a story."""
     flagged, aborted = with_flags(stories), too_many_failures(F.count_if(~F.col("dq_ok")), F.count("*"), limit)
     reasons = {f"missing_{field}": F.col(field).isNull() for field in (*REQUIRED_FIELDS, "id")}
-    return (
-        look_up(flagged, flagged.groupBy("run_id").agg(aborted.alias("aborted")), ["run_id"])
-        .withColumn("reason", first_label({**reasons, "run_aborted": F.col("aborted")}))
-        .withColumn("scrape_date_key", date_key(utc_date(F.col("scraped_at"))))
-    )
+    gated = look_up(flagged, flagged.groupBy("run_id").agg(aborted.alias("aborted")), ["run_id"])
+    return with_scrape_date(gated.withColumn("reason", first_label({**reasons, "run_aborted": F.col("aborted")})))
 
 
 def summarize_runs(judged: DataFrame, runs: DataFrame) -> DataFrame:
@@ -94,12 +92,12 @@ def summarize_days(report: DataFrame) -> DataFrame:
     return days.withColumn("failure_rate", rounded_ratio(F.col("total_failed"), F.col("total_scraped"), 5, 4))
 
 
-def merge_quality_report(warehouse: Warehouse, judged: DataFrame, dates: list[Partition] | None = None) -> None:
+def merge_quality_report(warehouse: Warehouse, flagged: DataFrame, dates: list[Partition] | None = None) -> None:
     """Store the flags of each article at each scrape time. Of runs that share a time, the greatest id wins."""
     key = ["article_id", "scraped_at"]
-    identified = judged.where(F.col("id").isNotNull()).withColumnRenamed("id", "article_id")
-    latest = last_per_key(identified.select(*key, "run_id", "scrape_date_key", *FLAGS), key, ["run_id"])
-    merge_partitions(warehouse.dq_report, latest, key, FLAGS, dates)
+    identified = flagged.where(F.col("id").isNotNull()).withColumnRenamed("id", "article_id")
+    latest = last_per_key(identified.select(*key, "run_id", *FLAGS), key, ["run_id"])
+    merge_partitions(warehouse.dq_report, with_scrape_date(latest), key, FLAGS, dates)
 
 
 def refresh_quality_mart(warehouse: Warehouse, dates: list[Partition] | None = None) -> None:

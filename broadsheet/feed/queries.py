@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from broadsheet.feed import quality
 from broadsheet.feed.load import feed_author_rows, latest_engagement
-from broadsheet.feed.pages import STORY_KEY, reached_stories, run_extents, saved_stories
+from broadsheet.feed.pages import STORY_KEY, distinct_pages, page_entries, reached_stories, run_extents, saved_stories
 from broadsheet.feed.replay import replay_runs
-from broadsheet.feed.stories import RUN_ORDER, flatten, new_stories, runs_since, stories_of_runs
+from broadsheet.feed.stories import RUN_ORDER, first_entries, flatten, new_stories, runs_since, stories_of_runs
 from broadsheet.session import concurrently
 from broadsheet.sources.files import EditableSource, FileSource
 from broadsheet.sources.scratch import materialize, scratch_folder
@@ -84,7 +84,7 @@ def feed_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the flags of each article at each scrape time, and return the stored report."""
     warehouse = Warehouse.scratch(spark)
-    quality.merge_quality_report(warehouse, _judged(spark, data_dir))
+    quality.merge_quality_report(warehouse, _flagged(spark, data_dir))
     return warehouse.dq_report.read().drop("scrape_date_key")
 
 
@@ -97,7 +97,7 @@ def dq_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_dq_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily quality mart from the stored report."""
     warehouse = Warehouse.scratch(spark)
-    quality.merge_quality_report(warehouse, _judged(spark, data_dir))
+    quality.merge_quality_report(warehouse, _flagged(spark, data_dir))
     quality.refresh_quality_mart(warehouse)
     return warehouse.mart_dq_daily.read()
 
@@ -136,14 +136,19 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reached(spark: SparkSession, data_dir: str) -> DataFrame:
-    pages = _pages(spark, data_dir)
-    return flatten(reached_stories(pages, materialize(run_extents(pages))))
+    entries = flatten(page_entries(distinct_pages(_pages(spark, data_dir))))
+    entries = materialize(entries.select(*STORY_KEY, "scraped_at", "ends_run", "id", "title"))
+    return reached_stories(entries, materialize(run_extents(entries)))
 
 
 def _run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    pages = _pages(spark, data_dir)
-    runs = materialize(runs_since(pages, FEED_SINCE))
-    return quality.summarize_runs(quality.judge(stories_of_runs(pages, runs)), runs)
+    entries = materialize(first_entries(_pages(spark, data_dir)))
+    runs = materialize(runs_since(entries, FEED_SINCE))
+    return quality.summarize_runs(quality.judge(stories_of_runs(entries, runs)), runs)
+
+
+def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.with_flags(new_stories(_pages(spark, data_dir), FEED_SINCE))
 
 
 def _judged(spark: SparkSession, data_dir: str) -> DataFrame:

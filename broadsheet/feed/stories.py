@@ -1,16 +1,15 @@
 """Feed stories as flat, cleaned rows, and the part of each run that is new."""
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from broadsheet.feed.pages import MAX_PAGES, STORY_KEY, reached_stories, run_extents
+from broadsheet.feed.pages import MAX_PAGES, PAGE_KEY, page_entries, reached_stories, run_extents
 from broadsheet.functions.labels import channel_category
 from broadsheet.functions.text import clean_text, join_paragraphs, whole_number
 from broadsheet.functions.times import instant, parse_iso_timestamp
-from broadsheet.operators.joins import look_up
+from broadsheet.operators.merge import update_from
 from broadsheet.sources.scratch import materialize
 
 RUN_ORDER = ["page_no", "pos"]
@@ -49,36 +48,45 @@ def story_fields(story: Column) -> dict[str, Column]:
 def flatten(stories: DataFrame) -> DataFrame:
     """Replace the nested `story` by its cleaned fields."""
     fields = [value.alias(name) for name, value in story_fields(F.col("story")).items()]
-    return stories.select(*STORY_KEY, "scraped_at", *fields)
+    return stories.select(*[name for name in stories.columns if name != "story"], *fields)
 
 
-def drop_repeats(stories: DataFrame) -> DataFrame:
-    """Keep the first story with each id in a run. All stories without an id count as one."""
-    occurrence = F.row_number().over(Window.partitionBy("run_id", "id").orderBy(*RUN_ORDER))
-    return stories.withColumn("occurrence", occurrence).where("occurrence = 1").drop("occurrence")
+def first_entries(pages: DataFrame) -> DataFrame:
+    """Flattened `page_entries` with each page once, and only the first story with each id in a run.
 
+    All stories without an id count as one. Bodies are shuffled only if they lie in too few files to give
+    every core some to parse.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if 0 < len(pages.inputFiles()) < cores:
+        pages = pages.repartition(cores, *PAGE_KEY)
+    own_page = F.when(F.isnull("pos"), F.col("page_no"))
+    occurrence = F.row_number().over(Window.partitionBy("run_id", "id", own_page).orderBy(*RUN_ORDER))
+    return flatten(page_entries(pages)).withColumn("occurrence", occurrence).where("occurrence = 1").drop("occurrence")
 
-def cut_off(stories: DataFrame, runs: DataFrame) -> DataFrame:
-    """End each run at its first story published before the run's `since`; later ones go too, even if newer."""
-    position = F.struct(*RUN_ORDER)
-    old = stories.join(runs.select("run_id", "since"), "run_id").where("published_at < since")
-    cuts = old.groupBy("run_id").agg(F.min(position).alias("cut"))
-    return look_up(stories, cuts, ["run_id"], "left").where(F.isnull("cut") | (position < F.col("cut"))).drop("cut")
 
+def runs_since(
+    entries: DataFrame, since: datetime | None, max_pages: int | None = MAX_PAGES, earlier: DataFrame | None = None
+) -> DataFrame:
+    """The `run_extents` of written `first_entries`, with the time `since` which stories count as new.
 
-def runs_since(pages: DataFrame, since: datetime | None, max_pages: int | None = MAX_PAGES) -> DataFrame:
-    """`run_extents`, with the time `since` which stories count as new. With None they all do."""
-    time = F.lit(None).cast("timestamp") if since is None else instant(since)
-    return run_extents(pages, max_pages).withColumn("since", time)
+    `cut` is the place of a run's first story published before that time. With None all stories are new.
+    A run that is among the `earlier` ones keeps the time that it has there.
+    """
+    dated = entries.withColumn("since", F.lit(None).cast("timestamp") if since is None else instant(since))
+    if earlier is not None:
+        dated = update_from(dated, earlier.select("run_id", "since"), ["run_id"])
+    cut = F.min(F.when(F.col("published_at") < F.col("since"), F.struct(*RUN_ORDER)))
+    return run_extents(dated, max_pages, since=F.max("since"), cut=cut)
 
 
-def stories_of_runs(
-    pages: DataFrame, runs: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize
-) -> DataFrame:
-    """The new stories of the written `runs_since`. They are parsed once, into a table that `store` writes."""
-    return cut_off(store(drop_repeats(flatten(reached_stories(pages, runs)))), runs)
+def stories_of_runs(entries: DataFrame, runs: DataFrame) -> DataFrame:
+    """The new stories of the written `runs_since`. Those after a run's cut go too, even if they are newer."""
+    is_new = F.isnull("cut") | (F.struct(*RUN_ORDER) < F.col("cut"))
+    return reached_stories(entries, runs, "cut").where(is_new).drop("cut")
 
 
 def new_stories(pages: DataFrame, since: datetime | None, max_pages: int | None = MAX_PAGES) -> DataFrame:
     """Each run's stories without repeats, up to the first one older than `since`; None keeps them all."""
-    return stories_of_runs(pages, materialize(runs_since(pages, since, max_pages)))
+    entries = materialize(first_entries(pages))
+    return stories_of_runs(entries, materialize(runs_since(entries, since, max_pages)))

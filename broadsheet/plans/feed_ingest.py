@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from broadsheet.feed import quality
 from broadsheet.feed.load import feed_article_rows, feed_author_rows, latest_engagement
-from broadsheet.feed.pages import MAX_PAGES, PAGE_KEY, STORY_KEY, saved_stories
-from broadsheet.feed.stories import flatten, runs_since, stories_of_runs
-from broadsheet.functions.times import date_key, utc_date
+from broadsheet.feed.pages import MAX_PAGES, PAGE_KEY, STORY_KEY, saved_stories, with_scrape_date
+from broadsheet.feed.stories import first_entries, flatten, runs_since, stories_of_runs
 from broadsheet.operators.joins import matching, named_by
-from broadsheet.operators.merge import replace_by_key, unseen, update_from
+from broadsheet.operators.merge import replace_by_key, unseen
 from broadsheet.session import concurrently
 from broadsheet.sources.base import WritableSource
 from broadsheet.sources.scratch import Scratch
@@ -74,7 +73,6 @@ def run_feed_ingest(
         again: Also judge the runs without a new page, as after a change of the last three settings.
     """
     spark, warehouse = source.spark, Warehouse(source.spark, warehouse_dir)
-    pages = pages.withColumn("scrape_date_key", date_key(utc_date(F.col("scraped_at"))))
     measures = {
         "dates": F.collect_set("scrape_date_key"),
         "stories": F.count("*"),
@@ -84,10 +82,10 @@ def run_feed_ingest(
         "in_aborted_runs": F.count_if("aborted"),
     }
     with Scratch() as scratch:
-        new_pages, whole_runs = _pages_to_judge(scratch, warehouse, pages, again)
-        runs, cut = scratch.measured(_runs(warehouse, whole_runs, since, max_pages), pages=F.sum("pages_cut"))
-        stories = stories_of_runs(whole_runs, runs, scratch.table)
-        judged, counts = scratch.measured(quality.judge(stories, max_failure_rate), **measures)
+        new_pages, whole_runs = _pages_to_judge(scratch, warehouse, with_scrape_date(pages), again)
+        entries = scratch.table(first_entries(whole_runs))
+        runs, cut = scratch.measured(_runs(warehouse, entries, since, max_pages), pages=F.sum("pages_cut"))
+        judged, counts = scratch.measured(quality.judge(stories_of_runs(entries, runs), max_failure_rate), **measures)
         dates = counts.pop("dates")
         outcome = FeedIngest(**counts, pages_cut=cut["pages"] or 0)
         concurrently(
@@ -132,12 +130,11 @@ def _pages_to_judge(
     return new_pages, matching(archive.read(dates), judged_before, ["run_id"]).unionByName(new_pages)
 
 
-def _runs(warehouse: Warehouse, pages: DataFrame, since: datetime | str | None, max_pages: int | None) -> DataFrame:
+def _runs(warehouse: Warehouse, entries: DataFrame, since: datetime | str | None, max_pages: int | None) -> DataFrame:
     if since != FROM_WATERMARK:
-        return runs_since(pages, since, max_pages)
+        return runs_since(entries, since, max_pages)
     watermark = read_watermarks(warehouse.watermarks[FEED_JOB].read(), FEED_JOB, [FEED_TABLE])[FEED_TABLE]
-    first_watermarks = warehouse.feed_runs.read().select("run_id", "since")
-    return update_from(runs_since(pages, watermark, max_pages), first_watermarks, ["run_id"])
+    return runs_since(entries, watermark, max_pages, earlier=warehouse.feed_runs.read())
 
 
 def _load(

@@ -3,13 +3,13 @@
 import pytest
 
 from broadsheet.feed import quality
-from broadsheet.feed.pages import reached_stories, run_extents, saved_stories
-from broadsheet.feed.stories import flatten, new_stories
+from broadsheet.feed.pages import distinct_pages, page_entries, reached_stories, run_extents, saved_stories
+from broadsheet.feed.stories import first_entries, flatten, new_stories
 from broadsheet.plans.feed_ingest import FeedIngest, run_feed_ingest
 from broadsheet.sources.files import EditableSource, FileSource
 from broadsheet.sources.schemas import FEED_PAGES
 from broadsheet.warehouse.layout import FEED_JOB, Warehouse
-from tests.builders import article, at, frame, page, response, rows_of, story, write_tables
+from tests.builders import article, at, frame, page, plan_of, response, rows_of, story, write_tables
 from tests.failures import LostWrite, failing_write
 
 SINCE = at("2024-01-21")
@@ -23,16 +23,29 @@ def test_a_run_ends_at_an_empty_page_a_missing_cursor_or_the_page_limit(spark):
         *[page("blank cursor", 1, story(" ")), page("blank cursor", 2, story("b"))],
         *[page("long", number, story(str(number))) for number in (9, 2, 2, 5, 7)],
     ]
-    pages = frame(spark, FEED_PAGES, pages)
-    runs = run_extents(pages, max_pages=3)
+    entries = page_entries(distinct_pages(frame(spark, FEED_PAGES, pages)))
+    runs = run_extents(entries, max_pages=3)
     extents = [("blank cursor", 2, 2, 0), ("empty", 3, 2, 0), ("long", 4, 7, 1), ("no cursor", 2, 1, 0)]
     assert rows_of(runs, "run_id", "pages", "last_page", "pages_cut") == extents
-    assert rows_of(flatten(reached_stories(pages, runs)), "run_id", "id") == [
+    assert rows_of(flatten(reached_stories(entries, runs)), "run_id", "id") == [
         *[("blank cursor", "b"), ("blank cursor", None), ("empty", "a")],
         *[("long", "2"), ("long", "5"), ("long", "7"), ("no cursor", "a"), ("no cursor", None)],
     ]
 
 
+def test_copies_of_a_page_count_once_and_a_body_is_parsed_once(spark, samples):
+    saved = [page("run", 1, story(None), story("a"), story("a")), page("run", 2, body="cut off {")] * 2
+    entries = first_entries(frame(spark, FEED_PAGES, saved)).select("page_no", "pos", "id", "ends_run")
+    assert entries.orderBy("page_no", "pos").collect() == [
+        (1, None, None, False),
+        (1, 0, None, False),
+        (1, 1, "a", False),
+        (2, None, None, True),
+    ]
+    plan = plan_of(first_entries(FileSource(spark, str(samples / "sf0.001")).read("feed_pages")))
+    assert plan.count("regexp_replace(body") == 1
+
+
 def test_a_malformed_edge_or_field_spoils_nothing_around_it(spark):
     odd = story("b", author=[{"id": 1}], isPrivate={"x": True}, statistic="many", source="web")
     body = response(7, {"story": {}}, {"story": {"kind": "ad"}}, None, {"story": "text"}, {"story": odd})
@@ -71,7 +84,7 @@ def test_the_gate_passes_one_failure_in_five_and_an_empty_run(spark):
         return page(f"{failures} of 5", 1, *[story(str(n), title=None if n < failures else "Title") for n in range(5)])
 
     pages = frame(spark, FEED_PAGES, [run(1), run(2), page("empty", 1)])
-    summary = quality.summarize_runs(quality.judge(new_stories(pages, SINCE)), run_extents(pages))
+    summary = quality.summarize_runs(quality.judge(new_stories(pages, SINCE)), run_extents(first_entries(pages)))
     assert rows_of(summary, "run_id", "failure_rate", "aborted", "loaded") == [
         ("1 of 5", 0.2, False, 4),
         ("2 of 5", 0.4, True, 0),
