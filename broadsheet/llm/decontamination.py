@@ -7,7 +7,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.llm.arrays import Ragged, ranges
@@ -23,6 +23,8 @@ TERM_WORDS = 2
 ENTRY_TERMS, PASSAGE_TERMS = 32, 128
 # An item's word counts as copied if the document has it in the same run of so many words.
 RUN_WORDS = 3
+# The characters of benchmark items that one broadcast index holds.
+INDEX_CHARS = 4_000_000
 
 LEAK = "item_id long, score double, question_overlap double, answer_overlap double, longest_excerpt long"
 LEAK_TYPE = pa.struct(
@@ -74,7 +76,7 @@ def split_items(benchmark: DataFrame) -> DataFrame:
 
 
 def find_leaks(
-    docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), index_chars: int = 4_000_000
+    docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), index_chars: int = INDEX_CHARS
 ) -> DataFrame:
     """One row for each document (`doc_id`, `text`) and item (`item_id`, `question`, `answer`) that it gives away.
 
@@ -88,22 +90,42 @@ def find_leaks(
     and repeated document ids are treated as in `identified`. Other columns are ignored, and if either table
     is empty there are no rows.
     """
-    docs = identified(docs.select("doc_id", "text"))
+    return _leaks(identified(docs.select("doc_id", "text")), _parts(items, index_chars), rule)
+
+
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), index_chars: int = INDEX_CHARS
+) -> DataFrame:
+    """The documents in which `find_leaks` finds nothing, with all their columns.
+
+    A benchmark that fits one index filters the texts where they are read, so there is no join however
+    many of them leak. Only the further parts of a larger one are searched first and joined back by id.
+    """
+    docs, (first, *further) = identified(docs), _parts(items, index_chars)
+    if further:
+        docs = docs.join(lookup_table(_leaks(docs, further, rule).select("doc_id")), "doc_id", "left_anti")
+    return docs.where(F.size(_leaks_in_text(first, rule)) == 0)
+
+
+def _parts(items: DataFrame, index_chars: int) -> list[DataFrame]:
+    """The different items with their `whole` text, in one or more parts of about `index_chars` characters."""
     items = items.select("item_id", "question", "answer").dropna(subset="item_id").fillna("").distinct()
     items = items.withColumn("whole", F.concat_ws(" ", "question", "answer"))
-    parts = ceil((items.agg(F.sum(F.length("whole"))).first()[0] or 0) / index_chars)
-    leaks = [docs.limit(0).select("doc_id", F.inline(F.lit(None).cast(f"array<struct<{LEAK}>>")))]
-    for part in range(parts):
-        if indexed := _index(items.where(F.pmod(F.xxhash64("item_id"), parts) == part).toArrow()):
-            search = text_function(partial(_search, indexed, rule), f"array<struct<{LEAK}>>")
-            leaks.append(materialize(docs.withColumn("leaks", search("text")).select("doc_id", F.inline("leaks"))))
-    return union_all(leaks)
-
-
-def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """The documents in which `find_leaks` finds nothing, with all their columns."""
-    docs = identified(docs)
-    return docs.join(lookup_table(find_leaks(docs, items, rule).select("doc_id")), "doc_id", "left_anti")
+    count = ceil((items.agg(F.sum(F.length("whole"))).first()[0] or 1) / index_chars)
+    return [items.where(F.pmod(F.xxhash64("item_id", "whole"), count) == part) for part in range(count)]
+
+
+def _leaks(docs: DataFrame, parts: list[DataFrame], rule: LeakRule) -> DataFrame:
+    searched = (docs.select("doc_id", _leaks_in_text(part, rule).alias("leaks")) for part in parts)
+    return union_all(materialize(rows.select("doc_id", F.inline("leaks"))) for rows in searched)
+
+
+def _leaks_in_text(part: DataFrame, rule: LeakRule) -> Column:
+    """The items of this part that a row's `text` gives away."""
+    result_type = f"array<struct<{LEAK}>>"
+    if indexed := _index(part.toArrow()):
+        return text_function(partial(_search, indexed, rule), result_type)("text")
+    return F.array().cast(result_type)
 
 
 def _index(items: pa.Table) -> _Items | None:

@@ -10,6 +10,7 @@ from broadsheet.llm.bm25 import Bm25Index
 from broadsheet.llm.decontamination import drop_contaminated, find_leaks, split_items
 from broadsheet.llm.queries import benchmark_leaks
 from broadsheet.llm.sql import VERBATIM_LEAKS
+from tests.builders import plan_of
 from tests.comparison import assert_matches_sql
 from tests.llm.prose import by_id, documents, edited, prose
 
@@ -64,10 +65,14 @@ def test_whole_edited_and_partial_leaks_are_found_and_clean_texts_are_not(spark,
     ]
     texts = [f"{prose(random, random.randrange(400))} {leak} {prose(random, 50)}" for leak in planted]
     texts += [f"{prose(random, 70_000)} {whole[8]}", *[prose(random, 300) for _ in range(100)]]
-    found = by_id(find_leaks(documents(spark, texts), spark.createDataFrame(items, ITEMS), index_chars=index_chars))
+    docs, benchmark = documents(spark, texts), spark.createDataFrame(items, ITEMS)
+    found = by_id(find_leaks(docs, benchmark, index_chars=index_chars))
     assert {key: row.item_id for key, row in found.items()} == {key: key for key in (0, 1, 2, 3, 4, 5, 8)}
     assert found[0][2:] == found[1][2:] == found[8][2:] == (pytest.approx(1), 1, 1, 40)
     assert (found[3][3:5], found[4][3:5]) == ((1, 0), (0, 1))
+    clean = drop_contaminated(docs, benchmark, index_chars=index_chars)
+    assert ("Join" in plan_of(clean)) == (index_chars < len("".join(whole)))
+    assert set(by_id(clean)) == set(range(len(texts))) - set(found)
 
 
 def test_the_last_sentence_of_an_item_is_its_answer(spark):
@@ -86,6 +91,7 @@ def test_odd_documents_and_items(spark):
     assert sorted(drop_contaminated(docs, items).collect()) == rows[2:5]
     for no_items in (items.limit(0), items.where("item_id = 2")):
         assert find_leaks(docs, no_items).collect() == []
+        assert sorted(drop_contaminated(docs, no_items).collect()) == rows[1:5]
     assert find_leaks(docs.limit(0), items).collect() == []
 
 
