@@ -5,22 +5,29 @@ smaller. Here the discount and the continuation counts are those of both classes
 count is divided between the classes by a smoothed share: that of a pair leans on its last word,
 that of a word on its stem, and that of a stem on the size of the class. An expression without clear
 evidence is thus about equally likely in both models.
+
+A pair's log-probability is a sum of terms: for the stem of its second word, for that word, for its first
+word as a context, and for the pair itself. The terms of frequent keys, the head, are looked up where the
+text is read. All others, the tail, stay in a table and are joined, so the models can be of any size.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.llm.arrays import Ragged, text_slices
-from broadsheet.llm.frames import Workspace
+from broadsheet.llm.frames import Workspace, struct_array, text_function
 from broadsheet.llm.tokens import plain_words
+from broadsheet.operators.joins import look_up, union_all
+from broadsheet.sources.scratch import materialize
 
 # A word's number has 16 bits hashed from its stem and 16 from all of it. A pair is two such numbers.
 STEM_BYTES, STEM_BITS, WORD_BITS = 4, 16, 32
@@ -33,36 +40,56 @@ MARKED_SHARE = 0.01
 VOTES_PER_WORD = 3
 # The count at which a pair's own class counts are half trusted.
 HALF_TRUSTED_COUNT = 100
+# A term belongs to a pair, to its first word or to its second word.
+PAIR, CONTEXT, WORD = KINDS = range(3)
+# The bits, a prime number of them, of the filter that spares the join most keys that it would not find.
+FILTER_BITS = (1 << 26) - 5
 
 
 @dataclass(frozen=True)
-class ClassModels:
-    """Log-probabilities with one column per class, 0 and 1.
+class Head:
+    """The terms that every task holds, with one column per class, 0 and 1.
+
+    Attributes:
+        keys: For each of `KINDS`, its most frequent keys.
+        terms: For each of `KINDS`, the terms of those keys.
+        stem_terms: By stem, the log-probability of all its words that have no term of their own.
+    """
+
+    keys: list[pd.Index]
+    terms: list[np.ndarray]
+    stem_terms: np.ndarray
 
-    The tables by word have a row for each of `words`, and after those one per stem for all its other words.
+    def sums(self, pairs: np.ndarray) -> np.ndarray:
+        """For each pair, the sum of those of its terms that are in the head."""
+        sums = self.stem_terms.take((pairs & LAST_WORD) >> STEM_BITS, axis=0)
+        for index, terms, keys in zip(self.keys, self.terms, _keys_by_kind(pairs)):
+            rows = index.get_indexer(keys)
+            if len(index):
+                sums += terms.take(rows, axis=0) * (rows >= 0)[:, None]
+        return sums
+
+
+@dataclass(frozen=True)
+class Tail:
+    """The terms that are not in the head.
 
     Attributes:
-        pair_logs: Of the second word of each of `pairs`, given the first.
-        backoff_logs: By word, the weight with which it falls back on the continuation model.
-        continuation_logs: By word, its probability in the continuation model.
-        prior: The share of class 1.
+        terms: Per `kind` and `key`, `term0` and `term1`.
+        bits: Set at each key modulo `FILTER_BITS`. A full filter makes the join larger, but loses nothing.
     """
 
-    pairs: pd.Index
-    words: pd.Index
-    pair_logs: np.ndarray
-    backoff_logs: np.ndarray
-    continuation_logs: np.ndarray
-    prior: float
+    terms: DataFrame
+    bits: np.ndarray
 
-    def log_probabilities(self, pairs: np.ndarray) -> np.ndarray:
-        """Of the second word of each pair given the first, in both models."""
-        first, second = _word_rows(self.words, pairs >> WORD_BITS), _word_rows(self.words, pairs)
-        logs = self.backoff_logs.take(first, axis=0) + self.continuation_logs.take(second, axis=0)
-        stored = self.pairs.get_indexer(pairs)
-        known = np.flatnonzero(stored >= 0)
-        logs[known] = self.pair_logs.take(stored[known], axis=0)
-        return logs
+
+@dataclass(frozen=True)
+class ClassModels:
+    """Both models, without a `tail` if the `head` holds them whole. `prior` is the share of class 1."""
+
+    head: Head
+    tail: Tail | None
+    prior: float
 
 
 def word_pairs(texts: pa.Array) -> Ragged:
@@ -78,8 +105,9 @@ def word_pairs(texts: pa.Array) -> Ragged:
 def fit_class_models(labelled: DataFrame, discount: float, pair_weight: float, max_entries: int) -> ClassModels:
     """Count the word pairs of all rows (`text`, `label`), once per text, and estimate both models.
 
-    The models store up to `max_entries` of the words, and as many pairs of those, that were seen most
-    often and more than once. The counts of the others are not lost: they go to the backoff.
+    Every word that follows more than one other gets its own terms, as does every repeated pair of such words.
+    What was seen just once estimates the unseen, through the backoff. The head takes up to `max_entries`
+    terms of each kind, and the tail is written under `spark.checkpoint.dir`.
     """
     with Workspace() as work:
         counted = labelled.select("text", "label").mapInArrow(_count_pairs, "key long, count long, marked long")
@@ -91,14 +119,77 @@ def fit_class_models(labelled: DataFrame, discount: float, pair_weight: float, m
         stems = words.groupBy(F.shiftright("key", STEM_BITS).alias("key")).agg(
             F.sum("count").alias("count"),
             F.sum("marked").alias("marked"),
+            F.count_if(F.col("count") == 1).alias("singles"),
             F.sum(votes).alias("votes"),
             F.sum(votes * F.col("marked") / F.col("count")).alias("marked_votes"),
         )
-        pairs = pairs.withColumn("first", F.shiftright("key", WORD_BITS))
-        contexts = pairs.groupBy("first").agg(F.sum("count").alias("context_count"))
-        stored_pairs = _most_frequent(pairs, max_entries).join(contexts, "first").drop("first").toArrow()
-        stored_words = _most_frequent(words, max_entries).toArrow().sort_by("key")
-        return _estimate(stored_pairs.sort_by("key"), stored_words, stems.toArrow(), discount, pair_weight)
+        stem_counts, stem_share, prior = _stem_counts(stems.toArrow())
+        words, sizes = work.measured(
+            words.where("count > 1").select("key", "count", _word_share(stem_share, prior).alias("share")),
+            **{f"class{label}": F.sum(F.col("count") * _of_class("share", label)) for label in (0, 1)},
+        )
+        class_sizes = stem_counts.sum(axis=0) + [sizes[f"class{label}"] or 0 for label in (0, 1)]
+        terms = [_word_terms(words, stem_counts), *_pair_terms(work, pairs, words, class_sizes, discount, pair_weight)]
+        head, tail = _split(work.table(union_all(terms)), np.log(stem_counts / class_sizes), max_entries)
+        return ClassModels(head, tail, prior)
+
+
+def log_likelihoods(texts: DataFrame, models: ClassModels) -> DataFrame:
+    """The rows with, in place of `text`, its `n_pairs` and their log-likelihoods in both models, `log0` and `log1`."""
+    others = texts.drop("text").columns
+    head = text_function(partial(_head_sums, models.head), "n_pairs long, log0 double, log1 double")("text")
+    if models.tail is None:
+        return texts.select(*others, head.alias("head")).select(*others, "head.*")
+    rows = texts.select(*others, text_digest().alias("digest"), head.alias("head"))
+    rows = look_up(rows, _tail_sums(texts, models), ["digest"], "left")
+    logs = [(F.col(f"head.log{label}") + F.col(f"tail{label}")).alias(f"log{label}") for label in (0, 1)]
+    return rows.select(*others, "head.n_pairs", *logs)
+
+
+def text_digest() -> Column:
+    """What stands for a row's `text` in joins: a 64-bit hash and the length."""
+    text = F.coalesce("text", F.lit(""))
+    return F.struct(F.xxhash64(text).alias("hash"), F.octet_length(text).alias("length"))
+
+
+def _keys_by_kind(pairs: np.ndarray) -> tuple[np.ndarray, ...]:
+    return pairs, pairs >> WORD_BITS & LAST_WORD, pairs & LAST_WORD
+
+
+def _head_sums(head: Head, texts: pa.Array) -> pa.Array:
+    pairs = word_pairs(texts)
+    log0, log1 = (Ragged(column, pairs.sizes).sums() for column in head.sums(pairs.values).T)
+    return struct_array(n_pairs=pairs.sizes, log0=log0, log1=log1)
+
+
+def _tail_sums(texts: DataFrame, models: ClassModels) -> DataFrame:
+    """Per `digest` of a text, the sums of its terms in the tail, `tail0` and `tail1`."""
+    texts = texts.select("text", text_digest().alias("digest")).select("text", "digest.*")
+    ask = partial(_tail_keys, models.head.keys, models.tail.bits)
+    asked = texts.mapInArrow(ask, "hash long, length int, kind int, key long")
+    found = asked.join(models.tail.terms, ["kind", "key"], "left")
+    copies = F.count_if(F.col("kind").isNull())
+    sums = [(F.coalesce(F.sum(f"term{label}"), F.lit(0.0)) / copies).alias(f"tail{label}") for label in (0, 1)]
+    by_text = found.where("kind IS NULL OR term0 IS NOT NULL").groupBy("hash", "length").agg(*sums)
+    return by_text.select(F.struct("hash", "length").alias("digest"), "tail0", "tail1")
+
+
+def _tail_keys(head: list[pd.Index], bits: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's keys that may be in the tail, and one row without a kind by which its copies are counted."""
+    for batch in batches:
+        start = 0
+        for piece in text_slices(batch["text"]):
+            digests, pairs = batch.select(["hash", "length"]).slice(start, len(piece)), word_pairs(piece)
+            start, owners = start + len(piece), pairs.owners()
+            rows = [(np.arange(len(piece)), np.full(len(piece), -1), digests["hash"].to_numpy())]
+            for kind, index, keys in zip(KINDS, head, _keys_by_kind(pairs.values)):
+                place = keys % FILTER_BITS
+                wanted = np.flatnonzero(bits[place >> 6] >> (place & 63) & 1)
+                wanted = wanted[index.get_indexer(keys[wanted]) < 0]
+                rows.append((owners[wanted], np.full(len(wanted), kind), keys[wanted]))
+            text, kinds, keys = map(np.concatenate, zip(*rows))
+            asked = digests.take(text).append_column("kind", pa.array(kinds, pa.int32(), mask=kinds < 0))
+            yield asked.append_column("key", pa.array(keys))
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,54 +207,99 @@ def _totals(counts: DataFrame) -> DataFrame:
     return counts.groupBy("key").agg(F.sum("count").alias("count"), F.sum("marked").alias("marked"))
 
 
-def _most_frequent(counts: DataFrame, max_entries: int) -> DataFrame:
-    """The rows above the lowest count that leaves at most `max_entries`. Only a histogram is collected."""
-    cut_off, above = 1, 0
-    histogram = counts.where("count > 1").groupBy(F.col("count").alias("times")).count().collect()
-    for times, entries in sorted(histogram, reverse=True):
-        above += entries
-        if above > max_entries:
-            cut_off = times
-            break
-    return counts.where(F.col("count") > cut_off)
+def _stem_counts(stems: pa.Table) -> tuple[np.ndarray, np.ndarray, float]:
+    """By stem, each class's count of the words without own terms, and the share of class 1; and the prior."""
+    count, marked, singles, votes, marked_votes = (
+        np.bincount(stems["key"].to_numpy(), stems[name].to_numpy(), STEMS)
+        for name in ("count", "marked", "singles", "votes", "marked_votes")
+    )
+    prior = float((marked.sum() + MARKED_SHARE) / (count.sum() + 1))
+    share = _smoothed_share(marked_votes, votes, prior, prior)
+    return _divide(singles + 1 / STEMS, share), share, prior
+
 
+def _word_share(stem_share: np.ndarray, prior: float) -> Column:
+    def share(key: pa.Array, marked: pa.Array, count: pa.Array) -> pa.Array:
+        inherited = stem_share[key.to_numpy() >> STEM_BITS]
+        return pa.array(_smoothed_share(marked.to_numpy(), count.to_numpy(), inherited, prior))
 
-def _estimate(pairs: pa.Table, words: pa.Table, stems: pa.Table, discount: float, pair_weight: float) -> ClassModels:
-    word_index, keys = pd.Index(words["key"].to_numpy()), pairs["key"].to_numpy()
-    pairs = pairs.filter(np.isin(keys >> WORD_BITS & LAST_WORD, word_index) & np.isin(keys & LAST_WORD, word_index))
-    keys, count = pairs["key"].to_numpy(), pairs["count"].to_numpy()
-    continuation, prior = _continuation_counts(words, stems)
-    continuation /= continuation.sum()
-    first, second = _word_rows(word_index, keys >> WORD_BITS), _word_rows(word_index, keys)
+    return F.arrow_udf(share, "double")("key", "marked", "count")
 
-    word_share = continuation[second, 1] / continuation[second].sum(axis=1)
+
+def _word_terms(words: DataFrame, stem_counts: np.ndarray) -> DataFrame:
+    """How much likelier than the unknown words of its stem each word is in the continuation model."""
+
+    def term(label: int) -> Column:
+        def of_stem(key: pa.Array) -> pa.Array:
+            return pa.array(stem_counts[key.to_numpy() >> STEM_BITS, label])
+
+        return F.log(F.col("count") * _of_class("share", label) / F.arrow_udf(of_stem, "double")("key"))
+
+    return _terms(words, WORD, "key", [term(0), term(1)])
+
+
+def _pair_terms(
+    work: Workspace, pairs: DataFrame, words: DataFrame, class_sizes: np.ndarray, discount: float, pair_weight: float
+) -> tuple[DataFrame, DataFrame]:
+    """The weight with which each context falls back on the continuation model, and what each pair adds to that."""
+    count, total = F.col("count"), float(class_sizes.sum())
+    pairs = pairs.withColumn("first", F.shiftrightunsigned("key", WORD_BITS))
+    seconds = words.selectExpr("key AS second", "count AS word_count", "share AS word_share")
+    stored = pairs.where(count > 1).withColumn("second", F.col("key").bitwiseAND(LAST_WORD)).join(seconds, "second")
+    stored = stored.join(words.selectExpr("key AS first"), "first", "left_semi")
     trust = pair_weight * count / (count + HALF_TRUSTED_COUNT)
-    discounted = _divide(count - discount, (1 - trust) * word_share + trust * pairs["marked"].to_numpy() / count)
-    stored, left_over = np.zeros_like(continuation), np.ones(len(continuation))
-    np.add.at(stored, first, discounted)
-    left_over[first] = pairs["context_count"].to_numpy() - stored[first].sum(axis=1)
-    class_sizes = continuation.sum(axis=0)
-    totals = stored + left_over[:, None] * class_sizes
-    tables = (
-        (discounted + left_over[first, None] * continuation[second]) / totals[first],
-        left_over[:, None] * class_sizes / totals,
-        continuation / class_sizes,
+    share = (1 - trust) * F.col("word_share") + trust * F.col("marked") / count
+    stored = work.table(stored.select("key", "first", "count", "word_count", "word_share", share.alias("share")))
+
+    discounted = [(count - discount) * _of_class("share", label) for label in (0, 1)]
+    contexts = stored.groupBy("first").agg(*[F.sum(discounted[label]).alias(f"stored{label}") for label in (0, 1)])
+    contexts = contexts.join(pairs.groupBy("first").agg(F.sum(count).alias("count")), "first")
+    contexts = work.table(contexts.withColumn("left_over", F.expr("count - stored0 - stored1") / total))
+    left_over, word_count = F.col("left_over"), F.col("word_count")
+    backoff = [-F.log1p(F.col(f"stored{label}") / (left_over * float(class_sizes[label]))) for label in (0, 1)]
+    gain = [F.log1p(discounted[label] / (left_over * word_count * _of_class("word_share", label))) for label in (0, 1)]
+    stored = stored.join(contexts.select("first", "left_over"), "first")
+    return _terms(contexts, CONTEXT, "first", backoff), _terms(stored, PAIR, "key", gain)
+
+
+def _of_class(share: str, label: int) -> Column:
+    return F.col(share) if label else 1 - F.col(share)
+
+
+def _terms(rows: DataFrame, kind: int, key: str, terms: list[Column]) -> DataFrame:
+    by_class = [term.cast("float").alias(f"term{label}") for label, term in enumerate(terms)]
+    return rows.select(F.lit(kind).alias("kind"), F.col(key).alias("key"), "count", *by_class)
+
+
+def _split(terms: DataFrame, stem_terms: np.ndarray, max_entries: int) -> tuple[Head, Tail | None]:
+    """The head has, of each kind, the terms above the lowest count that leaves at most `max_entries`."""
+    borders, above = [0 for _ in KINDS], [0 for _ in KINDS]
+    histogram = terms.groupBy(F.col("count").alias("times"), "kind").count().collect()
+    for times, kind, entries in sorted(histogram, reverse=True):
+        above[kind] += entries
+        if above[kind] > max_entries:
+            borders[kind] = max(borders[kind], times)
+    in_head = F.col("count") > F.lit(borders)[F.col("kind")]
+    frequent = terms.where(in_head).drop("count").toArrow().sort_by("key")
+    by_kind = [frequent.filter(pc.field("kind") == kind) for kind in KINDS]
+    head = Head(
+        [pd.Index(rows["key"].to_numpy()) for rows in by_kind],
+        [np.column_stack([rows["term0"].to_numpy(), rows["term1"].to_numpy()]) for rows in by_kind],
+        stem_terms,
     )
-    return ClassModels(pd.Index(keys), word_index, *(np.log(table).astype(np.float32) for table in tables), prior)
+    if not any(borders):
+        return head, None
+    rest = materialize(terms.where(~in_head).drop("count"))
+    return head, Tail(rest, _filter_bits(rest))
 
 
-def _continuation_counts(words: pa.Table, stems: pa.Table) -> tuple[np.ndarray, float]:
-    """By word, the number of different words that it follows, divided between the classes; and the prior."""
-    count, marked, stem = words["count"].to_numpy(), words["marked"].to_numpy(), words["key"].to_numpy() >> STEM_BITS
-    stem_count, stem_marked, votes, marked_votes = (
-        np.bincount(stems["key"].to_numpy(), stems[name].to_numpy(), STEMS)
-        for name in ("count", "marked", "votes", "marked_votes")
-    )
-    prior = float((stem_marked.sum() + MARKED_SHARE) / (stem_count.sum() + 1))
-    stem_share = _smoothed_share(marked_votes, votes, prior, prior)
-    word_share = _smoothed_share(marked, count, stem_share[stem], prior)
-    others = stem_count - np.bincount(stem, count, STEMS) + 1 / STEMS
-    return np.concatenate([_divide(count, word_share), _divide(others, stem_share)]), prior
+def _filter_bits(terms: DataFrame) -> np.ndarray:
+    places = terms.select(F.pmod("key", F.lit(FILTER_BITS)).cast("int").alias("place"))
+    cells = places.groupBy(F.shiftright("place", 6).alias("cell"))
+    filled = cells.agg(F.expr("bit_or(shiftleft(1L, place & 63)) AS bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 64 + 1, np.int64)
+    bits[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+    return bits
 
 
 def _smoothed_share(marked: np.ndarray, count: np.ndarray, inherited: np.ndarray | float, prior: float) -> np.ndarray:
@@ -180,9 +316,3 @@ def _smoothed_share(marked: np.ndarray, count: np.ndarray, inherited: np.ndarray
 
 def _divide(counts: np.ndarray, share: np.ndarray) -> np.ndarray:
     return np.column_stack([counts * (1 - share), counts * share])
-
-
-def _word_rows(words: pd.Index, numbers: np.ndarray) -> np.ndarray:
-    numbers = numbers & LAST_WORD
-    rows = words.get_indexer(numbers)
-    return np.where(rows >= 0, rows, len(words) + (numbers >> STEM_BITS))

@@ -1,16 +1,12 @@
 """Toxicity scores from two language models: one of toxic documents and one of ordinary ones."""
 
-from functools import partial
 from math import log
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.llm.arrays import Ragged
-from broadsheet.llm.frames import Workspace, struct_array, text_function, with_labels
-from broadsheet.llm.kneser_ney import ClassModels, fit_class_models, word_pairs
+from broadsheet.llm.frames import Workspace, lookup_table, unused_name, with_labels
+from broadsheet.llm.kneser_ney import ClassModels, fit_class_models, log_likelihoods, text_digest
 
 # However long a text is, its evidence per word pair counts at most so many times.
 REFERENCE_PAIRS = 200
@@ -23,8 +19,8 @@ def train_toxicity(
 
     `pair_weight`, below 1, is how far the classes may differ in a word pair beyond differing in its words.
     It is low because a much-copied document would otherwise make all its pairs typical of its class.
-    `max_entries` bounds the size of the model, not the data counted. Null labels are ignored, and without
-    toxic examples nothing is found toxic.
+    `max_entries` bounds the part of the models that tasks hold in memory. The rest is joined, so no score
+    depends on it. Null labels are ignored, and without toxic examples nothing is found toxic.
     """
     with Workspace() as work:
         labelled = with_labels(work, docs.select("doc_id", "text"), labels)
@@ -39,27 +35,28 @@ def score_toxicity(docs: DataFrame, models: ClassModels) -> DataFrame:
     text scores the share of toxic text in training and has null likelihoods. Rows are scored one by one,
     whether their ids are null or repeated; other columns are ignored, and no documents give no rows.
     """
-    return docs.select("doc_id", _judgement(models).alias("judged")).select("doc_id", "judged.*")
+    return log_likelihoods(docs.select("doc_id", "text"), models).select(
+        "doc_id",
+        _score(models).alias("score"),
+        "n_pairs",
+        F.try_divide("log1", "n_pairs").alias("toxic_log_likelihood"),
+        F.try_divide("log0", "n_pairs").alias("ordinary_log_likelihood"),
+    )
 
 
 def drop_toxic(docs: DataFrame, models: ClassModels, threshold: float = 0.5) -> DataFrame:
-    """The rows that score below the threshold, with all their columns."""
-    return docs.where(_judgement(models)["score"] < threshold)
-
+    """The rows that score below the threshold, with all their columns.
 
-def _judgement(models: ClassModels) -> Column:
-    fields = "score double, n_pairs long, toxic_log_likelihood double, ordinary_log_likelihood double"
-    return text_function(partial(_judge, models), fields)(F.col("text"))
+    Models without a tail filter the texts where they are read. Otherwise the toxic texts' digests are joined back.
+    """
+    if models.tail is None:
+        rows = log_likelihoods(docs.select(F.struct("*").alias("row"), "text"), models)
+        return rows.where(_score(models) < threshold).select("row.*")
+    name = unused_name(docs, "toxic_digest")
+    toxic = log_likelihoods(docs.select(text_digest().alias(name), "text"), models).where(_score(models) >= threshold)
+    return docs.join(lookup_table(toxic.select(name).distinct(), 24), text_digest() == F.col(name), "left_anti")
 
 
-def _judge(models: ClassModels, texts: pa.Array) -> pa.Array:
-    pairs = word_pairs(texts)
-    logs, lengths = models.log_probabilities(pairs.values), pairs.sizes
-    ordinary, toxic = (Ragged(column.astype(np.float64), lengths).sums() for column in logs.T)
-    log_odds = (toxic - ordinary + log(models.prior / (1 - models.prior))) / (1 + lengths / REFERENCE_PAIRS)
-    return struct_array(
-        score=np.exp(-np.logaddexp(0, -log_odds)),
-        n_pairs=lengths,
-        toxic_log_likelihood=pa.array(toxic / np.maximum(lengths, 1), mask=lengths == 0),
-        ordinary_log_likelihood=pa.array(ordinary / np.maximum(lengths, 1), mask=lengths == 0),
-    )
+def _score(models: ClassModels) -> Column:
+    evidence = F.col("log1") - F.col("log0") + log(models.prior / (1 - models.prior))
+    return 1 / (1 + F.exp(-evidence / (1 + F.col("n_pairs") / REFERENCE_PAIRS)))

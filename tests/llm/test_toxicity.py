@@ -1,13 +1,14 @@
+from collections import Counter
 from random import Random
 
 import numpy as np
 import pytest
 
-from broadsheet.llm.kneser_ney import STEM_BITS, STEMS, WORD_BITS
+from broadsheet.llm.kneser_ney import CONTEXT, KINDS, LAST_WORD, PAIR, STEM_BITS, STEMS, WORD, WORD_BITS
 from broadsheet.llm.queries import toxicity_scores
 from broadsheet.llm.tables import read_table
 from broadsheet.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
-from tests.llm.prose import LABELS, by_id, documents, prose, rude
+from tests.llm.prose import DOCUMENTS, LABELS, by_id, documents, prose, rude
 
 
 @pytest.fixture(scope="module")
@@ -42,12 +43,28 @@ def test_an_unseen_word_is_judged_by_its_stem(spark, models):
 @pytest.mark.parametrize("max_entries", [200, 500_000])
 def test_both_models_are_distributions_however_much_is_stored(training, max_entries):
     models = train_toxicity(*training, max_entries=max_entries)
-    assert 0 < len(models.pairs) <= max_entries
-    stand_ins = np.arange(STEMS) << STEM_BITS
-    every_word = np.concatenate([models.words, stand_ins + np.isin(stand_ins, models.words)])
-    for context in (models.pairs[0] >> WORD_BITS, models.pairs[-1] >> WORD_BITS, 12345):
-        totals = np.exp(models.log_probabilities(context << WORD_BITS | every_word).astype(float)).sum(axis=0)
-        assert totals == pytest.approx([1, 1], abs=1e-4)
+    head, tail = models.head, [{} for _ in KINDS]
+    assert all(0 < len(keys) <= max_entries for keys in head.keys)
+    for kind, key, *terms in models.tail.terms.collect() if models.tail else []:
+        tail[kind][key] = terms
+    words, stand_ins = [*head.keys[WORD], *tail[WORD]], np.arange(STEMS) << STEM_BITS
+    every_word = np.concatenate([words, stand_ins + np.isin(stand_ins, words)])
+    for context in [pair >> WORD_BITS for pair in [*head.keys[PAIR][[0, -1]], *sorted(tail[PAIR])[:1]]] + [12345]:
+        pairs = context << WORD_BITS | every_word
+        logs = head.sums(pairs) + tail[CONTEXT].get(context & LAST_WORD, 0)
+        for kind, keys in ((PAIR, pairs), (WORD, every_word)):
+            logs += [tail[kind].get(key, (0, 0)) for key in keys.tolist()]
+        assert np.exp(logs).sum(axis=0) == pytest.approx([1, 1], abs=1e-4)
+
+
+def test_no_score_depends_on_how_much_of_the_models_is_held_in_memory(spark, training, models):
+    random = Random(28)
+    texts = [write(random, length) for length in (30, 100, 5000) * 8 for write in (prose, rude)]
+    rows = [*enumerate([*texts, None, "", "..."]), (1, texts[1]), (1, texts[2]), (None, texts[3])]
+    docs, small = spark.createDataFrame(rows, DOCUMENTS).coalesce(1), train_toxicity(*training, max_entries=5)
+    found, expected = (score_toxicity(docs, each).sort("doc_id", "n_pairs").collect() for each in (small, models))
+    assert [tuple(row) for row in found] == [pytest.approx(tuple(row), abs=1e-6) for row in expected]
+    assert Counter(drop_toxic(docs, small).collect()) == Counter(row for row in rows if row[1] not in texts[1::2])
 
 
 def test_odd_rows_are_scored_one_by_one_and_keep_their_columns(spark, models):
