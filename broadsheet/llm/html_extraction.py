@@ -13,7 +13,7 @@ from broadsheet.llm.html_nodes import FURNITURE_BLOCKS, TEXT_BLOCKS, Node, parse
 from broadsheet.llm.page_templates import ELEMENT, TEXT, TURN, Template, deduce_templates
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
-TOKENS = ("host", "page", "token", "kind", "count", "position", "prose", "element", "turn")
+TOKENS = ("host", "page", "content", "token", "kind", "count", "position", "prose", "element", "turn")
 # A list or division with a greater share of its text in links is a menu.
 MENUS, MENU_LINK_SHARE = {"ul", "ol", "div", "section", "table"}, 0.8
 # How many times its prose a slot counts if the page itself declares it to be the content.
@@ -25,10 +25,11 @@ CONTINUATION_SHARE = 0.5
 def extract_main_text(pages: DataFrame, min_share: float = 0.1) -> DataFrame:
     """Per row (`page_id`, `url`, `html`): `page_id`, `url`, the article as `text`, and its `n_chars`.
 
-    One pass deduces each host's template from the tokens on at least `min_share` of its pages. A second
-    matches each page with it, leaves out what the template wrote, and takes the slot that holds most of the
-    host's prose, less any menus, adverts, forms and comments inside. Character references are decoded,
-    white space becomes single spaces, and each block is one line.
+    Each host's template is deduced from the tokens on at least `min_share` of its pages, and the pages of a
+    rarer layout get that layout's classes besides, however small its share. A further pass matches each page
+    with them, leaves out what the template wrote, and takes the slot that holds most of the host's prose, less
+    any menus, adverts, forms and comments inside. Character references are decoded, white space becomes
+    single spaces, and each block is one line.
 
     A page without a host, or the only one of its host, is judged by its own elements. Null or empty html
     gives an empty text, broken markup is tolerated, and pages of any size are read whole. Of equally good
@@ -37,12 +38,17 @@ def extract_main_text(pages: DataFrame, min_share: float = 0.1) -> DataFrame:
     """
     host = F.lower(F.regexp_extract("url", HOST, 1))
     pages = pages.select("page_id", "url", "html", F.when(host != "", F.xxhash64(host)).alias("host"))
-    hosted = pages.where("host IS NOT NULL").select("host", F.xxhash64("page_id", "html").alias("page"), "html")
+    pages = pages.withColumn("page", F.xxhash64("page_id", "html"))
+    hosted = pages.where("host IS NOT NULL").select("host", "page", "html")
     with Workspace() as work:
         tokens = hosted.mapInArrow(_count_tokens, ", ".join(f"{name} long" for name in TOKENS))
-        templates = lookup_table(deduce_templates(work, tokens, min_share), F.length("template"))
+        templates, layouts = deduce_templates(work, tokens, min_share)
+        pages = pages.join(lookup_table(templates, F.length("template")), "host", "left")
+        if layouts is not None:
+            pages = pages.join(lookup_table(layouts, F.length("layout")), ["host", "page"], "left")
+            pages = pages.withColumn("template", F.concat_ws("\n", "template", "layout"))
     text = F.arrow_udf(_extract, "string").asNondeterministic()("html", "template")
-    texts = pages.join(templates, "host", "left").select("page_id", "url", text.alias("text"))
+    texts = pages.select("page_id", "url", text.alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
@@ -67,17 +73,18 @@ class _Page:
                 self._admit(node)
 
     def token_rows(self) -> Iterator[tuple]:
-        """For each different token, the columns of `TOKENS` from `token` on."""
+        """For each different token, the columns of `TOKENS` from `content` on."""
         counts = self.counts.copy()
+        content = hash(tuple(node.token for node in self.slots if node.text and node.chars > node.link_chars))
         for position, node in enumerate(self.nodes):
             if (turn := self.turns.get(node)) and self.counts[node.token] > 1:
-                yield turn, TURN, 1, position, self.prose[turn], node.token, None
+                yield content, turn, TURN, 1, position, self.prose[turn], node.token, None
             if count := counts.pop(node.token, 0):
                 if not node.text:
-                    yield node.token, ELEMENT, count, position, self.prose.get(node.token, 0), None, None
+                    yield content, node.token, ELEMENT, count, position, self.prose.get(node.token, 0), None, None
                 elif slot := self.slots.get(node):
                     prose = count * (node.chars - node.link_chars)
-                    yield node.token, TEXT, count, position, prose, slot.token, self.turns[slot]
+                    yield content, node.token, TEXT, count, position, prose, slot.token, self.turns[slot]
 
     def main_text(self, template: Template) -> str:
         """The blocks of the main slots, after the headline if that stands outside them."""

@@ -24,16 +24,23 @@ ELEMENT, TEXT, TURN = range(3)
 MIN_PAGES_FOR_TEXT, MIN_PAGES_FOR_TURNS = 5, 3
 
 
-def deduce_templates(work: Workspace, tokens: DataFrame, min_share: float) -> DataFrame:
-    """Per `host`, its `template`: as JSON, the classes that occur on two pages and on `min_share` of all.
+def deduce_templates(work: Workspace, tokens: DataFrame, min_share: float) -> tuple[DataFrame, DataFrame | None]:
+    """Per `host` its `template`, and per `host` and `page` any further classes of its `layout`; both as JSON.
 
     `tokens` has a row per `host`, `page` and `token`, with its `kind`, `count`, first `position` and `prose`,
-    and the tokens of the `element` and the `turn` that this prose was counted in. A vector of occurrences is
-    folded into a digest as the rows are aggregated, so a host with any number of pages gathers in no task,
-    and its template has at most `1 / min_share` times the tokens of its average page.
+    the tokens of the `element` and the `turn` that this prose was counted in, and a digest of the page's
+    `content`. A vector of occurrences is folded into a digest as the rows are aggregated, so a host with any
+    number of pages gathers in no task.
+
+    A template has the classes that occur on two pages and on `min_share` of all, and so at most `1 / min_share`
+    times the tokens of the average page. A rarer class belongs to a layout if its pages, two or more, have an
+    element that no others have and are not mere copies. It goes only to those pages, so a host can have any
+    number of layouts. If there is no such class, the second table is None.
     """
     vectors = tokens.groupBy("host", "token").agg(
         F.bit_xor(F.xxhash64("page", "count")).alias("vector"),
+        F.bit_xor("page").alias("page_set"),
+        (F.min("content") != F.max("content")).alias("varies"),
         F.count("*").alias("pages"),
         F.sum("count").alias("occurrences"),
         F.min_by("position", "page").alias("position"),
@@ -44,12 +51,28 @@ def deduce_templates(work: Workspace, tokens: DataFrame, min_share: float) -> Da
     )
     vectors = work.table(vectors.where("pages > 1"))
     sizes = vectors.groupBy("host").agg(F.max("pages").alias("host_pages"))
-    frequent = look_up(vectors, sizes, ["host"]).where(F.col("pages") >= min_share * F.col("host_pages"))
+    vectors = look_up(vectors, sizes, ["host"])
+    is_frequent = F.col("pages") >= min_share * F.col("host_pages")
+    by_support = F.to_json(F.sort_array(F.collect_list(F.struct("pages", "occurrences", "members")), asc=False))
+    templates = _classes(vectors.where(is_frequent)).groupBy("host").agg(by_support.alias("template"))
+
+    own_elements = vectors.where(~is_frequent & (F.col("kind") == ELEMENT) & F.col("varies"))
+    layouts, found = work.measured(own_elements.select("host", "page_set", "pages").distinct(), count=F.count("*"))
+    if not found["count"]:
+        return templates, None
+    rare = _classes(vectors.join(layouts, layouts.columns, "left_semi"))
+    # A page has all tokens of a class or none, so the first stands for the class.
+    rare = rare.withColumn("token", F.col("members")[0]["token"])
+    on_pages = look_up(tokens.select("host", "page", "token"), rare, ["host", "token"])
+    on_pages = on_pages.dropDuplicates(["host", "page", "token"])
+    return templates, on_pages.groupBy("host", "page").agg(by_support.alias("layout"))
+
+
+def _classes(vectors: DataFrame) -> DataFrame:
+    """The tokens that share a vector as `members`, unless they are all text."""
     members = F.sort_array(F.collect_list(F.struct("position", "token", "kind", "prose", "element", "turn")))
-    classes = frequent.groupBy("host", "vector", "pages", "occurrences").agg(members.alias("members"))
-    with_markup = classes.where(F.exists("members", lambda member: member["kind"] != TEXT))
-    by_support = F.sort_array(F.collect_list(F.struct("pages", "occurrences", "members")), asc=False)
-    return with_markup.groupBy("host").agg(F.to_json(by_support).alias("template"))
+    classes = vectors.groupBy("host", "vector", "pages", "occurrences").agg(members.alias("members"))
+    return classes.where(F.exists("members", lambda member: member["kind"] != TEXT))
 
 
 @dataclass
@@ -72,8 +95,11 @@ class Template:
 
     @classmethod
     def from_json(cls, text: str | None) -> "Template":
-        """What `deduce_templates` wrote. Pages that vary in no prose are mere copies, and reveal no template."""
-        template, classes = cls(), json.loads(text or "[]")
+        """What `deduce_templates` wrote: a template and, on a second line, any layout.
+
+        Pages that vary in no prose are mere copies, and reveal no template.
+        """
+        template, classes = cls(), [group for line in (text or "").splitlines() for group in json.loads(line)]
         for number, group in enumerate(classes):
             kinds = (ELEMENT, TEXT) if group["pages"] >= MIN_PAGES_FOR_TEXT else (ELEMENT,)
             tokens = [member["token"] for member in group["members"] if member["kind"] in kinds]

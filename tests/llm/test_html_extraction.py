@@ -54,6 +54,16 @@ def test_each_host_gets_its_own_template_even_where_nothing_is_named(shuffling_s
     assert extracted(shuffling_spark, pages) == expected
 
 
+def test_a_rare_layout_of_a_large_host_is_recognised_and_copied_articles_are_kept(spark):
+    random = Random(29)
+    usual = "<div class=a><p>{}</p></div>"
+    rare = "<div class=b><p>{}</p><p>Write to us.</p></div><div class=c>" + "Small print. " * 200 + "</div>"
+    articles = [(layout, prose(random, 40)) for layout in [usual] * 200 + [rare] * 6]
+    articles += [("<div class=a><blockquote>{}</blockquote></div>", prose(random, 40))] * 6
+    found = extracted(spark, [("http://a.example", layout.format(text)) for layout, text in articles])
+    assert found == [text for _, text in articles]
+
+
 def test_an_article_that_the_template_splits_in_two_is_joined(spark):
     random = Random(27)
     parts = [[prose(random, length) for length in (100, 8, 80)] for _ in range(4)]
