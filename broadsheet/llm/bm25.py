@@ -5,7 +5,7 @@ aligned on entry numbers, as in Dimopoulos, Nepomnyachiy and Suel (2013), so tha
 scores of a whole block. The threshold is fixed: a search returns everything above it.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -63,6 +63,17 @@ class Bm25Index:
             term_offsets=np.searchsorted(term[runs], np.arange(len(terms) + 1)),
         )
 
+    def weights_by_place(self, entries: Ragged) -> np.ndarray:
+        """The weight at each place of the indexed entries. A term's places within an entry share its weight."""
+        places = self.terms.get_indexer(entries.values) * self.entries + entries.owners()
+        posting = np.searchsorted(self.postings, places)
+        return self.weights[posting] / np.bincount(posting)[posting]
+
+    def boosted(self, factors: np.ndarray) -> "Bm25Index":
+        """The index with each entry's scores multiplied by its factor."""
+        weights = self.weights * factors[self.postings % self.entries]
+        return replace(self, weights=weights, run_maxima=np.maximum.reduceat(weights, self.run_offsets[:-1]))
+
     def search(self, queries: Ragged, threshold: float) -> list[tuple[int, int, float]]:
         """Every (query, entry, score) that reaches the positive threshold. A query is a row of term hashes."""
         numbers = self.terms.get_indexer(queries.values)

@@ -1,8 +1,10 @@
 """Finding benchmark items in training documents: BM25 retrieval, then a check of the words that overlap."""
 
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -43,7 +45,8 @@ class LeakRule:
     """When a document gives an item away.
 
     Attributes:
-        min_score: The BM25 score at which a passage retrieves an item, as a share of a full copy's.
+        min_score: The BM25 score at which a passage always retrieves an item, as a share of a full copy's.
+            Where a passage can be a leak with a lower score, that score is enough.
         min_overlap: The share of the question, of the answer or of both together that must be copied.
         min_words: The number of words that this share must come to. Fewer can be chance.
         excerpt_words: The length from which one unbroken excerpt is a leak, whatever its share.
@@ -57,13 +60,14 @@ class LeakRule:
 
 @dataclass(frozen=True)
 class _Items:
-    """Benchmark items as word hashes, and the index of their windows."""
+    """Benchmark items as word hashes, and the index of their windows, whose scores are multiplied by `boosts`."""
 
     ids: np.ndarray
     words: list[np.ndarray]
     question_sizes: np.ndarray
     item_of_entry: np.ndarray
     index: Bm25Index
+    boosts: np.ndarray
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
@@ -123,20 +127,55 @@ def _leaks(docs: DataFrame, parts: list[DataFrame], rule: LeakRule) -> DataFrame
 def _leaks_in_text(part: DataFrame, rule: LeakRule) -> Column:
     """The items of this part that a row's `text` gives away."""
     result_type = f"array<struct<{LEAK}>>"
-    if indexed := _index(part.toArrow()):
+    if indexed := _index(part.toArrow(), rule):
         return text_function(partial(_search, indexed, rule), result_type)("text")
     return F.array().cast(result_type)
 
 
-def _index(items: pa.Table) -> _Items | None:
+def _index(items: pa.Table, rule: LeakRule) -> _Items | None:
     items = items.sort_by([("item_id", "ascending"), ("whole", "ascending")])
     words = plain_words(items["whole"].combine_chunks()).hashes()
     if not len(words.values):
         return None
-    entries, item_of_entry, _ = _windows(ngrams(words, TERM_WORDS), ENTRY_TERMS)
+    entries, item_of_entry, starts = _windows(ngrams(words, TERM_WORDS), ENTRY_TERMS)
     question_sizes = plain_words(items["question"].combine_chunks()).counts
     by_item = np.split(words.values, words.offsets()[1:-1])
-    return _Items(items["item_id"].to_numpy(), by_item, question_sizes, item_of_entry, Bm25Index.build(entries))
+    index, thresholds = Bm25Index.build(entries), np.full(len(starts), rule.min_score, float)
+    weights = np.split(index.weights_by_place(entries), entries.offsets()[1:-1])
+    first_entries = np.searchsorted(item_of_entry, np.arange(len(items) + 1))
+    for size, question_size, (first, end) in zip(words.sizes, question_sizes, pairwise(first_entries)):
+        for entry, score in _least_scores(size, question_size, starts[first:end], weights[first:end], rule):
+            thresholds[first + entry] = min(thresholds[first + entry], score)
+    boosts = rule.min_score / thresholds
+    return _Items(items["item_id"].to_numpy(), by_item, question_sizes, item_of_entry, index.boosted(boosts), boosts)
+
+
+def _least_scores(
+    size: int, question_size: int, starts: np.ndarray, weights: list[np.ndarray], rule: LeakRule
+) -> Iterator[tuple[int, float]]:
+    """Entries of one item, each with a score. A passage that `_verify` accepts reaches at least one of these scores.
+
+    An excerpt has a stretch of up to half an entry wholly within some entry. Copied words bring the fewest terms
+    if they come in separate runs, and one of the entries that cover them then has at least an even share of those.
+    """
+    excerpt = max(rule.excerpt_words, RUN_WORDS)
+    if size >= excerpt:
+        stretch = np.ones(min(excerpt - TERM_WORDS + 1, ENTRY_TERMS // 2))
+        yield from enumerate(np.convolve(own, stretch, "valid").min() for own in weights)
+    for begin, end in {(0, size), (0, question_size), (question_size, size)}:
+        copied = ceil(max(rule.min_words, rule.min_overlap * (end - begin), 1))
+        if copied > end - begin or size < RUN_WORDS:
+            continue
+        terms = ceil(max(copied, RUN_WORDS) * (RUN_WORDS - TERM_WORDS + 1) / RUN_WORDS)
+        # A run may reach across the border between question and answer.
+        at, stop = max(begin - RUN_WORDS + 1, 0), min(end + RUN_WORDS - 1, size) - TERM_WORDS + 1
+        cover, lowest = {}, at
+        while at < stop:
+            entry = np.searchsorted(starts, at, "right") - 1
+            cover[entry] = weights[entry][max(lowest - starts[entry], 0) : stop - starts[entry]]
+            at = starts[entry] + len(weights[entry])
+        share = ceil(terms / len(cover))
+        yield from ((entry, np.sort(own)[:share].sum()) for entry, own in cover.items() if len(own) >= share)
 
 
 def _windows(rows: Ragged, length: int) -> tuple[Ragged, np.ndarray, np.ndarray]:
@@ -157,7 +196,7 @@ def _search(items: _Items, rule: LeakRule, texts: pa.Array) -> pa.Array:
         text, item = text_of[passage], items.item_of_entry[entry]
         rest_of_text = words.values[offsets[text] + start[passage] : offsets[text + 1]]
         runs[text, item].update(_runs(rest_of_text[: PASSAGE_TERMS + TERM_WORDS - 1]))
-        scores[text, item] = max(scores[text, item], round(score, 9))
+        scores[text, item] = max(scores[text, item], round(score / items.boosts[entry], 9))
     leaks = [[] for _ in range(len(texts))]
     for (text, item), score in sorted(scores.items()):
         if overlaps := _verify(items.words[item], items.question_sizes[item], runs[text, item], rule):

@@ -75,6 +75,26 @@ def test_whole_edited_and_partial_leaks_are_found_and_clean_texts_are_not(spark,
     assert set(by_id(clean)) == set(range(len(texts))) - set(found)
 
 
+def test_the_smallest_copies_that_the_rule_calls_leaks_are_retrieved(spark):
+    # The words of question and answer, which make one entry of 32 pairs, and the stretches that are copied.
+    cases = [
+        (25, 8, [(25, 33)]),
+        (8, 25, [(0, 8)]),
+        (20, 13, [(20, 23), (25, 28), (30, 33)]),
+        (21, 12, [(20, 23), (25, 28), (30, 33)]),
+        (25, 8, [(26, 33)]),
+    ]
+    items, texts = [], []
+    for key, (question, answer, stretches) in enumerate(cases):
+        words = [f"w{key}x{place}" for place in range(question + answer)]
+        items.append((key, " ".join(words[:question]), " ".join(words[question:])))
+        texts.append(" and ".join(" ".join(words[start:end]) for start, end in stretches))
+    found = find_leaks(documents(spark, texts), spark.createDataFrame(items, ITEMS))
+    assert {key: (row.item_id, row.score) for key, row in by_id(found).items()} == {
+        key: (key, pytest.approx(pairs / 32)) for key, pairs in enumerate([7, 7, 6, 6])
+    }
+
+
 def test_the_last_sentence_of_an_item_is_its_answer(spark):
     texts = ["Is 2.5 more? Than 2?\nYes, by 0.5. ", "Only one sentence.", None]
     items = split_items(spark.createDataFrame(list(enumerate(texts)), "item_id long, text string"))
