@@ -19,6 +19,15 @@ BLOCK_ENTRIES = 16
 MARGIN = 1e-7
 
 
+@dataclass(frozen=True)
+class Collection:
+    """All entries, of which an index holds some. `holders` has, by term of that index, how many of them hold it."""
+
+    entries: int
+    mean_length: float
+    holders: pd.Series
+
+
 @dataclass(frozen=True)
 class Bm25Index:
     """Postings in order of term and entry. Those of one term within one block are a run.
@@ -41,15 +50,16 @@ class Bm25Index:
     term_offsets: np.ndarray
 
     @classmethod
-    def build(cls, entries: Ragged) -> "Bm25Index":
-        """Index rows of term hashes, of which there must be at least one."""
+    def build(cls, entries: Ragged, whole: Collection | None = None) -> "Bm25Index":
+        """Index rows of term hashes, at least one. If they are part of a `whole`, that decides their weights."""
         size = len(entries.sizes)
         terms, numbers = np.unique(entries.values, return_inverse=True)
         postings, times = np.unique(numbers * size + entries.owners(), return_counts=True)
         term, entry = np.divmod(postings, size)
-        holders = np.bincount(term)[term]
-        rarity = np.log1p((size - holders + 0.5) / (holders + 0.5))
-        weights = rarity * times * (K1 + 1) / (times + K1 * (1 - B + B * entries.sizes[entry] / entries.sizes.mean()))
+        whole = whole or Collection(size, entries.sizes.mean(), pd.Series(np.bincount(term), terms))
+        holders = whole.holders.loc[terms].to_numpy()[term]
+        rarity = np.log1p((whole.entries - holders + 0.5) / (holders + 0.5))
+        weights = rarity * times * (K1 + 1) / (times + K1 * (1 - B + B * entries.sizes[entry] / whole.mean_length))
         weights /= np.bincount(entry, weights)[entry]
         runs = np.flatnonzero(run_starts(term) | run_starts(entry // BLOCK_ENTRIES))
         return cls(

@@ -8,16 +8,17 @@ from itertools import pairwise
 from math import ceil
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.llm.arrays import Ragged, ranges
-from broadsheet.llm.bm25 import Bm25Index
+from broadsheet.llm.bm25 import Bm25Index, Collection
 from broadsheet.llm.frames import identified, lookup_table, text_function
 from broadsheet.llm.tokens import ngrams, plain_words
 from broadsheet.operators.joins import union_all
-from broadsheet.sources.scratch import materialize
+from broadsheet.sources.scratch import materialize, temporary
 
 # Terms are word pairs: single words would let any long passage match a fair part of a short item.
 TERM_WORDS = 2
@@ -70,6 +71,22 @@ class _Items:
     boosts: np.ndarray
 
 
+@dataclass(frozen=True)
+class _Part:
+    """The items of one index. If there are other parts, also the counts of a `Collection`, taken over them all."""
+
+    items: DataFrame
+    holders: DataFrame | None = None
+    entries: int = 0
+    mean_length: float = 0
+
+    def collection(self) -> Collection | None:
+        if self.holders is None:
+            return None
+        terms, holders = (column.to_numpy() for column in self.holders.toArrow().columns)
+        return Collection(self.entries, self.mean_length, pd.Series(holders, terms.view(np.uint64)))
+
+
 def split_items(benchmark: DataFrame) -> DataFrame:
     """Items given as one `text`, with the last of several sentences as `answer` and the rest as `question`."""
     text = F.coalesce("text", F.lit(""))
@@ -88,6 +105,7 @@ def find_leaks(
     it. Case and punctuation are ignored. The result has both ids, the best BM25 `score`, the copied share of
     the words as `question_overlap` and `answer_overlap`, and the `longest_excerpt` in words. Texts are never
     shuffled. The index is broadcast, so a benchmark of over `index_chars` characters is searched in parts.
+    Terms are weighted over the whole benchmark, so the result does not depend on the parts.
 
     Null texts, questions and answers are empty, and an empty part has a null overlap. Items too short
     for the rule are never found, repeated items count once, and items without an id are left out. Null
@@ -111,28 +129,43 @@ def drop_contaminated(
     return docs.where(F.size(_leaks_in_text(first, rule)) == 0)
 
 
-def _parts(items: DataFrame, index_chars: int) -> list[DataFrame]:
+def _parts(items: DataFrame, index_chars: int) -> list[_Part]:
     """The different items with their `whole` text, in one or more parts of about `index_chars` characters."""
     items = items.select("item_id", "question", "answer").dropna(subset="item_id").fillna("").distinct()
     items = items.withColumn("whole", F.concat_ws(" ", "question", "answer"))
     count = ceil((items.agg(F.sum(F.length("whole"))).first()[0] or 1) / index_chars)
-    return [items.where(F.pmod(F.xxhash64("item_id", "whole"), count) == part) for part in range(count)]
+    if count == 1:
+        return [_Part(items)]
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "whole"), count))
+    entries = items.select("part", F.explode(text_function(_entries, "array<array<long>>")("whole")).alias("terms"))
+    with temporary(entries, entries=F.count("*"), mean_length=F.avg(F.size("terms"))) as (entries, totals):
+        terms = entries.select("part", F.explode(F.array_distinct("terms")).alias("term")).groupBy("term")
+        terms = materialize(terms.agg(F.count("*").alias("holders"), F.collect_set("part").alias("parts")))
+    holders = (terms.where(F.array_contains("parts", part)).select("term", "holders") for part in range(count))
+    return [_Part(items.where(F.col("part") == part), own, **totals) for part, own in enumerate(holders)]
+
+
+def _entries(items: pa.Array) -> pa.Array:
+    """For each item's text, the terms of each of its index entries."""
+    entries, item_of_entry, _ = _windows(ngrams(plain_words(items).hashes(), TERM_WORDS), ENTRY_TERMS)
+    offsets = np.searchsorted(item_of_entry, np.arange(len(items) + 1))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), entries.to_arrow())
 
 
-def _leaks(docs: DataFrame, parts: list[DataFrame], rule: LeakRule) -> DataFrame:
+def _leaks(docs: DataFrame, parts: list[_Part], rule: LeakRule) -> DataFrame:
     searched = (docs.select("doc_id", _leaks_in_text(part, rule).alias("leaks")) for part in parts)
     return union_all(materialize(rows.select("doc_id", F.inline("leaks"))) for rows in searched)
 
 
-def _leaks_in_text(part: DataFrame, rule: LeakRule) -> Column:
+def _leaks_in_text(part: _Part, rule: LeakRule) -> Column:
     """The items of this part that a row's `text` gives away."""
     result_type = f"array<struct<{LEAK}>>"
-    if indexed := _index(part.toArrow(), rule):
+    if indexed := _index(part.items.toArrow(), part.collection(), rule):
         return text_function(partial(_search, indexed, rule), result_type)("text")
     return F.array().cast(result_type)
 
 
-def _index(items: pa.Table, rule: LeakRule) -> _Items | None:
+def _index(items: pa.Table, collection: Collection | None, rule: LeakRule) -> _Items | None:
     items = items.sort_by([("item_id", "ascending"), ("whole", "ascending")])
     words = plain_words(items["whole"].combine_chunks()).hashes()
     if not len(words.values):
@@ -140,7 +173,7 @@ def _index(items: pa.Table, rule: LeakRule) -> _Items | None:
     entries, item_of_entry, starts = _windows(ngrams(words, TERM_WORDS), ENTRY_TERMS)
     question_sizes = plain_words(items["question"].combine_chunks()).counts
     by_item = np.split(words.values, words.offsets()[1:-1])
-    index, thresholds = Bm25Index.build(entries), np.full(len(starts), rule.min_score, float)
+    index, thresholds = Bm25Index.build(entries, collection), np.full(len(starts), rule.min_score, float)
     weights = np.split(index.weights_by_place(entries), entries.offsets()[1:-1])
     first_entries = np.searchsorted(item_of_entry, np.arange(len(items) + 1))
     for size, question_size, (first, end) in zip(words.sizes, question_sizes, pairwise(first_entries)):

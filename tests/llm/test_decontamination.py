@@ -95,6 +95,16 @@ def test_the_smallest_copies_that_the_rule_calls_leaks_are_retrieved(spark):
     }
 
 
+def test_scores_do_not_depend_on_the_number_of_parts(spark):
+    random = Random(30)
+    opening = prose(random, 10)
+    items = [(key, f"{opening} {prose(random, 8 + 2 * key)} ba fi ba fi", prose(random, 5)) for key in range(20)]
+    docs = documents(spark, [" ".join(question.split()[4:18]) for _, question, _ in items])
+    benchmark = spark.createDataFrame([*items, (20, None, None)], ITEMS).coalesce(1)
+    whole, parted = (sorted(find_leaks(docs, benchmark, index_chars=chars).collect()) for chars in (10**6, 2_000))
+    assert parted == whole and len(whole) >= len(items)
+
+
 def test_the_last_sentence_of_an_item_is_its_answer(spark):
     texts = ["Is 2.5 more? Than 2?\nYes, by 0.5. ", "Only one sentence.", None]
     items = split_items(spark.createDataFrame(list(enumerate(texts)), "item_id long, text string"))
