@@ -24,34 +24,37 @@ SPAN = "kind string, start long, end long, log_ratio double"
 SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "log_ratio": pa.float64()})
 
 
-def find_secrets(docs: DataFrame, model: RandomnessModel, min_chars: int = 16, min_log_ratio: float = 0.5) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, model: RandomnessModel, min_chars: int = 16, min_log_ratio: float = 0.5, with_names: bool = False
+) -> DataFrame:
     """Per row (`doc_id`, `text`): `doc_id` and the `spans` of its secrets, by start and then in the order of `KINDS`.
 
     A span has a `kind`, its `start` and `end` in code points (from 0, the end excluded), and the model's
     log-likelihood ratio per character. Matches of `PATTERNS` always count, and different kinds may
     overlap. Any other run of `min_chars` or more key characters counts as `random` if its ratio reaches
-    `min_log_ratio`. The secrets themselves are not in the result.
+    `min_log_ratio`. The secrets themselves are not in the result. The span of an assignment is its value, or
+    `with_names` the whole match, from the name on; the ratio is that of the value either way.
 
     A null or empty text has no spans, and texts of any length are read whole. Rows are scanned one by
     one, whether their ids are null or repeated. Other columns are ignored, and no documents give no rows.
     """
     patterns = PATTERNS | {RANDOM: (f"([A-Za-z0-9+/_-]{{{min_chars},}}={{0,2}})", min_chars)}
-    scan = text_function(partial(_scan, model, patterns, min_log_ratio), f"array<struct<{SPAN}>>")
+    scan = text_function(partial(_scan, model, patterns, min_log_ratio, with_names), f"array<struct<{SPAN}>>")
     return docs.select("doc_id", scan("text").alias("spans"))
 
 
-def _scan(model: RandomnessModel, patterns: dict, min_log_ratio: float, texts: pa.Array) -> pa.Array:
+def _scan(model: RandomnessModel, patterns: dict, min_log_ratio: float, with_names: bool, texts: pa.Array) -> pa.Array:
     strings, found = texts.to_pylist(), []
     for kind, (pattern, least) in patterns.items():
         # Arrow's automaton rules out most texts far faster than Python's engine, which has to give the positions.
         for row in np.flatnonzero(pc.match_substring_regex(texts, pattern)):
             matches = re.finditer(pattern, strings[row], re.ASCII)
-            found += [(row, kind, *match.span(1)) for match in matches if len(match[1]) >= least]
-    ratios = model.log_ratios([strings[row][start:end].rstrip("=") for row, _, start, end in found])
+            found += [(row, kind, match) for match in matches if len(match[1]) >= least]
+    ratios = model.log_ratios([match[1].rstrip("=") for _, _, match in found])
     spans = [[] for _ in strings]
-    for (row, kind, start, end), ratio in zip(found, ratios.tolist()):
+    for (row, kind, match), ratio in zip(found, ratios.tolist()):
         if kind != RANDOM or ratio >= min_log_ratio:
-            spans[row].append((kind, start, end, ratio))
+            spans[row].append((kind, *match.span(0 if with_names else 1), ratio))
     return pa.array([_in_order(own) for own in spans], pa.list_(SPAN_TYPE))
 
 

@@ -12,7 +12,7 @@ from broadsheet.llm.queries import secret_spans
 from broadsheet.llm.randomness import labelled_samples, train_randomness
 from broadsheet.llm.secret_scan import find_secrets
 from broadsheet.llm.tables import read_table
-from tests.llm.prose import by_id, documents, prose
+from tests.llm.prose import DOCUMENTS, by_id, documents, prose
 
 
 @pytest.fixture(scope="module")
@@ -70,10 +70,25 @@ def test_the_query_equals_a_plain_search_for_the_known_shapes(spark, corpus):
     found = by_id(secret_spans(spark, corpus))
     for key, text in read_table(spark, corpus, "documents").select("doc_id", "text").collect():
         by_kind = [
-            [(kind, *match.span(group)) for match in re.finditer(pattern, text) if len(match[group]) >= least]
+            [(kind, *match.span()) for match in re.finditer(pattern, text) if len(match[group]) >= least]
             for kind, pattern, group, least in shapes
         ]
         listed = [":".join(map(str, span)) for span in sorted(sum(by_kind, []), key=lambda span: span[1])]
         assert found[key][:5] == (key, *map(len, by_kind), sha256(",".join(listed).encode()).hexdigest())
         assert set(listed) <= set(found[key].spans.split(","))
     assert sum(row.spans.count("random") for row in found.values()) <= 2
+
+
+def test_the_query_spans_an_assignment_from_its_name_on(spark, tmp_path):
+    cases = {
+        "😀 Token = '0123456789abcdef'": "assign:2:27,hex:11:27",
+        f"\ufeff\0apikey:AKIA{'Z' * 14}": "assign:2:27,access:9:27",
+        f"{'0' * 15}api_key={'=' * 12}": "hex:0:16,assign:15:35",
+        "passwd:elevenchars secret\t=twelve.chars ſecret=twelve.chars": "",
+        None: "",
+    }
+    spark.createDataFrame(list(enumerate(cases)), DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(secret_spans(spark, str(tmp_path)))
+    for key, spans in enumerate(cases.values()):
+        counts = [spans.count(kind) for kind in ("assign", "access", "hex")]
+        assert found[key][:5] == (key, *counts, sha256(spans.encode()).hexdigest())
