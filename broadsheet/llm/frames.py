@@ -1,7 +1,8 @@
 """DataFrame plumbing that the corpus operators share."""
 
 import json
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -26,19 +27,25 @@ def prepare_session(spark: SparkSession) -> None:
         spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees the shuffle files of each write as soon as it is done."""
+    prepare_session(spark)
+    before = spark.conf.get(FREE_SHUFFLE_FILES)
+    spark.conf.set(FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(FREE_SHUFFLE_FILES, before)
+
+
 class Workspace(Scratch):
     """Intermediate tables in the shared checkpoint folder. They outlive any executor, and go when the block ends."""
 
     def measured(self, rows: DataFrame, /, **aggregates: Column) -> Measured:
         """Nothing needs a step's shuffle files once its table is written, so Spark is told to free them then."""
-        prepare_session(rows.sparkSession)
-        settings = rows.sparkSession.conf
-        before = settings.get(FREE_SHUFFLE_FILES)
-        settings.set(FREE_SHUFFLE_FILES, "true")
-        try:
+        with freeing_shuffles(rows.sparkSession):
             return super().measured(rows, **aggregates)
-        finally:
-            settings.set(FREE_SHUFFLE_FILES, before)
 
     def lookup(self, rows: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:
         """Like `lookup_table`, for use within the block."""

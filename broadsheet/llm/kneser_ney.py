@@ -8,13 +8,16 @@ evidence is thus about equally likely in both models.
 
 A pair's log-probability is a sum of terms: for the stem of its second word, for that word, for its first
 word as a context, and for the pair itself. The terms of frequent keys, the head, are looked up where the
-text is read. All others, the tail, stay in a table and are joined, so the models can be of any size.
+text is read. All others, the tail, stay in a table that is dealt into shards, so the models can be of any size.
+Texts send their keys to those shards in arrays, and get back one sum from each: a row for every key would cost
+several times the key itself to shuffle, sort and add up.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
+from itertools import batched, groupby
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -23,11 +26,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.llm.arrays import Ragged, text_slices
-from broadsheet.llm.frames import Workspace, struct_array, text_function
+from broadsheet.llm.arrays import Ragged, gathered, mix, run_starts, text_slices
+from broadsheet.llm.frames import Workspace, freeing_shuffles, struct_array, text_function
 from broadsheet.llm.tokens import plain_words
 from broadsheet.operators.joins import look_up, union_all
-from broadsheet.sources.scratch import materialize
+from broadsheet.sources.scratch import materialize, materialize_measured
 
 # A word's number has 16 bits hashed from its stem and 16 from all of it. A pair is two such numbers.
 STEM_BYTES, STEM_BITS, WORD_BITS = 4, 16, 32
@@ -44,6 +47,15 @@ HALF_TRUSTED_COUNT = 100
 PAIR, CONTEXT, WORD = KINDS = range(3)
 # The bits, a prime number of them, of the filter that spares the join most keys that it would not find.
 FILTER_BITS = (1 << 26) - 5
+# How many terms of the tail a task holds in memory: to look keys up, and to deal the terms into shards.
+TERMS_PER_SHARD, TERMS_PER_DEAL = 1 << 22, 1 << 18
+# The larger the tail, the more keys a text sends to it. The texts then take turns, which bounds the disk in use.
+TERMS_PER_PASS, MOST_PASSES = 1 << 24, 4
+# What a shard is sent, in the order that it reads them: its terms, the keys of texts, and their sums in the head.
+TERMS, KEYS, HEAD_SUMS = range(3)
+PARCEL_ARRAYS = {"key": "long", "hash": "long", "length": "int", "size": "int", "log0": "double", "log1": "double"}
+PARCEL = "shard int, holds int, kind int, " + ", ".join(f"{name} array<{of}>" for name, of in PARCEL_ARRAYS.items())
+ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64()}
 
 
 @dataclass(frozen=True)
@@ -62,12 +74,17 @@ class Head:
 
     def sums(self, pairs: np.ndarray) -> np.ndarray:
         """For each pair, the sum of those of its terms that are in the head."""
-        sums = self.stem_terms.take((pairs & LAST_WORD) >> STEM_BITS, axis=0)
+        return self.search(pairs)[0]
+
+    def search(self, pairs: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The `sums`, and for each of `KINDS` the positions of the pairs whose key is not in the head."""
+        sums, missed = self.stem_terms.take((pairs & LAST_WORD) >> STEM_BITS, axis=0), []
         for index, terms, keys in zip(self.keys, self.terms, _keys_by_kind(pairs)):
             rows = index.get_indexer(keys)
+            missed.append(np.flatnonzero(rows < 0))
             if len(index):
                 sums += terms.take(rows, axis=0) * (rows >= 0)[:, None]
-        return sums
+        return sums, missed
 
 
 @dataclass(frozen=True)
@@ -77,10 +94,12 @@ class Tail:
     Attributes:
         terms: Per `kind` and `key`, `term0` and `term1`.
         bits: Set at each key modulo `FILTER_BITS`. A full filter makes the join larger, but loses nothing.
+        size: The number of terms.
     """
 
     terms: DataFrame
     bits: np.ndarray
+    size: int
 
 
 @dataclass(frozen=True)
@@ -137,13 +156,15 @@ def fit_class_models(labelled: DataFrame, discount: float, pair_weight: float, m
 def log_likelihoods(texts: DataFrame, models: ClassModels) -> DataFrame:
     """The rows with, in place of `text`, its `n_pairs` and their log-likelihoods in both models, `log0` and `log1`."""
     others = texts.drop("text").columns
-    head = text_function(partial(_head_sums, models.head), "n_pairs long, log0 double, log1 double")("text")
     if models.tail is None:
+        head = text_function(partial(_head_sums, models.head), "n_pairs long, log0 double, log1 double")("text")
         return texts.select(*others, head.alias("head")).select(*others, "head.*")
-    rows = texts.select(*others, text_digest().alias("digest"), head.alias("head"))
-    rows = look_up(rows, _tail_sums(texts, models), ["digest"], "left")
-    logs = [(F.col(f"head.log{label}") + F.col(f"tail{label}")).alias(f"log{label}") for label in (0, 1)]
-    return rows.select(*others, "head.n_pairs", *logs)
+    digested = texts.select("text", text_digest().alias("digest")).select("text", "digest.*")
+    passes = min(ceil(models.tail.size / TERMS_PER_PASS), MOST_PASSES)
+    with freeing_shuffles(texts.sparkSession):
+        turns = [digested.where(F.pmod("hash", F.lit(passes)) == turn) for turn in range(passes)]
+        sums = union_all([materialize(_whole_sums(turn, models.head, models.tail)) for turn in turns])
+    return look_up(texts.select(*others, text_digest().alias("digest")), sums, ["digest"], "left").drop("digest")
 
 
 def text_digest() -> Column:
@@ -162,34 +183,98 @@ def _head_sums(head: Head, texts: pa.Array) -> pa.Array:
     return struct_array(n_pairs=pairs.sizes, log0=log0, log1=log1)
 
 
-def _tail_sums(texts: DataFrame, models: ClassModels) -> DataFrame:
-    """Per `digest` of a text, the sums of its terms in the tail, `tail0` and `tail1`."""
-    texts = texts.select("text", text_digest().alias("digest")).select("text", "digest.*")
-    ask = partial(_tail_keys, models.head.keys, models.tail.bits)
-    asked = texts.mapInArrow(ask, "hash long, length int, kind int, key long")
-    found = asked.join(models.tail.terms, ["kind", "key"], "left")
-    copies = F.count_if(F.col("kind").isNull())
-    sums = [(F.coalesce(F.sum(f"term{label}"), F.lit(0.0)) / copies).alias(f"tail{label}") for label in (0, 1)]
-    by_text = found.where("kind IS NULL OR term0 IS NOT NULL").groupBy("hash", "length").agg(*sums)
-    return by_text.select(F.struct("hash", "length").alias("digest"), "tail0", "tail1")
-
-
-def _tail_keys(head: list[pd.Index], bits: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's keys that may be in the tail, and one row without a kind by which its copies are counted."""
-    for batch in batches:
-        start = 0
+def _whole_sums(texts: DataFrame, head: Head, tail: Tail) -> DataFrame:
+    """Per `digest` of the texts (`text`, `hash`, `length`): `n_pairs`, and the sums of its terms, `log0` and `log1`."""
+    shards = max(ceil(tail.size / TERMS_PER_SHARD), texts.sparkSession.sparkContext.defaultParallelism)
+    terms = tail.terms.mapInArrow(partial(_deal_terms, shards), PARCEL)
+    parcels = terms.union(texts.mapInArrow(partial(_deal_keys, head, tail.bits, shards), PARCEL))
+    parcels = parcels.repartitionById(shards, "shard").sortWithinPartitions("shard", "holds")
+    parts = parcels.mapInArrow(_answer, "hash long, length int, n_pairs long, log0 double, log1 double")
+    # Every copy of a text has one part with its number of pairs.
+    logs = [(F.sum(name) / F.count("n_pairs")).alias(name) for name in ("log0", "log1")]
+    sums = parts.groupBy("hash", "length").agg(F.max("n_pairs").alias("n_pairs"), *logs)
+    return sums.select(F.struct("hash", "length").alias("digest"), "n_pairs", "log0", "log1")
+
+
+def _parcel(shard: int, holds: int, kind: int, **arrays: np.ndarray) -> pa.RecordBatch:
+    """One row of `PARCEL`. The arrays that are not given are empty."""
+    columns = {name: pa.array([value], pa.int32()) for name, value in dict(shard=shard, holds=holds, kind=kind).items()}
+    for name, of in PARCEL_ARRAYS.items():
+        values = pa.array(arrays.get(name, []), ARROW_TYPES[of])
+        columns[name] = pa.ListArray.from_arrays([0, len(values)], values)
+    return pa.record_batch(columns)
+
+
+def _by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard that has any of the keys, and their positions in ascending order."""
+    homes = (mix(keys.view(np.uint64)) % np.uint64(shards)).astype(np.min_scalar_type(shards))
+    order = np.argsort(homes, kind="stable")
+    starts = np.flatnonzero(run_starts(homes[order]))
+    return zip(homes[order[starts]].tolist(), np.split(order, starts[1:]))
+
+
+def _deal_terms(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for terms in gathered(batches, TERMS_PER_DEAL):
+        for kind in KINDS:
+            of_kind = terms.filter(pc.equal(terms["kind"], kind))
+            keys, term0, term1 = (of_kind[name].to_numpy() for name in ("key", "term0", "term1"))
+            for shard, at in _by_shard(keys, shards):
+                yield _parcel(shard, TERMS, kind, key=keys[at], log0=term0[at], log1=term1[at])
+
+
+def _deal_keys(
+    head: Head, bits: np.ndarray, shards: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The texts' sums in the head, and for each shard their keys that it may have, `size` of them from each text."""
+    for batch in filter(len, batches):
+        hashes, lengths = batch["hash"].to_numpy(), batch["length"].to_numpy()
+        start, totals, wanted = 0, [], [[] for _ in KINDS]
         for piece in text_slices(batch["text"]):
-            digests, pairs = batch.select(["hash", "length"]).slice(start, len(piece)), word_pairs(piece)
-            start, owners = start + len(piece), pairs.owners()
-            rows = [(np.arange(len(piece)), np.full(len(piece), -1), digests["hash"].to_numpy())]
-            for kind, index, keys in zip(KINDS, head, _keys_by_kind(pairs.values)):
-                place = keys % FILTER_BITS
-                wanted = np.flatnonzero(bits[place >> 6] >> (place & 63) & 1)
-                wanted = wanted[index.get_indexer(keys[wanted]) < 0]
-                rows.append((owners[wanted], np.full(len(wanted), kind), keys[wanted]))
-            text, kinds, keys = map(np.concatenate, zip(*rows))
-            asked = digests.take(text).append_column("kind", pa.array(kinds, pa.int32(), mask=kinds < 0))
-            yield asked.append_column("key", pa.array(keys))
+            pairs = word_pairs(piece)
+            (sums, missed), owners = head.search(pairs.values), start + pairs.owners()
+            totals.append((pairs.sizes, *(Ragged(column, pairs.sizes).sums() for column in sums.T)))
+            for asked, at, keys in zip(wanted, missed, _keys_by_kind(pairs.values)):
+                place = keys[at] % FILTER_BITS
+                at = at[np.flatnonzero(bits[place >> 6] >> (place & 63) & 1)]
+                asked.append((owners[at], keys[at]))
+            start += len(piece)
+        size, log0, log1 = map(np.concatenate, zip(*totals))
+        anywhere = hash(tuple(hashes.tolist())) % shards
+        parcels = [_parcel(anywhere, HEAD_SUMS, PAIR, hash=hashes, length=lengths, size=size, log0=log0, log1=log1)]
+        for kind, asked in zip(KINDS, wanted):
+            owners, keys = map(np.concatenate, zip(*asked))
+            for shard, at in _by_shard(keys, shards):
+                firsts = np.flatnonzero(run_starts(owners[at]))
+                text, size = owners[at[firsts]], np.diff(firsts, append=len(at))
+                digests = {"hash": hashes[text], "length": lengths[text]}
+                parcels.append(_parcel(shard, KEYS, kind, key=keys[at], size=size, **digests))
+        yield pa.concat_batches(parcels)
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A part of the sums of each text in each parcel. A shard's terms are held; the texts only pass through."""
+    parcels = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+    for _, of_shard in groupby(parcels, lambda parcel: parcel["shard"][0].as_py()):
+        received, indexed = [[] for _ in KINDS], {}
+        for parcel in of_shard:
+            holds, kind = parcel["holds"][0].as_py(), parcel["kind"][0].as_py()
+            keys, hashes, lengths, sizes, *logs = (parcel[name].flatten().to_numpy() for name in PARCEL_ARRAYS)
+            if holds == TERMS:
+                received[kind].append((keys.copy(), *(log.astype(np.float32) for log in logs)))
+                continue
+            if received[kind]:
+                known, *terms = map(np.concatenate, zip(*received[kind]))
+                received[kind], indexed[kind] = [], (pd.Index(known), np.column_stack(terms))
+            if holds == HEAD_SUMS:
+                n_pairs = pa.array(sizes, pa.int64())
+            elif kind in indexed:
+                index, terms = indexed[kind]
+                rows, n_pairs = index.get_indexer(keys), pa.nulls(len(sizes), pa.int64())
+                found = terms.take(rows, axis=0).astype(np.float64) * (rows >= 0)[:, None]
+                logs = [Ragged(column, sizes).sums() for column in found.T]
+            else:
+                continue
+            yield pa.record_batch(dict(hash=hashes, length=lengths, n_pairs=n_pairs, log0=logs[0], log1=logs[1]))
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -289,8 +374,8 @@ def _split(terms: DataFrame, stem_terms: np.ndarray, max_entries: int) -> tuple[
     )
     if not any(borders):
         return head, None
-    rest = materialize(terms.where(~in_head).drop("count"))
-    return head, Tail(rest, _filter_bits(rest))
+    rest, measured = materialize_measured(terms.where(~in_head).drop("count"), size=F.count("*"))
+    return head, Tail(rest, _filter_bits(rest), measured["size"])
 
 
 def _filter_bits(terms: DataFrame) -> np.ndarray:

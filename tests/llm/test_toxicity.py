@@ -4,6 +4,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from broadsheet.llm import kneser_ney
 from broadsheet.llm.kneser_ney import CONTEXT, KINDS, LAST_WORD, PAIR, STEM_BITS, STEMS, WORD, WORD_BITS
 from broadsheet.llm.queries import toxicity_scores
 from broadsheet.llm.tables import read_table
@@ -67,6 +68,24 @@ def test_no_score_depends_on_how_much_of_the_models_is_held_in_memory(spark, tra
     assert Counter(drop_toxic(docs, small).collect()) == Counter(row for row in rows if row[1] not in texts[1::2])
 
 
+def test_a_large_tail_costs_a_text_a_few_rows_however_many_pairs_it_has(spark, training, models, monkeypatch):
+    small, answer = train_toxicity(*training, max_entries=5), kneser_ney._answer
+    shuffled = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            shuffled.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(kneser_ney, "TERMS_PER_SHARD", small.tail.size // 20)
+    monkeypatch.setattr(kneser_ney, "TERMS_PER_PASS", small.tail.size - 1)
+    monkeypatch.setattr(kneser_ney, "_answer", lambda batches: counted(answer(counted(batches))))
+    docs = documents(spark, [write(Random(seed), 5000) for seed in range(5) for write in (prose, rude)])
+    found, expected = (score_toxicity(docs, each).sort("doc_id").collect() for each in (small, models))
+    assert [tuple(row) for row in found] == [pytest.approx(tuple(row), abs=1e-9) for row in expected]
+    assert 0 < shuffled.value < sum(row.n_pairs for row in found) / 10
+
+
 def test_odd_rows_are_scored_one_by_one_and_keep_their_columns(spark, models):
     insult = rude(Random(11), 40)
     rows = [(1, None, "a"), (1, None, "a"), (None, "", "b"), (2, "...", None), (3, insult, "c")]
