@@ -1,3 +1,4 @@
+from importlib import import_module
 from random import Random
 
 import pytest
@@ -58,6 +59,26 @@ def test_groups_and_link_counts_equal_brute_force(spark, size, threshold, option
     assert found == brute_force(dict(enumerate(texts)), size, threshold)
 
 
+def test_a_corpus_too_large_for_one_pass_is_joined_in_parts_and_loses_no_link(spark, monkeypatch):
+    module, shingles, sets = import_module("broadsheet.llm.jaccard_join"), [], []
+
+    def counting(step, counts):
+        def counted(work, rows, *rest):
+            counts.append(rows.count())
+            return step(work, rows, *rest)
+
+        return counted
+
+    monkeypatch.setattr(module, "SHINGLES_PER_PASS", 100)
+    monkeypatch.setattr(module, "MOST_PASSES", 4)
+    monkeypatch.setattr(module, "_runs", counting(module._runs, shingles))
+    monkeypatch.setattr(module, "voronoi_join", counting(module.voronoi_join, sets))
+    texts = families()
+    assert by_id(jaccard_join(documents(spark, texts), 3, 0.9)) == brute_force(dict(enumerate(texts)), 3, 0.9)
+    assert len(shingles) == 4 and max(shingles) < sum(shingles) / 3
+    assert len(sets) == 2 and sum(sets) <= len(texts)
+
+
 def test_the_query_equals_brute_force_without_any_broadcast(shuffling_spark, samples):
     folder = str(samples / "sf0.001")
     texts = dict(read_table(shuffling_spark, folder, "documents").select("doc_id", "text").collect())
