@@ -12,6 +12,7 @@ from broadsheet.functions.times import instant
 from broadsheet.operators.joins import named_by
 from broadsheet.session import concurrently
 from broadsheet.sources.base import Source
+from broadsheet.sources.scratch import Scratch
 from broadsheet.sources.tables import Partition
 from broadsheet.timeline import as_utc
 from broadsheet.warehouse.articles import load_articles
@@ -117,9 +118,10 @@ def _stage_new_reads(
     if since is None:
         return 0, []
     reads = reads_between(source, since, as_of)
-    if deliveries is not None:
-        reads = reads.unionByName(late_reads(source, deliveries, since))
-    count = extract(warehouse.raw_impressions, warehouse.stg_impressions, reads, as_of)
+    with Scratch() as scratch:
+        if deliveries is not None:
+            reads = reads.unionByName(late_reads(source, deliveries, since, scratch))
+        count = extract(warehouse.raw_impressions, warehouse.stg_impressions, reads, as_of)
     if not count:
         return 0, []
     batch = warehouse.stg_impressions.read()

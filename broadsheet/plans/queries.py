@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.functions.times import instant, month_label
-from broadsheet.operators.joins import look_up, sum_side_by_side, without
+from broadsheet.operators.joins import look_up, matching, sum_side_by_side, without
 from broadsheet.plans.backfill import run_backfill
 from broadsheet.plans.cycle import run_cycle
 from broadsheet.plans.delete_sync import run_delete_sync
@@ -212,7 +212,8 @@ def _stored_warehouse(spark: SparkSession, data_dir: str, deliveries: DataFrame
     reads = reads_between(source, None, loaded_until)
     if deliveries is not None:
         arrivals = deliveries.groupBy(*READ_KEY).agg(F.min("extracted_at").alias("arrived_at"))
-        reads = without(reads, materialize(arrivals.where(F.col("arrived_at") > instant(loaded_until))), READ_KEY)
+        late = matching(arrivals.where(F.col("arrived_at") > instant(loaded_until)), reads, READ_KEY)
+        reads = without(reads, materialize(late), READ_KEY)
     run_snapshot_load(prior_copy(spark, data_dir), folder, PRIOR_COPY_AT, reads, watermarks)
     return folder
 

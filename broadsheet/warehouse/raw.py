@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.times import instant
-from broadsheet.operators.joins import named_by
+from broadsheet.operators.joins import matching, named_by
 from broadsheet.operators.keys import row_ids
 from broadsheet.sources.base import Source
+from broadsheet.sources.scratch import Scratch
 from broadsheet.sources.tables import Table
 from broadsheet.timeline import run_label
 
@@ -27,10 +28,14 @@ def reads_between(source: Source, since: datetime | None, until: datetime | None
     return source.changed("article_impressions", since, until)
 
 
-def late_reads(source: Source, deliveries: DataFrame, since: datetime) -> DataFrame:
-    """The reads from before `since`, however old, that a log of deliveries shows to have arrived after it."""
-    arrived = deliveries.where(F.col("extracted_at") > instant(since))
-    return named_by(reads_between(source, None, since), arrived, "impression_id")
+def late_reads(source: Source, deliveries: DataFrame, since: datetime, scratch: Scratch) -> DataFrame:
+    """The reads from before `since`, however old, that a log of deliveries shows to have arrived after it.
+
+    Few arrivals are late. Their ids are found first, so that the whole history need not be shuffled for them.
+    """
+    earlier, arrived = reads_between(source, None, since), deliveries.where(F.col("extracted_at") > instant(since))
+    late = scratch.table(named_by(earlier.select("impression_id"), arrived, "impression_id"))
+    return matching(earlier, late, ["impression_id"])
 
 
 def reads_after(source: Source, watermark: datetime) -> DataFrame:

@@ -11,13 +11,14 @@ from broadsheet.operators.joins import look_up
 from broadsheet.operators.merge import upsert
 from broadsheet.reports.editorial import author_output_and_reach
 from broadsheet.sources.files import FileSource
+from broadsheet.sources.scratch import Scratch
 from broadsheet.timeline import CURRENT_COPY_AT, PRIOR_COPY_AT
 from broadsheet.warehouse.articles import keyed_source_articles
 from broadsheet.warehouse.layout import Warehouse
 from broadsheet.warehouse.mart import mart_rows
-from broadsheet.warehouse.raw import changed_articles, reads_between
+from broadsheet.warehouse.raw import changed_articles, late_reads, reads_between
 from broadsheet.warehouse.star import SourceStar
-from tests.builders import plan_of, settings
+from tests.builders import at, plan_of, read, rows_of, settings, write_tables
 
 # Makes the small tables behave as large ones do: nothing is broadcast, and kilobytes count as skew.
 AS_IF_LARGE = {
@@ -92,3 +93,20 @@ def test_a_small_batch_is_upserted_without_shuffling_the_stored_table(spark):
     for scan in scans:
         consumer = next(line for line in reversed(lines[:scan]) if "Join" in line or "Exchange" in line)
         assert "BroadcastHashJoin" in consumer
+
+
+def shuffles(rows) -> list[str]:
+    """The columns of each shuffle in the plan."""
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain("formatted")
+    return re.findall(r"\d\) Exchange\nInput (.*)", plan.getvalue())
+
+
+def test_a_late_read_is_found_among_many_arrivals_without_shuffling_whole_reads(spark, tmp_path):
+    source = FileSource(spark, write_tables(tmp_path, article_impressions=[read("7"), read("on time")]))
+    deliveries = spark.range(20_000).selectExpr("string(id) AS impression_id")
+    deliveries = deliveries.withColumn("extracted_at", F.lit(at("2024-01-20")))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}), Scratch() as scratch:
+        late = late_reads(source, deliveries, PRIOR_COPY_AT, scratch)
+        assert not any("device_type#" in columns for columns in shuffles(late))
+        assert rows_of(late, "impression_id") == [("7",)]
