@@ -1,7 +1,7 @@
 """Join shapes that the loads share.
 
-None forces a broadcast. Spark broadcasts a side that it measures to be small, and otherwise
-shuffles both and splits hot keys through adaptive execution.
+Only `broadcast_if_it_fits` forces a broadcast. Spark broadcasts a side that it measures to be small,
+and otherwise shuffles both and splits hot keys through adaptive execution.
 """
 
 from collections.abc import Iterable, Sequence
@@ -10,6 +10,22 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.session import broadcast_limit
+
+# What a row takes in a join's hash table, beyond its values.
+HASHED_ROW_BYTES = 48
+
+
+def broadcast_if_it_fits(rows: DataFrame) -> DataFrame:
+    """Measure a table of keys and labels, and have it broadcast if it is within `broadcast_limit`.
+
+    Spark's own threshold is low because it guesses from compressed files. Beyond it, each dimension
+    would cost a shuffle of all the facts.
+    """
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
+    size = F.sum(2 * sum(texts, F.lit(0).cast("bigint")) + 8 * len(rows.columns) + HASHED_ROW_BYTES)
+    return F.broadcast(rows) if (rows.agg(size).first()[0] or 0) <= broadcast_limit(rows.sparkSession) else rows
+
 
 def matching(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is in `batch`, which holds each key once."""

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+DIMENSION_BROADCAST = "spark.broadsheet.dimensionBroadcastBytes"
+BROADCASTS_PER_HEAP, MOST_BROADCAST_BYTES = 16, 512 << 20
 # Streams remember every read by its id. This store keeps that on disk, and checkpoints only what changed.
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -56,6 +58,16 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(setting, value)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes of memory that a broadcast dimension may take: a share of the smallest heap, unless the user says."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return -1
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    if not is_local(spark):
+        heap = min(heap, spark._jsc.getConf().getSizeAsMb("spark.executor.memory", "1g") << 20)
+    return int(spark.conf.get(DIMENSION_BROADCAST, str(min(heap // BROADCASTS_PER_HEAP, MOST_BROADCAST_BYTES))))
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run steps that write different tables at the same time, and return their results in order.
 

@@ -18,7 +18,7 @@ GRAIN = "read_date_key category author_province reader_province device_class pla
 def mart_rows(star: Star) -> DataFrame:
     """Aggregate the read facts that are dated within the calendar. Null is a group; deleted articles count."""
     totals = (
-        star.reads("article", "reader", "author")
+        star.reads("article", "reader", "author", only=GRAIN)
         .groupBy(*GRAIN)
         .agg(
             F.count("*").alias("total_reads"),

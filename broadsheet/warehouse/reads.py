@@ -107,7 +107,7 @@ def retry_quarantine(warehouse: Warehouse, as_of: datetime) -> FactLoad:
     Their dates are first noted as stale in the mart, because nothing else tells them afterwards.
     """
     quarantine = warehouse.rejected_impressions
-    resolving = _join_keys(quarantine.read(), StoredStar(warehouse), "inner")
+    resolving = StoredStar(warehouse).with_keys(quarantine.read(), "inner")
     warehouse.stale_mart_dates.append(resolving.select("read_date_key").distinct())
     return append_facts(warehouse, quarantine.read(), as_of, quarantine.partitions())
 
@@ -115,12 +115,12 @@ def retry_quarantine(warehouse: Warehouse, as_of: datetime) -> FactLoad:
 def resolve_keys(reads: DataFrame, star: Star) -> DataFrame:
     """Add the article, reader and author keys, and as `reason` the first that is missing, if any."""
     reasons = {f"no_{name}": F.col(f"{name}_key").isNull() for name in ("article", "reader", "author")}
-    return _join_keys(reads, star, "left").withColumn("reason", first_label(reasons))
+    return star.with_keys(reads, "left").withColumn("reason", first_label(reasons))
 
 
 def fact_rows(reads: DataFrame, star: Star, as_of: datetime) -> DataFrame:
     """The facts that these reads make, for a load that has no use for the rejected ones."""
-    return stamp(enrich_reads(_join_keys(reads, star, "inner")), as_of)
+    return stamp(enrich_reads(star.with_keys(reads, "inner")), as_of)
 
 
 def explain_missing_articles(rejected: DataFrame, articles: DataFrame) -> DataFrame:
@@ -132,10 +132,3 @@ def explain_missing_articles(rejected: DataFrame, articles: DataFrame) -> DataFr
         .withColumn("reason", F.when(lacks_author, "article_without_author").otherwise(F.col("reason")))
         .drop("article_exists")
     )
-
-
-def _join_keys(reads: DataFrame, star: Star, how: str) -> DataFrame:
-    """The author is the one named by the read, who may differ from the article's."""
-    for name, dimension in {"article": star.articles, "reader": star.readers, "author": star.authors}.items():
-        reads = reads.join(dimension.select(f"{name}_id", f"{name}_key"), f"{name}_id", how)
-    return reads

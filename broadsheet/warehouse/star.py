@@ -8,13 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.times import date_of_key
-from broadsheet.operators.joins import matching
+from broadsheet.operators.joins import broadcast_if_it_fits, matching
 from broadsheet.sources.base import Source
 from broadsheet.sources.tables import Partition
 from broadsheet.warehouse import enrich
 from broadsheet.warehouse.calendar import calendar_rows
 from broadsheet.warehouse.layout import Warehouse
 
+DIMENSIONS = ("article", "reader", "author")
+# A dimension whose keys end below this is small enough to leave its joins to Spark unmeasured.
+FEW_KEYS = 1 << 17
+
 
 class Star(ABC):
     """Four dimensions and two facts with the columns of the warehouse's gold layer."""
@@ -26,8 +30,8 @@ class Star(ABC):
     activity: DataFrame
 
     @abstractmethod
-    def reads(self, *dimensions: str) -> DataFrame:
-        """The read facts with the attributes of the named dimensions: `article`, `reader`, `author`."""
+    def reads(self, *dimensions: str, only: Collection[str] | None = None) -> DataFrame:
+        """The read facts with the attributes, all or `only` some, of those of the `DIMENSIONS` that are named."""
 
     @abstractmethod
     def on_dates(self, dates: Collection[Partition]) -> "Star":
@@ -37,18 +41,35 @@ class Star(ABC):
         """The activity fact with each article's category."""
         return self.activity.join(self.articles.select("article_key", "category"), "article_key")
 
-    def _join(self, facts: DataFrame, dimensions: Collection[str]) -> DataFrame:
+    def with_keys(self, reads: DataFrame, how: str) -> DataFrame:
+        """Join in the keys of source reads. The author is the one named by the read, not the article's."""
+        for name in DIMENSIONS:
+            reads = reads.join(self._for_join(name, self._keys(name)), f"{name}_id", how)
+        return reads
+
+    def _keys(self, dimension: str) -> DataFrame:
+        rows = {"article": self.articles, "reader": self.readers, "author": self.authors}[dimension]
+        return rows.select(f"{dimension}_id", f"{dimension}_key")
+
+    def _for_join(self, dimension: str, columns: DataFrame) -> DataFrame:
+        """Some columns of a dimension, ready to be joined to reads."""
+        return columns
+
+    def _join(self, facts: DataFrame, dimensions: Collection[str], only: Collection[str] | None) -> DataFrame:
+        attributes = {}
         if "article" in dimensions:
             written_by = F.col("author_key").alias("article_author_key")
-            attributes = self.articles.select("article_key", "article_id", "title", "category", written_by)
-            facts = facts.join(attributes, "article_key")
+            attributes["article"] = self.articles.select("article_key", "article_id", "title", "category", written_by)
         if "author" in dimensions:
-            facts = facts.join(self.authors.select("author_key", "author_id", "author_province"), "author_key")
+            attributes["author"] = self.authors.select("author_key", "author_id", "author_province")
         if "reader" in dimensions:
-            attributes = self.readers.select(
+            attributes["reader"] = self.readers.select(
                 "reader_key", "reader_id", "age_group", "reader_province", "membership_type"
             )
-            facts = facts.join(attributes, "reader_key")
+        for name, rows in attributes.items():
+            key, *others = rows.columns
+            wanted = [column for column in others if only is None or column in only]
+            facts = facts.join(self._for_join(name, rows.select(key, *wanted)), key)
         return facts
 
 
@@ -79,12 +100,16 @@ class StoredStar(Star):
     def activity(self) -> DataFrame:
         return self._warehouse.fact_activity.read()
 
-    def reads(self, *dimensions: str) -> DataFrame:
-        return self._join(self._warehouse.fact_impression.read(self._dates), dimensions)
+    def reads(self, *dimensions: str, only: Collection[str] | None = None) -> DataFrame:
+        return self._join(self._warehouse.fact_impression.read(self._dates), dimensions, only)
 
     def on_dates(self, dates: Collection[Partition]) -> Star:
         return StoredStar(self._warehouse, dates)
 
+    def _for_join(self, dimension: str, columns: DataFrame) -> DataFrame:
+        is_small = self._warehouse.tables[f"gold/dim_{dimension}"].last_key < FEW_KEYS
+        return columns if is_small else broadcast_if_it_fits(columns)
+
 
 class SourceStar(Star):
     """What loading the whole source would give, without writing it. Natural ids serve as the keys."""
@@ -118,11 +143,10 @@ class SourceStar(Star):
     def activity_by_category(self) -> DataFrame:
         return self.activity
 
-    def reads(self, *dimensions: str) -> DataFrame:
+    def reads(self, *dimensions: str, only: Collection[str] | None = None) -> DataFrame:
         # Nothing has checked these reads, so all three joins are needed to drop those that are no facts.
-        every = ("article", "reader", "author")
-        keyed = self._reads.withColumnsRenamed({f"{name}_id": f"{name}_key" for name in every})
-        return enrich.enrich_reads(self._join(keyed, every))
+        keyed = self._reads.withColumnsRenamed({f"{name}_id": f"{name}_key" for name in DIMENSIONS})
+        return enrich.enrich_reads(self._join(keyed, DIMENSIONS, only))
 
     def on_dates(self, dates: Collection[Partition]) -> Star:
         days = [date_of_key(F.lit(int(key))) for key in dates if key is not None]

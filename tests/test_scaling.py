@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from broadsheet.operators.joins import look_up
-from broadsheet.operators.merge import upsert
+from broadsheet.operators.merge import upsert, with_defaults
 from broadsheet.reports.editorial import author_output_and_reach
+from broadsheet.session import DIMENSION_BROADCAST
 from broadsheet.sources.files import FileSource
 from broadsheet.sources.scratch import Scratch
 from broadsheet.timeline import CURRENT_COPY_AT, PRIOR_COPY_AT
@@ -17,7 +18,8 @@ from broadsheet.warehouse.articles import keyed_source_articles
 from broadsheet.warehouse.layout import Warehouse
 from broadsheet.warehouse.mart import mart_rows
 from broadsheet.warehouse.raw import changed_articles, late_reads, reads_between
-from broadsheet.warehouse.star import SourceStar
+from broadsheet.warehouse.reads import resolve_keys
+from broadsheet.warehouse.star import SourceStar, StoredStar
 from tests.builders import at, plan_of, read, rows_of, settings, write_tables
 
 # Makes the small tables behave as large ones do: nothing is broadcast, and kilobytes count as skew.
@@ -110,3 +112,18 @@ def test_a_late_read_is_found_among_many_arrivals_without_shuffling_whole_reads(
         late = late_reads(source, deliveries, PRIOR_COPY_AT, scratch)
         assert not any("device_type#" in columns for columns in shuffles(late))
         assert rows_of(late, "impression_id") == [("7",)]
+
+
+def test_reads_stay_in_place_while_their_dimensions_fit_in_memory(spark, tmp_path):
+    warehouse = Warehouse.scratch(spark)
+    for name, known in {"article": "a1", "reader": "r1", "author": "au1"}.items():
+        table = warehouse.tables[f"gold/dim_{name}"]
+        row = spark.sql(f"SELECT '{known}' AS {name}_id, 1000000L AS {name}_key")
+        table.overwrite(with_defaults(row, table.read(), {}))
+    folder = write_tables(tmp_path, article_impressions=[read("i1"), read("i2", reader_id="r2")])
+    reads = FileSource(spark, folder).read("article_impressions")
+    for limit, shuffled in (("1000", 0), ("10", 3)):
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1", DIMENSION_BROADCAST: limit}):
+            resolved = resolve_keys(reads, StoredStar(warehouse))
+            assert sum("impression_id#" in columns for columns in shuffles(resolved)) == shuffled
+            assert rows_of(resolved, "reader_key", "reason") == [(1_000_000, None), (None, "no_reader")]
