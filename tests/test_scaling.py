@@ -7,6 +7,9 @@ from io import StringIO
 import pytest
 from pyspark.sql import functions as F
 
+from broadsheet.feed.pages import saved_stories
+from broadsheet.feed.quality import judge
+from broadsheet.feed.stories import flatten
 from broadsheet.operators.joins import look_up
 from broadsheet.operators.merge import upsert, with_defaults
 from broadsheet.reports.editorial import author_output_and_reach
@@ -127,3 +130,9 @@ def test_reads_stay_in_place_while_their_dimensions_fit_in_memory(spark, tmp_pat
             resolved = resolve_keys(reads, StoredStar(warehouse))
             assert sum("impression_id#" in columns for columns in shuffles(resolved)) == shuffled
             assert rows_of(resolved, "reader_key", "reason") == [(1_000_000, None), (None, "no_reader")]
+
+
+def test_stories_are_not_shuffled_to_meet_the_verdict_on_their_run(spark, source):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}), Scratch() as scratch:
+        judged = judge(scratch.table(flatten(saved_stories(source.read("feed_pages")))))
+        assert not any("content#" in columns for columns in shuffles(judged))
