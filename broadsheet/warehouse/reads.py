@@ -19,7 +19,7 @@ from broadsheet.functions.times import date_key, instant
 from broadsheet.operators.joins import matching
 from broadsheet.operators.merge import conform, insert_if_absent, replace_by_key, unseen, update_from
 from broadsheet.session import concurrently
-from broadsheet.sources.scratch import temporary
+from broadsheet.sources.scratch import Scratch
 from broadsheet.sources.tables import Partition, partition_values
 from broadsheet.warehouse.enrich import enrich_reads, stamp
 from broadsheet.warehouse.layout import Warehouse
@@ -64,15 +64,18 @@ def merge_intermediate_reads(
     """
     table, enriched = warehouse.int_impressions, stamp(enrich_reads(batch), as_of)
     stored, corrected = table.read(dates), []
-    rows = conform(unseen(enriched, stored, READ_KEY), stored.schema)
-    if rules.int_impressions and table.has_rows(dates):
-        correctable = F.struct(*rules.int_impressions)
-        repeats = stored.join(enriched.select(*READ_KEY, correctable.alias("latest")), READ_KEY)
-        differing = repeats.where(correctable != F.col("latest"))
-        if corrected := partition_values(differing, table.partition_by):
-            changes = differing.select(*READ_KEY, "latest.*", instant(as_of).alias("dw_updated_at"))
-            rows = rows.unionByName(update_from(table.read(corrected), changes, READ_KEY))
-    table.replace_partitions(corrected, rows)
+    with Scratch() as scratch:
+        compared = stored.select(*READ_KEY, table.partition_by, *rules.int_impressions)
+        repeats = _repeats(scratch, compared, batch) if table.has_rows(dates) else compared
+        rows = conform(unseen(enriched, repeats, READ_KEY), stored.schema)
+        if rules.int_impressions and table.has_rows(dates):
+            correctable = F.struct(*rules.int_impressions)
+            repeats = repeats.join(enriched.select(*READ_KEY, correctable.alias("latest")), READ_KEY)
+            differing = repeats.where(correctable != F.col("latest"))
+            if corrected := partition_values(differing, table.partition_by):
+                changes = differing.select(*READ_KEY, "latest.*", instant(as_of).alias("dw_updated_at"))
+                rows = rows.unionByName(update_from(table.read(corrected), changes, READ_KEY))
+        table.replace_partitions(corrected, rows)
 
 
 def append_facts(warehouse: Warehouse, batch: DataFrame, as_of: datetime, dates: Dates = None) -> FactLoad:
@@ -84,10 +87,13 @@ def append_facts(warehouse: Warehouse, batch: DataFrame, as_of: datetime, dates:
     held_dates = partitions_holding(quarantine, batch, READ_KEY, dates)
     held = quarantine.read(held_dates)
     retried = matching(held, batch, READ_KEY).drop("reason", "read_date_key")
-    candidates = unseen(insert_if_absent(retried, batch, READ_KEY), fact.read(dates), READ_KEY)
+    stored = fact.read(dates).select(*READ_KEY)
     is_fact = F.col("reason").isNull()
     measures = {"added": F.count_if(is_fact), "rejected": F.count_if(~is_fact)}
-    with temporary(resolve_keys(candidates, StoredStar(warehouse)), **measures) as (resolved, counts):
+    with Scratch() as scratch:
+        repeats = _repeats(scratch, stored, batch) if fact.has_rows(dates) else stored
+        candidates = unseen(insert_if_absent(retried, batch, READ_KEY), repeats, READ_KEY)
+        resolved, counts = scratch.measured(resolve_keys(candidates, StoredStar(warehouse)), **measures)
         reads = stamp(enrich_reads(resolved), as_of)
         still_held = replace_by_key(held, batch, reads.where(~is_fact), READ_KEY)
         write_facts = partial(fact.append, reads.where(is_fact))
@@ -132,3 +138,11 @@ def explain_missing_articles(rejected: DataFrame, articles: DataFrame) -> DataFr
         .withColumn("reason", F.when(lacks_author, "article_without_author").otherwise(F.col("reason")))
         .drop("article_exists")
     )
+
+
+def _repeats(scratch: Scratch, stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored reads that the batch repeats, written so that Spark sees how few they are.
+
+    It would otherwise expect as many as are stored, and shuffle the whole batch to meet them.
+    """
+    return scratch.table(matching(stored, batch, READ_KEY))

@@ -15,15 +15,17 @@ from broadsheet.operators.merge import upsert, with_defaults
 from broadsheet.reports.editorial import author_output_and_reach
 from broadsheet.session import DIMENSION_BROADCAST
 from broadsheet.sources.files import FileSource
+from broadsheet.sources.schemas import IMPRESSIONS
 from broadsheet.sources.scratch import Scratch
 from broadsheet.timeline import CURRENT_COPY_AT, PRIOR_COPY_AT
 from broadsheet.warehouse.articles import keyed_source_articles
 from broadsheet.warehouse.layout import Warehouse
 from broadsheet.warehouse.mart import mart_rows
 from broadsheet.warehouse.raw import changed_articles, late_reads, reads_between
-from broadsheet.warehouse.reads import resolve_keys
+from broadsheet.warehouse.reads import merge_intermediate_reads, resolve_keys
+from broadsheet.warehouse.rules import BACKFILL
 from broadsheet.warehouse.star import SourceStar, StoredStar
-from tests.builders import at, plan_of, read, rows_of, settings, write_tables
+from tests.builders import at, frame, plan_of, read, rows_of, settings, write_tables
 
 # Makes the small tables behave as large ones do: nothing is broadcast, and kilobytes count as skew.
 AS_IF_LARGE = {
@@ -136,3 +138,24 @@ def test_stories_are_not_shuffled_to_meet_the_verdict_on_their_run(spark, source
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}), Scratch() as scratch:
         judged = judge(scratch.table(flatten(saved_stories(source.read("feed_pages")))))
         assert not any("content#" in columns for columns in shuffles(judged))
+
+
+def test_a_batch_with_few_repeats_is_not_shuffled_to_meet_many_stored_reads(spark, monkeypatch):
+    warehouse, shuffled = Warehouse.scratch(spark), []
+    table, write = warehouse.int_impressions, warehouse.int_impressions.replace_partitions
+
+    def load(numbers):
+        batch = frame(spark, IMPRESSIONS, [read(f"i{number}") for number in numbers])
+        batch = batch.withColumn("impression_id", F.sha2("impression_id", 256))
+        merge_intermediate_reads(warehouse, batch, CURRENT_COPY_AT, BACKFILL)
+
+    def recording(partitions, rows):
+        shuffled.extend(shuffles(rows))
+        return write(partitions, rows)
+
+    load(range(2000))
+    monkeypatch.setattr(table, "replace_partitions", recording)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5k"}):
+        load(range(1999, 2100))
+    assert not any("platform#" in columns for columns in shuffled)
+    assert table.read().count() == 2100
