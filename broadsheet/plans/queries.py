@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.functions.times import instant, month_label
-from broadsheet.operators.joins import look_up, matching, sum_side_by_side, without
+from broadsheet.operators.joins import broadcast_if_it_fits, look_up, matching, sum_side_by_side, without
 from broadsheet.plans.backfill import run_backfill
 from broadsheet.plans.cycle import run_cycle
 from broadsheet.plans.delete_sync import run_delete_sync
@@ -190,10 +190,12 @@ def warehouse_export(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = table("mart_article").groupBy("read_date_key").agg(F.sum("total_reads").alias("mart_reads"))
     articles = table("dim_article").select("article_key", "article_id", "category", "is_deleted")
     articles = articles.join(table("fact_article_activity").select("article_key", "updated_date_key"), "article_key")
+    readers = table("dim_reader").select("reader_key", "reader_id", "membership_type")
+    authors = table("dim_author").select("author_key", "author_id", "follower_count")
     return (
-        look_up(table("fact_article_impression"), articles, ["article_key"])
-        .join(table("dim_reader").select("reader_key", "reader_id", "membership_type"), "reader_key")
-        .join(table("dim_author").select("author_key", "author_id", "follower_count"), "author_key")
+        look_up(table("fact_article_impression"), broadcast_if_it_fits(articles), ["article_key"])
+        .join(broadcast_if_it_fits(readers), "reader_key")
+        .join(broadcast_if_it_fits(authors), "author_key")
         # The calendar has a fixed 7,305 rows.
         .join(F.broadcast(days.join(totals, "read_date_key", "left")), "read_date_key", "left")
         .fillna({"mart_reads": 0})

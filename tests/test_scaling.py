@@ -12,6 +12,7 @@ from broadsheet.feed.quality import judge
 from broadsheet.feed.stories import flatten
 from broadsheet.operators.joins import look_up
 from broadsheet.operators.merge import upsert, with_defaults
+from broadsheet.plans.queries import warehouse_export
 from broadsheet.reports.editorial import author_output_and_reach
 from broadsheet.session import DIMENSION_BROADCAST
 from broadsheet.sources.files import FileSource
@@ -159,3 +160,9 @@ def test_a_batch_with_few_repeats_is_not_shuffled_to_meet_many_stored_reads(spar
         load(range(1999, 2100))
     assert not any("platform#" in columns for columns in shuffled)
     assert table.read().count() == 2100
+
+
+def test_published_reads_are_not_shuffled_to_meet_dimensions_that_fit_in_memory(spark, tmp_path):
+    exported = warehouse_export(spark, write_tables(tmp_path))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        assert not any("impression_id#" in columns for columns in shuffles(exported))
