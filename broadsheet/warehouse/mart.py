@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from broadsheet.functions.measures import rounded_ratio
@@ -13,17 +13,27 @@ from broadsheet.warehouse.layout import Warehouse
 from broadsheet.warehouse.star import Star, StoredStar
 
 GRAIN = "read_date_key category author_province reader_province device_class platform membership_type".split()
+READS_PER_TASK = 200_000
 
 
 def mart_rows(star: Star) -> DataFrame:
-    """Aggregate the read facts that are dated within the calendar. Null is a group; deleted articles count."""
+    """Aggregate the read facts that are dated within the calendar. Null is a group; deleted articles count.
+
+    The reads are shuffled once, over as many tasks as their number needs, and their articles and readers are
+    counted by ranking. Two distinct counts in one aggregation would hold and shuffle every read three times.
+    """
+    reads = star.reads("article", "reader", "author", only=GRAIN)
+    in_group = Window.partitionBy(*GRAIN)
+    ranks = {f"{name}_rank": F.dense_rank().over(in_group.orderBy(f"{name}_key")) for name in ("article", "reader")}
     totals = (
-        star.reads("article", "reader", "author", only=GRAIN)
+        reads.select(*GRAIN, "article_key", "reader_key", "read_duration_sec", "is_completed")
+        .repartition(star.most_reads() // READS_PER_TASK + 1, *GRAIN)
+        .withColumns(ranks)
         .groupBy(*GRAIN)
         .agg(
             F.count("*").alias("total_reads"),
-            F.count_distinct("article_key").alias("unique_articles"),
-            F.count_distinct("reader_key").alias("unique_readers"),
+            F.max("article_rank").cast("bigint").alias("unique_articles"),
+            F.max("reader_rank").cast("bigint").alias("unique_readers"),
             F.sum("read_duration_sec").alias("seconds"),
             F.count("read_duration_sec").alias("timed_reads"),
             F.count_if("is_completed").alias("completed_reads"),

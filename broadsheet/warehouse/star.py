@@ -33,6 +33,10 @@ class Star(ABC):
     def reads(self, *dimensions: str, only: Collection[str] | None = None) -> DataFrame:
         """The read facts with the attributes, all or `only` some, of those of the `DIMENSIONS` that are named."""
 
+    @abstractmethod
+    def most_reads(self) -> int:
+        """How many reads there are before any join, for sizing the work on them."""
+
     @abstractmethod
     def on_dates(self, dates: Collection[Partition]) -> "Star":
         """The same star with only the reads of these date keys, which the scan itself picks out."""
@@ -103,6 +107,9 @@ class StoredStar(Star):
     def reads(self, *dimensions: str, only: Collection[str] | None = None) -> DataFrame:
         return self._join(self._warehouse.fact_impression.read(self._dates), dimensions, only)
 
+    def most_reads(self) -> int:
+        return self._warehouse.fact_impression.read(self._dates).count()
+
     def on_dates(self, dates: Collection[Partition]) -> Star:
         return StoredStar(self._warehouse, dates)
 
@@ -148,6 +155,9 @@ class SourceStar(Star):
         keyed = self._reads.withColumnsRenamed({f"{name}_id": f"{name}_key" for name in DIMENSIONS})
         return enrich.enrich_reads(self._join(keyed, DIMENSIONS, only))
 
+    def most_reads(self) -> int:
+        return self._reads.count()
+
     def on_dates(self, dates: Collection[Partition]) -> Star:
         days = [date_of_key(F.lit(int(key))) for key in dates if key is not None]
         return SourceStar(self._source, self._reads.where(F.col("read_date").isin(*days)))

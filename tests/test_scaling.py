@@ -166,3 +166,12 @@ def test_published_reads_are_not_shuffled_to_meet_dimensions_that_fit_in_memory(
     exported = warehouse_export(spark, write_tables(tmp_path))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
         assert not any("impression_id#" in columns for columns in shuffles(exported))
+
+
+def test_the_mart_holds_each_read_once_and_takes_more_tasks_for_more_reads(spark, source, monkeypatch):
+    expected, reads = rows_of(mart_rows(SourceStar(source))), source.read("article_impressions").count()
+    assert "Expand" not in plan_of(mart_rows(SourceStar(source)))
+    monkeypatch.setattr("broadsheet.warehouse.mart.READS_PER_TASK", reads // 6)
+    mart = mart_rows(SourceStar(source))
+    assert mart.rdd.getNumPartitions() > 6
+    assert rows_of(mart) == expected
