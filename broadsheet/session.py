@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+OPEN_PARTITIONS = "spark.sql.maxConcurrentOutputFileWriters"
 DIMENSION_BROADCAST = "spark.broadsheet.dimensionBroadcastBytes"
 BROADCASTS_PER_HEAP, MOST_BROADCAST_BYTES = 16, 512 << 20
 # Streams remember every read by its id. This store keeps that on disk, and checkpoints only what changed.
@@ -48,9 +49,10 @@ def apply_defaults(spark: SparkSession) -> None:
     """Give any session the settings that the jobs' speed relies on, unless the user has set them.
 
     Left alone, Spark does not split a hot join key when the next step groups by that key, which
-    would put every read of a viral article into one task.
+    would put every read of a viral article into one task. And a task that writes a partitioned table
+    would first hold and sort all its rows, even if they all go to one partition, as those of a log do.
     """
-    defaults = {SPLIT_SKEWED_JOINS: "true", **STATE_STORE}
+    defaults = {SPLIT_SKEWED_JOINS: "true", OPEN_PARTITIONS: "16", **STATE_STORE}
     if is_local(spark):
         defaults[LISTING_TASKS] = str(spark.sparkContext.defaultParallelism)
     for setting, value in defaults.items():

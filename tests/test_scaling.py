@@ -175,3 +175,12 @@ def test_the_mart_holds_each_read_once_and_takes_more_tasks_for_more_reads(spark
     mart = mart_rows(SourceStar(source))
     assert mart.rdd.getNumPartitions() > 6
     assert rows_of(mart) == expected
+
+
+def test_rows_are_not_held_and_sorted_on_their_way_into_a_partition(spark, tmp_path):
+    session = Warehouse.scratch(spark.newSession()).spark
+    session.sql("SELECT 0L AS id, 'first' AS load_id").write.parquet(f"{tmp_path}/log", partitionBy="load_id")
+    session.read.parquet(f"{tmp_path}/log").createTempView("log")
+    plan = session.sql("EXPLAIN INSERT INTO log SELECT id, string(id % 3) FROM range(9)").first()[0]
+    assert "InsertIntoHadoopFsRelationCommand" in plan
+    assert "Sort [" not in plan
