@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions.times import date_of_key
 from broadsheet.operators.joins import broadcast_if_it_fits, matching
 from broadsheet.sources.base import Source
+from broadsheet.sources.scratch import materialize
 from broadsheet.sources.tables import Partition
 from broadsheet.warehouse import enrich
 from broadsheet.warehouse.calendar import calendar_rows
@@ -162,6 +163,20 @@ class SourceStar(Star):
         days = [date_of_key(F.lit(int(key))) for key in dates if key is not None]
         return SourceStar(self._source, self._reads.where(F.col("read_date").isin(*days)))
 
+    def with_keys(self, reads: DataFrame, how: str) -> DataFrame:
+        """An id is its own key, so reads are joined only to the few ids that a dimension lacks or repeats."""
+        keyed = reads
+        for name in DIMENSIONS:
+            natural, key = f"{name}_id", f"{name}_key"
+            known = self._keys(name).groupBy(natural).agg(F.count("*").cast("int").alias("_matches"))
+            named = reads.select(natural).dropna().distinct().join(known, natural, "left").fillna({"_matches": 0})
+            odd = broadcast_if_it_fits(materialize(named.where("_matches != 1")))
+            keys = F.array_repeat(natural, F.coalesce("_matches", F.lit(1)))
+            keyed = keyed.join(odd, natural, "left").withColumn(key, F.explode_outer(keys)).drop("_matches")
+            if how == "inner":
+                keyed = keyed.dropna(subset=key)
+        return keyed
+
     @cached_property
     def _reads(self) -> DataFrame:
         return self._source.read("article_impressions") if self._given_reads is None else self._given_reads

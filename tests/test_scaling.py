@@ -26,7 +26,7 @@ from broadsheet.warehouse.raw import changed_articles, late_reads, reads_between
 from broadsheet.warehouse.reads import merge_intermediate_reads, resolve_keys
 from broadsheet.warehouse.rules import BACKFILL
 from broadsheet.warehouse.star import SourceStar, StoredStar
-from tests.builders import at, frame, plan_of, read, rows_of, settings, write_tables
+from tests.builders import article, at, frame, plan_of, read, rows_of, settings, write_tables
 
 # Makes the small tables behave as large ones do: nothing is broadcast, and kilobytes count as skew.
 AS_IF_LARGE = {
@@ -184,3 +184,20 @@ def test_rows_are_not_held_and_sorted_on_their_way_into_a_partition(spark, tmp_p
     plan = session.sql("EXPLAIN INSERT INTO log SELECT id, string(id % 3) FROM range(9)").first()[0]
     assert "InsertIntoHadoopFsRelationCommand" in plan
     assert "Sort [" not in plan
+
+
+def test_rejecting_reads_shuffles_only_their_ids_however_large_the_dimensions(spark, tmp_path):
+    odd_ids = [{}, {"article_id": "a2"}, {"reader_id": None}, {"author_id": "au2"}, {"reader_id": "twice"}]
+    folder = write_tables(
+        tmp_path,
+        articles=[article("a1")],
+        authors=[{"author_id": "au1"}],
+        readers=[{"reader_id": name} for name in ("r1", "twice", "twice", None)],
+        article_impressions=[read(f"i{number}", **ids) for number, ids in enumerate(odd_ids)],
+    )
+    source = FileSource(spark, folder)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        resolved = resolve_keys(source.read("article_impressions"), SourceStar(source))
+        assert shuffles(resolved) == []
+    reasons = [("i0", None), ("i1", "no_article"), ("i2", "no_reader"), ("i3", "no_author"), ("i4", None), ("i4", None)]
+    assert rows_of(resolved, "impression_id", "reason") == reasons
