@@ -6,17 +6,20 @@ times its share of all histories.
 
 The best articles are found exactly without scoring every pair. Only the two ranked lists, what
 follows the latest article and what is popular, can hold them; and a reader who has read `n`
-articles finds `count` unread ones within the first `n + count` places of either.
+articles finds `count` unread ones within the first `n + count` places of either. Most readers
+find them much sooner, so all are first offered a shortlist, which takes one row a reader.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.operators.joins import look_up, without
+from broadsheet.operators.joins import look_up, matching, without
 from broadsheet.operators.windows import SplitWindow, following, row_number, running_min, top_per_group
 from broadsheet.sources.scratch import materialize, materialize_measured
 
 PRIOR_WEIGHT = 100.0
+# A shortlist has so many places for each offer, and serves histories up to the length that one row may hold.
+PLACES_PER_OFFER, ARTICLES_PER_ROW = 2, 1000
 
 PAIR = ["reader_id", "article_id"]
 
@@ -38,7 +41,36 @@ def recommend(history: DataFrame, count: int = 10) -> DataFrame:
     """For every reader, the `count` best articles that others have read and they have not."""
     steps, measured = materialize_measured(_newest_first(history), pairs=F.count("*"))
     lists = materialize(_ranked_lists(steps, measured["pairs"]))
+    readers = materialize(_from_shortlists(steps, lists, count))
+    served = readers.select("reader_id", F.posexplode("offers")).selectExpr(
+        "reader_id", "pos + 1 AS place", "col.article_id", "-col.loss AS score"
+    )
+    others = matching(steps, materialize(readers.where("offers IS NULL").select("reader_id")), ["reader_id"])
+    return served.unionByName(_from_whole_lists(others, lists, count))
+
+
+def _from_shortlists(steps: DataFrame, lists: DataFrame, count: int) -> DataFrame:
+    """Per reader, the `count` best unread `offers`, or null if the first places of the lists cannot tell."""
+    places = PLACES_PER_OFFER * count
+    best_first = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("loss"), "article_id")))
+    heads = lists.where(F.col("rank") <= places)
+    successors = heads.where("NOT is_popular").groupBy(F.col("after").alias("latest")).agg(best_first.alias("next"))
+    histories = steps.where(F.col("turn") <= ARTICLES_PER_ROW + 1).groupBy("reader_id", "latest")
+    readers = look_up(histories.agg(F.collect_list("article_id").alias("read")), successors, ["latest"], "left")
+    readers = readers.withColumns(
+        {"next": F.coalesce("next", F.array()), "popular": heads.where("is_popular").agg(best_first).scalar()}
+    )
+    shortlist = F.slice(F.sort_array(F.concat("next", _except(F.col("popular"), F.col("next.article_id")))), 1, places)
+    readers = readers.withColumn("offers", F.slice(_except(shortlist, F.col("read")), 1, count))
+    is_exact = (F.size("offers") == count) & (F.size("read") <= ARTICLES_PER_ROW)
+    return readers.select("reader_id", F.when(is_exact, F.col("offers")).alias("offers"))
+
+
+def _except(offers: Column, articles: Column) -> Column:
+    return F.filter(offers, lambda offer: ~F.array_contains(articles, offer["article_id"]))
+
 
+def _from_whole_lists(steps: DataFrame, lists: DataFrame, count: int) -> DataFrame:
     # Each article of a history asks for one more place of both lists, so no task unfolds a long history.
     turn = F.col("turn")
     places = F.sequence(F.when(turn == 1, turn).otherwise(turn + count), turn + count)

@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from broadsheet.functions.labels import CATEGORIES
-from broadsheet.models import forecast, queries, segments
+from broadsheet.models import forecast, queries, recommendations, segments
 from broadsheet.models.recommendations import PRIOR_WEIGHT
 from broadsheet.sources.files import FileSource
-from tests.builders import article, frame, read, rows_of, write_tables
+from tests.builders import article, at, frame, read, rows_of, write_tables
 from tests.comparison import connect
 
 
@@ -104,6 +104,29 @@ def test_recommendations_equal_scoring_every_unread_article(spark, awkward_dir):
     assert rows_of(queries.recommend_articles(spark, awkward_dir)) == expected
 
 
+def test_only_readers_who_exhaust_their_shortlist_go_through_the_whole_lists(spark, monkeypatch):
+    lengths, searched, search = {"casual": 2, "keen": 9, "shared": 20}, [], recommendations._from_whole_lists
+    histories = {reader: [f"a{n:02d}" for n in range(length)] for reader, length in lengths.items()}
+    histories["other"] = ["b1", "a01", "b2", "b3"]
+    rows = [
+        (reader, name, at("2024-01-01") + timedelta(hours=hour))
+        for reader, names in histories.items()
+        for hour, name in enumerate(names)
+    ]
+
+    def recording(steps, *rest):
+        searched.extend(rows_of(steps.select("reader_id").distinct()))
+        return search(steps, *rest)
+
+    monkeypatch.setattr(recommendations, "ARTICLES_PER_ROW", 10)
+    monkeypatch.setattr(recommendations, "_from_whole_lists", recording)
+    history = frame(spark, "reader_id STRING, article_id STRING, first_read_at TIMESTAMP", rows)
+    offers = rows_of(recommendations.recommend(history, count=3), "reader_id", "place", "article_id")
+    expected = {"casual": "a02 a03 a04", "keen": "a09 a10 a11", "other": "a00 a02 a03", "shared": "b1 b2 b3"}
+    assert offers == [(reader, *offer) for reader, names in expected.items() for offer in enumerate(names.split(), 1)]
+    assert searched == [("keen",), ("shared",)]
+
+
 def test_recommendations_find_about_as_many_held_out_articles_as_a_bestseller_list(spark, samples):
     data_dir = str(samples / "sf0.01")
     histories, held_out = split_histories(data_dir)
