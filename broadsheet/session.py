@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 OPEN_PARTITIONS = "spark.sql.maxConcurrentOutputFileWriters"
+PARQUET_CODEC = "spark.sql.parquet.compression.codec"
 DIMENSION_BROADCAST = "spark.broadsheet.dimensionBroadcastBytes"
 BROADCASTS_PER_HEAP, MOST_BROADCAST_BYTES = 16, 512 << 20
 # Streams remember every read by its id. This store keeps that on disk, and checkpoints only what changed.
@@ -70,6 +71,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(DIMENSION_BROADCAST, str(min(heap // BROADCASTS_PER_HEAP, MOST_BROADCAST_BYTES))))
 
 
+def table_codec(spark: SparkSession) -> str:
+    """How stored rows are compressed, unless the user says. Spark's own choice, Snappy, hardly shrinks random ids."""
+    return spark.conf.get(PARQUET_CODEC, None) or "zstd"
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run steps that write different tables at the same time, and return their results in order.
 

@@ -36,14 +36,16 @@ def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> Measured:
 
 
 @contextmanager
-def temporary(rows: DataFrame, spark: SparkSession | None = None, /, **aggregates: Column) -> Iterator[Measured]:
+def temporary(
+    rows: DataFrame, spark: SparkSession | None = None, codec: str | None = None, /, **aggregates: Column
+) -> Iterator[Measured]:
     """Like `materialize_measured`, for a job that is done with the copy when the block ends.
 
     The copy is read in `spark`, by default the rows' own session. Its folder, made here, is then removed.
     """
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "temporary")
-    copy = _write_and_read(rows, spark, folder, aggregates)
+    copy = _write_and_read(rows, spark, folder, aggregates, codec)
     try:
         yield copy
     finally:
@@ -52,28 +54,34 @@ def temporary(rows: DataFrame, spark: SparkSession | None = None, /, **aggregate
 
 
 class Scratch(ExitStack):
-    """Any number of `temporary` copies, which all go when the block ends."""
+    """Any number of `temporary` copies, which all go when the block ends. `codec` replaces the session's own."""
+
+    def __init__(self, codec: str | None = None):
+        super().__init__()
+        self._codec = codec
 
     def measured(self, rows: DataFrame, /, **aggregates: Column) -> Measured:
         """The written rows, and aggregates taken while writing them."""
         apply_defaults(rows.sparkSession)
-        return self.enter_context(temporary(rows, **aggregates))
+        return self.enter_context(temporary(rows, None, self._codec, **aggregates))
 
     def table(self, rows: DataFrame) -> DataFrame:
         """The written rows."""
         return self.measured(rows)[0]
 
 
-def _write_and_read(rows: DataFrame, spark: SparkSession, folder: str, aggregates: dict[str, Column]) -> Measured:
+def _write_and_read(
+    rows: DataFrame, spark: SparkSession, folder: str, aggregates: dict[str, Column], codec: str | None = None
+) -> Measured:
     measures = dict.fromkeys(aggregates)
     if aggregates:
         # JSON, because an observation hands arrays over as JVM objects.
         as_json = F.to_json(F.struct(*[value.alias(name) for name, value in aggregates.items()]))
         observed = Observation()
-        rows.observe(observed, as_json.alias("json")).write.parquet(folder)
+        rows.observe(observed, as_json.alias("json")).write.parquet(folder, compression=codec)
         measures |= json.loads(observed.get["json"])
     else:
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, compression=codec)
     return spark.read.schema(rows.schema).parquet(folder), measures
 
 

@@ -10,7 +10,7 @@ Nothing is ever deleted; `unused_folders` tells a retention policy what it may r
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
 from uuid import uuid4
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from broadsheet.operators.merge import conform
+from broadsheet.session import table_codec
 from broadsheet.sources.folders import Folder
 
 Partition = int | str | None
@@ -45,6 +46,8 @@ class Table:
         partition_by: A column of whole numbers or plain labels that splits the table into folders.
         key_column: A column of generated numbers; the highest ever written is kept as `last_key`.
         rebalance: Whether to shuffle rows into evenly sized files per partition before writing.
+        derive: Computes the columns that follow from a row's others. It runs after that shuffle, which
+            so need not carry them.
     """
 
     spark: SparkSession
@@ -53,6 +56,7 @@ class Table:
     partition_by: str | None = None
     key_column: str | None = None
     rebalance: bool = True
+    derive: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def version(self) -> int:
@@ -118,9 +122,11 @@ class Table:
         if self.partition_by and self.rebalance:
             # Unlike repartition, this spreads a very large partition over many tasks.
             rows = rows.hint("rebalance", self.partition_by)
+        if self.derive:
+            rows = conform(self.derive(rows), self._columns)
         written = Observation()
         rows = rows.observe(written, F.expr("count(*) AS count"), F.expr(f"max({self.key_column or 0}) AS key"))
-        rows.write.parquet(path, partitionBy=self.partition_by)
+        rows.write.parquet(path, partitionBy=self.partition_by, compression=table_codec(self.spark))
         measures = written.get
         return measures["count"], measures["key"]
 

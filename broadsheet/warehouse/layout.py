@@ -6,6 +6,7 @@ from broadsheet.session import apply_defaults
 from broadsheet.sources import schemas
 from broadsheet.sources.scratch import scratch_folder
 from broadsheet.sources.tables import Table
+from broadsheet.warehouse.enrich import enrich_reads
 
 HOURLY_JOB = "hourly_load"
 FEED_JOB = "feed_ingest"
@@ -137,14 +138,15 @@ class Warehouse:
         self.article_texts = add("intermediate/texts", ARTICLE_TEXTS, partition_by="load_month", rebalance=False)
         # There are few years, so a task can write to them all without a shuffle.
         self.int_articles = add("intermediate/articles", INT_ARTICLES, partition_by="created_year", rebalance=False)
-        self.int_impressions = add("intermediate/article_impressions", INT_IMPRESSIONS, partition_by="read_date_key")
+        enriched_by_date = {"partition_by": "read_date_key", "derive": enrich_reads}
+        self.int_impressions = add("intermediate/article_impressions", INT_IMPRESSIONS, **enriched_by_date)
 
         self.dim_date = add("gold/dim_date", DIM_DATE)
         self.dim_author = add("gold/dim_author", DIM_AUTHOR, key_column="author_key")
         self.dim_reader = add("gold/dim_reader", DIM_READER, key_column="reader_key")
         self.dim_article = add("gold/dim_article", DIM_ARTICLE, key_column="article_key")
         self.fact_activity = add("gold/fact_article_activity", FACT_ACTIVITY, key_column="activity_key")
-        self.fact_impression = add("gold/fact_article_impression", FACT_IMPRESSION, partition_by="read_date_key")
+        self.fact_impression = add("gold/fact_article_impression", FACT_IMPRESSION, **enriched_by_date)
 
         self.mart_article = add("mart/mart_article", MART_ARTICLE, partition_by="read_date_key")
         self.mart_dq_daily = add("mart/mart_dq_daily", MART_DQ_DAILY)

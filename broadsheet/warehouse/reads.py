@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.labels import first_label
 from broadsheet.functions.times import date_key, instant
-from broadsheet.operators.joins import matching
-from broadsheet.operators.merge import conform, insert_if_absent, replace_by_key, unseen, update_from
-from broadsheet.session import concurrently
+from broadsheet.operators.joins import broadcast_if_it_fits, matching, without
+from broadsheet.operators.merge import conform, replace_by_key, update_from
+from broadsheet.session import concurrently, table_codec
 from broadsheet.sources.scratch import Scratch
 from broadsheet.sources.tables import Partition, partition_values
 from broadsheet.warehouse.enrich import enrich_reads, stamp
@@ -64,11 +64,11 @@ def merge_intermediate_reads(
     """
     table, enriched = warehouse.int_impressions, stamp(enrich_reads(batch), as_of)
     stored, corrected = table.read(dates), []
-    with Scratch() as scratch:
+    with Scratch(table_codec(warehouse.spark)) as scratch:
         compared = stored.select(*READ_KEY, table.partition_by, *rules.int_impressions)
-        repeats = _repeats(scratch, compared, batch) if table.has_rows(dates) else compared
-        rows = conform(unseen(enriched, repeats, READ_KEY), stored.schema)
-        if rules.int_impressions and table.has_rows(dates):
+        repeats, repeated = _repeats(scratch, compared, batch) if table.has_rows(dates) else (compared, 0)
+        rows = conform(_new_reads(scratch, enriched, repeats, repeated), stored.schema)
+        if rules.int_impressions and repeated:
             correctable = F.struct(*rules.int_impressions)
             repeats = repeats.join(enriched.select(*READ_KEY, correctable.alias("latest")), READ_KEY)
             differing = repeats.where(correctable != F.col("latest"))
@@ -90,9 +90,10 @@ def append_facts(warehouse: Warehouse, batch: DataFrame, as_of: datetime, dates:
     stored = fact.read(dates).select(*READ_KEY)
     is_fact = F.col("reason").isNull()
     measures = {"added": F.count_if(is_fact), "rejected": F.count_if(~is_fact)}
-    with Scratch() as scratch:
-        repeats = _repeats(scratch, stored, batch) if fact.has_rows(dates) else stored
-        candidates = unseen(insert_if_absent(retried, batch, READ_KEY), repeats, READ_KEY)
+    with Scratch(table_codec(warehouse.spark)) as scratch:
+        repeats, repeated = _repeats(scratch, stored, batch) if fact.has_rows(dates) else (stored, 0)
+        first_tries = without(_new_reads(scratch, batch, repeats, repeated), retried, READ_KEY)
+        candidates = without(retried, repeats, READ_KEY).unionByName(conform(first_tries, retried.schema))
         resolved, counts = scratch.measured(resolve_keys(candidates, StoredStar(warehouse)), **measures)
         reads = stamp(enrich_reads(resolved), as_of)
         still_held = replace_by_key(held, batch, reads.where(~is_fact), READ_KEY)
@@ -140,9 +141,23 @@ def explain_missing_articles(rejected: DataFrame, articles: DataFrame) -> DataFr
     )
 
 
-def _repeats(scratch: Scratch, stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored reads that the batch repeats, written so that Spark sees how few they are.
+def _repeats(scratch: Scratch, stored: DataFrame, batch: DataFrame) -> tuple[DataFrame, int]:
+    """The stored reads that the batch repeats, and their number. They are written so that Spark sees how few they are.
 
     It would otherwise expect as many as are stored, and shuffle the whole batch to meet them.
     """
-    return scratch.table(matching(stored, batch, READ_KEY))
+    repeats, measured = scratch.measured(matching(stored, batch, READ_KEY), count=F.count("*"))
+    return repeats, measured["count"]
+
+
+def _new_reads(scratch: Scratch, batch: DataFrame, repeats: DataFrame, repeated: int) -> DataFrame:
+    """The batch without its `repeats`. The ids of whichever are fewer, repeated or new reads, are sent to the batch.
+
+    After a failed run nearly all reads are repeats, too many to broadcast, and would be shuffled only to be dropped.
+    """
+    if not repeated:
+        return batch
+    if 2 * repeated <= batch.count():
+        return without(batch, broadcast_if_it_fits(repeats.select(*READ_KEY)), READ_KEY)
+    new = scratch.table(without(batch.select(*READ_KEY), repeats, READ_KEY).toDF("new_id"))
+    return batch.join(broadcast_if_it_fits(new), F.col(*READ_KEY).eqNullSafe(new["new_id"]), "left_semi")

@@ -4,7 +4,9 @@ import re
 from contextlib import redirect_stdout
 from io import StringIO
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from broadsheet.feed.pages import saved_stories
@@ -23,8 +25,8 @@ from broadsheet.warehouse.articles import keyed_source_articles
 from broadsheet.warehouse.layout import Warehouse
 from broadsheet.warehouse.mart import mart_rows
 from broadsheet.warehouse.raw import changed_articles, late_reads, reads_between
-from broadsheet.warehouse.reads import merge_intermediate_reads, resolve_keys
-from broadsheet.warehouse.rules import BACKFILL
+from broadsheet.warehouse.reads import FactLoad, load_reads, merge_intermediate_reads, resolve_keys
+from broadsheet.warehouse.rules import BACKFILL, HOURLY
 from broadsheet.warehouse.star import SourceStar, StoredStar
 from tests.builders import article, at, frame, plan_of, read, rows_of, settings, write_tables
 
@@ -201,3 +203,73 @@ def test_rejecting_reads_shuffles_only_their_ids_however_large_the_dimensions(sp
         assert shuffles(resolved) == []
     reasons = [("i0", None), ("i1", "no_article"), ("i2", "no_reader"), ("i3", "no_author"), ("i4", None), ("i4", None)]
     assert rows_of(resolved, "impression_id", "reason") == reasons
+
+
+@pytest.fixture
+def warehouse(spark):
+    """A warehouse that knows one article, reader and author."""
+    warehouse = Warehouse.scratch(spark)
+    for name, known in {"article": "a1", "reader": "r1", "author": "au1"}.items():
+        table = warehouse.tables[f"gold/dim_{name}"]
+        row = spark.sql(f"SELECT '{known}' AS {name}_id, 1000000L AS {name}_key")
+        table.overwrite(with_defaults(row, table.read(), {}))
+    return warehouse
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The path and the plan of each write of the session, whose threshold lets Spark broadcast nothing unasked."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        if writer._spark is spark:
+            plans.append((path, writer._df._jdf.queryExecution().executedPlan()))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1", "spark.sql.maxMetadataStringLength": "1000"}):
+        yield plans
+
+
+def exchanges(plan) -> list:
+    """The shuffles of a physical plan."""
+    plan = plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
+    below = [exchanges(plan.children().apply(number)) for number in range(plan.children().size())]
+    return sum(below, [plan] if plan.nodeName() == "Exchange" else [])
+
+
+def load_batch(warehouse, folder, reads) -> FactLoad:
+    batch = FileSource(warehouse.spark, write_tables(folder, article_impressions=reads)).read("article_impressions")
+    return load_reads(warehouse, batch, CURRENT_COPY_AT, HOURLY, None)
+
+
+def test_a_repeated_batch_is_reduced_to_its_new_reads_before_any_shuffle(warehouse, written_plans, tmp_path):
+    reads = [read(f"i{number}") for number in range(20)] + [read("held", reader_id="r2"), read(None)]
+    assert load_batch(warehouse, tmp_path / "first", reads) == FactLoad(added=21, rejected=1)
+    written_plans.clear()
+    assert load_batch(warehouse, tmp_path / "again", [*reads, read("new")]) == FactLoad(added=2, rejected=1)
+    shuffled = [exchange for _, plan in written_plans for exchange in exchanges(plan)]
+    whole = [str(exchange) for exchange in shuffled if "platform#" in str(exchange.output())]
+    of_the_batch = [plan for plan in whole if re.search(r"FileScan .*platform#.*/again/", plan)]
+    assert of_the_batch
+    assert all(re.search("BroadcastHashJoin .*LeftSemi", plan) for plan in of_the_batch)
+    assert (warehouse.int_impressions.read().count(), warehouse.fact_impression.read().count()) == (24, 23)
+    assert rows_of(warehouse.rejected_impressions.read(), "impression_id") == [("held",)]
+
+
+def test_derived_columns_of_reads_are_written_but_not_shuffled(warehouse, written_plans, tmp_path):
+    load_batch(warehouse, tmp_path, [read("i1")])
+    shuffled = [str(exchange.output()) for _, plan in written_plans for exchange in exchanges(plan)]
+    assert any("platform#" in columns for columns in shuffled)
+    assert not any("hour_of_day#" in columns or "device_class#" in columns for columns in shuffled)
+    for table in (warehouse.int_impressions, warehouse.fact_impression):
+        assert rows_of(table.read(), "hour_of_day", "device_class", "read_duration_min") == [(8, "mobile", 1)]
+
+
+@pytest.mark.parametrize(("chosen", "codec"), [({}, "ZSTD"), ({"spark.sql.parquet.compression.codec": "gzip"}, "GZIP")])
+def test_tables_are_compressed_tightly_unless_the_user_chooses(spark, chosen, codec):
+    table = Warehouse.scratch(spark).stg_impressions
+    with settings(spark, chosen):
+        table.overwrite(frame(spark, IMPRESSIONS, [read("i1")]).coalesce(1))
+    (file,) = table.read().inputFiles()
+    assert pq.read_metadata(file).row_group(0).column(0).compression == codec
