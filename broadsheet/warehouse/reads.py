@@ -23,11 +23,12 @@ from broadsheet.sources.scratch import Scratch
 from broadsheet.sources.tables import Partition, partition_values
 from broadsheet.warehouse.enrich import enrich_reads, stamp
 from broadsheet.warehouse.layout import Warehouse
-from broadsheet.warehouse.merging import partitions_holding
 from broadsheet.warehouse.rules import LoadRules
 from broadsheet.warehouse.star import Star, StoredStar
 
 READ_KEY = ["impression_id"]
+# A batch with over so many times the stored reads that it may repeat is searched where it lies.
+LARGE_BATCH_RATIO = 4
 
 Dates = Collection[Partition] | None
 
@@ -84,19 +85,19 @@ def append_facts(warehouse: Warehouse, batch: DataFrame, as_of: datetime, dates:
     A fact never changes. A quarantined read that comes again is tried again as it first came.
     """
     fact, quarantine = warehouse.fact_impression, warehouse.rejected_impressions
-    held_dates = partitions_holding(quarantine, batch, READ_KEY, dates)
-    held = quarantine.read(held_dates)
-    retried = matching(held, batch, READ_KEY).drop("reason", "read_date_key")
-    stored = fact.read(dates).select(*READ_KEY)
+    stored, held = fact.read(dates).select(*READ_KEY), quarantine.read(dates)
     is_fact = F.col("reason").isNull()
     measures = {"added": F.count_if(is_fact), "rejected": F.count_if(~is_fact)}
     with Scratch(table_codec(warehouse.spark)) as scratch:
+        retried, retries = _repeats(scratch, held, batch) if quarantine.has_rows(dates) else (held, 0)
+        held_dates = partition_values(retried, quarantine.partition_by) if retries else []
+        retried = retried.drop("reason", "read_date_key")
         repeats, repeated = _repeats(scratch, stored, batch) if fact.has_rows(dates) else (stored, 0)
         first_tries = without(_new_reads(scratch, batch, repeats, repeated), retried, READ_KEY)
         candidates = without(retried, repeats, READ_KEY).unionByName(conform(first_tries, retried.schema))
         resolved, counts = scratch.measured(resolve_keys(candidates, StoredStar(warehouse)), **measures)
         reads = stamp(enrich_reads(resolved), as_of)
-        still_held = replace_by_key(held, batch, reads.where(~is_fact), READ_KEY)
+        still_held = replace_by_key(quarantine.read(held_dates), retried, reads.where(~is_fact), READ_KEY)
         write_facts = partial(fact.append, reads.where(is_fact))
         write_quarantine = partial(quarantine.replace_partitions, held_dates, still_held)
         if held_dates:
@@ -144,9 +145,13 @@ def explain_missing_articles(rejected: DataFrame, articles: DataFrame) -> DataFr
 def _repeats(scratch: Scratch, stored: DataFrame, batch: DataFrame) -> tuple[DataFrame, int]:
     """The stored reads that the batch repeats, and their number. They are written so that Spark sees how few they are.
 
-    It would otherwise expect as many as are stored, and shuffle the whole batch to meet them.
+    It would otherwise expect as many as are stored, and shuffle the whole batch to meet them. A step of
+    a backfill shares only the dates at its edge with the steps before, so there the stored ids go to the batch.
     """
-    repeats, measured = scratch.measured(matching(stored, batch, READ_KEY), count=F.count("*"))
+    ids = batch.select(*READ_KEY)
+    if LARGE_BATCH_RATIO * stored.count() < batch.count():
+        ids = matching(ids, broadcast_if_it_fits(stored.select(*READ_KEY)), READ_KEY)
+    repeats, measured = scratch.measured(matching(stored, ids, READ_KEY), count=F.count("*"))
     return repeats, measured["count"]
 
 

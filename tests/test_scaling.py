@@ -273,3 +273,16 @@ def test_tables_are_compressed_tightly_unless_the_user_chooses(spark, chosen, co
         table.overwrite(frame(spark, IMPRESSIONS, [read("i1")]).coalesce(1))
     (file,) = table.read().inputFiles()
     assert pq.read_metadata(file).row_group(0).column(0).compression == codec
+
+
+def test_a_large_batch_is_searched_for_few_stored_reads_where_it_lies(warehouse, written_plans, tmp_path):
+    load_batch(warehouse, tmp_path / "first", [read("i0"), read("i1", reader_id="r2"), read("stays", reader_id="r2")])
+    written_plans.clear()
+    reads = [read(f"i{number}") for number in range(50)]
+    assert load_batch(warehouse, tmp_path / "large", reads) == FactLoad(added=48, rejected=1)
+    shuffled = [exchange for _, plan in written_plans for exchange in exchanges(plan)]
+    ids = [str(exchange) for exchange in shuffled if exchange.output().size() == 1]
+    assert all("BroadcastHashJoin" in plan for plan in ids if "/large/" in plan)
+    assert (warehouse.int_impressions.read().count(), warehouse.fact_impression.read().count()) == (51, 49)
+    held = rows_of(warehouse.rejected_impressions.read(), "impression_id", "reader_id")
+    assert held == [("i1", "r2"), ("stays", "r2")]
