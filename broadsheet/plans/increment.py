feed_backfill: stop rescanning reads that a load has just written

Symptom: Each load scanned its batch and its new facts again only to count them, searched the batch separately for facts and for quarantined reads, and read all keyed reads once for each of those two tables.
Evidence: At sf0.01 the query read 332,161 rows in 210 scans and 295 stages. At 0.2 million reads it scanned the staged reads 20 times, and read every keyed read twice.
Fix: Reuse the counts taken while writing, search the batch once for both tables, and write facts and rejected reads to separate scratch folders so that each table reads only its own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2855 -> 2469 s, shuffle 7.26 -> 7.13 GB, spill 0.00 -> 0.00 GB, read 9.02 -> 8.47 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 377 -> 377 MB; at 6 GB of input CPU 15891 -> 11370 s, shuffle 73.95 -> 73.14 GB, spill 0.13 -> 0.13 GB, read 55.49 -> 51.53 GB, longest task 77 -> 64 s, peak JVM execution memory of a task 952 -> 952 MB; with hot keys, at 1 GB of input CPU 3725 -> 2749 s, shuffle 7.15 -> 7.02 GB, spill 0.00 -> 0.00 GB, read 8.96 -> 8.42 GB, longest task 35 -> 25 s, peak JVM execution memory of a task 377 -> 377 MB.

@@ -75,7 +75,9 @@ def run_increment(
         lambda: _stage_new_reads(source, warehouse, since.get("article_impressions"), as_of, deliveries),
         lambda: ensure_calendar(warehouse),
     )
-    facts = append_facts(warehouse, warehouse.stg_impressions.read(), as_of, dates) if read_count else FactLoad()
+    facts = FactLoad()
+    if read_count:
+        facts = append_facts(warehouse, warehouse.stg_impressions.read(), as_of, dates, read_count)
     if check:
         check(warehouse)
     if dates:
@@ -87,7 +89,7 @@ def run_increment(
         as_of=as_of,
         articles_extracted=article_count,
         reads_extracted=read_count,
-        dim_articles=warehouse.dim_article.read().count(),
+        dim_articles=warehouse.dim_article.count(),
         facts_added=facts.added,
         reads_rejected=facts.rejected,
         dates_refreshed=len(dates),
@@ -128,7 +130,7 @@ def _stage_new_reads(
     dates = read_dates(batch)
     concurrently(
         source.spark,
-        lambda: merge_intermediate_reads(warehouse, batch, as_of, HOURLY, dates),
+        lambda: merge_intermediate_reads(warehouse, batch, as_of, HOURLY, dates, count),
         lambda: merge_readers(warehouse, named_by(source.read("readers"), batch, "reader_id"), as_of, HOURLY),
     )
     return count, dates

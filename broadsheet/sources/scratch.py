@@ -15,6 +15,7 @@ from broadsheet.session import apply_defaults, is_local
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Measured = tuple[DataFrame, dict[str, Any]]
+Counted = tuple[DataFrame, int]
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -49,8 +50,7 @@ def temporary(
     try:
         yield copy
     finally:
-        made_here = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
-        made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)
+        _remove(spark, folder)
 
 
 class Scratch(ExitStack):
@@ -69,22 +69,48 @@ class Scratch(ExitStack):
         """The written rows."""
         return self.measured(rows)[0]
 
+    def split(self, rows: DataFrame, flag: str) -> list[Counted]:
+        """The written rows whose column `flag` is true, then those where it is false, each with their number.
+
+        One pass writes both to a folder each, so a step that needs one side does not scan the other.
+        """
+        spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "temporary")
+        apply_defaults(spark)
+        sides = {"true": F.count_if(flag), "false": F.count_if(~F.col(flag))}
+        copy, counts = _write_and_read(rows, spark, folder, sides, self._codec, flag)
+        self.callback(_remove, spark, folder)
+        nothing = copy.drop(flag).limit(0)
+        return [
+            (spark.read.schema(nothing.schema).parquet(f"{folder}/{flag}={side}") if count else nothing, count)
+            for side, count in counts.items()
+        ]
+
 
 def _write_and_read(
-    rows: DataFrame, spark: SparkSession, folder: str, aggregates: dict[str, Column], codec: str | None = None
+    rows: DataFrame,
+    spark: SparkSession,
+    folder: str,
+    aggregates: dict[str, Column],
+    codec: str | None = None,
+    partition_by: str | None = None,
 ) -> Measured:
     measures = dict.fromkeys(aggregates)
     if aggregates:
         # JSON, because an observation hands arrays over as JVM objects.
         as_json = F.to_json(F.struct(*[value.alias(name) for name, value in aggregates.items()]))
         observed = Observation()
-        rows.observe(observed, as_json.alias("json")).write.parquet(folder, compression=codec)
+        rows.observe(observed, as_json.alias("json")).write.parquet(folder, partitionBy=partition_by, compression=codec)
         measures |= json.loads(observed.get["json"])
     else:
-        rows.write.parquet(folder, compression=codec)
+        rows.write.parquet(folder, partitionBy=partition_by, compression=codec)
     return spark.read.schema(rows.schema).parquet(folder), measures
 
 
+def _remove(spark: SparkSession, made_here: str) -> None:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(made_here)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -4,6 +4,8 @@ Each step looks up which reads of its batch are stored already, so a replay doub
 searches only the partitions of the date keys in `dates`, or all if that is None. In the source
 table a read has one date for good, so there `read_dates` is enough. A repeated delivery may carry
 another date than the first, so streams pass on the first delivery instead.
+
+How a batch is searched depends on its number of rows. A caller who knows that `size` spares counting them.
 """
 
 from collections.abc import Collection
@@ -16,10 +18,10 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.labels import first_label
 from broadsheet.functions.times import date_key, instant
-from broadsheet.operators.joins import broadcast_if_it_fits, matching, without
+from broadsheet.operators.joins import broadcast_if_it_fits, matching, union_all, without
 from broadsheet.operators.merge import conform, replace_by_key, update_from
 from broadsheet.session import concurrently, table_codec
-from broadsheet.sources.scratch import Scratch
+from broadsheet.sources.scratch import Counted, Scratch
 from broadsheet.sources.tables import Partition, partition_values
 from broadsheet.warehouse.enrich import enrich_reads, stamp
 from broadsheet.warehouse.layout import Warehouse
@@ -57,7 +59,12 @@ def load_reads(warehouse: Warehouse, batch: DataFrame, as_of: datetime, rules: L
 
 
 def merge_intermediate_reads(
-    warehouse: Warehouse, batch: DataFrame, as_of: datetime, rules: LoadRules, dates: Dates = None
+    warehouse: Warehouse,
+    batch: DataFrame,
+    as_of: datetime,
+    rules: LoadRules,
+    dates: Dates = None,
+    size: int | None = None,
 ) -> None:
     """Keep each read once, enriched, whether or not it can become a fact.
 
@@ -66,9 +73,11 @@ def merge_intermediate_reads(
     table, enriched = warehouse.int_impressions, stamp(enrich_reads(batch), as_of)
     stored, corrected = table.read(dates), []
     with Scratch(table_codec(warehouse.spark)) as scratch:
-        compared = stored.select(*READ_KEY, table.partition_by, *rules.int_impressions)
-        repeats, repeated = _repeats(scratch, compared, batch) if table.has_rows(dates) else (compared, 0)
-        rows = conform(_new_reads(scratch, enriched, repeats, repeated), stored.schema)
+        repeats, repeated = stored.select(*READ_KEY, table.partition_by, *rules.int_impressions), 0
+        if table.has_rows(dates):
+            repeats, measured = scratch.measured(_repeats(repeats, batch, size), count=F.count("*"))
+            repeated = measured["count"]
+        rows = conform(_new_reads(scratch, enriched, repeats, repeated, size), stored.schema)
         if rules.int_impressions and repeated:
             correctable = F.struct(*rules.int_impressions)
             repeats = repeats.join(enriched.select(*READ_KEY, correctable.alias("latest")), READ_KEY)
@@ -79,26 +88,24 @@ def merge_intermediate_reads(
         table.replace_partitions(corrected, rows)
 
 
-def append_facts(warehouse: Warehouse, batch: DataFrame, as_of: datetime, dates: Dates = None) -> FactLoad:
+def append_facts(
+    warehouse: Warehouse, batch: DataFrame, as_of: datetime, dates: Dates = None, size: int | None = None
+) -> FactLoad:
     """Append the reads that are not facts yet, and quarantine those that lack a dimension row.
 
     A fact never changes. A quarantined read that comes again is tried again as it first came.
     """
     fact, quarantine = warehouse.fact_impression, warehouse.rejected_impressions
-    stored, held = fact.read(dates).select(*READ_KEY), quarantine.read(dates)
-    is_fact = F.col("reason").isNull()
-    measures = {"added": F.count_if(is_fact), "rejected": F.count_if(~is_fact)}
     with Scratch(table_codec(warehouse.spark)) as scratch:
-        retried, retries = _repeats(scratch, held, batch) if quarantine.has_rows(dates) else (held, 0)
+        (repeats, repeated), (retried, retries) = _stored_and_held(scratch, warehouse, batch, dates, size)
         held_dates = partition_values(retried, quarantine.partition_by) if retries else []
         retried = retried.drop("reason", "read_date_key")
-        repeats, repeated = _repeats(scratch, stored, batch) if fact.has_rows(dates) else (stored, 0)
-        first_tries = without(_new_reads(scratch, batch, repeats, repeated), retried, READ_KEY)
+        first_tries = without(_new_reads(scratch, batch, repeats, repeated, size), retried, READ_KEY)
         candidates = without(retried, repeats, READ_KEY).unionByName(conform(first_tries, retried.schema))
-        resolved, counts = scratch.measured(resolve_keys(candidates, StoredStar(warehouse)), **measures)
-        reads = stamp(enrich_reads(resolved), as_of)
-        still_held = replace_by_key(quarantine.read(held_dates), retried, reads.where(~is_fact), READ_KEY)
-        write_facts = partial(fact.append, reads.where(is_fact))
+        resolved = resolve_keys(candidates, StoredStar(warehouse)).withColumn("is_fact", F.isnull("reason"))
+        (facts, added), (rejects, rejected) = scratch.split(resolved, "is_fact")
+        still_held = replace_by_key(quarantine.read(held_dates), retried, enrich_reads(rejects), READ_KEY)
+        write_facts = partial(fact.append, stamp(enrich_reads(facts), as_of))
         write_quarantine = partial(quarantine.replace_partitions, held_dates, still_held)
         if held_dates:
             # A read may leave the quarantine only after it is safely in the fact.
@@ -106,7 +113,7 @@ def append_facts(warehouse: Warehouse, batch: DataFrame, as_of: datetime, dates:
             write_quarantine()
         else:
             concurrently(warehouse.spark, write_facts, write_quarantine)
-    return FactLoad(**counts)
+    return FactLoad(added, rejected)
 
 
 def retry_quarantine(warehouse: Warehouse, as_of: datetime) -> FactLoad:
@@ -142,27 +149,38 @@ def explain_missing_articles(rejected: DataFrame, articles: DataFrame) -> DataFr
     )
 
 
-def _repeats(scratch: Scratch, stored: DataFrame, batch: DataFrame) -> tuple[DataFrame, int]:
-    """The stored reads that the batch repeats, and their number. They are written so that Spark sees how few they are.
+def _repeats(stored: DataFrame, batch: DataFrame, size: int | None) -> DataFrame:
+    """The stored reads that the batch repeats. Write them before use, so that Spark sees how few they are.
 
     It would otherwise expect as many as are stored, and shuffle the whole batch to meet them. A step of
     a backfill shares only the dates at its edge with the steps before, so there the stored ids go to the batch.
     """
     ids = batch.select(*READ_KEY)
-    if LARGE_BATCH_RATIO * stored.count() < batch.count():
+    if LARGE_BATCH_RATIO * stored.count() < (size or batch.count()):
         ids = matching(ids, broadcast_if_it_fits(stored.select(*READ_KEY)), READ_KEY)
-    repeats, measured = scratch.measured(matching(stored, ids, READ_KEY), count=F.count("*"))
-    return repeats, measured["count"]
+    return matching(stored, ids, READ_KEY)
+
+
+def _stored_and_held(
+    scratch: Scratch, warehouse: Warehouse, batch: DataFrame, dates: Dates, size: int | None
+) -> list[Counted]:
+    """The facts and the quarantined reads that the batch repeats, found in one search of the batch."""
+    fact, quarantine = warehouse.fact_impression, warehouse.rejected_impressions
+    stored, held = fact.read(dates).select(*READ_KEY), quarantine.read(dates)
+    if not fact.has_rows(dates) and not quarantine.has_rows(dates):
+        return [(stored, 0), (held, 0)]
+    known = union_all([held.withColumn("is_fact", F.lit(False)), stored.withColumn("is_fact", F.lit(True))])
+    return scratch.split(_repeats(known, batch, size), "is_fact")
 
 
-def _new_reads(scratch: Scratch, batch: DataFrame, repeats: DataFrame, repeated: int) -> DataFrame:
+def _new_reads(scratch: Scratch, batch: DataFrame, repeats: DataFrame, repeated: int, size: int | None) -> DataFrame:
     """The batch without its `repeats`. The ids of whichever are fewer, repeated or new reads, are sent to the batch.
 
     After a failed run nearly all reads are repeats, too many to broadcast, and would be shuffled only to be dropped.
     """
     if not repeated:
         return batch
-    if 2 * repeated <= batch.count():
+    if 2 * repeated <= (size or batch.count()):
         return without(batch, broadcast_if_it_fits(repeats.select(*READ_KEY)), READ_KEY)
     new = scratch.table(without(batch.select(*READ_KEY), repeats, READ_KEY).toDF("new_id"))
     return batch.join(broadcast_if_it_fits(new), F.col(*READ_KEY).eqNullSafe(new["new_id"]), "left_semi")

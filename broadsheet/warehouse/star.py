@@ -109,7 +109,7 @@ class StoredStar(Star):
         return self._join(self._warehouse.fact_impression.read(self._dates), dimensions, only)
 
     def most_reads(self) -> int:
-        return self._warehouse.fact_impression.read(self._dates).count()
+        return self._warehouse.fact_impression.count(self._dates)
 
     def on_dates(self, dates: Collection[Partition]) -> Star:
         return StoredStar(self._warehouse, dates)

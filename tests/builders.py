@@ -4,10 +4,12 @@ import json
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from broadsheet.sources.schemas import BY_TABLE
 
@@ -52,6 +54,13 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """How many rows are read from files to compute a result that needs no shuffle."""
+    result.collect()
+    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(number).metrics().apply("numOutputRows").value() for number in range(scans.size()))
+
+
 def write_tables(folder: Path, **rows) -> str:
     """A folder with every source table; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -73,6 +82,19 @@ def settings(spark, values: dict[str, str]):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextmanager
+def counted_files():
+    """The files whose rows are counted by a job of their own during the block."""
+    files, count = set(), ClassicDataFrame.count
+
+    def recording(rows):
+        files.update(rows.inputFiles())
+        return count(rows)
+
+    with patch.object(ClassicDataFrame, "count", recording):
+        yield files
+
+
 def article(article_id: str, updated_at: str = "2024-01-02", **changes) -> dict:
     times = {"created_at": at("2024-01-01"), "published_at": at("2024-01-02"), "updated_at": at(updated_at)}
     return {

@@ -4,6 +4,7 @@ from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
 from shutil import copytree
+from urllib.parse import urlparse
 
 import duckdb
 import pytest
@@ -21,7 +22,7 @@ from broadsheet.warehouse.enrich import AUDIT_COLUMNS
 from broadsheet.warehouse.layout import HOURLY_JOB, Warehouse
 from broadsheet.warehouse.publishing import PUBLISHED_TABLES, Publication
 from broadsheet.warehouse.star import StoredStar
-from tests.builders import article, at, frame, read, rows_of, write_tables
+from tests.builders import article, at, counted_files, frame, read, rows_of, write_tables
 from tests.failures import LostWrite, failing_write
 
 START, HANDOVER, NEXT_RUN = at("2023-11-15"), at("2024-01-15"), at("2024-01-16")
@@ -182,6 +183,18 @@ def test_an_increment_that_fails_at_a_write_can_be_replayed(
     assert content(Warehouse(spark, folder)) == content(incremented)
 
 
+def test_an_increment_does_not_scan_what_it_has_just_written_to_count_it(spark, backfilled, tmp_path):
+    reads = [read(name, "2024-01-15", read_date=date(2024, 1, 3)) for name in ("i1", "i5", "i7", "i7", None)]
+    tables = {"authors": AUTHORS, "readers": READERS, "articles": [article("new", "2024-01-15")]}
+    source = FileSource(spark, write_tables(tmp_path / "source", article_impressions=reads, **tables))
+    folder = copy_of(backfilled, tmp_path)
+    earlier = set(Path(folder).rglob("*.parquet"))
+    with counted_files() as scanned:
+        summary = run_increment(source, folder, NEXT_RUN)
+    assert (summary.reads_extracted, summary.dim_articles, summary.facts_added, summary.reads_rejected) == (5, 4, 3, 1)
+    assert {Path(urlparse(file).path) for file in scanned} <= earlier
+
+
 def test_an_empty_branch_writes_nothing_and_keeps_its_watermark(spark, later_source, incremented, tmp_path):
     folder = copy_of(incremented, tmp_path)
     summary = run_increment(later_source, folder, at("2024-01-17"))

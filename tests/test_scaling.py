@@ -20,15 +20,16 @@ from broadsheet.session import DIMENSION_BROADCAST
 from broadsheet.sources.files import FileSource
 from broadsheet.sources.schemas import IMPRESSIONS
 from broadsheet.sources.scratch import Scratch
+from broadsheet.sources.tables import Table
 from broadsheet.timeline import CURRENT_COPY_AT, PRIOR_COPY_AT
 from broadsheet.warehouse.articles import keyed_source_articles
 from broadsheet.warehouse.layout import Warehouse
 from broadsheet.warehouse.mart import mart_rows
 from broadsheet.warehouse.raw import changed_articles, late_reads, reads_between
-from broadsheet.warehouse.reads import FactLoad, load_reads, merge_intermediate_reads, resolve_keys
+from broadsheet.warehouse.reads import FactLoad, append_facts, load_reads, merge_intermediate_reads, resolve_keys
 from broadsheet.warehouse.rules import BACKFILL, HOURLY
 from broadsheet.warehouse.star import SourceStar, StoredStar
-from tests.builders import article, at, frame, plan_of, read, rows_of, settings, write_tables
+from tests.builders import article, at, frame, plan_of, read, rows_of, rows_scanned, settings, write_tables
 
 # Makes the small tables behave as large ones do: nothing is broadcast, and kilobytes count as skew.
 AS_IF_LARGE = {
@@ -286,3 +287,33 @@ def test_a_large_batch_is_searched_for_few_stored_reads_where_it_lies(warehouse,
     assert (warehouse.int_impressions.read().count(), warehouse.fact_impression.read().count()) == (51, 49)
     held = rows_of(warehouse.rejected_impressions.read(), "impression_id", "reader_id")
     assert held == [("i1", "r2"), ("stays", "r2")]
+
+
+@pytest.mark.parametrize(("facts", "rejected"), [(3, 2), (3, 0), (0, 2), (0, 0)])
+def test_the_fact_and_the_quarantine_each_scan_only_their_own_reads(warehouse, monkeypatch, facts, rejected):
+    scanned = {}
+
+    def recording(table, rows, path):
+        scanned[table.path] = rows_scanned(rows)
+        return write(table, rows, path)
+
+    write = Table._write_files
+    monkeypatch.setattr(Table, "_write_files", recording)
+    reads = [read(None), read("twice"), read("twice")][:facts]
+    reads += [read("no reader", reader_id=None), read("no article", article_id="a2")][:rejected]
+    batch = frame(warehouse.spark, IMPRESSIONS, reads).coalesce(1)
+    assert append_facts(warehouse, batch, CURRENT_COPY_AT) == FactLoad(facts, rejected)
+    for table, count in ((warehouse.fact_impression, facts), (warehouse.rejected_impressions, rejected)):
+        assert scanned[table.path] == table.read().count() == count
+
+
+def test_one_search_of_a_batch_finds_both_its_facts_and_its_quarantined_reads(warehouse, written_plans, tmp_path):
+    load_batch(warehouse, tmp_path / "first", [read("fact"), read("held", reader_id="r2"), read(None, reader_id=None)])
+    reads = [read(name) for name in ("fact", "fact", "held", "new", None)]
+    batch = FileSource(warehouse.spark, write_tables(tmp_path / "again", article_impressions=reads))
+    written_plans.clear()
+    assert append_facts(warehouse, batch.read("article_impressions"), CURRENT_COPY_AT) == FactLoad(added=2, rejected=1)
+    assert sum("/again/" in str(plan) for _, plan in written_plans) == 2
+    assert rows_of(warehouse.fact_impression.read(), "impression_id") == [("fact",), ("new",), (None,)]
+    held = rows_of(warehouse.rejected_impressions.read(), "impression_id", "reader_id")
+    assert held == [("held", "r2"), (None, None)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.sources import scratch
 from broadsheet.sources.tables import Table
-from tests.builders import frame, rows_of, settings
+from tests.builders import counted_files, frame, rows_of, settings
 
 SCHEMA = "id BIGINT, day INT"
 
@@ -36,6 +36,21 @@ def test_replacing_partitions_empties_those_without_new_rows_and_keeps_the_files
     assert unused == ["day=2", "day=3", "day=__HIVE_DEFAULT_PARTITION__"]
 
 
+def test_a_count_scans_only_the_rows_that_are_not_known_from_writing_them(spark, open_table):
+    open_table().append(frame(spark, SCHEMA, [(1, 1), (2, 2)]))
+    table = open_table()
+    earlier = set(table.read([2]).inputFiles())
+    table.append(frame(spark, SCHEMA, [(3, 2), (3, 2), (None, None)]))
+    with counted_files() as scanned:
+        assert table.count([2, None]) == 4
+    assert scanned == earlier
+    assert (table.count(), table.count([None]), table.count([7])) == (5, 1, 0)
+    table.replace_partitions([2], frame(spark, SCHEMA, [(4, 2)]))
+    assert table.count() == 3
+    table.overwrite(frame(spark, SCHEMA, []))
+    assert table.count() == 0
+
+
 def test_a_table_can_be_rewritten_from_itself_and_earlier_reads_stay_valid(spark, open_table):
     table = open_table()
     table.append(frame(spark, SCHEMA, [(1, None)]))
