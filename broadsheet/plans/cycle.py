@@ -20,6 +20,7 @@ def run_cycle(
     whole cycle can simply be started again. An aborted feed run does not hold up the other two jobs.
     """
     outcome = run_feed_ingest(pages, source, warehouse_dir, **feed_options)
-    run_increment(source, warehouse_dir, as_of)
-    run_delete_sync(source, warehouse_dir, as_of)
+    written = source.as_written()
+    run_increment(written, warehouse_dir, as_of)
+    run_delete_sync(written, warehouse_dir, as_of)
     return outcome

@@ -167,7 +167,7 @@ def feed_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     run_increment(base, folder, CURRENT_COPY_AT)
     source, next_run = EditableSource(base, scratch_folder(spark, "source")), FEED_BACKFILL_AT + timedelta(hours=1)
     run_feed_ingest(base.read("feed_pages"), source, folder, load_time=FEED_BACKFILL_AT, since=None, max_pages=None)
-    run_increment(source, folder, next_run)
+    run_increment(source.as_written(), folder, next_run)
 
     warehouse = Warehouse(spark, folder)
     batch = warehouse.raw_articles.read([hourly_load_id(next_run)]).selectExpr("id", "true AS extracted")

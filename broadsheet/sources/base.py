@@ -33,3 +33,7 @@ class WritableSource(Source):
     @abstractmethod
     def put(self, table: str, rows: DataFrame) -> None:
         """Store whole rows, each in place of the row with its primary key if there is one; all or none."""
+
+    def as_written(self) -> Source:
+        """The source for the jobs that directly follow a `put`, which may reuse what that has written."""
+        return self

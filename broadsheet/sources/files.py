@@ -36,6 +36,7 @@ class EditableSource(WritableSource):
         super().__init__(base.spark)
         self._base = base
         self._output_dir = output_dir
+        self._written: set[str] = set()
 
     def read(self, table: str) -> DataFrame:
         base, edits = self._base.read(table), self._edits(table)
@@ -54,8 +55,17 @@ class EditableSource(WritableSource):
             earlier = edits.read().withColumn("is_new", F.lit(False))
             both = earlier.unionByName(conform(changes.withColumn("is_new", F.lit(True)), earlier.schema))
             changes = last_per_key(both, key, ["is_new"])
+        self._written.discard(table)
         edits.overwrite(changes)
         self._merged(table).overwrite(self.read(table))
+        self._written.add(table)
+
+    def as_written(self) -> Source:
+        """Each table that this object has `put` as it was written out then, without laying the changes over again.
+
+        That copy does not follow a later export, so it serves only the jobs of the same run.
+        """
+        return _WithCopies(self, {table: self._merged(table) for table in self._written})
 
     def merged(self, table: str) -> DataFrame:
         """The whole table as the last `put` wrote it out, for those who have no access to the base."""
@@ -72,6 +82,18 @@ class EditableSource(WritableSource):
         return self._base.read(table).select(*PRIMARY_KEY[table], F.xxhash64(CHANGE_TIME[table]).alias("base_version"))
 
 
+class _WithCopies(Source):
+    """A source of which some tables are read from written copies."""
+
+    def __init__(self, source: Source, copies: dict[str, Table]):
+        super().__init__(source.spark)
+        self._source = source
+        self._copies = copies
+
+    def read(self, table: str) -> DataFrame:
+        return self._copies[table].read() if table in self._copies else self._source.read(table)
+
+
 def prior_copy(spark: SparkSession, folder: str) -> FileSource:
     """The earlier copy of the source that lies beside the current one, as `prior_<table>.parquet`."""
     return FileSource(spark, folder, prefix="prior_")

@@ -5,9 +5,11 @@ import pytest
 from broadsheet.feed import quality
 from broadsheet.feed.pages import distinct_pages, page_entries, reached_stories, run_extents, saved_stories
 from broadsheet.feed.stories import first_entries, flatten, new_stories
+from broadsheet.plans.cycle import run_cycle
 from broadsheet.plans.feed_ingest import FeedIngest, run_feed_ingest
+from broadsheet.sources.base import Source
 from broadsheet.sources.files import EditableSource, FileSource
-from broadsheet.sources.schemas import FEED_PAGES
+from broadsheet.sources.schemas import ARTICLES, FEED_PAGES
 from broadsheet.warehouse.layout import FEED_JOB, Warehouse
 from tests.builders import article, at, frame, page, plan_of, response, rows_of, story, write_tables
 from tests.failures import LostWrite, failing_write
@@ -155,3 +157,33 @@ def test_pages_cut_by_the_limit_are_counted_and_can_be_loaded_without_it(spark,
         assert run_feed_ingest(pages, source, folder, **options) == FeedIngest(loaded, loaded, 0, 0, 0, 60 - loaded)
         assert rows_of(Warehouse(spark, folder).feed_runs.read(), "pages", "pages_cut") == [(60, 60 - loaded)]
         assert source.read("articles").count() == loaded
+
+
+def test_a_cycle_continues_from_the_source_tables_that_its_ingest_wrote(spark, tmp_path, monkeypatch):
+    base = FileSource(spark, write_tables(tmp_path / "source", articles=[article("known")]))
+    source, scanned = EditableSource(base, str(tmp_path / "edits")), {}
+
+    def recording(later: Source, warehouse_dir: str, as_of):
+        for table in ("articles", "authors"):
+            scanned.setdefault(table, set()).update(later.read(table).inputFiles())
+
+    for job in ("run_increment", "run_delete_sync"):
+        monkeypatch.setattr(f"broadsheet.plans.cycle.{job}", recording)
+    pages = frame(spark, FEED_PAGES, [page("run", 1, story("known"), story("fresh"))])
+    run_cycle(pages, source, str(tmp_path / "warehouse"), at("2024-01-31"))
+    assert scanned == {table: set(source.merged(table).inputFiles()) for table in ("articles", "authors")}
+
+
+def test_a_written_copy_keeps_odd_rows_and_is_used_only_after_a_whole_put_of_the_same_run(spark, tmp_path):
+    stored = [article("twice"), article("twice"), article(None), article("edited", content=None)]
+    base, edits = FileSource(spark, write_tables(tmp_path / "source", articles=stored)), str(tmp_path / "edits")
+    source = EditableSource(base, edits)
+    source.put("articles", frame(spark, ARTICLES, [article("edited", title="New"), article("twice"), article(None)]))
+    assert rows_of(source.as_written().read("articles")) == rows_of(source.read("articles"))
+    assert source.as_written().read("readers").inputFiles() == base.read("readers").inputFiles()
+
+    overlaid = set(source.read("articles").inputFiles())
+    assert set(EditableSource(base, edits).as_written().read("articles").inputFiles()) == overlaid
+    with failing_write(edits, "articles"), pytest.raises(LostWrite):
+        source.put("articles", frame(spark, ARTICLES, [article("later")]))
+    assert ("later",) in rows_of(source.as_written().read("articles"), "id")
