@@ -79,14 +79,27 @@ class Table:
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows of the table or of some partitions. Later writes do not change the result."""
-        return self._read(self._folders(partitions))
+        return self.read_folders(self._folders(partitions))
+
+    def folders(self) -> set[str]:
+        """The subfolders that hold the current rows. No name is used twice, and a subfolder's rows never change."""
+        return set(self._current.folders)
+
+    def read_folders(self, folders: Iterable[str]) -> DataFrame:
+        """The rows in some of the table's `folders`."""
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        if not paths:
+            nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in self._columns]
+            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+        options = {"basePath": self.path} if self.partition_by else {}
+        return self.spark.read.load(paths, "parquet", self.schema, **options).to(self._columns)
 
     def count(self, partitions: Iterable[Partition] | None = None) -> int:
         """How many rows `read` gives. A write through this object that is wanted whole is not scanned for that."""
         wanted = set(self._folders(partitions))
         known = {folders: rows for folders, rows in self._rows_written.items() if folders <= wanted}
         others = sorted(wanted.difference(*known))
-        return sum(known.values()) + (self._read(others).count() if others else 0)
+        return sum(known.values()) + (self.read_folders(others).count() if others else 0)
 
     def overwrite(self, rows: DataFrame) -> int:
         """Make `rows` the whole table, and return their number."""
@@ -109,14 +122,6 @@ class Table:
         unused += [folder for name in writes_in_use for folder in self._folders_of(name) if folder not in in_use]
         return [f"{self.path}/{folder}" for folder in sorted(unused)]
 
-    def _read(self, folders: list[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        if not paths:
-            nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in self._columns]
-            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-        options = {"basePath": self.path} if self.partition_by else {}
-        return self.spark.read.load(paths, "parquet", self.schema, **options).to(self._columns)
-
     def _write(self, rows: DataFrame, keep: list[str]) -> int:
         number = self.version + 1
         name = f"write=v{number}-{uuid4().hex[:8]}"

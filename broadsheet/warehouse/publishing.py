@@ -1,10 +1,13 @@
 """The star schema and the mart as plain Parquet, for SQL engines that know nothing of this library."""
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.session import concurrently
+from broadsheet.sources.folders import Folder
+from broadsheet.sources.tables import Table
 from broadsheet.warehouse.layout import Warehouse
 
 PUBLISHED_TABLES = {
@@ -18,28 +21,47 @@ PUBLISHED_TABLES = {
 }
 
 
+@dataclass(frozen=True)
+class _Copy:
+    """The folders of a stored table that were published, and the files that this left."""
+
+    folders: set[str]
+    files: list[str]
+
+
 class Publication:
     """A folder with one subfolder per table, whose files hold all its columns and exactly its current rows.
 
-    Publishing again replaces the subfolders that this object has made. Any other that exists is refused,
+    Publishing again brings the subfolders that this object has made up to date. Any other that exists is refused,
     never removed, so a job that publishes from a new process takes a new folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        self._made_here: set[str] = set()
+        self._made_here: dict[str, _Copy] = {}
 
     def publish(self, warehouse_dir: str) -> None:
         """Copy the warehouse's current rows, without a shuffle. The warehouse is only read."""
         tables = Warehouse(self._spark, warehouse_dir).tables
-        copies = [partial(self._write, name, tables[stored].read()) for name, stored in PUBLISHED_TABLES.items()]
+        copies = [partial(self._write, name, tables[stored]) for name, stored in PUBLISHED_TABLES.items()]
         concurrently(self._spark, *copies)
 
     def read(self, table: str) -> DataFrame:
         """A table as any Parquet reader sees it."""
         return self._spark.read.parquet(f"{self._folder}/{table}")
 
-    def _write(self, table: str, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self._folder}/{table}", mode="overwrite" if table in self._made_here else "error")
-        self._made_here.add(table)
+    def _write(self, name: str, table: Table) -> None:
+        """A table that has only gained rows, as the read fact does, has just those added. Any other is replaced.
+
+        So is a copy whose files are not as they were left, which is how a failed write is made good.
+        """
+        target, earlier = Folder(self._spark, f"{self._folder}/{name}"), self._made_here.get(name)
+        folders = table.folders()
+        if earlier is None:
+            table.read().write.parquet(target.path, mode="error")
+        elif not earlier.folders <= folders or earlier.files != target.names("*"):
+            table.read().write.parquet(target.path, mode="overwrite")
+        elif added := folders - earlier.folders:
+            table.read_folders(sorted(added)).write.parquet(target.path, mode="append")
+        self._made_here[name] = _Copy(folders, target.names("*"))

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from broadsheet.audits.constraints import check_star
+from broadsheet.operators.merge import with_defaults
 from broadsheet.plans.backfill import run_backfill
 from broadsheet.plans.delete_sync import run_delete_sync
 from broadsheet.plans.increment import run_increment
@@ -265,6 +266,36 @@ def test_published_files_hold_exactly_the_current_rows_after_two_increments(spar
         Publication(spark, str(tmp_path / "plain")).publish(folder)
 
 
+def test_publishing_again_copies_only_new_rows_and_replaces_what_is_stale_or_damaged(spark, tmp_path):
+    warehouse, plain = Warehouse(spark, str(tmp_path / "warehouse")), tmp_path / "plain"
+    publication = Publication(spark, str(plain))
+
+    def rows(table, ddl: str, *values):
+        return with_defaults(frame(spark, ddl, values), table.read(), {})
+
+    def files(name: str) -> set[Path]:
+        return set((plain / name).glob("*.parquet"))
+
+    fact, mart, readers = warehouse.fact_impression, warehouse.mart_article, warehouse.dim_reader
+    reads = "impression_id STRING, read_date DATE"
+    fact.append(rows(fact, reads, ("i1", date(2024, 1, 3)), (None, None)))
+    mart.append(rows(mart, "read_date_key INT", (20240103,), (20240104,)))
+    readers.append(rows(readers, "reader_id STRING", ("r1",)))
+    publication.publish(warehouse.folder)
+    first = {name: files(name) for name in PUBLISHED_TABLES}
+
+    fact.append(rows(fact, reads, ("i1", date(2024, 1, 3)), (None, None)))
+    mart.replace_partitions([20240104], rows(mart, "read_date_key INT"))
+    warehouse.dim_author.append(rows(warehouse.dim_author, "author_id STRING", ("au1",)))
+    (plain / "dim_reader" / "stray.parquet").write_bytes(max(files("dim_reader")).read_bytes())
+    publication.publish(warehouse.folder)
+
+    assert first["fact_article_impression"] < files("fact_article_impression")
+    assert first["dim_date"] == files("dim_date")
+    for name, stored in PUBLISHED_TABLES.items():
+        assert rows_of(publication.read(name)) == rows_of(warehouse.tables[stored].read())
+
+
 @pytest.mark.parametrize(
     "table", ["control/stale_mart_dates", "gold/fact_article_impression", "quarantine/impressions", "mart/mart_article"]
 )
